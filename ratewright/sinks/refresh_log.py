@@ -1,0 +1,48 @@
+"""A record of the fact's refreshes, kept as empty marker files.
+
+A refresh takes its cutoff from the stored fact and then changes that fact. If it dies in between,
+the fact no longer tells what the cutoff was, so the cutoff is noted before anything is written.
+"""
+
+import datetime as dt
+from dataclasses import dataclass
+
+from ratewright.filesystem import Location
+
+_FULL = "full"
+
+
+@dataclass(frozen=True)
+class Refresh:
+    """The ``run_no``-th refresh. It rewrites the days from ``cutoff`` on, or all without one."""
+
+    run_no: int
+    cutoff: dt.date | None
+
+    def marker(self, state: str) -> str:
+        return f"{self.run_no:09d}.{self.cutoff or _FULL}.{state}"
+
+
+@dataclass(frozen=True)
+class RefreshLog:
+    folder: Location
+
+    def latest(self) -> Refresh | None:
+        """The refresh that was begun last, finished or not."""
+        begun = [name for name in self.folder.names() if name.endswith(".begun")]
+        if not begun:
+            return None
+        run_no, cutoff, _ = begun[-1].split(".")
+        return Refresh(int(run_no), None if cutoff == _FULL else dt.date.fromisoformat(cutoff))
+
+    def begin(self, cutoff: dt.date | None) -> Refresh:
+        latest = self.latest()
+        refresh = Refresh(latest.run_no + 1 if latest else 1, cutoff)
+        (self.folder / refresh.marker("begun")).touch()
+        return refresh
+
+    def finish(self, refresh: Refresh) -> None:
+        (self.folder / refresh.marker("finished")).touch()
+
+    def is_finished(self, refresh: Refresh) -> bool:
+        return (self.folder / refresh.marker("finished")).exists()
