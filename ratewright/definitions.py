@@ -1,13 +1,19 @@
 """What the queries mean, stated plainly in DuckDB SQL. The tests hold the Spark code to it.
 
-Each ``sql/<name>.sql`` beside a package's code is one ``SELECT``. It may use other definitions as
-tables by naming them in a line ``-- uses: a, b``.
+Each ``sql/<name>.sql`` beside a package's code is one ``SELECT``. Two kinds of comment line let it
+read other definitions as tables::
+
+    -- uses: median_blend, listings
+    -- with: old_fact = fct_daily_rates over old_landing
+
+The second evaluates a definition with another one standing in for ``rate_observations``.
 """
 
 import re
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_WITH = re.compile(r"^-- with: (\w+) = (\w+) over (\w+)$", re.MULTILINE)
 
 
 class SqlDefinitions:
@@ -22,13 +28,21 @@ class SqlDefinitions:
 
     def statement(self, name: str) -> str:
         """A definition as one self-contained statement over the input tables."""
-        parts = ",\n".join(f"{part} AS (\n{text})" for part, text in self._with_uses(name).items())
-        return f"WITH {parts}\nSELECT * FROM {name}"
+        return _select(name, self._tables_for(name))
 
-    def _with_uses(self, name: str) -> dict[str, str]:
+    def _tables_for(self, name: str) -> dict[str, str]:
         text = self._files[name].read_text(encoding="utf-8")
-        parts: dict[str, str] = {}
+        tables: dict[str, str] = {}
         for line in _USES.findall(text):
             for used in line.split(", "):
-                parts |= self._with_uses(used)
-        return parts | {name: text}
+                tables |= self._tables_for(used)
+        for alias, used, landing in _WITH.findall(text):
+            tables |= self._tables_for(landing)
+            stand_in = {"rate_observations": f"SELECT * FROM {landing}\n"}
+            tables[alias] = _select(used, stand_in | self._tables_for(used))
+        return tables | {name: text}
+
+
+def _select(name: str, tables: dict[str, str]) -> str:
+    parts = ",\n".join(f"{table} AS (\n{text})" for table, text in tables.items())
+    return f"WITH {parts}\nSELECT * FROM {name}\n"
