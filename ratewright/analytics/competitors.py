@@ -39,7 +39,7 @@ def competitor_groups(
     min_shared_days: int = MIN_SHARED_DAYS,
     block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
-    """Groups of properties joined by any chain of strong correlations, named by their least code."""
+    """Properties grouped by any chain of strong correlations; the least code names a group."""
     series = _one_night_series(landing, property_list)
     tiles = materialize(
         correlation_links(series, min_correlation, min_shared_days, block_size), "links"

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from ratewright.functions.dates import month_key
 from ratewright.functions.money import floor_midpoint, from_cents, to_cents
-from ratewright.operators.latest import keep_last_with_ties
 from ratewright.operators.medians import middle_by_counting, middle_of
 from ratewright.operators.series import carry_forward, last_day, with_span
 from ratewright.plans.models import blend_cents
@@ -13,9 +12,10 @@ from ratewright.schemas import LANDING_KEY, LONG, SERIES
 
 
 def fill_per_vendor(landing: DataFrame) -> DataFrame:
-    """Each vendor's own rate on every day up to the table's last, so vendors compare on any date."""
+    """Each vendor's own rate on every day up to the table's last, to compare them on any date."""
     rates = landing.select(*LANDING_KEY, "rate_usd")
-    days = carry_forward(rates, [*SERIES, "vendor_code"], "rate_date", last_day(landing, "rate_date"))
+    end = last_day(landing, "rate_date")
+    days = carry_forward(rates, [*SERIES, "vendor_code"], "rate_date", end)
     return days.select(
         *LANDING_KEY,
         F.when(F.col("age") == 0, F.col("rate_usd")).alias("rate_usd"),
@@ -43,36 +43,42 @@ def gap_runs(landing: DataFrame) -> DataFrame:
 def series_freshness(landing: DataFrame, max_age_days: int = 7) -> DataFrame:
     """Each series' extent, current rate and vendors, and whether that rate is too old to trust.
 
-    Only summaries are shuffled: a bit mask of days per month, and the rows of the latest day.
+    Only summaries are shuffled: per vendor and month, a bit mask of days and the latest rate.
     """
-    day_bit = F.expr("shiftleft(1L, dayofmonth(rate_date))")
-    extent = (
-        landing.groupBy(*SERIES, month_key(F.col("rate_date")))
-        .agg(F.min("rate_date").alias("first_date"), F.bit_or(day_bit).alias("days"))
-        .groupBy(*SERIES)
+    vendor_months = landing.groupBy(
+        *SERIES, month_key(F.col("rate_date")).alias("month"), "vendor_code"
+    ).agg(
+        F.min("rate_date").alias("first_date"),
+        F.max("rate_date").alias("last_date"),
+        F.bit_or(F.expr("shiftleft(1L, dayofmonth(rate_date))")).alias("days"),
+        to_cents(F.max_by("rate_usd", "rate_date")).alias("cents"),
+    )
+    series = Window.partitionBy(*SERIES)
+    is_current = F.col("last_date") == F.max("last_date").over(series)
+    months = (
+        vendor_months.withColumn("current", F.when(is_current, F.struct("cents", "vendor_code")))
+        .groupBy(*SERIES, "month")
         .agg(
             F.min("first_date").alias("first_date"),
-            F.sum(F.bit_count("days")).alias("observed_days"),
+            F.max("last_date").alias("last_date"),
+            F.bit_count(F.bit_or("days")).alias("days"),
+            F.collect_list("current").alias("current"),
         )
     )
-    rates = landing.select(*LANDING_KEY, to_cents(F.col("rate_usd")).alias("cents"))
-    current = (
-        keep_last_with_ties(rates, SERIES, F.col("rate_date"))
-        .groupBy(*SERIES)
-        .agg(
-            F.max("rate_date").alias("last_date"),
-            F.sort_array(F.collect_list("cents")).alias("rates"),
-            F.sort_array(F.collect_list("vendor_code")).alias("last_vendors"),
-        )
+    extents = months.groupBy(*SERIES).agg(
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        F.sum("days").alias("observed_days"),
+        F.sort_array(F.flatten(F.collect_list("current"))).alias("current"),
     )
     age = F.datediff(last_day(landing, "rate_date"), "last_date").cast(LONG)
-    return extent.join(current, list(SERIES)).select(
+    return extents.select(
         *SERIES,
         "first_date",
         "last_date",
         "observed_days",
-        from_cents(floor_midpoint(*middle_of(F.col("rates")))).alias("current_rate"),
-        "last_vendors",
+        from_cents(floor_midpoint(*middle_of(F.col("current.cents")))).alias("current_rate"),
+        F.sort_array("current.vendor_code").alias("last_vendors"),
         age.alias("days_since_observation"),
         (age > max_age_days).alias("is_stale"),
     )

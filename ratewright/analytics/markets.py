@@ -36,7 +36,8 @@ def market_daily_rates(landing: DataFrame, property_list: DataFrame) -> DataFram
     cents = F.col("cents")
     rooms = F.when(F.col("rooms") > 0, F.col("rooms").cast("double"))
     sums = {"observed": (F.col("age") == 0).cast(LONG), "weight": rooms, "weighted": rooms * cents}
-    return middle_by_counting(_market_days(landing, property_list), _MARKET_DAY, cents, sums).select(
+    days = _market_days(landing, property_list)
+    return middle_by_counting(days, _MARKET_DAY, cents, sums).select(
         *_MARKET_DAY,
         F.col("row_count").alias("properties"),
         F.col("observed").alias("observed_properties"),
@@ -72,7 +73,7 @@ def market_peak_periods(
 def market_position(
     landing: DataFrame, property_list: DataFrame, max_ranked_together: int = MAX_RANKED_TOGETHER
 ) -> DataFrame:
-    """Each property's daily price rank in its market, and its rate against its competitors' mean."""
+    """Each property's daily price rank in its market, and its rate against the others' mean."""
     days = _market_days(landing, property_list).drop("rooms", "age")
     sizes = market_members(property_list).groupBy("market_code").agg(F.count("*").alias("size"))
     large = sizes.where(F.col("size") > max_ranked_together)

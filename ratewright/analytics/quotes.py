@@ -2,36 +2,39 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratewright.operators.runs import value_runs, value_runs_in_chunks
 from ratewright.schemas import CELL, DATE
+from ratewright.scratch import materialize
 
+# A cell with more quotes than this is worked on day by day, and a day has 86,400 shop times.
+MAX_QUOTES_TOGETHER = 100_000
 
-def quote_history(quotes: DataFrame) -> DataFrame:
+
+def quote_history(quotes: DataFrame, max_together: int = MAX_QUOTES_TOGETHER) -> DataFrame:
     """Each cell's successive prices with the shop times between which they held.
 
-    Of quotes with the same shop time, the last line counts. They collapse before the shuffle, so
-    even the most shopped cell brings at most one row per second of shopping to its window.
+    Of quotes with the same shop time, the last line counts. A price that returns is a new version.
     """
-    kept = quotes.groupBy(*CELL, "shop_time").agg(F.max_by("rate_usd", "line_no").alias("rate_usd"))
-    in_time = Window.partitionBy(*CELL).orderBy("shop_time")
-    whole = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    price_changes = kept.withColumns(
-        {
-            "quote_no": F.row_number().over(in_time),
-            "cell_quotes": F.count("*").over(whole),
-            "repeats": F.lag("rate_usd").over(in_time).eqNullSafe(F.col("rate_usd")),
-        }
-    ).where(~F.col("repeats"))
-    next_change = F.coalesce(F.lead("quote_no").over(in_time), F.col("cell_quotes") + 1)
-    return price_changes.select(
+    quotes = materialize(quotes, "quotes")
+    sizes = quotes.groupBy(*CELL).count()
+    hot_cells = materialize(sizes.where(F.col("count") > max_together), "hot-cells")
+
+    ordinary = quotes.join(hot_cells, list(CELL), "left_anti").repartition(*CELL)
+    versions = value_runs(_last_per_shop_time(ordinary), CELL, "shop_time", "rate_usd")
+    if not hot_cells.isEmpty():
+        hot = _last_per_shop_time(quotes.join(hot_cells, list(CELL), "left_semi"))
+        day = F.col("shop_time").cast(DATE)
+        versions = versions.union(value_runs_in_chunks(hot, CELL, "shop_time", "rate_usd", day))
+    return versions.select(
         *CELL,
-        F.row_number().over(in_time).alias("version_no"),
+        F.col("run_no").alias("version_no"),
         "rate_usd",
-        F.col("shop_time").alias("valid_from"),
-        F.lead("shop_time").over(in_time).alias("valid_to"),
-        (next_change - F.col("quote_no")).alias("quote_count"),
+        F.col("starts").alias("valid_from"),
+        F.col("ends").alias("valid_to"),
+        F.col("run_rows").alias("quote_count"),
     )
 
 
@@ -49,3 +52,7 @@ def lead_time_rates(quotes: DataFrame, lead_days: Sequence[int] = (0, 3, 7)) ->
 
     cells = quotes.groupBy(*CELL).agg(F.array(*map(last_seen, lead_days)).alias("leads"))
     return cells.select(*CELL, F.inline("leads"))
+
+
+def _last_per_shop_time(quotes: DataFrame) -> DataFrame:
+    return quotes.groupBy(*CELL, "shop_time").agg(F.max_by("rate_usd", "line_no").alias("rate_usd"))

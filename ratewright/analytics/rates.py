@@ -54,7 +54,8 @@ def stay_length_rates(landing: DataFrame) -> DataFrame:
     """A property's four bands side by side per day, flagged if a longer stay costs more a night."""
     band = F.col("duration_band")
     cents = (
-        F.max(F.when(band == code, F.col("cents"))).alias(name) for code, name in BAND_COLUMNS.items()
+        F.max(F.when(band == code, F.col("cents"))).alias(name)
+        for code, name in BAND_COLUMNS.items()
     )
     days = (
         filled_cents(landing, BY_PROPERTY)
@@ -144,7 +145,8 @@ def rate_level_shifts(landing: DataFrame, min_days: int = 14, min_gain: int = 2)
     A period has ``min_days`` observed days or more, and splitting it off must bring the blends
     closer to their level by more than ``min_gain`` nights' worth of the series' usual rate.
     """
-    segments = stable_segments(blend_cents(landing), SERIES, "rate_date", "cents", min_days, min_gain)
+    blends = blend_cents(landing)
+    segments = stable_segments(blends, SERIES, "rate_date", "cents", min_days, min_gain)
     return segments.select(
         *SERIES,
         F.col("first_day").alias("start_date"),

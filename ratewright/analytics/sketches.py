@@ -94,7 +94,8 @@ def hot_properties(rows: DataFrame, min_share: float = 0.001) -> DataFrame:
         F.count("*").alias("row_count"),
         F.expr(f"approx_top_k_accumulate(property_code, {_ITEMS_TRACKED})").alias("sketch"),
     )
-    merged = partial.agg(
+    # Unlike a global aggregate, a constant group yields no row when there is nothing to merge.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.sum("row_count").alias("total_rows"),
         F.expr(f"approx_top_k_combine(sketch, {_ITEMS_TRACKED})").alias("sketch"),
     )

@@ -6,7 +6,6 @@ group only as partial aggregates.
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from ratewright.functions.dates import week_start
 from ratewright.functions.money import floor_midpoint, from_cents, to_cents
@@ -18,7 +17,7 @@ from ratewright.operators.medians import (
 )
 from ratewright.operators.series import densify, first_day, last_day, with_span
 from ratewright.plans.refresh import LOOKBACK_DAYS
-from ratewright.schemas import CELL, DATE, LONG, SERIES
+from ratewright.schemas import CELL, DATE, LONG, MONEY_TOTAL, SERIES
 from ratewright.scratch import materialize
 
 # The first pass of the median of ratios tells them apart to about 0.006%.
@@ -39,7 +38,7 @@ def late_arrival_profile(landing: DataFrame, lookback_days: int = LOOKBACK_DAYS)
 
 
 def vendor_coverage(landing: DataFrame) -> DataFrame:
-    """Per vendor and calendar day: its cells, those that only it has, and its share of all cells."""
+    """Per vendor and calendar day: its cells, those that only it has, and its share of all."""
     by_vendor = Window.partitionBy(*CELL).orderBy("vendor_code")
     offers = (
         landing.select("vendor_code", *CELL)
@@ -73,7 +72,11 @@ def vendor_coverage(landing: DataFrame) -> DataFrame:
 
 
 def vendor_pair_agreement(landing: DataFrame) -> DataFrame:
-    """For each two vendors, who is dearer and by how many dollars on the cells that both report."""
+    """For each two vendors, who is dearer and by how many dollars on the cells that both report.
+
+    A cell has one offer per vendor however large the table is, and its gaps are counted by size in
+    the task that forms them, so no pair of rows is shuffled.
+    """
     offer = F.struct("vendor_code", "cents")
     cells = _rates(landing).groupBy(*CELL).agg(F.sort_array(F.collect_list(offer)).alias("offers"))
     later_offers = F.slice("offers", F.col("place") + 2, F.size("offers"))
@@ -164,7 +167,7 @@ def vendor_leave_one_out(landing: DataFrame) -> DataFrame:
         F.sum(F.when(lost, span).otherwise(0)).alias("rows_lost"),
         F.count_if(F.col("others_blend").isNull() & ~lost).alias("rows_newly_filled"),
         F.sum(F.when(change > 0, span).otherwise(0)).alias("rows_changed"),
-        from_cents(F.sum(change * span), DecimalType(20, 2)).alias("total_change"),
+        from_cents(F.sum(change * span), MONEY_TOTAL).alias("total_change"),
     )
 
 
@@ -177,5 +180,8 @@ def _placed_in_cell(landing: DataFrame) -> DataFrame:
     upwards = Window.partitionBy(*CELL).orderBy("cents")
     whole = upwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return _rates(landing).withColumns(
-        {"cell_cents": F.collect_list("cents").over(whole), "place": F.row_number().over(upwards) - 1}
+        {
+            "cell_cents": F.collect_list("cents").over(whole),
+            "place": F.row_number().over(upwards) - 1,
+        }
     )

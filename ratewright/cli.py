@@ -1,26 +1,36 @@
-"""The command line: each batch job on its own, all of them in a row, or SQL over the warehouse."""
+"""Load vendor rate feeds into a warehouse, build and export its star schema, and query it."""
 
 import argparse
 import datetime as dt
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from pathlib import Path
 
+from pyspark.sql import DataFrame
+
+from ratewright.operators.checks import WHOLE_ROW
 from ratewright.plans.build import ChecksFailedError, build_marts, register_views
 from ratewright.plans.export import export_marts
 from ratewright.plans.full_run import run_all
 from ratewright.plans.ingest import ingest, load_properties
-from ratewright.plans.refresh import LOOKBACK_DAYS
+from ratewright.plans.refresh import LOOKBACK_DAYS, repair_since
+from ratewright.quality.quarantine import reprocess
+from ratewright.quality.suite import CheckSuite
+from ratewright.reports import REPORTS, run_report
 from ratewright.session import get_session
 from ratewright.sinks.warehouse import Warehouse
+from ratewright.sources.feeds import FEEDS, Feed, parse_feed_list
+from ratewright.streaming.loading import DropIngest
 
-_REPORT_LINES = 100
+_SUMMARY_ROWS = 100
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if a data check stopped it."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("ratewright").setLevel(logging.INFO)
     spark = get_session(args.master)
     try:
         args.job(Warehouse.at(spark, args.warehouse, args.grain), args)
@@ -30,9 +40,25 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _run(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Ingest, build and export."""
+    report = run_all(
+        warehouse,
+        args.feeds,
+        args.exports,
+        force=args.force,
+        loaded_at=args.loaded_at,
+        run_id=args.run_id,
+        feeds=args.feed_list,
+        lookback_days=args.lookback_days,
+        full_refresh=args.full_refresh,
+    )
+    _summarise(report.loads, report.build.check_report(), report.exports)
+
+
 def _ingest(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Load vendor files into landing and the quarantine."""
-    ingest(warehouse, args.feeds, args.loaded_at, args.run_id).show(_REPORT_LINES, truncate=False)
+    _summarise(ingest(warehouse, args.feeds, args.loaded_at, args.run_id, args.feed_list))
 
 
 def _load_properties(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -48,49 +74,84 @@ def _build(warehouse: Warehouse, args: argparse.Namespace) -> None:
         lookback_days=args.lookback_days,
         full_refresh=args.full_refresh,
     )
-    build.check_report().show(_REPORT_LINES, truncate=False)
+    _summarise(build.check_report(), build.summary())
     if not args.force:
         build.raise_on_failure()
 
 
 def _export(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Export the star schema as Parquet."""
-    export_marts(warehouse, args.exports).show(truncate=False)
+    _summarise(export_marts(warehouse, args.exports))
 
 
-def _run(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Ingest, build and export."""
-    report = run_all(
-        warehouse,
-        args.feeds,
-        args.exports,
-        force=args.force,
-        loaded_at=args.loaded_at,
-        run_id=args.run_id,
-        lookback_days=args.lookback_days,
-        full_refresh=args.full_refresh,
-    )
-    for table in (report.loads, report.build.check_report(), report.exports):
-        table.show(_REPORT_LINES, truncate=False)
+def _repair(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Bring recently loaded rates of any date into the fact."""
+    repair_since(warehouse, args.loaded_since)
+
+
+def _reprocess(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Mend quarantined records and land those that are still missing."""
+    _deliver(reprocess(warehouse.landing, warehouse.quarantine.read()), args)
+
+
+def _watch(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Load each new JSON Lines file of a folder once."""
+    job = DropIngest(warehouse, f"{warehouse.path}/streams/drops")
+    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
+    job.start(warehouse.spark.readStream.text(args.drops), **trigger).awaitTermination()
+    _deliver(job.ledger.read(), args)
+
+
+def _violations(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Show what breaks one data check."""
+    suite = CheckSuite(register_views(warehouse))
+    _deliver(suite.violations(args.model, args.check, args.column), args)
+
+
+def _report(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Run a report on the warehouse's tables."""
+    _deliver(run_report(warehouse, args.name), args)
 
 
 def _sql(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Query the warehouse's tables and models by name."""
     register_views(warehouse)
-    warehouse.spark.sql(args.statement).show(args.rows, truncate=False)
+    _deliver(warehouse.spark.sql(args.statement), args)
+
+
+def _summarise(*tables: DataFrame) -> None:
+    for table in tables:
+        table.show(_SUMMARY_ROWS, truncate=False)
+
+
+def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        rows.write.parquet(args.output)
+    else:
+        rows.show(args.rows, truncate=False)
+
+
+def _feed_list(path: str) -> list[Feed]:
+    try:
+        return parse_feed_list(Path(path).read_text(encoding="utf-8"))
+    except (OSError, ValueError) as fault:
+        raise argparse.ArgumentTypeError(str(fault)) from fault
 
 
 def _parser() -> argparse.ArgumentParser:
+    moment = dt.datetime.fromisoformat
+
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--warehouse", required=True, help="folder of the warehouse")
     common.add_argument(
-        "--grain", choices=("month", "day"), default="month", help="partition size of new tables"
+        "--grain", choices=("month", "day"), default="month", help="the warehouse's partition size"
     )
     common.add_argument("--master", help="Spark master; leave out under spark-submit")
 
     loading = argparse.ArgumentParser(add_help=False)
     loading.add_argument("--feeds", required=True, help="folder of the delivered files")
-    loading.add_argument("--loaded-at", type=dt.datetime.fromisoformat, help="default: now, in UTC")
+    loading.add_argument("--feed-list", type=_feed_list, default=FEEDS, help="TOML file of feeds")
+    loading.add_argument("--loaded-at", type=moment, help="default: now, in UTC")
     loading.add_argument("--run-id", help="repeat an id to restart a load that died")
 
     building = argparse.ArgumentParser(add_help=False)
@@ -101,10 +162,14 @@ def _parser() -> argparse.ArgumentParser:
     exporting = argparse.ArgumentParser(add_help=False)
     exporting.add_argument("--exports", required=True, help="folder for the Parquet exports")
 
+    showing = argparse.ArgumentParser(add_help=False)
+    showing.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    showing.add_argument("--output", help="write all rows to this new Parquet folder instead")
+
     parser = argparse.ArgumentParser(prog="ratewright", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name, job, *options) -> argparse.ArgumentParser:
+    def command(name: str, job: Callable, *options: argparse.ArgumentParser):
         subparser = commands.add_parser(name, parents=[common, *options], help=job.__doc__)
         subparser.set_defaults(job=job)
         return subparser
@@ -114,7 +179,16 @@ def _parser() -> argparse.ArgumentParser:
     command("load-properties", _load_properties).add_argument("file")
     command("build", _build, building)
     command("export", _export, exporting)
-    sql = command("sql", _sql)
-    sql.add_argument("statement")
-    sql.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    command("repair", _repair).add_argument("--loaded-since", type=moment, required=True)
+    command("reprocess", _reprocess, showing)
+    watch = command("watch", _watch, showing)
+    watch.add_argument("--drops", required=True, help="folder in which the files arrive")
+    watch.add_argument("--every", help="keep watching at this interval, such as '10 minutes'")
+    violations = command("violations", _violations, showing)
+    violations.add_argument("model")
+    violations.add_argument("check")
+    violations.add_argument("column", nargs="?", default=WHOLE_ROW)
+    report = command("report", _report, showing)
+    report.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
+    command("sql", _sql, showing).add_argument("statement")
     return parser

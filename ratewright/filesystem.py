@@ -1,6 +1,7 @@
 """Folder bookkeeping through Hadoop's file system API, so that any path Spark reads will do."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -11,7 +12,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
@@ -20,12 +21,6 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def names(self) -> list[str]:
-        """The sorted names inside this folder; none if it is absent."""
-        if not self.exists():
-            return []
-        return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
-
     def file_sizes(self) -> dict[str, int]:
         """Bytes by name of this file, or of the files that Spark would read in this folder."""
         files = (status for status in self._system.listStatus(self._path) if status.isFile())
@@ -35,9 +30,16 @@ class Location:
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
-    def touch(self) -> None:
-        """Create an empty marker file. Having no content, it cannot be seen half written."""
-        self._system.create(self._path, True).close()
+    def read_text(self) -> str:
+        with closing(self._system.open(self._path)) as stream:
+            return stream.readAllBytes().decode()
+
+    def create(self, text: str) -> None:
+        """Write a small new file. It appears whole or not at all, and never replaces another."""
+        draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
+        with closing(self._system.create(draft._path)) as stream:
+            stream.write(text.encode())
+        draft.move_to(self)
 
     def move_to(self, target: "Location") -> None:
         """Rename to a path that does not exist yet."""

@@ -1,8 +1,8 @@
 """Strict reading of one JSON object per line with Spark's JSON parser.
 
 On its own, ``from_json`` ignores whatever follows the first value and may return half of a broken
-record. So each line is parsed inside an envelope, ``{"e": [<line>, {"e": ""}]}``: the line is exactly
-one object only if nothing is corrupt and the closing element comes out in second place.
+record. So each line is parsed inside an envelope, ``{"e": [<line>, {"e": ""}]}``: the line is
+exactly one object only if nothing is corrupt and the closing element comes out in second place.
 """
 
 import re
@@ -34,7 +34,8 @@ def with_record(lines: DataFrame, members: Sequence[str], exact: Sequence[str] =
     """
     line = F.col("line")
     for member in exact:
-        line = F.regexp_replace(line, rf'("{re.escape(member)}"\s*:\s*)({_LONG_FRACTION})', '$1"$2"')
+        long_number = rf'("{re.escape(member)}"\s*:\s*)({_LONG_FRACTION})'
+        line = F.regexp_replace(line, long_number, '$1"$2"')
     record = schema(**dict.fromkeys([*members, _ENVELOPE], TEXT))
     return _with_object(lines, "record", line, record)
 

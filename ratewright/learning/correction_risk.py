@@ -1,5 +1,7 @@
 """Predicting which of a vendor's rates it will correct later."""
 
+from itertools import islice
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
@@ -43,10 +45,11 @@ def correction_cases(base: DataFrame, corrections: DataFrame) -> DataFrame:
     neighbours = Window.partitionBy(*SERIES).orderBy("rate_date").rowsBetween(-2, 2)
     deviation = F.col("deviation")
     other_bands = F.avg(deviation).over(Window.partitionBy("property_code", "rate_date"))
+    band = F.array_position(F.lit(list(BANDS)), F.col("duration_band")) - 1
     return days.withColumn("deviation", F.col("level") - F.avg("level").over(neighbours)).select(
         *CELL,
         "was_corrected",
-        (F.array_position(F.lit(list(BANDS)), F.col("duration_band")) - 1).cast("int").alias("band"),
+        band.cast("int").alias("band"),
         F.weekday("rate_date").alias("weekday"),
         _grade(deviation).alias("from_neighbours"),
         _grade(deviation - other_bands).alias("from_other_bands"),
@@ -94,13 +97,15 @@ def _fit_log_odds(training: DataFrame) -> Column:
     if not total or corrected in (0, total):
         return F.log(F.lit(((corrected or 0) + 1) / ((total or 0) - (corrected or 0) + 1)))
 
-    flags = (
-        (F.col(name) == value).cast("double") for name, size in _FEATURES.items() for value in range(size)
-    )
+    flags = F.concat(*(_one_hot(F.col(name), size) for name, size in _FEATURES.items()))
     model = LogisticRegression(
         weightCol="count", regParam=5 / total, standardization=False, maxIter=30, tol=1e-4
-    ).fit(counts.withColumn("features", array_to_vector(F.array(*flags))))
+    ).fit(counts.withColumn("features", array_to_vector(flags)))
     coefficients = iter(model.coefficients.toArray().tolist())
-    return model.intercept + sum(
-        F.get(F.lit([next(coefficients) for _ in range(size)]), name) for name, size in _FEATURES.items()
-    )
+    effects = {name: list(islice(coefficients, size)) for name, size in _FEATURES.items()}
+    return model.intercept + sum(F.get(F.lit(values), name) for name, values in effects.items())
+
+
+def _one_hot(value: Column, size: int) -> Column:
+    places = F.sequence(F.lit(0), F.lit(size - 1))
+    return F.transform(places, lambda place: (place == value).cast("double"))

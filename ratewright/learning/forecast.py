@@ -40,11 +40,20 @@ def forecast(landing: DataFrame, origin: Column, horizon_days: int = HORIZON_DAY
     return ahead.select(*CELL, "carried_rate", rate.alias("forecast_rate"))
 
 
+def outlook(landing: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+    """Forecast the days after the table's last from all of it."""
+    return forecast(landing, _latest_date(landing), horizon_days)
+
+
 def backtest_forecast(landing: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Forecast the table's last days from the rest, beside the ``actual_rate`` where observed."""
-    latest = landing.agg(F.max("rate_date")).first()[0]
-    origin = F.date_sub(date_literal(latest), horizon_days)
+    origin = F.date_sub(_latest_date(landing), horizon_days)
     actual = blend(landing.where(F.col("rate_date") > origin))
     return forecast(landing, origin, horizon_days).join(actual, list(CELL), "left").select(
         *CELL, "carried_rate", F.col("observed_rate").alias("actual_rate"), "forecast_rate"
     )
+
+
+def _latest_date(landing: DataFrame) -> Column:
+    """As a literal, so that filters on it reach the scan."""
+    return date_literal(landing.agg(F.max("rate_date")).first()[0])

@@ -24,7 +24,8 @@ def estimate_gaps(days: DataFrame) -> DataFrame:
     anchor = F.when(level.isNotNull(), F.struct("rate_date", "level"))
 
     def latest(value: Column, order: Column) -> Column:
-        return F.last(value, True).over(series.orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
+        so_far = series.orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+        return F.last(value, ignorenulls=True).over(so_far)
 
     framed = (
         with_weekday_effect(days)
@@ -36,7 +37,8 @@ def estimate_gaps(days: DataFrame) -> DataFrame:
         .withColumn("band_level", F.median(level - F.col("property_move")).over(series))
     )
     progress = F.try_divide(
-        F.datediff("rate_date", "before.rate_date"), F.datediff("after.rate_date", "before.rate_date")
+        F.datediff("rate_date", "before.rate_date"),
+        F.datediff("after.rate_date", "before.rate_date")
     )
     estimated_level = F.coalesce(
         F.col("band_level") + F.col("property_move"),

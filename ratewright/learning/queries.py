@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratewright.learning import anomalies, consensus, trends, weekly_patterns
 from ratewright.learning.correction_risk import backtest_correction_risk
 from ratewright.learning.evaluation import median_errors, ranking_quality
-from ratewright.learning.forecast import backtest_forecast
+from ratewright.learning.forecast import backtest_forecast, outlook
 from ratewright.learning.gap_fill import backtest_gap_fill
 from ratewright.learning.listing_rates import backtest_listing_rates
 from ratewright.plans.validation import valid_rows
@@ -33,8 +33,7 @@ def vendor_consensus(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekly_pattern_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Properties sorted into four types of weekly pattern."""
-    profiles = weekly_patterns.weekly_profiles(read_landing(spark, folder))
-    return weekly_patterns.cluster_profiles(profiles)
+    return weekly_patterns.weekly_pattern_clusters(read_landing(spark, folder))
 
 
 def rate_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,6 +41,11 @@ def rate_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     return anomalies.anomaly_scores(read_landing(spark, folder), read_property_list(spark, folder))
 
 
+def rate_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    """Each series' forecast for the two weeks after the latest landed date."""
+    return outlook(read_landing(spark, folder))
+
+
 def rate_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """The last two weeks as forecast from the days before, beside the carried and actual rates."""
     results = materialize(backtest_forecast(read_landing(spark, folder)), "forecast")
@@ -59,7 +63,8 @@ def learned_gap_fill(spark: SparkSession, folder: str) -> DataFrame:
 def new_property_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Each listed property's typical rate as predicted from its listing."""
     results = backtest_listing_rates(read_landing(spark, folder), read_property_list(spark, folder))
-    _report("listing rates", median_errors(results.where("is_test"), "actual_rate", "predicted_rate"))
+    held_out = results.where("is_test")
+    _report("listing rates", median_errors(held_out, "actual_rate", "predicted_rate"))
     return results
 
 

@@ -14,6 +14,11 @@ from ratewright.session import run_together
 _MIN_DAYS_PER_WEEKDAY = 3
 
 
+def weekly_pattern_clusters(landing: DataFrame, clusters: int = 4) -> DataFrame:
+    """Each property's weekly ``profile`` and a ``cluster_id`` shared with similar ones."""
+    return cluster_profiles(weekly_profiles(landing), clusters)
+
+
 def weekly_profiles(landing: DataFrame) -> DataFrame:
     """Per property, its median one-night blend from Monday to Sunday relative to their mean."""
     weekdays = (
@@ -31,7 +36,7 @@ def weekly_profiles(landing: DataFrame) -> DataFrame:
     return weeks.where(F.size("medians") == 7).select("property_code", profile.alias("profile"))
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int = 4, starts: int = 4) -> DataFrame:
+def cluster_profiles(profiles: DataFrame, clusters: int, starts: int = 4) -> DataFrame:
     """Add a ``cluster_id`` by k-means, keeping the tightest result of several seeded ``starts``."""
     points = materialize(profiles, "profiles").withColumn("features", array_to_vector("profile"))
     if points.isEmpty():

@@ -118,7 +118,7 @@ class Relationship(Check):
 
 
 def tag_violations(rows: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
-    """In one scan, each row once per check that it fails, with ``check_name`` and ``column_name``."""
+    """In one scan, each row once per failed check, with ``check_name`` and ``column_name``."""
     failed = F.array(*(F.when(check.fails(), F.struct(*_label(check))) for check in checks))
     offending = rows.where(reduce(operator.or_, (check.fails() for check in checks)))
     return offending.select("*", F.inline(F.array_compact(failed)))

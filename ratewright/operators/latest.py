@@ -16,22 +16,27 @@ def keep_last(rows: DataFrame, keys: Sequence[str], *order: Column) -> DataFrame
     return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
-def keep_last_with_ties(rows: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
-    """All rows of each key that share its greatest ``order``."""
-    newest_first = Window.partitionBy(*keys).orderBy(order.desc())
-    ranked = rows.withColumn("_rank", F.rank().over(newest_first))
-    return ranked.where(F.col("_rank") == 1).drop("_rank")
+def sorts_last(keys: Sequence[str], *order: Column) -> Column:
+    """True on the row that ``keep_last`` would keep. Cheaper, but for a few rows per key only."""
+    return F.lead(F.lit(True)).over(Window.partitionBy(*keys).orderBy(*order)).isNull()
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: str, value: str, name: str, chunk: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    value: str,
+    name: str,
+    chunk: Column | None = None,
 ) -> DataFrame:
-    """Add ``name``: the ``value`` of the key's preceding row by ``order``, like ``lag``.
+    """Add ``name``: the ``value`` of the key's preceding row by ``order``.
 
-    No task sees a whole key. ``chunk`` must not decrease along ``order``; rows are lagged within
-    their chunk, and the first of a chunk takes the closing value of the key's chunk before it.
-    Keys must not be null. ``rows`` is read twice.
+    With a ``chunk`` that does not decrease along ``order``, no task sees a whole key: rows look
+    back within their chunk, and the first of a chunk takes the closing value of the key's chunk
+    before it. Keys must then not be null, and ``rows`` is read twice.
     """
+    if chunk is None:
+        return rows.withColumn(name, F.lag(value).over(Window.partitionBy(*keys).orderBy(order)))
     chunked = rows.withColumn("_chunk", chunk)
     piece = [*keys, "_chunk"]
     handed_on = (

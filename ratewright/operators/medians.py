@@ -87,7 +87,7 @@ def middle_by_narrowing(
 
 
 def middle_without(ordered: Column, index: Column) -> tuple[Column, Column]:
-    """The two middle values of a sorted array without its element ``index``; null if none is left."""
+    """The two middle values of a sorted array less its element ``index``; null without others."""
 
     def remaining(position: Column) -> Column:
         return F.get(ordered, position + (position >= index).cast("int"))

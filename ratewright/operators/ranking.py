@@ -1,4 +1,4 @@
-"""Ranking rows within their group. Both operators add ``rank``, ``group_rows`` and ``group_sum``."""
+"""Ranking rows within groups. Both operators add ``rank``, ``group_rows`` and ``group_sum``."""
 
 from collections.abc import Sequence
 

@@ -47,10 +47,8 @@ def carry_forward(
     ages = F.when(
         F.col("_first_age") < F.col("span_days"), F.sequence("_first_age", F.col("span_days") - 1)
     )
-    return (
-        spans.select(*observed.columns, F.explode(ages).alias("age"))
-        .withColumn(day, F.date_add(day, "age"))
-    )
+    repeated = spans.select(*observed.columns, F.explode(ages).alias("age"))
+    return repeated.withColumn(day, F.date_add(day, "age"))
 
 
 def densify(
@@ -86,7 +84,12 @@ def fill_grid(grid: DataFrame, keys: Sequence[str], day: str, value: str, filled
 
 
 def merge_intervals(
-    intervals: DataFrame, keys: Sequence[str], start: str, end: str, max_gap: Column, *totals: Column
+    intervals: DataFrame,
+    keys: Sequence[str],
+    start: str,
+    end: str,
+    max_gap: Column,
+    *totals: Column,
 ) -> DataFrame:
     """Fuse each key's intervals that overlap or lie at most ``max_gap`` apart.
 

@@ -109,7 +109,6 @@ def build_marts(
     """
     spark = warehouse.spark
     if landing is None:
-        warehouse.landing.prepare()
         landing = warehouse.landing.read()
     if properties is None:
         properties = warehouse.properties.read()
@@ -142,18 +141,19 @@ def build_marts(
     return build
 
 
-def register_views(warehouse: Warehouse) -> None:
-    """Name the tables and models of a built warehouse in this session, for ``spark.sql``."""
+def register_views(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Name a warehouse's tables and models in this session, for ``spark.sql``, and return them."""
+    tables = {"properties": warehouse.properties, **warehouse.marts}
     landing = warehouse.landing.read()
     staging = models.staging(landing)
     views = {
         "landing": landing,
         "quarantine": warehouse.quarantine.read(),
-        "properties": warehouse.properties.read(),
         "check_history": warehouse.check_history.read(),
         "staging": staging,
         "daily_rates_filled": models.daily_rates_filled(staging),
-        **{name: table.read() for name, table in warehouse.marts.items()},
+        **{name: table.read() for name, table in tables.items() if table.exists()},
     }
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
+    return views

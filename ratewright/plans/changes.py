@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from ratewright.functions.dates import time_literal
 from ratewright.operators.frames import union_all
-from ratewright.schemas import CELL, LANDING_KEY
+from ratewright.schemas import CELL, LANDING_KEY, OFFER
 from ratewright.scratch import materialize
-from ratewright.sinks.tables import KeyedTable
+from ratewright.sinks.keyed import KeyedTable
 
 
 def last_rates(valid: DataFrame) -> DataFrame:
@@ -32,7 +32,6 @@ def summarise_repeats(valid: DataFrame) -> DataFrame:
 
 def upsert_with_log(landing: KeyedTable, batch: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     """Upsert one rate per landing key, and say whether each was inserted, changed or refreshed."""
-    landing.prepare()
     batch = materialize(batch.select(*LANDING_KEY, "rate_usd"), "batch")
     before = landing.read_beside(batch).withColumnsRenamed(
         {"rate_usd": "old_rate", "loaded_at": "old_loaded_at"}
@@ -42,7 +41,7 @@ def upsert_with_log(landing: KeyedTable, batch: DataFrame, loaded_at: dt.datetim
         .when(F.col("old_rate") != F.col("rate_usd"), "changed")
         .otherwise("refreshed")
     )
-    changes = batch.join(before, list(LANDING_KEY), "left").select(
+    changes = batch.join(before, list(OFFER), "left").select(
         *LANDING_KEY,
         outcome.alias("outcome"),
         "old_rate",

@@ -23,7 +23,8 @@ def export_marts(warehouse: Warehouse, export_folder: str) -> DataFrame:
     back from them.
     """
     spark = warehouse.spark
-    # Opening all marts first makes a missing one fail before any earlier export is replaced.
+    if unbuilt := [name for name, table in warehouse.marts.items() if not table.exists()]:
+        raise FileNotFoundError(f"{warehouse.path} has no {', '.join(unbuilt)}; build it first")
     marts = {name: table.read() for name, table in warehouse.marts.items()}
 
     def export(name: str) -> tuple[str, int, int]:

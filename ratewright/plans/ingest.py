@@ -6,15 +6,15 @@ import uuid
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewright.filesystem import Location
 from ratewright.functions.dates import time_literal, utc_now
 from ratewright.operators.frames import local_table, union_all
-from ratewright.operators.latest import keep_last
+from ratewright.operators.latest import sorts_last
 from ratewright.plans.validation import is_valid, raw_record, validate
-from ratewright.schemas import INT, LANDING_KEY, LONG, PROPERTIES, TEXT, schema
+from ratewright.schemas import INT, LONG, OFFER, PROPERTIES, TEXT, schema
 from ratewright.scratch import stored
 from ratewright.session import run_together
 from ratewright.sinks.warehouse import Warehouse
@@ -43,28 +43,26 @@ def ingest(
 ) -> DataFrame:
     """Load the files of ``feeds`` that lie in a folder, and return ``LOAD_STATS`` for each.
 
-    Absent files are skipped and unknown ones never opened. Per landing key, the valid row of the
-    last feed and the last line wins, and overwrites the stored rate whatever its age. If any file
-    cannot be read, nothing is written. To restart a load that died, pass the same ``run_id``: its
-    rejects are then stored once.
+    The first load creates landing and the quarantine. Absent files are skipped and unknown ones
+    never opened. Per landing key, the valid row of the last feed and the last line wins, and
+    overwrites the stored rate whatever its age. If any file cannot be read, nothing is written. To
+    restart a load that died, pass the same ``run_id``: its rejects are then stored once.
     """
     spark = warehouse.spark
-    warehouse.landing.prepare()
-    warehouse.quarantine.prepare()
     folder = Location(spark, feed_folder)
     delivered = [feed for feed in feeds if (folder / feed.file_name).exists()]
     if not delivered:
         log.warning("no feed files in %s", feed_folder)
         return local_table(spark, [], LOAD_STATS)
 
-    files = run_together(spark, *(partial(feed.read_file, spark, feed_folder) for feed in delivered))
-    rows = union_all(feed.normalise(raw) for feed, raw in zip(delivered, files, strict=True))
-    with stored(spark, digest_rows(rows), "digest") as digest:
-        _, counted = run_together(
-            spark,
-            partial(land, warehouse, digest, feed_rank(feeds), run_id or uuid.uuid4().hex, loaded_at),
-            count_outcomes(digest).collect,
-        )
+    by_vendor: dict[str, list[Feed]] = {}
+    for feed in delivered:
+        by_vendor.setdefault(feed.vendor, []).append(feed)
+    readers = (partial(_digest_vendor, spark, feed_folder, own) for own in by_vendor.values())
+    with stored(spark, union_all(run_together(spark, *readers)), "digest") as digest:
+        write = partial(land, warehouse, digest, run_id or uuid.uuid4().hex, loaded_at)
+        _, counted = run_together(spark, write, count_outcomes(digest).collect)
+
     counts = {source_file: numbers for source_file, *numbers in counted}
     stats = [(feed.name, feed.vendor, *counts.get(feed.name, [0] * 4)) for feed in delivered]
     for line in stats:
@@ -72,17 +70,18 @@ def ingest(
     return local_table(spark, stats, LOAD_STATS)
 
 
-def digest_rows(normalised: DataFrame) -> DataFrame:
+def digest_rows(normalised: DataFrame, file_order: Column | None = None) -> DataFrame:
     """Validate rows and keep, per file, every reject and the last valid row of each key.
 
     Stored, the digest serves both tables and the statistics, so the input is parsed only once.
     Repeats of a key collapse before the shuffle, however many there are; ``copies`` counts them.
+    A valid row ``lands`` unless a file that is later by ``file_order`` has its key too.
     """
     rejected = ~is_valid()
-    return (
+    digest = (
         validate(normalised)
         .groupBy(
-            *LANDING_KEY,
+            *OFFER,
             "source_file",
             "reason_code",
             F.when(rejected, raw_record()).alias("raw_record"),
@@ -93,31 +92,34 @@ def digest_rows(normalised: DataFrame) -> DataFrame:
             F.max_by("rate_usd", "line_no").alias("rate_usd"),
             F.count("*").alias("copies"),
         )
-        .drop("rejected_line")
     )
+    lands = is_valid()
+    if file_order is not None:
+        lands &= sorts_last([*OFFER, "rejected_line"], file_order)
+    return digest.withColumn("lands", lands).drop("rejected_line")
 
 
 def land(
     warehouse: Warehouse,
     digest: DataFrame,
-    file_order: Column,
     run_id: str,
     loaded_at: dt.datetime | None = None,
-    respect_position: bool = False,
+    precedence: Sequence[Column] = (),
 ) -> None:
-    """Write a digest to the quarantine and to landing. Doing so twice changes nothing.
+    """Write a stored digest to the quarantine and to landing. Doing so twice adds nothing.
 
-    With ``respect_position``, each rate is stored with its file and line, and a stored rate from
-    later in the arrival order is not overwritten. That suits feeds that advance independently.
+    With ``precedence``, each rate is stored with its file and line, and a stored rate that sorts
+    later is not overwritten. That suits feeds that advance independently.
     """
     stamped = digest.withColumn("loaded_at", time_literal(loaded_at or utc_now()))
-    winners = keep_last(stamped.where(is_valid()), LANDING_KEY, file_order)
-    if respect_position:
-        upsert = partial(warehouse.landing.upsert, winners, file_order, F.col("line_no"))
-    else:
-        upsert = partial(warehouse.landing.upsert, winners.drop("source_file", "line_no"))
-    quarantine = partial(warehouse.quarantine.append, stamped.where(~is_valid()), run_id)
-    run_together(digest.sparkSession, quarantine, upsert)
+    rates = stamped.where("lands")
+    if not precedence:
+        rates = rates.drop(*warehouse.landing.audit.names)
+    run_together(
+        warehouse.spark,
+        partial(warehouse.quarantine.append, stamped.where(~is_valid()), run_id),
+        partial(warehouse.landing.upsert, rates, *precedence),
+    )
 
 
 def count_outcomes(digest: DataFrame) -> DataFrame:
@@ -134,7 +136,8 @@ def load_properties(warehouse: Warehouse, path: str) -> None:
     """Replace the stored property table with a CSV file.
 
     Text is kept exactly, so codes keep their leading zeros. Repeats and nulls are left for the data
-    checks to find. A room count that is not an integer fails the load before the table is touched.
+    checks to find; ``line_no`` tells the reports which entry of a code is the last. A room count
+    that is not an integer fails the load before the table is touched.
     """
     entries = read_csv(warehouse.spark, path, PROPERTIES.names)
     rooms = F.col("rooms").try_cast(INT)
@@ -142,3 +145,9 @@ def load_properties(warehouse: Warehouse, path: str) -> None:
     if unreadable is not None:
         raise ValueError(f"{path} has a room count that is not an integer: {unreadable!r}")
     warehouse.properties.replace(entries.withColumn("rooms", rooms))
+
+
+def _digest_vendor(spark: SparkSession, folder: str, feeds: Sequence[Feed]) -> DataFrame:
+    """Only files of one vendor can share a key, so only they need the shuffle that settles it."""
+    rows = union_all(feed.normalise(feed.read_file(spark, folder)) for feed in feeds)
+    return digest_rows(rows, feed_rank(feeds) if len(feeds) > 1 else None).drop("line_no")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ratewright.functions.dates import date_key, date_literal, is_weekend, month_key
 from ratewright.functions.money import floor_midpoint, from_cents, to_cents
 from ratewright.operators.frames import local_table
-from ratewright.operators.latest import keep_last, keep_last_with_ties
+from ratewright.operators.latest import keep_last
 from ratewright.operators.medians import middle_by_sorting
 from ratewright.operators.series import carry_forward, date_spine, densify, first_day, last_day
 from ratewright.schemas import (
@@ -20,6 +20,7 @@ from ratewright.schemas import (
     FACT,
     LANDING,
     LONG,
+    OFFER,
     ONE_NIGHT,
     PROPERTIES,
     SERIES,
@@ -92,14 +93,21 @@ def fill_blends(blends: DataFrame, end: Column, since: Column | None = None) ->
     )
 
 
+def latest_offers(landing: DataFrame) -> DataFrame:
+    """Each vendor's latest rate for each series, which includes all of the series' latest day."""
+    return landing.groupBy(*SERIES, "vendor_code").agg(
+        F.max("rate_date").alias("rate_date"), F.max_by("rate_usd", "rate_date").alias("rate_usd")
+    )
+
+
 def rows_in_effect(landing: DataFrame, since: Column) -> DataFrame:
-    """The rows that decide the days from ``since`` on: those days' and each series' last before.
+    """Enough rows to decide the days from ``since`` on: those days' and each series' last before.
 
-    The rest of the history is dropped before it is shuffled.
+    The rest of the history is dropped before it is shuffled, and without being sorted.
     """
     recent = F.col("rate_date") >= since
-    carried_in = keep_last_with_ties(landing.where(~recent), SERIES, F.col("rate_date"))
-    return landing.where(recent).unionByName(carried_in)
+    rates = landing.select(*OFFER, "rate_usd")
+    return rates.where(recent).unionByName(latest_offers(rates.where(~recent)))
 
 
 def daily_rates_filled(landing: DataFrame, since: dt.date | None = None) -> DataFrame:

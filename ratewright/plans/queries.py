@@ -13,7 +13,7 @@ from ratewright.operators import series
 from ratewright.operators.latest import keep_last
 from ratewright.plans import build, changes, export, models, refresh
 from ratewright.plans.validation import valid_rows, validate
-from ratewright.schemas import CELL, LANDING_KEY, LONG, SERIES
+from ratewright.schemas import CELL, LONG, OFFER, SERIES
 from ratewright.scratch import scratch_folder
 from ratewright.session import run_together
 from ratewright.sinks.warehouse import Warehouse
@@ -71,7 +71,7 @@ def validate_reasons(spark: SparkSession, folder: str) -> DataFrame:
 def validate_accepted(spark: SparkSession, folder: str) -> DataFrame:
     """The row that a load of all feeds would land for each key, with its file and line."""
     valid = valid_rows(read_normalised(spark, folder, *FEEDS))
-    return keep_last(valid, LANDING_KEY, feed_rank(FEEDS), F.col("line_no"))
+    return keep_last(valid, OFFER, feed_rank(FEEDS), F.col("line_no"))
 
 
 def dedupe_keep_last(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,17 +1,19 @@
 """Keeping the stored fact current: by a trailing window, or by repairing what changed."""
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewright.functions.dates import date_from_key, date_literal
+from ratewright.functions.dates import date_from_key, date_literal, time_literal
 from ratewright.plans import models
-from ratewright.schemas import FACT, FACT_KEY, FACT_MEASURES, SERIES
-from ratewright.scratch import materialize
-from ratewright.sinks.refresh_log import Refresh
+from ratewright.schemas import FACT, FACT_CELL, FACT_KEY, FACT_MEASURES, SERIES
+from ratewright.scratch import materialize, stored
 from ratewright.sinks.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 LOOKBACK_DAYS = 7
 # What counts as the latest date of a fact that has no rows.
 EMPTY_FACT_DATE = dt.date(1900, 1, 1)
@@ -29,28 +31,22 @@ def refresh_fact(
     landing: DataFrame,
     lookback_days: int = LOOKBACK_DAYS,
     full_refresh: bool = False,
-) -> Refresh:
+) -> None:
     """Store the fact of ``landing``: all of it the first time, afterwards a trailing window.
 
-    Rows before the cutoff stay as they are, even where late data would change them; see
-    ``find_drift`` and ``repair_fact``. A refresh that died is resumed with its own cutoff.
+    Rows from the cutoff on are replaced by key. Earlier ones stay as they are, even where late data
+    would change them; see ``find_drift`` and ``backfill``. A refresh that dies leaves the fact as
+    it was, so its restart finds the same cutoff and the same ``run_no``.
     """
-    fact, journal = warehouse.fact, warehouse.refreshes
-    from_scratch = full_refresh or not fact.exists()
-    latest = journal.latest()
-    if from_scratch:
-        refresh = journal.begin(None)
-    elif latest and not journal.is_finished(latest):
-        refresh = latest
-    else:
-        fact.prepare()
-        refresh = journal.begin(lookback_cutoff(fact.latest_day(), lookback_days))
-
-    rows = models.fct_daily_rates(landing, refresh.cutoff)
-    write = fact.replace if refresh.cutoff is None else fact.upsert
-    write(rows.withColumn("run_no", F.lit(refresh.run_no)))
-    journal.finish(refresh)
-    return refresh
+    fact = warehouse.fact
+    if full_refresh or not fact.exists():
+        log.info("building the whole fact")
+        fact.replace(_numbered(warehouse, models.fct_daily_rates(landing)))
+        return
+    cutoff = lookback_cutoff(fact.latest_day(), lookback_days)
+    log.info("refreshing the fact from %s on", cutoff)
+    with stored(warehouse.spark, models.fct_daily_rates(landing, cutoff), "window") as window:
+        fact.upsert(_numbered(warehouse, window))
 
 
 def repair_fact(warehouse: Warehouse, landed: DataFrame) -> None:
@@ -58,8 +54,17 @@ def repair_fact(warehouse: Warehouse, landed: DataFrame) -> None:
 
     There is no lookback limit. If the fact was right before, it now equals a full rebuild.
     """
-    warehouse.fact.prepare()
-    warehouse.fact.upsert(_repaired_rows(warehouse, landed))
+    if not warehouse.fact.exists():
+        refresh_fact(warehouse, warehouse.landing.read())
+        return
+    with stored(warehouse.spark, _repaired_rows(warehouse, landed), "repairs") as repairs:
+        warehouse.fact.upsert(_numbered(warehouse, repairs))
+
+
+def repair_since(warehouse: Warehouse, loaded_since: dt.datetime) -> None:
+    """``repair_fact`` for every rate that has been loaded since a given time."""
+    landing = warehouse.landing.read()
+    repair_fact(warehouse, landing.where(F.col("loaded_at") >= time_literal(loaded_since)))
 
 
 def backfill(warehouse: Warehouse, corrections: DataFrame) -> DataFrame:
@@ -67,13 +72,15 @@ def backfill(warehouse: Warehouse, corrections: DataFrame) -> DataFrame:
 
     Returns the fact rows that were added or changed, with their ``old_filled_rate``.
     """
-    corrections = materialize(corrections, "corrections")
-    warehouse.landing.upsert(corrections)
-    warehouse.fact.prepare()
-    differences = _differences(warehouse.fact.read(), _repaired_rows(warehouse, corrections))
-    old_filled_rate = F.col("stored.filled_rate").alias("old_filled_rate")
-    changes = materialize(differences.select(*FACT.names, old_filled_rate), "fact-changes")
-    warehouse.fact.upsert(changes)
+    fact = warehouse.fact
+    if not fact.exists():
+        raise FileNotFoundError(f"{fact.path} has not been built, so there is nothing to repair")
+    with stored(warehouse.spark, corrections, "corrections") as landed:
+        warehouse.landing.upsert(landed)
+        differences = _differences(fact.read(), _repaired_rows(warehouse, landed))
+        old_filled_rate = F.col("stored.filled_rate").alias("old_filled_rate")
+        changes = materialize(differences.select(*FACT.names, old_filled_rate), "fact-changes")
+    fact.upsert(_numbered(warehouse, changes))
     return changes
 
 
@@ -89,11 +96,16 @@ def find_drift(stored_fact: DataFrame, landing: DataFrame) -> DataFrame:
     )
 
 
+def _numbered(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    """Fact rows marked with the number of the write that is about to store them."""
+    return rows.withColumn("run_no", F.lit(warehouse.fact.version() + 1))
+
+
 def _differences(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """The ``rebuilt`` rows that are not stored as they are, beside the ``stored`` measures."""
     before = stored.select(*FACT_KEY, F.struct(*FACT_MEASURES).alias("stored"))
     unchanged = F.col("stored").eqNullSafe(F.struct(*FACT_MEASURES))
-    return rebuilt.join(before, list(FACT_KEY), "left").where(~unchanged)
+    return rebuilt.join(before, list(FACT_CELL), "left").where(~unchanged)
 
 
 def _repaired_rows(warehouse: Warehouse, landed: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ def profile_fields(files: Mapping[str, DataFrame]) -> DataFrame:
     """
     spark = next(iter(files.values())).sparkSession
     fields = union_all(
-        rows.unpivot([], rows.columns, "column_name", "value").withColumn("source_file", F.lit(name))
+        rows.unpivot([], None, "column_name", "value").withColumn("source_file", F.lit(name))
         for name, rows in files.items()
     )
     counts = fields.groupBy("source_file", "column_name", "value").agg(F.count("*").alias("n"))

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from ratewright.functions.dates import time_literal, utc_now
 from ratewright.functions.parsing import is_blank, parse_dollars, parse_us_date
+from ratewright.operators.sampling import stratified_sample
 from ratewright.plans.validation import RECORD_FIELDS, RECORD_SEPARATOR, valid_rows
-from ratewright.schemas import DATE, LANDING_KEY, TEXT
+from ratewright.schemas import DATE, LANDING_KEY, OFFER, TEXT
 from ratewright.scratch import materialize
-from ratewright.sinks.tables import KeyedTable
+from ratewright.sinks.keyed import KeyedTable
 
 
 def reject_spikes(quarantine: DataFrame, prior_days: int = 7, factor: int = 3) -> DataFrame:
@@ -30,6 +31,11 @@ def reject_spikes(quarantine: DataFrame, prior_days: int = 7, factor: int = 3) -
     )
 
 
+def audit_sample(quarantine: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:
+    """Up to ``size`` rejects per vendor and reason, the same ones for the same seed and rows."""
+    return stratified_sample(quarantine, ["vendor_code", "reason_code"], size, seed)
+
+
 def repair_records(quarantine: DataFrame) -> DataFrame:
     """Per landing key, the latest quarantined rate that is valid once known faults are mended.
 
@@ -60,9 +66,8 @@ def reprocess(
 
     An old reject never overwrites a landed rate, so a second run inserts nothing.
     """
-    landing.prepare()
     repaired = materialize(repair_records(quarantine), "repaired")
-    absent = repaired.join(landing.read_beside(repaired), list(LANDING_KEY), "left_anti")
-    recovered = materialize(absent, "recovered")
+    absent = repaired.join(landing.read_beside(repaired), list(OFFER), "left_anti")
+    recovered = materialize(absent.select(*repaired.columns), "recovered")
     landing.upsert(recovered.withColumn("loaded_at", time_literal(loaded_at or utc_now())))
     return recovered

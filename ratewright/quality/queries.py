@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from ratewright.operators import checks
 from ratewright.operators.frames import union_all
-from ratewright.operators.sampling import stratified_sample
 from ratewright.operators.series import last_day
 from ratewright.plans import models
 from ratewright.quality import profiling, properties, quarantine
@@ -99,10 +98,9 @@ def quarantine_reprocess(spark: SparkSession, folder: str) -> DataFrame:
     return quarantine.reprocess(landing, read_quarantine(spark, folder))
 
 
-def audit_sample(spark: SparkSession, folder: str, size: int = 20, seed: int = 0) -> DataFrame:
+def audit_sample(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
     """A repeatable sample of rejects per vendor and reason, for people to inspect."""
-    rejects = read_quarantine(spark, folder)
-    return stratified_sample(rejects, ["vendor_code", "reason_code"], size, seed)
+    return quarantine.audit_sample(read_quarantine(spark, folder), seed=seed)
 
 
 def orphan_code_matches(spark: SparkSession, folder: str) -> DataFrame:

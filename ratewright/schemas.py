@@ -23,6 +23,7 @@ DATE = DateType()
 TIME = TimestampNTZType()
 MONEY = DecimalType(9, 2)
 MONEY_CHANGE = DecimalType(10, 2)
+MONEY_TOTAL = DecimalType(20, 2)
 
 # The lengths of stay that a rate can be quoted for, shortest first, with their display labels.
 BAND_LABELS = {
@@ -34,8 +35,14 @@ BAND_LABELS = {
 BANDS = tuple(BAND_LABELS)
 ONE_NIGHT = BANDS[0]
 
+# A series is priced day by day; each of its days is a cell, for which each vendor makes one offer.
+# The property comes first, since that makes sorting by these columns cheapest.
 SERIES = ("property_code", "duration_band")
 CELL = (*SERIES, "rate_date")
+OFFER = (*CELL, "vendor_code")
+FACT_CELL = (*SERIES, "date_key")
+
+# The same keys in the column order of their tables.
 LANDING_KEY = ("vendor_code", "property_code", "rate_date", "duration_band")
 FACT_KEY = ("date_key", *SERIES)
 
@@ -59,6 +66,7 @@ QUARANTINE = schema(
 PROPERTIES = schema(
     property_code=TEXT, property_name=TEXT, market_code=TEXT, market_name=TEXT, rooms=INT
 )
+PROPERTY_LIST = StructType([StructField("line_no", LONG), *PROPERTIES])
 DIM_PROPERTY = StructType([*PROPERTIES, StructField("size_tier", TEXT)])
 DIM_DURATION_BAND = schema(duration_band=TEXT, band_label=TEXT, sort_order=INT)
 DIM_DATE = schema(

@@ -1,7 +1,9 @@
-"""Session defaults for the command line, and running independent Spark actions side by side."""
+"""Making a session, changing its settings for a moment, and running actions side by side."""
 
-from collections.abc import Callable, Mapping
+import threading
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -15,8 +17,12 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_settings_lock = threading.RLock()
 
-def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+
+def get_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """The application's session. Leave ``master`` unset under ``spark-submit``."""
     builder = SparkSession.builder.appName("ratewright")
     if master:
@@ -24,6 +30,23 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings for the length of a block. Other threads' blocks wait their turn."""
+    with _settings_lock:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent actions at once, so that small jobs do not leave the cluster idle.
 

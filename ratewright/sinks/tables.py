@@ -1,51 +1,26 @@
-"""Parquet folders with the three kinds of write that the jobs need.
+"""Plain Parquet tables that are replaced or appended to. A table has one writer at a time."""
 
-Every write can be repeated after a failure. A table has one writer at a time.
-"""
-
-import datetime as dt
 import re
-from collections.abc import Sequence
-from dataclasses import dataclass, field
-from typing import Literal
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from dataclasses import dataclass
 
-from ratewright.filesystem import Location, OwnFolder
-from ratewright.functions.dates import date_from_key, date_key, date_literal, key_of
-from ratewright.operators.frames import join_null_safe
-from ratewright.operators.latest import keep_last
-from ratewright.schemas import INT
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-Grain = Literal["month", "day"]
+from ratewright.filesystem import Location
 
-_PERIOD = "period"
-_DATE_KEYS_PER_PERIOD = {"month": 100, "day": 1}
-_STAGING = "_staging"
-_READY = "_READY"
-_PUBLISHED = "_PUBLISHED"
+_COMPLETE = "_COMPLETE"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table that is replaced as a whole."""
+    """A table that is replaced as a whole. Reading it before it has been written fails."""
 
     spark: SparkSession
     path: str
     schema: StructType
 
-    @property
-    def location(self) -> Location:
-        return Location(self.spark, self.path)
-
     def exists(self) -> bool:
-        return self.location.exists()
-
-    def prepare(self) -> None:
-        """Make the table readable, as an empty one if it is absent."""
-        self.location.make_folder()
+        return Location(self.spark, self.path).exists()
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path)
@@ -56,153 +31,27 @@ class Table:
 
 @dataclass(frozen=True)
 class AppendLog:
-    """An append-only table. Each append has an id, and repeating an id stores its rows once."""
+    """An append-only table, empty until written. Repeating an append's id stores its rows once."""
 
     spark: SparkSession
     path: str
     schema: StructType
 
-    def prepare(self) -> None:
-        """Make the log readable, as an empty one if it is absent."""
-        Location(self.spark, self.path).make_folder()
-
     def read(self) -> DataFrame:
-        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(self.path)
+        paths = [self.path] if Location(self.spark, self.path).exists() else []
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
     def append(self, rows: DataFrame, entry_id: str) -> None:
+        """Add rows, in place of whatever an earlier attempt with this id has left."""
         entry = self._entry(entry_id)
-        entry.replace(rows)
-        (entry.location / _PUBLISHED).touch()
+        Table(self.spark, entry.path, self.schema).replace(rows)
+        (entry / _COMPLETE).create("")
 
     def holds(self, entry_id: str) -> bool:
         """Whether an append with this id ran to its end."""
-        return (self._entry(entry_id).location / _PUBLISHED).exists()
+        return (self._entry(entry_id) / _COMPLETE).exists()
 
-    def _entry(self, entry_id: str) -> Table:
+    def _entry(self, entry_id: str) -> Location:
         if not re.fullmatch(r"[\w.-]+", entry_id):
             raise ValueError(f"{entry_id!r} may hold only letters, digits, '_', '.' and '-'")
-        return Table(self.spark, f"{self.path}/entry-{entry_id}", self.schema)
-
-
-@dataclass(frozen=True)
-class KeyedTable(Table):
-    """A table with a unique ``key``, partitioned by the month or day of one of its key columns.
-
-    ``date_column`` is a date, a timestamp or an integer yyyyMMdd. ``audit`` columns are stored with
-    the rows but are not part of the table's schema; they are null where a write omits them.
-
-    An upsert rewrites only the partitions that its batch touches. Spark replaces a partition by
-    deleting and then renaming, so the new content is first staged in full; if the application dies
-    between the two, ``prepare`` publishes the staged copy and no row is lost.
-    """
-
-    key: Sequence[str]
-    date_column: str
-    grain: Grain = "month"
-    audit: StructType = field(default_factory=StructType)
-
-    def prepare(self) -> None:
-        """Create the table if it is absent, and finish an upsert that died while publishing."""
-        super().prepare()
-        staging = self.location / _STAGING
-        for name in staging.names():
-            markers = (staging / name).names()
-            if _READY in markers and _PUBLISHED not in markers:
-                self._publish(staging / name)
-
-    def read(self, since: dt.date | None = None, audit: bool = False) -> DataFrame:
-        """The rows dated from ``since`` on, for which earlier partitions are not opened."""
-        rows = self._scan(self.location)
-        if since is not None:
-            first = key_of(since) if self._has_date_key else date_literal(since)
-            rows = rows.where(F.col(_PERIOD) >= key_of(since) // _DATE_KEYS_PER_PERIOD[self.grain])
-            rows = rows.where(F.col(self.date_column) >= first)
-        return rows.select(*self.schema.names, *(self.audit.names if audit else ()))
-
-    def read_beside(self, batch: DataFrame) -> DataFrame:
-        """The rows of only those partitions in which keys of ``batch`` could be stored."""
-        periods = batch.agg(F.collect_set(self._period())).first()[0]
-        return self._scan(self.location).where(F.col(_PERIOD).isin(periods)).select(*self.schema.names)
-
-    def latest_day(self) -> dt.date | None:
-        """The latest date stored, read from the last partition alone; ``None`` without rows."""
-        periods = _periods(self.location)
-        if not periods:
-            return None
-        latest = F.max(self.date_column)
-        day = date_from_key(latest) if self._has_date_key else latest.cast("date")
-        return self._scan(self.location).where(F.col(_PERIOD) == max(periods)).agg(day).first()[0]
-
-    def replace(self, rows: DataFrame) -> None:
-        _write(self._as_stored(rows), self.location, "static")
-
-    def upsert(self, batch: DataFrame, *precedence: Column) -> None:
-        """Insert or overwrite the rows of ``batch``, which has one per key. Nothing is deleted.
-
-        With ``precedence``, a stored row that sorts after the batch's row is kept instead.
-        """
-        self.prepare()
-        stage = OwnFolder(self.location / _STAGING, "upsert")
-        _write(self._as_stored(batch), stage / "batch", "static")
-        if periods := _periods(stage / "batch") & _periods(self.location):
-            contested = F.col(_PERIOD).isin(*periods)
-            stored = self._scan(self.location).where(contested)
-            arriving = self._scan(stage / "batch").where(contested)
-            if precedence:
-                merged = keep_last(stored.unionByName(arriving), self.key, *precedence)
-            else:
-                merged = join_null_safe(stored, arriving, self.key, "left_anti").unionByName(arriving)
-            _write(merged, stage / "merged", "static")
-        (stage / _READY).touch()
-        self._publish(stage)
-        stage.remove()
-
-    def _publish(self, stage: Location) -> None:
-        merged = _periods(stage / "merged")
-        for period in sorted(_periods(stage / "batch") - merged):
-            partition = f"{_PERIOD}={period}"
-            _move_partition(stage / "batch" / partition, self.location / partition)
-        if merged:
-            _write(self._scan(stage / "merged"), self.location, "dynamic")
-        (stage / _PUBLISHED).touch()
-
-    @property
-    def _has_date_key(self) -> bool:
-        return self.schema[self.date_column].dataType == INT
-
-    @property
-    def _stored_schema(self) -> StructType:
-        return StructType([*self.schema, *self.audit, StructField(_PERIOD, INT)])
-
-    def _scan(self, folder: Location) -> DataFrame:
-        return self.spark.read.schema(self._stored_schema).parquet(folder.path)
-
-    def _period(self) -> Column:
-        day = F.col(self.date_column)
-        key = day if self._has_date_key else date_key(day)
-        return F.coalesce((key / _DATE_KEYS_PER_PERIOD[self.grain]).cast(INT), F.lit(0))
-
-    def _as_stored(self, rows: DataFrame) -> DataFrame:
-        given = [name for name in self.audit.names if name in rows.columns]
-        period = self._period().alias(_PERIOD)
-        return rows.select(*self.schema.names, *given, period).to(self._stored_schema)
-
-
-def _periods(folder: Location) -> set[int]:
-    prefix = f"{_PERIOD}="
-    return {int(name.removeprefix(prefix)) for name in folder.names() if name.startswith(prefix)}
-
-
-def _move_partition(source: Location, target: Location) -> None:
-    if not target.exists():
-        source.move_to(target)
-        return
-    # An object store renames file by file, so an earlier attempt may have got only part of the way.
-    for name in source.file_sizes().keys() - target.file_sizes().keys():
-        (source / name).move_to(target / name)
-
-
-def _write(rows: DataFrame, folder: Location, overwrite: Literal["static", "dynamic"]) -> None:
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
-    writer.partitionBy(_PERIOD).parquet(folder.path)
+        return Location(self.spark, f"{self.path}/entry-{entry_id}")

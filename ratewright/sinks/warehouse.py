@@ -5,10 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from ratewright import schemas
-from ratewright.filesystem import Location
 from ratewright.scratch import scratch_folder
-from ratewright.sinks.refresh_log import RefreshLog
-from ratewright.sinks.tables import AppendLog, Grain, KeyedTable, Table
+from ratewright.sinks.keyed import Grain, KeyedTable
+from ratewright.sinks.tables import AppendLog, Table
 
 # Which line of a stream a landed row came from, and which refresh last wrote a fact row.
 _LANDING_AUDIT = schemas.schema(source_file=schemas.TEXT, line_no=schemas.LONG)
@@ -17,7 +16,7 @@ _FACT_AUDIT = schemas.schema(run_no=schemas.INT)
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Handles on the stored tables. They hold no state, so any process can open the same folder."""
+    """Handles on the stored tables. They hold no state, so any process can open the folder."""
 
     spark: SparkSession
     path: str
@@ -28,7 +27,6 @@ class Warehouse:
     dim_property: Table
     dim_duration_band: Table
     fact: KeyedTable
-    refreshes: RefreshLog
     check_history: AppendLog
 
     @classmethod
@@ -45,13 +43,13 @@ class Warehouse:
                 spark,
                 f"{raw}/rate_observations",
                 schemas.LANDING,
-                schemas.LANDING_KEY,
+                schemas.OFFER,
                 "rate_date",
                 grain,
                 _LANDING_AUDIT,
             ),
             quarantine=AppendLog(spark, f"{raw}/quarantine", schemas.QUARANTINE),
-            properties=Table(spark, f"{raw}/properties", schemas.PROPERTIES),
+            properties=Table(spark, f"{raw}/properties", schemas.PROPERTY_LIST),
             dim_date=Table(spark, f"{marts}/dim_date", schemas.DIM_DATE),
             dim_property=Table(spark, f"{marts}/dim_property", schemas.DIM_PROPERTY),
             dim_duration_band=Table(spark, f"{marts}/dim_duration_band", schemas.DIM_DURATION_BAND),
@@ -59,12 +57,11 @@ class Warehouse:
                 spark,
                 f"{marts}/fct_daily_rates",
                 schemas.FACT,
-                schemas.FACT_KEY,
+                schemas.FACT_CELL,
                 "date_key",
                 grain,
                 _FACT_AUDIT,
             ),
-            refreshes=RefreshLog(Location(spark, f"{audit}/fact_refreshes")),
             check_history=AppendLog(spark, f"{audit}/check_history", schemas.CHECK_HISTORY),
         )
 
@@ -74,7 +71,7 @@ class Warehouse:
         return cls.at(spark, scratch_folder(spark, "warehouse").path)
 
     @property
-    def marts(self) -> dict[str, Table]:
+    def marts(self) -> dict[str, Table | KeyedTable]:
         """The star schema by model name."""
         return {
             "dim_date": self.dim_date,

@@ -29,7 +29,7 @@ _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 @dataclass(frozen=True)
 class FolderScan:
-    """The ``rows`` of the accepted files, and the ``refused`` ones as ``file_name`` and ``cause``."""
+    """The ``rows`` of accepted files, and the ``file_name`` and ``cause`` of ``refused`` ones."""
 
     rows: DataFrame
     refused: DataFrame
@@ -148,7 +148,8 @@ def _judge_csv_files(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
         .when(F.col("width") > F.size("names"), "line wider than the header")
     )
     places = F.array(*((F.array_position("names", name) - 1).cast("int") for name in fields))
-    return files.withColumn("names", F.transform(_split_csv(_without_mark(header)), _unquote)).select(
+    names = F.transform(_split_csv(_without_mark(header)), _unquote)
+    return files.withColumn("names", names).select(
         "file_name", "header", "header_copies", places.alias("places"), cause.alias("cause")
     )
 

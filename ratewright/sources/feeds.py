@@ -1,10 +1,11 @@
 """The vendor feeds and how each is brought into the common shape.
 
-To take on a vendor, describe its file as a ``Feed`` and pass it to the ingest job.
+To take on a vendor, describe its file as a ``Feed`` or in a feed list, and pass it to the ingest.
 """
 
+import tomllib
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,10 +55,14 @@ class Feed:
     def file_name(self) -> str:
         return f"{self.name}.{self.file_format}"
 
+    @property
+    def fields(self) -> dict[str, Field]:
+        """The field behind each column of the common shape."""
+        return {column: field for column, field in vars(self).items() if isinstance(field, Field)}
+
     @property
     def required_fields(self) -> list[str]:
-        fields = (self.property_code, self.rate_date, self.duration_band, self.rate_usd)
-        return [field.name for field in fields]
+        return [field.name for field in self.fields.values()]
 
     @property
     def schema(self) -> StructType:
@@ -79,17 +84,13 @@ class Feed:
     def normalise(self, raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Raw rows in the common shape, none dropped. The rate is money, the date still text."""
         if self.file_format == "csv":
-            raw = raw.withColumns(
-                {name: parsing.null_if_missing(Field(name).value()) for name in self.required_fields}
-            )
+            fields = (Field(name, parsing.null_if_missing) for name in self.required_fields)
+            raw = raw.withColumns({field.name: field.value() for field in fields})
         return raw.select(
             F.lit(self.name).alias("source_file"),
             "line_no",
             F.lit(self.vendor).alias("vendor_code"),
-            self.property_code.value().alias("property_code"),
-            self.rate_date.value().alias("rate_date"),
-            self.duration_band.value().alias("duration_band"),
-            self.rate_usd.value().alias("rate_usd"),
+            *(field.value().alias(column) for column, field in self.fields.items()),
             *keep,
         )
 
@@ -128,6 +129,32 @@ CORRECTIONS_FEED = Feed("feed_corrections", "DOGWOOD")
 FEEDS = (ISO_FEED, US_FEED, CENTS_FEED, BASE_FEED, CORRECTIONS_FEED)
 
 
+def parse_feed_list(text: str) -> list[Feed]:
+    """Feeds in processing order from TOML, each modelled on one of ``FEEDS``::
+
+        [[feed]]
+        name = "fir_rates"    # delivered as fir_rates.csv
+        vendor = "FIR"
+        like = "feed_us"
+        fields = { property_code = "hotel" }    # only those that are named differently
+    """
+    shapes = {feed.name: feed for feed in FEEDS}
+    feeds = []
+    try:
+        for entry in tomllib.loads(text)["feed"]:
+            shape = shapes[entry["like"]]
+            renamed = {
+                column: replace(shape.fields[column], name=field)
+                for column, field in entry.get("fields", {}).items()
+            }
+            feeds.append(replace(shape, name=entry["name"], vendor=entry["vendor"], **renamed))
+    except KeyError as key:
+        raise ValueError(f"{key} is missing from the feed list, or unknown") from None
+    if len({feed.name for feed in feeds}) < len(feeds):
+        raise ValueError("each feed needs a name of its own")
+    return feeds
+
+
 def feed_rank(feeds: Sequence[Feed]) -> Column:
     """Where a row's ``source_file`` stands in the processing order."""
     return F.array_position(F.lit([feed.name for feed in feeds]), F.col("source_file"))

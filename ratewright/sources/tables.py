@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratewright.schemas import LANDING, QUARANTINE
+from ratewright.schemas import LANDING, PROPERTY_LIST, QUARANTINE
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,4 +22,4 @@ def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_property_list(spark: SparkSession, folder: str) -> DataFrame:
     """The hand-kept property list, with each entry's ``line_no``."""
-    return read_table(spark, folder, "property_list")
+    return spark.read.schema(PROPERTY_LIST).parquet(f"{folder}/property_list.parquet")

@@ -1,6 +1,6 @@
 """Structured Streaming jobs.
 
-A job keeps its progress and its output in one folder. Its ``writer`` takes streaming DataFrames and
-returns a ``DataStreamWriter``: the caller picks a trigger and starts it. No job uses a watermark,
-because a rate or correction counts however late it is, and every sink tolerates a replayed batch.
+A job keeps its progress and its output in one folder, and ``start`` takes its input as streaming
+DataFrames from any source. No job uses a watermark, because a rate or correction counts however
+late it is, and every sink tolerates a replayed batch.
 """

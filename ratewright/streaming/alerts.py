@@ -5,13 +5,14 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from ratewright.operators.latest import with_previous
 from ratewright.operators.series import last_day, merge_intervals
 from ratewright.plans.validation import valid_rows
-from ratewright.schemas import CELL, DATE, LONG, MONEY, TEXT, schema
+from ratewright.schemas import CELL, DATE, DOUBLE, LONG, MONEY, TEXT, schema
 from ratewright.scratch import stored
-from ratewright.sinks.tables import Table
+from ratewright.sinks.keyed import KeyedTable
 from ratewright.sources.feeds import ISO_FEED, Feed
 from ratewright.streaming.job import StreamJob
 
@@ -19,14 +20,14 @@ _CELL_COLUMNS = {"property_code": TEXT, "duration_band": TEXT, "rate_date": DATE
 LAST_RATES = schema(**_CELL_COLUMNS, line_no=LONG, rate_usd=MONEY)
 PRICE_ALERTS = schema(line_no=LONG, **_CELL_COLUMNS, previous_rate=MONEY, rate_usd=MONEY)
 
-_SUPPLY = ("vendor_code", "property_code")
+_SUPPLY = ("property_code", "vendor_code")
 ACTIVE_SPELLS = schema(vendor_code=TEXT, property_code=TEXT, first_load=DATE, last_load=DATE)
 SILENCE_ALERTS = schema(
     vendor_code=TEXT, property_code=TEXT, last_load_date=DATE, resumed_date=DATE, silent_days=LONG
 )
 
-# One task orders at most 2**24 consecutive line numbers of a key.
-_CHUNK_BITS = 24
+# About the most rows of one key that a single task puts in order.
+MAX_ORDERED_TOGETHER = 250_000
 
 
 class PriceAlerts(StreamJob):
@@ -36,35 +37,49 @@ class PriceAlerts(StreamJob):
     the work in the JVM and lets one key's rows be split among tasks.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, max_change: Decimal = Decimal("0.2")):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        max_change: Decimal = Decimal("0.2"),
+        max_ordered_together: int = MAX_ORDERED_TOGETHER,
+    ):
         super().__init__(spark, folder)
         self.max_change = max_change
+        self.max_ordered_together = max_ordered_together
         self.alerts = self._append_log("alerts", PRICE_ALERTS)
         self.last_rates = self._keyed_table("last_rates", LAST_RATES, CELL, "rate_date")
 
     def writer(self, raw: DataFrame, feed: Feed = ISO_FEED) -> DataStreamWriter:
-        return self._each_batch(valid_rows(feed.normalise(raw)).select(*LAST_RATES.names), self._apply)
+        """``raw`` has the rows of ``feed`` as they were sent."""
+        rates = valid_rows(feed.normalise(raw)).select(*LAST_RATES.names)
+        return self._each_batch(rates, self._apply)
 
     def _apply(self, batch: DataFrame, batch_id: str) -> None:
         with stored(self.spark, batch, "rates") as rates:
-            # Alerts are stored before the state moves on, so a replay must not derive them again.
-            if not self.alerts.holds(batch_id):
-                self.alerts.append(self._sudden_changes(rates), batch_id)
-            self.last_rates.upsert(
-                rates.groupBy(*CELL).agg(
-                    F.max("line_no").alias("line_no"),
-                    F.max_by("rate_usd", "line_no").alias("rate_usd"),
-                )
+            per_key = rates.groupBy(*CELL).agg(
+                F.max("line_no").alias("line_no"),
+                F.max_by("rate_usd", "line_no").alias("rate_usd"),
+                F.min("line_no").alias("first_line"),
+                F.count("*").alias("lines"),
             )
+            with stored(self.spark, per_key, "keys") as keys:
+                # Alerts are stored before the state moves on; a replay must not derive them anew.
+                if not self.alerts.holds(batch_id):
+                    self.alerts.append(self._sudden_changes(rates, keys), batch_id)
+                self.last_rates.upsert(keys)
 
-    def _sudden_changes(self, rates: DataFrame) -> DataFrame:
+    def _sudden_changes(self, rates: DataFrame, keys: DataFrame) -> DataFrame:
         # A key's stored rate joins in as its first row, which raises no alert itself.
-        known = self.last_rates.read_beside(rates)
-        earlier = known.join(rates.select(*CELL).distinct(), list(CELL), "left_semi")
-        chunk = F.shiftright("line_no", _CHUNK_BITS)
-        steps = with_previous(
-            rates.unionByName(earlier), CELL, "line_no", "rate_usd", "previous_rate", chunk
-        )
+        rows = rates.unionByName(self.last_rates.read_beside(keys))
+        hot = keys.where(F.col("lines") > self.max_ordered_together)
+        chunk = None
+        if not hot.isEmpty():
+            spacing = (F.col("line_no").cast(DOUBLE) - F.col("first_line")) / F.col("lines")
+            widths = hot.select(*CELL, (spacing * self.max_ordered_together).alias("width"))
+            rows = rows.join(widths, list(CELL), "left")
+            chunk = F.coalesce(F.floor(F.try_divide("line_no", "width")), F.lit(0))
+        steps = with_previous(rows, CELL, "line_no", "rate_usd", "previous_rate", chunk)
         previous = F.col("previous_rate")
         return steps.where(F.abs(F.col("rate_usd") - previous) > previous * self.max_change)
 
@@ -80,25 +95,28 @@ class SilenceAlerts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, max_silent_days: int = 7):
         super().__init__(spark, folder)
         self.max_silent_days = max_silent_days
-        self.spells = self._keyed_table("spells", ACTIVE_SPELLS, [*_SUPPLY, "first_load"], "first_load")
-        self.alerts = Table(spark, f"{folder}/alerts", SILENCE_ALERTS)
-        self.alerts.prepare()
+        self.spells = self._supply_table("spells", ACTIVE_SPELLS, "first_load")
+        self.alerts = self._supply_table("alerts", SILENCE_ALERTS, "last_load_date")
 
     def writer(self, landed: DataFrame) -> DataStreamWriter:
+        """``landed`` has the columns of landing."""
         day = F.col("loaded_at").cast(DATE)
         days = landed.select(*_SUPPLY, day.alias("first_load"), day.alias("last_load"))
         return self._each_batch(days, self._apply)
 
     def _apply(self, days: DataFrame, _: str) -> None:
-        self.spells.prepare()
+        limit = F.lit(self.max_silent_days)
         known = self.spells.read().unionByName(days.distinct())
-        fused = merge_intervals(known, _SUPPLY, "first_load", "last_load", F.lit(self.max_silent_days))
-        with stored(self.spark, fused, "spells") as spells:
-            self.spells.upsert(spells)
-            resumed = F.lead("first_load").over(Window.partitionBy(*_SUPPLY).orderBy("first_load"))
-            silences = spells.select(
-                *_SUPPLY, F.col("last_load").alias("last_load_date"), resumed.alias("resumed_date")
-            )
-            until = F.coalesce("resumed_date", last_day(spells, "last_load"))
-            timed = silences.withColumn("silent_days", F.datediff(until, "last_load_date"))
-            self.alerts.replace(timed.where(F.col("silent_days") > self.max_silent_days))
+        self.spells.replace(merge_intervals(known, _SUPPLY, "first_load", "last_load", limit))
+
+        spells = self.spells.read()
+        resumed = F.lead("first_load").over(Window.partitionBy(*_SUPPLY).orderBy("first_load"))
+        silences = spells.select(
+            *_SUPPLY, F.col("last_load").alias("last_load_date"), resumed.alias("resumed_date")
+        )
+        until = F.coalesce("resumed_date", last_day(spells, "last_load"))
+        timed = silences.withColumn("silent_days", F.datediff(until, "last_load_date"))
+        self.alerts.replace(timed.where(F.col("silent_days") > limit))
+
+    def _supply_table(self, name: str, columns: StructType, date_column: str) -> KeyedTable:
+        return self._keyed_table(name, columns, [*_SUPPLY, date_column], date_column)

@@ -1,30 +1,59 @@
 """What all streaming jobs share."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from ratewright.sinks.tables import AppendLog, KeyedTable
+from ratewright.scratch import stored
+from ratewright.session import changed_settings
+from ratewright.sinks.keyed import KeyedTable
+from ratewright.sinks.tables import AppendLog
 
+# No state ever expires, so it is kept on disk, and a batch checkpoints only what it has changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
-class StreamJob:
+
+class StreamJob(ABC):
     """A stream that lives in ``folder``. Start it on the same folder again to resume it."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
-    def _keyed_table(self, name: str, schema: StructType, key: Sequence[str], day: str) -> KeyedTable:
-        table = KeyedTable(self.spark, f"{self.folder}/{name}", schema, key, day)
-        table.location.make_folder()
-        return table
+    @abstractmethod
+    def writer(self, *inputs: Any) -> DataStreamWriter:
+        """The stream from its inputs to its sink, not yet started."""
+
+    def start(self, *inputs: Any, partitions: int | None = None, **trigger: Any) -> StreamingQuery:
+        """Start or resume the stream on the ``inputs`` that its ``writer`` takes.
+
+        ``trigger`` is Spark's, such as ``availableNow=True`` or ``processingTime="1 hour"``.
+        ``partitions`` replaces the session's number of shuffle partitions; state stays in as many
+        as the first start had.
+        """
+        writer = self.writer(*inputs)
+        settings = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
+        # A stream works with a copy of the settings as they are when it starts.
+        with changed_settings(self.spark, STATE_SETTINGS | settings):
+            return (writer.trigger(**trigger) if trigger else writer).start()
+
+    def _keyed_table(
+        self, name: str, schema: StructType, key: Sequence[str], date_column: str
+    ) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key, date_column)
 
     def _append_log(self, name: str, schema: StructType) -> AppendLog:
-        log = AppendLog(self.spark, f"{self.folder}/{name}", schema)
-        log.prepare()
-        return log
+        return AppendLog(self.spark, f"{self.folder}/{name}", schema)
 
     def _each_batch(
         self, rows: DataFrame, handle: Callable[[DataFrame, str], None], mode: str = "append"
@@ -41,4 +70,9 @@ class StreamJob:
 
     def _keep_current(self, aggregate: DataFrame, table: KeyedTable) -> DataStreamWriter:
         """Upsert the groups that each micro-batch changes."""
-        return self._each_batch(aggregate, lambda changed, _: table.upsert(changed), "update")
+
+        def upsert(batch: DataFrame, _: str) -> None:
+            with stored(self.spark, batch, "changed") as changed:
+                table.upsert(changed)
+
+        return self._each_batch(aggregate, upsert, "update")

@@ -11,7 +11,7 @@ from ratewright.operators.frames import union_all
 from ratewright.operators.latest import keep_last
 from ratewright.plans.ingest import count_outcomes, digest_rows, land
 from ratewright.plans.refresh import repair_fact
-from ratewright.schemas import LANDING_KEY, LONG, TEXT, schema
+from ratewright.schemas import LONG, OFFER, TEXT, schema
 from ratewright.scratch import stored
 from ratewright.sinks.warehouse import Warehouse
 from ratewright.sources.drops import accepted_jsonl_rows, count_jsonl_lines, file_lines, parse_jsonl
@@ -46,10 +46,11 @@ class FeedIngest(WarehouseJob):
     def writer(self, streams: Mapping[Feed, DataFrame]) -> DataStreamWriter:
         """``streams`` has the raw rows of each feed, in processing order."""
         rows = union_all(feed.normalise(raw) for feed, raw in streams.items())
+        arrival_order = feed_rank(list(streams)), F.col("line_no")
 
         def load(batch: DataFrame, batch_id: str) -> None:
             with stored(self.spark, digest_rows(batch), "digest") as digest:
-                land(self.warehouse, digest, feed_rank(list(streams)), batch_id, respect_position=True)
+                land(self.warehouse, digest, batch_id, precedence=arrival_order)
 
         return self._each_batch(rows, load)
 
@@ -73,8 +74,9 @@ class DropIngest(WarehouseJob):
         with stored(self.spark, parse_jsonl(lines, feed), "records") as records:
             files = count_jsonl_lines(records)
             accepted = accepted_jsonl_rows(records, files, feed)
-            with stored(self.spark, digest_rows(accepted), "digest") as digest:
-                land(self.warehouse, digest, F.col("source_file"), batch_id)
+            by_name = digest_rows(accepted, file_order=F.col("source_file"))
+            with stored(self.spark, by_name, "digest") as digest:
+                land(self.warehouse, digest, batch_id)
                 outcomes = count_outcomes(digest).withColumnRenamed("source_file", "file_name")
                 status = F.when(F.col("malformed_lines") > 0, "refused").otherwise("loaded")
                 entries = files.join(outcomes, "file_name", "left").withColumn("status", status)
@@ -89,7 +91,7 @@ class FactRefresh(WarehouseJob):
         return self._each_batch(landed, self._apply)
 
     def _apply(self, batch: DataFrame, _: str) -> None:
-        latest = keep_last(batch, LANDING_KEY, F.col("loaded_at"), F.col("rate_usd"))
-        with stored(self.spark, latest, "landed") as landed:
-            self.warehouse.landing.upsert(landed, F.col("loaded_at"), F.col("rate_usd"))
+        load_order = F.col("loaded_at"), F.col("rate_usd")
+        with stored(self.spark, keep_last(batch, OFFER, *load_order), "landed") as landed:
+            self.warehouse.landing.upsert(landed, *load_order)
             repair_fact(self.warehouse, landed)

@@ -55,7 +55,7 @@ class RejectRates(StreamJob):
         counts = validate_shops(raw).groupBy(hour_start.alias("hour_start")).agg(
             F.count("*").alias("row_count"),
             F.count_if(is_valid()).alias("valid_rows"),
-            *(F.count_if(F.col("reason_code") == reason).alias(reason.lower()) for reason in REASONS),
+            *(F.count_if(F.col("reason_code") == code).alias(code.lower()) for code in REASONS),
         )
         return self._keep_current(counts, self.hours)
 

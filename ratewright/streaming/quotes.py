@@ -77,7 +77,9 @@ class VendorMatch(StreamJob):
 def _pairs(us_side: DataFrame, cents_side: DataFrame) -> DataFrame:
     def side(rows: DataFrame, source_file: str, prefix: str) -> DataFrame:
         return rows.where(F.col("source_file") == source_file).select(
-            *CELL, F.col("line_no").alias(f"{prefix}_line_no"), F.col("rate_usd").alias(f"{prefix}_rate")
+            *CELL,
+            F.col("line_no").alias(f"{prefix}_line_no"),
+            F.col("rate_usd").alias(f"{prefix}_rate"),
         )
 
     us, cents = side(us_side, US_FEED.name, "us"), side(cents_side, CENTS_FEED.name, "cents")

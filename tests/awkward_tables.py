@@ -12,9 +12,8 @@ from decimal import Decimal
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from ratewright.schemas import BANDS, LANDING, LONG, PROPERTIES, QUARANTINE, TEXT, schema
+from ratewright.schemas import BANDS, LANDING, LONG, PROPERTY_LIST, QUARANTINE, TEXT, schema
 from ratewright.sources.feeds import FEEDS, US_STAY_BUCKETS
 
 _LINES = schema(line_no=LONG, file_name=TEXT, line=TEXT)
@@ -22,7 +21,7 @@ SCHEMAS = {
     **{feed.name: feed.schema for feed in FEEDS},
     "csv_drops": _LINES,
     "jsonl_drops": _LINES,
-    "property_list": StructType([*schema(line_no=LONG), *PROPERTIES]),
+    "property_list": PROPERTY_LIST,
     "rate_observations": LANDING,
     "quarantine_log": QUARANTINE,
 }
@@ -30,14 +29,16 @@ SCHEMAS = {
 _START = dt.date(2023, 12, 18)
 _DAYS = 88
 _VENDORS = ["ALDER", "BIRCH", "CEDAR", "DOGWOOD", "ELM", "Ｅlm", "\U0001f332"]
-_CODES = ["P1", "P2", "P3", "P5", "007", "p1", "P-2 ", "Hôtel0", 'a,"b"\\', "P|9", "\U0001f3e8", "x\ny"]
-_ODD_CODES = [None, "", " ", "\t", "\u00a0", "\u3000", "\u200b", "\n", "N/A", "null", " NA", "#x", '"']
+_CODES = ["P1", "P2", "P3", "P5", "007", "p1", "P-2 ", "Hôtel0", 'a,"b"\\', "P|9"]
+_CODES += ["\U0001f3e8", "x\ny"]
+_ODD_CODES = [None, "", " ", "\t", "\u00a0", "\u3000", "\u200b", "\n"]
+_ODD_CODES += ["N/A", "null", " NA", "#x", '"']
 _ODD_DATES = [None, "", "NaN", "2024", "2024-02-30", "0000-01-01", " 2024-03-01", "2024-03-01\n"]
 _ODD_DATES += ["2024-03-01T00:00:00", "3/1/24", "13/1/2024", "3/1/2024", "2024-3-1", "２０２４-03-01"]
 _ODD_BANDS = [None, "", "1n", "1N ", " 7+n ", "14N", "1", "7PLUS", "2–3N", "n/a", "1N"]
-_ODD_RATES = [None, "", "0", "-0.001", "-1", "0.004", "0.005", "0.4", "0.5", "1.005", "+5", ".5", "5."]
+_ODD_RATES = [None, "", "0", "-0.001", "-1", "0.004", "0.005", "0.4", "0.5", "1.005"]
 _ODD_RATES += [" 7 ", "\t7", "13140e-2", "1E2", "1e", "inf", "NaN", "12d", "$5", "1,204.50", "٣"]
-_ODD_RATES += ["9999999.994", "9999999.995", "999999999.5", "10000000"]
+_ODD_RATES += ["+5", ".5", "5.", "9999999.994", "9999999.995", "999999999.5", "10000000"]
 _ODD_TIMES = [None, "", "n/a", "2024-03-10", "2024-03-10 02:30:00", "2024-03-10T24:00:00"]
 _ODD_TIMES += ["2024-03-10T02:30:00Z", "2024-3-10T02:30:00", "2024-02-30T00:00:00"]
 
@@ -114,7 +115,8 @@ def _landing(rng):
 
 
 def _property_list(rng):
-    names = [None, "", "  ", "Bay Inn", " bay  INN ", "bay\tinn", 'The "É", \\', "the \"é\", \\", "a\nb"]
+    names = [None, "", "  ", "Bay Inn", " bay  INN ", "bay\tinn"]
+    names += ['The "É", \\', "the \"é\", \\", "a\nb"]
     codes = ["P1", "P2", "P3", "P5", "007", "7", "Hôtel0", "HÔTEL0", "P|9", "\U0001f3e9", "x\ny"]
     codes += ['a,"b"\\', "P1", "P5", None, None, "", "NA", "P 2", "P111"]
     return [
@@ -147,9 +149,15 @@ def _csv_drops():
     header = "property_code,rate_date,duration_band,rate_usd"
     files = {
         "plain.csv": [header, "P1,2024-03-01,1N,10", "P1,2024-03-01,1N,10", header, "NA,,n/a, 5 "],
-        "marked.csv": ['\ufeff"property_code",rate_date,duration_band,rate_usd', '"",",","a""b",\\'],
+        "marked.csv": [
+            '\ufeff"property_code",rate_date,duration_band,rate_usd',
+            '"",",","a""b",\\',
+        ],
         "late header+%41.csv": ["", " \u00a0", "\ufeff" + header, "\t", "P2", ",", '"NULL"'],
-        "shuffled.csv": ["note,rate_usd,rate_usd,duration_band,rate_date,property_code", "n,1,2,b,d,p"],
+        "shuffled.csv": [
+            "note,rate_usd,rate_usd,duration_band,rate_date,property_code",
+            "n,1,2,b,d,p",
+        ],
         "header_only.csv": [header],
         "blank.csv": ["", "  "],
         "narrow.csv": ["property_code,rate_date,duration_band", "P1,d,b", header],
@@ -165,19 +173,21 @@ def _csv_drops():
 
 def _jsonl_drops(rng):
     members = ("prop", "date", "band", "rate_cents")
-    sound = [json.dumps(dict(zip(members, _offer(rng, 3, cents=True), strict=True))) for _ in range(90)]
+    offers = [_offer(rng, days=3, cents=True) for _ in range(90)]
+    sound = [json.dumps(dict(zip(members, offer, strict=True))) for offer in offers]
     unusual = [
         "{}",
         " \u00a0",
         ' {"rate_cents": 12350.5, "band": "1N", "date": "2024-3-1", "prop": 17} ',
         '{"prop": "a", "prop": "P\\u00e9\\"", "Band": "1N", "rate_cents": 1, "rate_cents": "2e2"}',
         '{"prop": {"a": [1, true, null], "b": "é"}, "date": [], "band": false, "rate_cents": true}',
-        '{"prop": "P1", "date": "2024-03-01", "band": "1N", "rate_cents": 100.49999999999999999999}',
+        '{"prop": "P1", "date": "2024-3-1", "band": "1N", "rate_cents": 100.49999999999999999999}',
         '{"prop": "x", "prop": null, "": 1, "n\\u00f6te": "1", "fees": {"prop": "inner"}}',
         '{"prop": "N/A", "date": "", "band": "1N", "rate_cents": 1e400}',
     ]
-    malformed = ["null", "[]", '[{"prop": "P1"}]', "17", "{} {}", "{},{}", "{} x", "{}]", '{"a": 1,}']
-    malformed += ["{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"prop": "\\x}', '{"prop": "\t"}', '{"prop": "P']
+    malformed = ["null", "[]", '[{"prop": "P1"}]', "17", "{} {}", "{},{}", "{} x", "{}]"]
+    malformed += ["{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}']
+    malformed += ['{"prop": "\\x}', '{"prop": "\t"}', '{"prop": "P']
     files = {"a.jsonl": sound[:60], "b c.jsonl": sound[30:] + unusual, "blank.jsonl": [""]}
     files |= {f"bad_{index}.jsonl": [sound[index], line] for index, line in enumerate(malformed)}
     return [(name, line) for name, lines in files.items() for line in lines]

@@ -10,11 +10,13 @@ from tests import awkward_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with clock changes shows up any expression that depends on the session's.
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        # A zone with clock changes shows up any expression that depends on the session's.
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.driver.memory": "4g",
+        # Queries this short are over before the JVM's optimising compiler pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -26,24 +28,27 @@ def warehouse(spark, tmp_path):
     return Warehouse.at(spark, str(tmp_path / "warehouse"))
 
 
-@pytest.fixture
-def configure(spark):
-    """Changes session settings until the test ends."""
-    before = {}
+@pytest.fixture(scope="session")
+def data_root():
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def small(data_root):
+    """A folder of realistic tables with a handful of properties."""
+    return str(data_root / "sf0.001")
 
-    def change(name, value):
-        before.setdefault(name, spark.conf.get(name))
-        spark.conf.set(name, value)
 
-    yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
+@pytest.fixture(scope="session")
+def medium(data_root):
+    """Realistic tables with several markets."""
+    return str(data_root / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def sample():
-    """A folder of realistic tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def large(data_root):
+    """Realistic tables with enough properties to judge a model by."""
+    return str(data_root / "sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -58,7 +63,7 @@ def empty(tmp_path_factory):
     return awkward_tables.write(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(scope="session", params=["sample", "awkward", "empty"])
+@pytest.fixture(params=["small", "awkward", "empty"])
 def tables(request):
-    """Each of the three folders of tables in turn."""
+    """Realistic, awkward and empty tables in turn."""
     return request.getfixturevalue(request.param)

@@ -3,14 +3,18 @@
 import datetime as dt
 import math
 from collections import Counter
+from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql.types import StructType
 
 from ratewright.operators.frames import local_table
-from ratewright.schemas import LANDING
+from ratewright.schemas import LANDING, PROPERTY_LIST
 from tests.awkward_tables import SCHEMAS
 
 LOADED_AT = dt.datetime(2024, 4, 1, 5)
@@ -39,7 +43,12 @@ def property_list_of(spark, *entries):
         (line_no, code, name, market, market, rooms)
         for line_no, (code, name, market, rooms) in enumerate(entries, start=1)
     ]
-    return local_table(spark, rows, SCHEMAS["property_list"])
+    return local_table(spark, rows, PROPERTY_LIST)
+
+
+def frame_of(spark, columns, *rows):
+    """A DataFrame of the given tuples, with its columns declared as in SQL."""
+    return local_table(spark, rows, StructType.fromDDL(columns))
 
 
 def write_files(folder, files):
@@ -51,6 +60,13 @@ def write_files(folder, files):
     return str(folder)
 
 
+@contextmanager
+def dying_in(owner, method):
+    """Expect the block to die on reaching a method, as it would if the application were lost."""
+    with patch.object(owner, method, side_effect=InterruptedError), pytest.raises(InterruptedError):
+        yield
+
+
 def rows_of(frame):
     return [tuple(row) for row in frame.collect()]
 
