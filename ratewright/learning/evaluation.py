@@ -1,33 +1,23 @@
 """Measuring predictions against what was held out."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_SCORE_STEPS = 100_000
 
-
-def median_errors(results: DataFrame, actual: str, *predictions: str) -> DataFrame:
-    """One row: the ``tested_rows``, and each prediction's approximate median absolute error."""
+def median_errors(results: DataFrame, actual: str, *predictions: str) -> dict[str, float | None]:
+    """Each prediction's approximate median absolute error; ``None`` without an actual value."""
 
     def error(prediction: str) -> Column:
         miss = F.abs(F.col(prediction).cast("double") - F.col(actual).cast("double"))
-        return F.percentile_approx(miss, 0.5).alias(f"{prediction}_error")
-
-    return results.agg(F.count(actual).alias("tested_rows"), *map(error, predictions))
+        return F.percentile_approx(miss, 0.5).alias(prediction)
 
+    return results.agg(*map(error, predictions)).first().asDict()
 
-def ranking_quality(results: DataFrame, outcome: str, chance: str) -> DataFrame:
-    """One row: ``positives``, ``negatives`` and the area under the ROC curve, ``auc``.
 
-    Chances are compared to five decimals, which bounds the curve however many rows there are.
-    """
-    steps = results.groupBy(F.floor(F.col(chance) * _SCORE_STEPS).alias("step")).agg(
-        F.count_if(outcome).alias("positives"), F.count_if(~F.col(outcome)).alias("negatives")
-    )
-    outranked = F.sum("negatives").over(Window.orderBy("step")) - F.col("negatives") / 2
-    positives, negatives = F.sum("positives"), F.sum("negatives")
-    return steps.withColumn("wins", F.col("positives") * outranked).agg(
-        F.coalesce(positives, F.lit(0)).alias("positives"),
-        F.coalesce(negatives, F.lit(0)).alias("negatives"),
-        F.try_divide(F.sum("wins"), positives.cast("double") * negatives).alias("auc"),
-    )
+def ranking_quality(results: DataFrame, outcome: str, chance: str) -> float | None:
+    """The area under the ROC curve; ``None`` unless both outcomes occur."""
+    if results.select(outcome).distinct().count() < 2:
+        return None
+    labelled = results.withColumn("label", F.col(outcome).cast("double"))
+    return BinaryClassificationEvaluator(rawPredictionCol=chance).evaluate(labelled)

@@ -48,7 +48,7 @@ def outlook(landing: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
 def backtest_forecast(landing: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Forecast the table's last days from the rest, beside the ``actual_rate`` where observed."""
     origin = F.date_sub(_latest_date(landing), horizon_days)
-    actual = blend(landing.where(F.col("rate_date") > origin))
+    actual = blend(landing.where(F.col("rate_date") > origin), partition_by=CELL)
     return forecast(landing, origin, horizon_days).join(actual, list(CELL), "left").select(
         *CELL, "carried_rate", F.col("observed_rate").alias("actual_rate"), "forecast_rate"
     )

@@ -49,34 +49,34 @@ def rate_outlook(spark: SparkSession, folder: str) -> DataFrame:
 def rate_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """The last two weeks as forecast from the days before, beside the carried and actual rates."""
     results = materialize(backtest_forecast(read_landing(spark, folder)), "forecast")
-    _report("forecast", median_errors(results, "actual_rate", "forecast_rate", "carried_rate"))
+    _report_errors(results, "forecast_rate", "carried_rate")
     return results
 
 
 def learned_gap_fill(spark: SparkSession, folder: str) -> DataFrame:
     """Estimates for real gaps and held-out days, beside the carried and actual rates."""
     results = materialize(backtest_gap_fill(read_landing(spark, folder)), "gap-fill")
-    _report("gap fill", median_errors(results, "actual_rate", "estimated_rate", "carried_rate"))
+    _report_errors(results, "estimated_rate", "carried_rate")
     return results
 
 
 def new_property_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Each listed property's typical rate as predicted from its listing."""
     results = backtest_listing_rates(read_landing(spark, folder), read_property_list(spark, folder))
-    held_out = results.where("is_test")
-    _report("listing rates", median_errors(held_out, "actual_rate", "predicted_rate"))
+    _report_errors(results.where("is_test"), "predicted_rate")
     return results
 
 
 def correction_risk(spark: SparkSession, folder: str) -> DataFrame:
     """The chance that each base rate of the last three weeks gets corrected."""
-    results = backtest_correction_risk(
-        valid_rows(read_normalised(spark, folder, BASE_FEED)),
-        valid_rows(read_normalised(spark, folder, CORRECTIONS_FEED)),
-    )
-    _report("correction risk", ranking_quality(results, "was_corrected", "risk"))
+    base = valid_rows(read_normalised(spark, folder, BASE_FEED))
+    corrections = valid_rows(read_normalised(spark, folder, CORRECTIONS_FEED))
+    results = materialize(backtest_correction_risk(base, corrections), "correction-risk")
+    quality = ranking_quality(results, "was_corrected", "risk")
+    log.info("area under the ROC curve on held-out rows: %s", quality)
     return results
 
 
-def _report(model: str, quality: DataFrame) -> None:
-    log.info("%s on held-out rows: %s", model, quality.first().asDict())
+def _report_errors(held_out: DataFrame, *predictions: str) -> None:
+    errors = median_errors(held_out, "actual_rate", *predictions)
+    log.info("median absolute error in dollars on held-out rows: %s", errors)

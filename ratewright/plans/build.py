@@ -4,6 +4,7 @@ import logging
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -55,7 +56,13 @@ class Build:
         return not self.failures
 
     def run_checks(self, names: Iterable[str]) -> None:
-        self.results += self.suite.report(names).collect()
+        """Check the named models side by side. Only the counts are kept, one line per check."""
+
+        def check(name: str) -> list[Row]:
+            return self.suite.report(name).collect()
+
+        for lines in run_together(self.spark, *(partial(check, name) for name in names)):
+            self.results += lines
 
     def check_report(self) -> DataFrame:
         return local_table(self.spark, self.results, CHECK_REPORT).coalesce(1)

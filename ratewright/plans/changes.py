@@ -33,7 +33,7 @@ def summarise_repeats(valid: DataFrame) -> DataFrame:
 def upsert_with_log(landing: KeyedTable, batch: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     """Upsert one rate per landing key, and say whether each was inserted, changed or refreshed."""
     batch = materialize(batch.select(*LANDING_KEY, "rate_usd"), "batch")
-    before = landing.read_beside(batch).withColumnsRenamed(
+    before = landing.read_matching(batch).withColumnsRenamed(
         {"rate_usd": "old_rate", "loaded_at": "old_loaded_at"}
     )
     outcome = (

@@ -53,13 +53,13 @@ def blend_cents(landing: DataFrame, partition_by: Sequence[str] = SERIES) -> Dat
     )
 
 
-def blend(landing: DataFrame) -> DataFrame:
+def blend(landing: DataFrame, partition_by: Sequence[str] = SERIES) -> DataFrame:
     """Per observed cell, the vendors' median rounded down to the cent, and their number.
 
     A median, unlike a mean, stays put when one vendor strays.
     """
     observed_rate = from_cents(F.col("cents")).alias("observed_rate")
-    return blend_cents(landing).select(*CELL, observed_rate, "vendor_count")
+    return blend_cents(landing, partition_by).select(*CELL, observed_rate, "vendor_count")
 
 
 def one_night_cents(landing: DataFrame) -> DataFrame:

@@ -77,7 +77,8 @@ def backfill(warehouse: Warehouse, corrections: DataFrame) -> DataFrame:
         raise FileNotFoundError(f"{fact.path} has not been built, so there is nothing to repair")
     with stored(warehouse.spark, corrections, "corrections") as landed:
         warehouse.landing.upsert(landed)
-        differences = _differences(fact.read(), _repaired_rows(warehouse, landed))
+        in_reach = fact.read(since=landed.agg(F.min("rate_date")).first()[0])
+        differences = _differences(in_reach, _repaired_rows(warehouse, landed))
         old_filled_rate = F.col("stored.filled_rate").alias("old_filled_rate")
         changes = materialize(differences.select(*FACT.names, old_filled_rate), "fact-changes")
     fact.upsert(_numbered(warehouse, changes))

@@ -67,7 +67,7 @@ def reprocess(
     An old reject never overwrites a landed rate, so a second run inserts nothing.
     """
     repaired = materialize(repair_records(quarantine), "repaired")
-    absent = repaired.join(landing.read_beside(repaired), list(OFFER), "left_anti")
+    absent = repaired.join(landing.read_matching(repaired), list(OFFER), "left_anti")
     recovered = materialize(absent.select(*repaired.columns), "recovered")
-    landing.upsert(recovered.withColumn("loaded_at", time_literal(loaded_at or utc_now())))
+    landing.insert(recovered.withColumn("loaded_at", time_literal(loaded_at or utc_now())))
     return recovered

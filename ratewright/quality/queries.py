@@ -9,6 +9,7 @@ from ratewright.operators.series import last_day
 from ratewright.plans import models
 from ratewright.quality import profiling, properties, quarantine
 from ratewright.schemas import BANDS
+from ratewright.scratch import materialize
 from ratewright.sinks.warehouse import Warehouse
 from ratewright.sources.feeds import (
     BASE_FEED,
@@ -60,7 +61,9 @@ def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows whose property is not listed. Only the orphans' series are built."""
     landing = read_landing(spark, folder)
     is_listed = checks.Relationship("property_code", read_property_list(spark, folder))
-    blends = models.blend(is_listed.violations(landing))
+    codes = landing.select("property_code").distinct()
+    orphans = materialize(is_listed.violations(codes), "orphans")
+    blends = models.blend(landing.join(orphans, "property_code", "left_semi"))
     return models.as_fact(models.fill_blends(blends, last_day(landing, "rate_date")))
 
 

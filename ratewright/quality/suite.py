@@ -1,6 +1,6 @@
 """The data checks declared on landing, staging and the marts."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +18,6 @@ from ratewright.operators.checks import (
     UniqueCombination,
     count_violations,
 )
-from ratewright.operators.frames import union_all
 from ratewright.schemas import BANDS, FACT_KEY
 
 DIMENSION_KEYS = {
@@ -67,14 +66,10 @@ class CheckSuite:
         has_market = [NotNull("market_code")] if model == "dim_property" else []
         return [Unique(key), NotNull(key), *has_market]
 
-    def report(self, names: Iterable[str]) -> DataFrame:
-        """One row per check of the named models, with its number of ``violations``."""
-        return union_all(
-            count_violations(self.models[name], self.checks(name)).select(
-                F.lit(name).alias("model"), "*"
-            )
-            for name in names
-        )
+    def report(self, model: str) -> DataFrame:
+        """One row per check of a model, with its number of ``violations``."""
+        counts = count_violations(self.models[model], self.checks(model))
+        return counts.select(F.lit(model).alias("model"), "*")
 
     def violations(self, model: str, check_name: str, column_name: str = WHOLE_ROW) -> DataFrame:
         """The offending rows or values behind one line of the report."""

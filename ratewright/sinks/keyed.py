@@ -1,4 +1,4 @@
-"""A date-partitioned Parquet table with a unique key, whose writes are all or nothing.
+"""A date-partitioned Parquet table with a unique key, which no failed write can damage.
 
 Spark overwrites a partition by deleting it first, so a job that dies then would lose rows. Here
 each month or day has two slots, such as ``period_slot=2024030`` and ``period_slot=2024031``. A
@@ -10,23 +10,22 @@ The price is that a rewritten partition is stored twice, and that the folder mus
 """
 
 import datetime as dt
-import json
-from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
-from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratewright.filesystem import Location
-from ratewright.functions.dates import date_from_key, date_key, date_literal, key_of, month_key
-from ratewright.operators.frames import join_null_safe
+from ratewright.operators.frames import join_null_safe, union_all
 from ratewright.operators.latest import sorts_last
-from ratewright.schemas import DATE, INT
+from ratewright.schemas import INT
+from ratewright.sinks.periods import ByDate
+from ratewright.sinks.versions import Versions
 
-Grain = Literal["month", "day"]
+# Spark judges a broadcast by file size, and keys compress a hundredfold. So they are counted too.
+MAX_BROADCAST_KEYS = 500_000
 
 _SLOT = "period_slot"
 
@@ -35,31 +34,26 @@ _SLOT = "period_slot"
 class KeyedTable:
     """A table with a unique ``key``, in which null equals null. It is empty until written.
 
-    Put the most selective column of ``key`` first, since merging sorts by it. ``date_column`` is
-    one of the key columns: a date, a timestamp or an integer yyyyMMdd. ``audit`` columns are stored
-    with the rows but are not part of the table's schema; they are null where a write omits them.
+    Put the most selective column of ``key`` first, since merging sorts by it. The date that decides
+    the ``partitions`` must be part of the key. ``audit`` columns are stored with the rows but are
+    not part of the table's schema; they are null where a write omits them.
+
+    Methods read a ``batch`` more than once, so store a costly one first.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     key: Sequence[str]
-    date_column: str
-    grain: Grain = "month"
+    partitions: ByDate
     audit: StructType = field(default_factory=StructType)
 
     def exists(self) -> bool:
-        return self._version_file(1).exists()
+        return self.version() > 0
 
     def version(self) -> int:
-        """How many writes have been completed, found without listing them all."""
-        beyond = 1
-        while self._version_file(beyond).exists():
-            beyond *= 2
-        candidates = range(beyond // 2 + 1, beyond)
-        return beyond // 2 + bisect_left(
-            candidates, True, key=lambda number: not self._version_file(number).exists()
-        )
+        """How many writes have been completed."""
+        return self._versions.count()
 
     def read(self, since: dt.date | None = None, audit: bool = False) -> DataFrame:
         """The rows dated from ``since`` on, for which earlier partitions are not opened.
@@ -70,64 +64,83 @@ class KeyedTable:
         if since is None:
             rows = self._scan(slots.values())
         else:
-            first = self._period_of(since)
+            first = self.partitions.period_of(since)
             rows = self._scan(slot for period, slot in slots.items() if period >= first)
-            rows = rows.where(F.col(self.date_column) >= self._date_value(since))
+            rows = rows.where(~self.partitions.is_before(since))
         return rows if audit else rows.select(*self.schema.names)
 
-    def read_beside(self, batch: DataFrame) -> DataFrame:
-        """The rows of only those partitions in which keys of ``batch`` could be stored."""
+    def read_matching(self, batch: DataFrame) -> DataFrame:
+        """The stored rows whose key is in ``batch``, read from its partitions alone."""
         slots = self._slots()
-        periods = self._first_days(batch).keys() & slots if slots else ()
-        return self._scan(slots[period] for period in periods).select(*self.schema.names)
+        touched = [part for part in self._parts(batch) if part.period in slots] if slots else []
+        stored = self._scan(slots[part.period] for part in touched)
+        return self._join_keys(stored, batch, touched, "left_semi").select(*self.schema.names)
 
     def latest_day(self) -> dt.date | None:
         """The latest date stored, read from the last partition alone; ``None`` without rows."""
-        if slots := self._slots():
-            return self._scan([max(slots.values())]).agg(self._as_day(F.max)).first()[0]
-        return None
+        if not (slots := self._slots()):
+            return None
+        latest = self.partitions.as_date(F.max(self.partitions.column))
+        return self._scan([slots[max(slots)]]).agg(latest).first()[0]
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows``, which have one per key, the whole table."""
+        """Make ``rows``, which have one per key, the whole table. All or nothing."""
         earlier_files = self._files()
-        self._write(rows, self._slots())
+        self._write(rows, map(_other_slot, self._slots().values()))
         folders = {file.split("/")[-2] for file in self._files() - earlier_files}
         self._commit(int(folder.removeprefix(f"{_SLOT}=")) for folder in folders)
 
     def upsert(self, batch: DataFrame, *precedence: Column) -> None:
-        """Insert or overwrite the rows of ``batch``, rewriting only the partitions that it touches.
+        """Insert or overwrite rows, rewriting only the partitions that they touch. All or nothing.
 
-        ``batch`` has one row per key and is read more than once, so store a costly one first. With
-        ``precedence`` it may have a few per key, and whichever sorts last wins, stored or new.
+        ``batch`` has one row per key. With ``precedence`` it may have a few, and whichever row
+        sorts last wins, stored or new.
         """
         slots = self._slots()
-        batch = batch.select(*self._columns_in(batch))
+        rows = self._conform(batch)
         if not slots:
-            self.replace(self._settle(batch, precedence))
+            self.replace(self._settle(rows, precedence))
             return
-        first_days = self._first_days(batch)
-        if touched := sorted(first_days.keys() & slots):
-            stored = self._scan(slots[period] for period in touched)
-            batch = self._merge(stored, batch, first_days[touched[0]], precedence)
-        if first_days:
-            self._write(batch, slots)
-        self._commit((slots | {period: _spare(period, slots) for period in first_days}).values())
+        parts = self._parts(rows)
+        touched = [part for part in parts if part.period in slots]
+        written = {part.period: part.period * 10 for part in parts}
+        written |= {part.period: _other_slot(slots[part.period]) for part in touched}
+        if touched:
+            stored = self._scan(slots[part.period] for part in touched)
+            self._write(self._merge(stored, rows, touched, precedence), written.values())
+        elif parts:
+            self._write(self._settle(rows, precedence), written.values())
+        self._commit((slots | written).values())
+
+    def insert(self, batch: DataFrame) -> None:
+        """Add rows whose keys are absent, without rewriting anything.
+
+        If this dies, some of the rows may have been added; work out anew which are absent.
+        """
+        slots = self._slots()
+        has_partition = self.partitions.period().isin(list(slots))
+        self._write(batch.where(has_partition), slots.values(), "append")
+        self.upsert(batch.where(~has_partition))
 
     def _merge(
-        self,
-        stored: DataFrame,
-        batch: DataFrame,
-        first_day: dt.date | None,
-        precedence: Sequence[Column],
+        self, stored: DataFrame, batch: DataFrame, touched: list[Row], precedence: Sequence[Column]
     ) -> DataFrame:
-        """The new content of partitions. Rows before ``first_day`` are copied without a shuffle."""
-        day = F.col(self.date_column)
-        earlier = day < self._date_value(first_day) if first_day else F.lit(False)
-        contested = stored.where(~earlier)
+        """The new content of partitions. Rows older than the batch are copied without a shuffle."""
+        first_day = touched[0].first_day
+        is_older = self.partitions.is_before(first_day) if first_day else F.lit(False)
+        contested = stored.where(~is_older)
         if not precedence:
-            contested = join_null_safe(contested, batch.select(*self.key), self.key, "left_anti")
-        merged = self._settle(contested.unionByName(batch, allowMissingColumns=True), precedence)
-        return stored.where(earlier).unionByName(merged)
+            contested = self._join_keys(contested, batch, touched, "left_anti")
+        merged = self._settle(union_all([contested, batch]), precedence)
+        return stored.where(is_older).unionByName(merged)
+
+    def _join_keys(
+        self, stored: DataFrame, batch: DataFrame, touched: list[Row], how: str
+    ) -> DataFrame:
+        keys = batch.where(self.partitions.period().isin([part.period for part in touched]))
+        if sum(part.row_count for part in touched) > MAX_BROADCAST_KEYS:
+            keys = keys.hint("merge")
+        return join_null_safe(stored, keys.select(*self.key), self.key, how)
 
     def _settle(self, rows: DataFrame, precedence: Sequence[Column]) -> DataFrame:
         if not precedence:
@@ -135,75 +148,54 @@ class KeyedTable:
         marked = rows.withColumn("_wins", sorts_last(self.key, *precedence))
         return marked.where("_wins").drop("_wins")
 
-    def _write(self, rows: DataFrame, slots: dict[int, int]) -> None:
-        first_slot = self._period() * 10
-        slot = first_slot + first_slot.isin(list(slots.values())).cast(INT)
-        columns = StructType([self._stored_schema[name] for name in self._columns_in(rows)])
-        placed = rows.select(*columns.names).to(columns).withColumn(_SLOT, slot)
-        if self.grain == "day":
+    def _parts(self, batch: DataFrame) -> list[Row]:
+        """Each ``period`` of a batch in order, with its ``first_day`` and ``row_count``."""
+        periods = batch.groupBy(self.partitions.period().alias("period")).agg(
+            self.partitions.as_date(F.min(self.partitions.column)).alias("first_day"),
+            F.count("*").alias("row_count"),
+        )
+        return sorted(periods.collect())
+
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        given = (column for column in self.audit if column.name in rows.columns)
+        columns = StructType([*self.schema, *given])
+        return rows.select(*columns.names).to(columns)
+
+    def _write(self, rows: DataFrame, slots: Iterable[int], mode: str = "overwrite") -> None:
+        """Write each row to its period's slot among ``slots``, or else to the period's first."""
+        first_slot = self.partitions.period() * 10
+        slot = first_slot + (first_slot + 1).isin(list(slots)).cast(INT)
+        placed = self._conform(rows).withColumn(_SLOT, slot)
+        if self.partitions.grain == "day":
             # Otherwise every task would write a sliver of every day.
             placed = placed.hint("rebalance", _SLOT)
-        writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer = placed.write.mode(mode).option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(_SLOT).parquet(self.path)
 
-    def _commit(self, slots: Iterable[int]) -> None:
-        record = {"grain": self.grain, "slots": sorted(slots)}
-        self._version_file(self.version() + 1).create(json.dumps(record))
-
-    def _slots(self) -> dict[int, int]:
-        """The slot in use for each period that has rows."""
-        if not (version := self.version()):
-            return {}
-        record = json.loads(self._version_file(version).read_text())
-        if record["grain"] != self.grain:
-            raise ValueError(f"{self.path} is partitioned by {record['grain']}, not {self.grain}")
-        return {slot // 10: slot for slot in record["slots"]}
-
-    def _version_file(self, number: int) -> Location:
-        return Location(self.spark, f"{self.path}/_versions/{number}.json")
-
     def _scan(self, slots: Iterable[int]) -> DataFrame:
-        folders = (f"{self.path}/{_SLOT}={slot}" for slot in slots)
-        return self.spark.read.schema(self._stored_schema).parquet(*folders)
+        reader = self.spark.read.schema(StructType([*self.schema, *self.audit]))
+        return reader.parquet(*(f"{self.path}/{_SLOT}={slot}" for slot in slots))
 
     def _files(self) -> set[str]:
         if not Location(self.spark, self.path).exists():
             return set()
         return set(self.spark.read.schema(self.schema).parquet(self.path).inputFiles())
 
-    def _first_days(self, batch: DataFrame) -> dict[int, dt.date | None]:
-        """The earliest day in each period of a batch: at most one entry per calendar day."""
-        return dict(batch.groupBy(self._period()).agg(self._as_day(F.min)).collect())
-
     @property
-    def _stored_schema(self) -> StructType:
-        return StructType([*self.schema, *self.audit])
-
-    def _columns_in(self, rows: DataFrame) -> list[str]:
-        return [*self.schema.names, *(name for name in self.audit.names if name in rows.columns)]
-
-    @property
-    def _has_date_key(self) -> bool:
-        return self.schema[self.date_column].dataType == INT
-
-    def _as_day(self, aggregate) -> Column:
-        value = aggregate(self.date_column)
-        return date_from_key(value) if self._has_date_key else value.cast(DATE)
-
-    def _date_value(self, day: dt.date) -> Column:
-        return F.lit(key_of(day)) if self._has_date_key else date_literal(day)
+    def _versions(self) -> Versions:
+        return Versions(Location(self.spark, f"{self.path}/_versions"))
 
-    def _period_of(self, day: dt.date) -> int:
-        return key_of(day) // 100 if self.grain == "month" else key_of(day)
+    def _commit(self, slots: Iterable[int]) -> None:
+        self._versions.add({"grain": self.partitions.grain, "slots": sorted(slots)})
 
-    def _period(self) -> Column:
-        value = F.col(self.date_column)
-        if self._has_date_key:
-            period = (value / 100).cast(INT) if self.grain == "month" else value
-        else:
-            period = month_key(value) if self.grain == "month" else date_key(value)
-        return F.coalesce(period, F.lit(0))
+    def _slots(self) -> dict[int, int]:
+        """The slot in use for each period that has rows."""
+        if not (record := self._versions.current()):
+            return {}
+        if record["grain"] != self.partitions.grain:
+            raise ValueError(f"{self.path} is partitioned by {record['grain']}")
+        return {slot // 10: slot for slot in record["slots"]}
 
 
-def _spare(period: int, slots: dict[int, int]) -> int:
-    return period * 10 + (slots.get(period) == period * 10)
+def _other_slot(slot: int) -> int:
+    return slot - 1 if slot % 10 else slot + 1

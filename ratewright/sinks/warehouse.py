@@ -6,7 +6,8 @@ from pyspark.sql import SparkSession
 
 from ratewright import schemas
 from ratewright.scratch import scratch_folder
-from ratewright.sinks.keyed import Grain, KeyedTable
+from ratewright.sinks.keyed import KeyedTable
+from ratewright.sinks.periods import ByDate, ByDateKey, Grain
 from ratewright.sinks.tables import AppendLog, Table
 
 # Which line of a stream a landed row came from, and which refresh last wrote a fact row.
@@ -44,8 +45,7 @@ class Warehouse:
                 f"{raw}/rate_observations",
                 schemas.LANDING,
                 schemas.OFFER,
-                "rate_date",
-                grain,
+                ByDate("rate_date", grain),
                 _LANDING_AUDIT,
             ),
             quarantine=AppendLog(spark, f"{raw}/quarantine", schemas.QUARANTINE),
@@ -58,8 +58,7 @@ class Warehouse:
                 f"{marts}/fct_daily_rates",
                 schemas.FACT,
                 schemas.FACT_CELL,
-                "date_key",
-                grain,
+                ByDateKey("date_key", grain),
                 _FACT_AUDIT,
             ),
             check_history=AppendLog(spark, f"{audit}/check_history", schemas.CHECK_HISTORY),

@@ -86,7 +86,7 @@ def scan_jsonl_folder(spark: SparkSession, folder: str, feed: Feed) -> FolderSca
 
     A file is refused if any non-blank line is not exactly one JSON object.
     """
-    records = parse_jsonl(file_lines(spark.read.text(folder)), feed)
+    records = materialize(parse_jsonl(file_lines(spark.read.text(folder)), feed), "records")
     files = materialize(count_jsonl_lines(records), "jsonl-files")
     cause = F.format_string("malformed JSON in %d of %d lines", "malformed_lines", "line_count")
     refused = files.where(F.col("malformed_lines") > 0).select("file_name", cause.alias("cause"))

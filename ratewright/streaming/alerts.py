@@ -13,6 +13,7 @@ from ratewright.plans.validation import valid_rows
 from ratewright.schemas import CELL, DATE, DOUBLE, LONG, MONEY, TEXT, schema
 from ratewright.scratch import stored
 from ratewright.sinks.keyed import KeyedTable
+from ratewright.sinks.periods import Grain
 from ratewright.sources.feeds import ISO_FEED, Feed
 from ratewright.streaming.job import StreamJob
 
@@ -43,8 +44,9 @@ class PriceAlerts(StreamJob):
         folder: str,
         max_change: Decimal = Decimal("0.2"),
         max_ordered_together: int = MAX_ORDERED_TOGETHER,
+        grain: Grain = "month",
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, grain)
         self.max_change = max_change
         self.max_ordered_together = max_ordered_together
         self.alerts = self._append_log("alerts", PRICE_ALERTS)
@@ -71,7 +73,7 @@ class PriceAlerts(StreamJob):
 
     def _sudden_changes(self, rates: DataFrame, keys: DataFrame) -> DataFrame:
         # A key's stored rate joins in as its first row, which raises no alert itself.
-        rows = rates.unionByName(self.last_rates.read_beside(keys))
+        rows = rates.unionByName(self.last_rates.read_matching(keys))
         hot = keys.where(F.col("lines") > self.max_ordered_together)
         chunk = None
         if not hot.isEmpty():

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from ratewright.scratch import stored
 from ratewright.session import changed_settings
 from ratewright.sinks.keyed import KeyedTable
+from ratewright.sinks.periods import ByDate, Grain
 from ratewright.sinks.tables import AppendLog
 
 # No state ever expires, so it is kept on disk, and a batch checkpoints only what it has changed.
@@ -24,11 +25,16 @@ STATE_SETTINGS = {
 
 
 class StreamJob(ABC):
-    """A stream that lives in ``folder``. Start it on the same folder again to resume it."""
+    """A stream that lives in ``folder``. Start it on the same folder again to resume it.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    ``grain`` partitions the job's own tables, of which a batch rewrites only the partitions that
+    it touches. Choose ``"day"`` once a day fills whole files.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, grain: Grain = "month"):
         self.spark = spark
         self.folder = folder
+        self.grain = grain
 
     @abstractmethod
     def writer(self, *inputs: Any) -> DataStreamWriter:
@@ -50,7 +56,8 @@ class StreamJob(ABC):
     def _keyed_table(
         self, name: str, schema: StructType, key: Sequence[str], date_column: str
     ) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key, date_column)
+        partitions = ByDate(date_column, self.grain)
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key, partitions)
 
     def _append_log(self, name: str, schema: StructType) -> AppendLog:
         return AppendLog(self.spark, f"{self.folder}/{name}", schema)

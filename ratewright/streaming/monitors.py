@@ -12,6 +12,7 @@ from ratewright.operators.series import merge_intervals
 from ratewright.plans.models import listings
 from ratewright.plans.validation import REASONS, is_valid, quotes, validate_shops
 from ratewright.schemas import DATE, DOUBLE, INT, LONG, MONEY, TEXT, TIME, schema
+from ratewright.sinks.periods import Grain
 from ratewright.streaming.job import StreamJob
 
 HOURLY_COUNTS = schema(
@@ -66,13 +67,16 @@ class MarketRates(StreamJob):
     Unlisted properties and those without a market are counted under a null market.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, window_days: int = 7):
-        super().__init__(spark, folder)
+    def __init__(
+        self, spark: SparkSession, folder: str, window_days: int = 7, grain: Grain = "month"
+    ):
+        super().__init__(spark, folder, grain)
         self.window_days = window_days
         key = ["market_code", "duration_band", "window_start"]
         self.windows = self._keyed_table("windows", MARKET_WINDOWS, key, "window_start")
 
     def writer(self, landed: DataFrame, property_list: DataFrame) -> DataStreamWriter:
+        """``landed`` is a stream with the columns of landing; ``property_list`` is a table."""
         markets = listings(property_list).select("property_code", "market_code")
         starts = F.array(*(F.date_sub("rate_date", back) for back in range(self.window_days)))
         figures = (
@@ -98,8 +102,10 @@ class ShopSessions(StreamJob):
     shopped property still has only a few dozen rows a day.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, gap_minutes: int = 30):
-        super().__init__(spark, folder)
+    def __init__(
+        self, spark: SparkSession, folder: str, gap_minutes: int = 30, grain: Grain = "month"
+    ):
+        super().__init__(spark, folder, grain)
         self.gap_minutes = gap_minutes
         key = ["property_code", "shop_date", "slot"]
         self.slots = self._keyed_table("slots", SHOP_SLOTS, key, "shop_date")

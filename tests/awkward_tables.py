@@ -46,12 +46,15 @@ _ODD_TIMES += ["2024-03-10T02:30:00Z", "2024-3-10T02:30:00", "2024-02-30T00:00:0
 def write(folder, tables):
     """Store the given rows of each table, or none, as Parquet."""
     for name, columns in SCHEMAS.items():
-        records = [dict(zip(columns.names, row, strict=True)) for row in tables.get(name, [])]
-        table = pa.Table.from_pylist(records, to_arrow_schema(columns))
-        pq.write_table(table, folder / f"{name}.parquet")
+        write_parquet(folder / f"{name}.parquet", columns, tables.get(name, []))
     return str(folder)
 
 
+def write_parquet(path, columns, rows):
+    records = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(columns)), path)
+
+
 def invent(seed):
     """The rows of every table, in no particular order."""
     rng = random.Random(seed)

@@ -15,8 +15,10 @@ def spark():
         # A zone with clock changes shows up any expression that depends on the session's.
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.driver.memory": "4g",
-        # Queries this short are over before the JVM's optimising compiler pays off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        # Many tests run the same plans, whose generated code is then compiled only once.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "3000",
     }
     session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -63,7 +65,7 @@ def empty(tmp_path_factory):
     return awkward_tables.write(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(params=["small", "awkward", "empty"])
+@pytest.fixture(params=["medium", "awkward", "empty"])
 def tables(request):
     """Realistic, awkward and empty tables in turn."""
     return request.getfixturevalue(request.param)

@@ -3,10 +3,9 @@
 import csv
 import datetime as dt
 import json
-import math
 import re
 from collections import defaultdict
-from decimal import ROUND_HALF_UP, Decimal, localcontext
+from decimal import ROUND_FLOOR, ROUND_HALF_UP, Decimal, localcontext
 from statistics import median
 
 import regex
@@ -39,6 +38,10 @@ def money(text, per_dollar=1):
         return dollars.quantize(Decimal("0.01"), ROUND_HALF_UP) + 0
 
 
+def rounded_down(dollars):
+    return dollars.quantize(Decimal("0.01"), ROUND_FLOOR)
+
+
 def iso_date(text):
     parts = re.fullmatch(r"(\d{4})-(\d\d?)-(\d\d?)", text or "", re.ASCII)
     try:
@@ -119,7 +122,7 @@ def cell_offers(folder):
 def blended_series(folder):
     """The (date, blend) pairs of each (property, band), in date order."""
     return grouped(
-        ((code, band), (day, Decimal(math.floor(100 * median(dict(offers).values()))) / 100))
+        ((code, band), (day, rounded_down(median(dict(offers).values()))))
         for (code, band, day), offers in sorted(cell_offers(folder).items())
     )
 
@@ -141,5 +144,6 @@ def edit_distance(one, other):
     for row, letter in enumerate(one, start=1):
         above, costs = costs, [row]
         for column, rival in enumerate(other):
-            costs.append(min(above[column] + (letter != rival), above[column + 1] + 1, costs[-1] + 1))
+            swapped = above[column] + (letter != rival)
+            costs.append(min(swapped, above[column + 1] + 1, costs[-1] + 1))
     return costs[-1]

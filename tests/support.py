@@ -5,6 +5,7 @@ import math
 from collections import Counter
 from contextlib import contextmanager
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 from unittest.mock import patch
 
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from ratewright.operators.frames import local_table
 from ratewright.schemas import LANDING, PROPERTY_LIST
+from ratewright.session import run_together
 from tests.awkward_tables import SCHEMAS
 
 LOADED_AT = dt.datetime(2024, 4, 1, 5)
@@ -84,6 +86,15 @@ def run_sql(folder, statement):
     return connection.sql(statement)
 
 
+def assert_query_matches_sql(spark, query, statement, *folders):
+    """``assert_matches_sql`` on several folders at once, each in a session of its own."""
+
+    def compare(folder):
+        assert_matches_sql(query(spark.newSession(), folder), folder, statement)
+
+    run_together(spark, *(partial(compare, folder) for folder in folders))
+
+
 def assert_matches_sql(frame, folder, statement):
     """The same column names, types and rows as a DuckDB statement gives."""
     expected = run_sql(folder, statement)

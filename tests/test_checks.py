@@ -56,7 +56,7 @@ def test_every_check_on_the_fact_can_fail(spark, properties):
         "dim_duration_band": models.dim_duration_band(spark),
         "fct_daily_rates": stray.union(stray).union(nulls),
     }
-    report = CheckSuite(built).report(["fct_daily_rates"]).collect()
+    report = CheckSuite(built).report("fct_daily_rates").collect()
     assert [line.passed for line in report] == [False] * 11
 
 
@@ -77,7 +77,8 @@ def test_bad_staging_data_skips_what_depends_on_it(spark, warehouse, properties,
         ("fct_daily_rates", "skipped", None),
         ("staging", "failed", 3),
     ]
-    assert build.suite.violations("staging", "positive_value", "rate_usd").first().vendor_code == "B"
+    offending = build.suite.violations("staging", "positive_value", "rate_usd")
+    assert [row.vendor_code for row in offending.collect()] == ["B"]
     with pytest.raises(ChecksFailedError, match="staging.rate_usd positive_value: 1"):
         build.raise_on_failure()
     with pytest.raises(FileNotFoundError, match="has no dim_date, fct_daily_rates"):

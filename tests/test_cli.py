@@ -1,12 +1,14 @@
 """The commands, from vendor files to exports."""
 
+from functools import partial
+
 import pyarrow.parquet as pq
 import pytest
 
 from ratewright.cli import main
 from ratewright.reports import REPORTS, run_report
 from ratewright.schemas import FACT
-from ratewright.session import DEFAULT_SETTINGS, changed_settings
+from ratewright.session import DEFAULT_SETTINGS, changed_settings, run_together
 from tests.support import property_list_of, write_files
 
 RATES = ["property_code,rate_date,duration_band,rate_usd", "P1,2024-02-01,1N,90"]
@@ -23,8 +25,8 @@ def command(spark, warehouse):
 
 
 def test_a_failed_check_keeps_a_run_from_exporting_unless_forced(command, tmp_path, capsys):
-    exports = tmp_path / "exports"
-    assert command("run", "--feeds", write_files(tmp_path / "1", DELIVERY), "--exports", exports) == 0
+    sound, exports = write_files(tmp_path / "1", DELIVERY), tmp_path / "exports"
+    assert command("run", "--feeds", sound, "--exports", exports) == 0
     fact = pq.read_table(exports / "fct_daily_rates")
     assert (fact.column_names, fact.num_rows) == (FACT.names, 30)
 
@@ -81,5 +83,5 @@ def test_watching_a_folder_loads_each_file_once(command, warehouse, tmp_path):
 
 def test_every_report_finds_its_tables(spark, warehouse):
     warehouse.properties.replace(property_list_of(spark))
-    for name in REPORTS:
-        assert run_report(warehouse, name).columns
+    reports = run_together(spark, *(partial(run_report, warehouse, name) for name in REPORTS))
+    assert all(report.columns for report in reports)

@@ -8,7 +8,7 @@ from ratewright.analytics import queries as analytics
 from ratewright.definitions import SqlDefinitions
 from ratewright.plans import queries as plans
 from ratewright.quality import queries as quality
-from tests.support import assert_matches_sql
+from tests.support import assert_query_matches_sql
 
 DEFINITIONS = SqlDefinitions()
 QUERIES = {
@@ -19,8 +19,7 @@ QUERIES = {
 }
 
 
-@pytest.mark.parametrize("folder", ["small", "awkward", "empty"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_definition(spark, request, name, folder):
-    tables = request.getfixturevalue(folder)
-    assert_matches_sql(QUERIES[name](spark, tables), tables, DEFINITIONS.statement(name))
+def test_query_matches_its_definition(spark, small, awkward, empty, name):
+    statement = DEFINITIONS.statement(name)
+    assert_query_matches_sql(spark, QUERIES[name], statement, small, awkward, empty)

@@ -88,7 +88,8 @@ def test_a_repair_equals_a_rebuild(spark, warehouse):
     warehouse.landing.upsert(landing_of(spark, *HISTORY, ("A", "P4", 2, 40)))
     refresh.refresh_fact(warehouse, warehouse.landing.read())
     next_day = LOADED_AT + dt.timedelta(1)
-    warehouse.landing.upsert(landing_of(spark, *LATE).withColumn("loaded_at", time_literal(next_day)))
+    late = landing_of(spark, *LATE).withColumn("loaded_at", time_literal(next_day))
+    warehouse.landing.upsert(late)
     refresh.repair_since(warehouse, next_day)
     assert_same_rows(warehouse.fact.read(), models.fct_daily_rates(warehouse.landing.read()))
     assert stored_rates(warehouse, "P4", [5, 6], "run_no") == [1, 2]

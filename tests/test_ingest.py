@@ -11,9 +11,10 @@ from ratewright.sinks.tables import AppendLog
 from tests.support import LOADED_AT, assert_same_rows, dying_in, rows_of, write_files
 
 HEADER = "property_code,rate_date,duration_band,rate_usd"
+ZERO_RATE = "P1,2024-03-01,1N,0"
 NEXT_DAY = LOADED_AT + dt.timedelta(1)
 DELIVERY = {
-    "feed_iso.csv": [HEADER, "P1,2024-03-01,1N,70", "P1,2024-3-1,1N,71", *["P1,2024-03-01,1N,0"] * 2],
+    "feed_iso.csv": [HEADER, "P1,2024-03-01,1N,70", "P1,2024-3-1,1N,71", ZERO_RATE, ZERO_RATE],
     "feed_us.csv": ["price,los_bucket,shop_date,hotel_id", "72,1,3/1/2024,P1"],
     "feed_cents.jsonl": ['{"prop": "P1", "date": "2024-03-01", "band": "1N", "rate_cents": 7300}'],
     "feed_base.csv": [HEADER, "P2,2024-03-01,1N,60", "P1,2024-03-01,1N,74"],
@@ -31,7 +32,7 @@ def deliver(folder, *names):
     return write_files(folder, {name: DELIVERY[name] for name in names or DELIVERY})
 
 
-def test_the_last_valid_row_of_each_vendor_lands_and_every_row_is_accounted_for(warehouse, tmp_path):
+def test_the_last_valid_row_lands_and_every_row_is_accounted_for(warehouse, tmp_path):
     stats = ingest(warehouse, deliver(tmp_path / "in"), LOADED_AT)
     assert rows_of(stats) == [
         ("feed_iso", "ALDER", 4, 1, 2, 1),

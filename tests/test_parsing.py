@@ -84,4 +84,5 @@ def test_date_keys_survive_a_round_trip(spark):
 
 def test_a_zoned_time_is_stored_as_utc(spark):
     moment = dt.datetime.fromisoformat("2024-05-06T07:00+02:00")
-    assert spark.range(1).select(dates.time_literal(moment)).first()[0] == dt.datetime(2024, 5, 6, 5)
+    (stored,) = spark.range(1).select(dates.time_literal(moment)).first()
+    assert stored == dt.datetime(2024, 5, 6, 5)

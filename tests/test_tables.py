@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratewright.schemas import DATE, INT, TEXT, schema
+from ratewright.sinks import keyed
 from ratewright.sinks.keyed import KeyedTable
+from ratewright.sinks.periods import ByDate
 from ratewright.sinks.tables import AppendLog
 from tests.support import assert_same_rows, dying_in, frame_of, march
 
@@ -18,7 +20,8 @@ FEBRUARY, MARCH, APRIL = march(-3), march(10), march(40)
 
 @pytest.fixture(params=["month", "day"])
 def table(spark, tmp_path, request):
-    return KeyedTable(spark, str(tmp_path / "a table"), COLUMNS, ["code", "day"], "day", request.param)
+    path = str(tmp_path / "a table")
+    return KeyedTable(spark, path, COLUMNS, ["code", "day"], ByDate("day", request.param))
 
 
 @pytest.fixture
@@ -50,6 +53,24 @@ def test_an_upsert_overwrites_equal_keys_and_rewrites_only_their_partitions(tabl
     assert table.latest_day() == APRIL
 
 
+def test_an_insert_rewrites_nothing(table, rows):
+    for price in (1, 2):
+        table.upsert(rows(("a", MARCH, price)))
+    files = set(table.read().inputFiles())
+    table.insert(rows(("b", MARCH, 3), ("b", APRIL, 4)))
+    assert files < set(table.read().inputFiles())
+    assert_same_rows(table.read(), [("a", MARCH, 2), ("b", MARCH, 3), ("b", APRIL, 4)])
+
+
+def test_the_keys_of_a_large_batch_are_not_broadcast(table, rows, monkeypatch, capsys):
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", 1)
+    table.upsert(rows(("a", MARCH, 1), ("b", MARCH, 2)))
+    matching = table.read_matching(rows(("b", MARCH, 0), ("c", MARCH, 0)))
+    assert_same_rows(matching, [("b", MARCH, 2)])
+    matching.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_null_keys_are_equal(table, rows):
     table.upsert(rows((None, None, 1), (None, MARCH, 2), ("a", None, 3)))
     table.upsert(rows((None, None, 4), (None, MARCH, 5)))
@@ -63,7 +84,8 @@ def test_precedence_can_keep_the_stored_row(table, rows):
 
 
 def test_a_replacement_leaves_no_earlier_row_behind(table, rows):
-    for content in ([("a", FEBRUARY, 1), ("a", MARCH, 1)], [("b", MARCH, 2)], [("c", APRIL, 3)], []):
+    contents = [("a", FEBRUARY, 1), ("a", MARCH, 1)], [("b", MARCH, 2)], [("c", APRIL, 3)], []
+    for content in contents:
         table.replace(rows(*content))
         assert_same_rows(table.read(), content)
     table.upsert(rows(("d", FEBRUARY, 4)))
@@ -90,8 +112,8 @@ def test_a_reader_keeps_its_snapshot_through_a_write(table, rows):
 
 def test_reading_recent_rows_opens_no_earlier_partition(table, rows):
     table.replace(rows(("a", FEBRUARY, 1), ("a", MARCH - dt.timedelta(1), 2), ("a", MARCH, 3)))
-    assert_same_rows(table.read(since=MARCH), [("a", MARCH, 3)])
-    for recent in (table.read(since=MARCH), table.read_beside(rows(("z", MARCH, 0)))):
+    for recent in (table.read(since=MARCH), table.read_matching(rows(("a", MARCH, 0)))):
+        assert_same_rows(recent, [("a", MARCH, 3)])
         assert not any("=202402" in file for file in recent.inputFiles())
 
 
@@ -107,8 +129,9 @@ def test_an_empty_batch_counts_as_a_write_but_changes_no_file(table, rows):
 
 def test_a_table_cannot_be_opened_with_another_grain(table, rows):
     table.upsert(rows(("a", MARCH, 1)))
-    with pytest.raises(ValueError, match=f"partitioned by {table.grain}"):
-        replace(table, grain="day" if table.grain == "month" else "month").read()
+    grain = table.partitions.grain
+    with pytest.raises(ValueError, match=f"partitioned by {grain}"):
+        replace(table, partitions=ByDate("day", "day" if grain == "month" else "month")).read()
 
 
 def test_repeating_an_append_stores_its_rows_once(spark, tmp_path, rows):

@@ -61,7 +61,7 @@ def test_a_listed_feed_keeps_the_conversions_of_its_model(spark):
         '{name = "a", like = "feed_us"}',
         '{name = "a", vendor = "V", like = "feed_xml"}',
         '{name = "a", vendor = "V", like = "feed_us", fields = {vendor = "seller"}}',
-        '{name = "a", vendor = "V", like = "feed_us"}, {name = "a", vendor = "W", like = "feed_us"}',
+        '{name = "twice", vendor = "V", like = "feed_us"},' * 2,
     ],
 )
 def test_a_faulty_feed_list_is_refused(entries):
