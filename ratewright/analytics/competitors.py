@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ratewright.analytics.markets import market_members
 from ratewright.operators.components import connected_components
 from ratewright.operators.correlation import BLOCK_SIZE, correlation_links, most_correlated
+from ratewright.operators.frames import join_summary
 from ratewright.plans.models import one_night_cents
 from ratewright.scratch import materialize
 
@@ -52,7 +53,7 @@ def competitor_groups(
         .withColumn("root", F.coalesce("root", "member"))
     )
     followers = roots.groupBy("root").agg(F.count("*").alias("followers"))
-    return members.join(followers, "root", "left").select(
+    return join_summary(members, followers, ["root"], "left").select(
         F.col("member").alias("property_code"),
         "market_code",
         F.col("root").alias("group_code"),

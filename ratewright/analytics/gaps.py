@@ -7,7 +7,7 @@ from ratewright.functions.dates import month_key
 from ratewright.functions.money import floor_midpoint, from_cents, to_cents
 from ratewright.operators.medians import middle_by_counting, middle_of
 from ratewright.operators.series import carry_forward, last_day, with_span
-from ratewright.plans.models import blend_cents
+from ratewright.plans.models import blend_cents, latest_offers
 from ratewright.schemas import LANDING_KEY, LONG, SERIES
 
 
@@ -43,42 +43,36 @@ def gap_runs(landing: DataFrame) -> DataFrame:
 def series_freshness(landing: DataFrame, max_age_days: int = 7) -> DataFrame:
     """Each series' extent, current rate and vendors, and whether that rate is too old to trust.
 
-    Only summaries are shuffled: per vendor and month, a bit mask of days and the latest rate.
+    Only summaries are shuffled: a bit mask of days per month, and each vendor's latest rate.
     """
-    vendor_months = landing.groupBy(
-        *SERIES, month_key(F.col("rate_date")).alias("month"), "vendor_code"
-    ).agg(
-        F.min("rate_date").alias("first_date"),
-        F.max("rate_date").alias("last_date"),
-        F.bit_or(F.expr("shiftleft(1L, dayofmonth(rate_date))")).alias("days"),
-        to_cents(F.max_by("rate_usd", "rate_date")).alias("cents"),
-    )
-    series = Window.partitionBy(*SERIES)
-    is_current = F.col("last_date") == F.max("last_date").over(series)
-    months = (
-        vendor_months.withColumn("current", F.when(is_current, F.struct("cents", "vendor_code")))
-        .groupBy(*SERIES, "month")
+    day_bit = F.expr("shiftleft(1L, dayofmonth(rate_date))")
+    extent = (
+        landing.groupBy(*SERIES, month_key(F.col("rate_date")))
+        .agg(F.min("rate_date").alias("first_date"), F.bit_or(day_bit).alias("days"))
+        .groupBy(*SERIES)
         .agg(
             F.min("first_date").alias("first_date"),
-            F.max("last_date").alias("last_date"),
-            F.bit_count(F.bit_or("days")).alias("days"),
-            F.collect_list("current").alias("current"),
+            F.sum(F.bit_count("days")).alias("observed_days"),
         )
     )
-    extents = months.groupBy(*SERIES).agg(
-        F.min("first_date").alias("first_date"),
-        F.max("last_date").alias("last_date"),
-        F.sum("days").alias("observed_days"),
-        F.sort_array(F.flatten(F.collect_list("current"))).alias("current"),
+    current = (
+        latest_offers(landing)
+        .withColumn("last_date", F.max("rate_date").over(Window.partitionBy(*SERIES)))
+        .where(F.col("rate_date") == F.col("last_date"))
+        .groupBy(*SERIES, "last_date")
+        .agg(
+            F.sort_array(F.collect_list(to_cents(F.col("rate_usd")))).alias("rates"),
+            F.sort_array(F.collect_list("vendor_code")).alias("last_vendors"),
+        )
     )
     age = F.datediff(last_day(landing, "rate_date"), "last_date").cast(LONG)
-    return extents.select(
+    return extent.join(current, list(SERIES)).select(
         *SERIES,
         "first_date",
         "last_date",
         "observed_days",
-        from_cents(floor_midpoint(*middle_of(F.col("current.cents")))).alias("current_rate"),
-        F.sort_array("current.vendor_code").alias("last_vendors"),
+        from_cents(floor_midpoint(*middle_of(F.col("rates")))).alias("current_rate"),
+        "last_vendors",
         age.alias("days_since_observation"),
         (age > max_age_days).alias("is_stale"),
     )

@@ -21,6 +21,11 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def glob(self, pattern: str) -> set[str]:
+        """The full paths below this folder that match a pattern with wildcards."""
+        matches = self._system.globStatus((self / pattern)._path) or ()
+        return {status.getPath().toString() for status in matches}
+
     def file_sizes(self) -> dict[str, int]:
         """Bytes by name of this file, or of the files that Spark would read in this folder."""
         files = (status for status in self._system.listStatus(self._path) if status.isFile())

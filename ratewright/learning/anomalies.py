@@ -8,6 +8,7 @@ from ratewright.functions.money import from_cents
 from ratewright.plans.models import listings
 from ratewright.schemas import LANDING_KEY, SERIES
 from ratewright.scratch import materialize
+from ratewright.session import run_together
 
 # A market's day counts once this many properties have a rate on it.
 _MIN_MARKET_PROPERTIES = 3
@@ -30,21 +31,11 @@ def anomaly_scores(landing: DataFrame, property_list: DataFrame) -> DataFrame:
     the other vendors confirm is a real price, and a usual rate is not to blame for a stray peer.
     """
     rates = materialize(_seasonal_residuals(landing, property_list), "residuals")
-    market_days = (
-        rates.where(F.col("market_code").isNotNull())
-        .groupBy("market_code", "rate_date", "property_code")
-        .agg(F.avg("residual").alias("move"))
-        .groupBy("market_code", "rate_date")
-        .agg(F.percentile_approx("move", 0.5).alias("market_move"), F.count("*").alias("n"))
-        .where(F.col("n") >= _MIN_MARKET_PROPERTIES)
+    market_days, vendors = run_together(
+        rates.sparkSession,
+        lambda: materialize(_market_moves(rates), "market-moves"),
+        lambda: materialize(_vendor_habits(rates), "vendor-habits"),
     )
-    lower, middle, upper = (F.col("quartiles")[index] for index in range(3))
-    vendors = (
-        rates.groupBy("vendor_code")
-        .agg(F.percentile_approx("peer_gap", [0.25, 0.5, 0.75], 1000).alias("quartiles"))
-        .select("vendor_code", middle.alias("offset"), _sigma((upper - lower) / 2).alias("noise"))
-    )
-
     series = Window.partitionBy(*SERIES)
     block = Window.partitionBy(*SERIES, F.floor(F.unix_date("rate_date") / _LEVEL_BLOCK_DAYS))
     own_move, surprise = F.col("own_move"), F.col("surprise")
@@ -86,6 +77,29 @@ def _seasonal_residuals(landing: DataFrame, property_list: DataFrame) -> DataFra
     )
 
 
+def _market_moves(rates: DataFrame) -> DataFrame:
+    """Per market and day, the median over its properties of how far they are from their level."""
+    return (
+        rates.where(F.col("market_code").isNotNull())
+        .groupBy("market_code", "rate_date", "property_code")
+        .agg(F.avg("residual").alias("move"))
+        .groupBy("market_code", "rate_date")
+        .agg(F.percentile_approx("move", 0.5).alias("market_move"), F.count("*").alias("n"))
+        .where(F.col("n") >= _MIN_MARKET_PROPERTIES)
+        .drop("n")
+    )
+
+
+def _vendor_habits(rates: DataFrame) -> DataFrame:
+    """Each vendor's usual ``offset`` from its peers, and the ``noise`` around that."""
+    lower, middle, upper = (F.col("quartiles")[index] for index in range(3))
+    return (
+        rates.groupBy("vendor_code")
+        .agg(F.percentile_approx("peer_gap", [0.25, 0.5, 0.75], 1000).alias("quartiles"))
+        .select("vendor_code", middle.alias("offset"), _sigma((upper - lower) / 2).alias("noise"))
+    )
+
+
 def _log(cents: Column) -> Column:
     return F.log(F.when(cents <= 0, _TOKEN_CENTS).otherwise(cents))
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.functions.money import from_cents, log_rate
+from ratewright.operators.frames import join_summary
 from ratewright.plans.models import MID_ROOMS, listings, one_night_cents
 from ratewright.scratch import materialize
 
@@ -95,4 +96,4 @@ def _with_market_effect(fitted: DataFrame) -> DataFrame:
     markets = fitted.groupBy("market_code").agg(
         (F.sum(unexplained) / (F.count(unexplained) + _MARKET_PRIOR)).alias("market_effect")
     )
-    return fitted.join(markets, "market_code", "left").fillna({"market_effect": 0.0})
+    return join_summary(fitted, markets, ["market_code"], "left").fillna({"market_effect": 0.0})

@@ -8,6 +8,7 @@ A node's neighbours are reduced by ``min`` and joined back, so a hub is never ga
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratewright.operators.frames import join_summary
 from ratewright.scratch import scratch_folder, store_in
 
 
@@ -38,13 +39,15 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point every link past its lower end, at that end's least neighbour."""
     onward = _least_neighbours(links).withColumnRenamed("node", "root")
-    return links.join(onward, "root", "left").select("node", F.least("least", "root").alias("root"))
+    hops = join_summary(links, onward, ["root"], "left")
+    return hops.select("node", F.least("least", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach each node and all its lower neighbours to the least of them."""
     attached = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return _downward(links.join(_least_neighbours(links), "node"), attached, F.col("least"))
+    with_least = join_summary(links, _least_neighbours(links), ["node"])
+    return _downward(with_least, attached, F.col("least"))
 
 
 def _is_star_forest(links: DataFrame) -> bool:

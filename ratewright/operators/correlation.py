@@ -26,6 +26,7 @@ BLOCK_SIZE = 1000
 # Correlations are compared at this many decimals, so that rounding noise breaks no tie.
 DECIMALS = 9
 
+_COPIES_PER_TASK = 100_000
 _EXACT_LIMIT = 2.0**53
 _CANCELLATION = 1e-4
 
@@ -76,8 +77,13 @@ def _map_tiles(
     columns: str,
 ) -> DataFrame:
     series = materialize(series, "series")
-    blocks = series.groupBy("group").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    placed = series.join(blocks, "group").select(
+    sizes = series.groupBy("group").count()
+    groups = materialize(sizes.withColumn("blocks", F.ceil(F.col("count") / block_size)), "groups")
+    # A series goes to one tile per block of its group, so the input's size says little of the work.
+    copies = groups.agg(F.sum(F.col("count") * F.col("blocks"))).first()[0] or 0
+    tasks = max(copies // _COPIES_PER_TASK, series.sparkSession.sparkContext.defaultParallelism)
+    spread = series.join(groups, "group").repartition(tasks, "member")
+    placed = spread.select(
         *series.columns,
         F.pmod(F.xxhash64("member"), "blocks").alias("block"),
         F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other_block"),
@@ -89,7 +95,8 @@ def _map_tiles(
     def per_tile(members: pa.Table) -> pa.Table:
         return summarise(_Tile.of(members, min_shared))
 
-    return tiled.groupBy("group", "upper", "lower").applyInArrow(per_tile, columns)
+    tile = ("group", "upper", "lower")
+    return tiled.repartition(tasks, *tile).groupBy(*tile).applyInArrow(per_tile, columns)
 
 
 @dataclass

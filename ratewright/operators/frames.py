@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+MAX_BROADCAST_ROWS = 200_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
@@ -30,6 +32,25 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def sized_for_join(rows: DataFrame, row_count: int) -> DataFrame:
+    """Have ``row_count`` narrow rows broadcast if they are few, and shuffled otherwise.
+
+    Spark would go by the size of their files, which ignores filters and a hundredfold compression.
+    """
+    return rows.hint("broadcast" if row_count <= MAX_BROADCAST_ROWS else "merge")
+
+
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to an aggregate per ``keys``, such that Spark can split a hot key among tasks.
+
+    Adaptive execution does that only if both sides come straight from a shuffle. An aggregate is
+    already partitioned by its keys and would skip that shuffle, so it is dealt out afresh.
+    """
+    return rows.join(summary.hint("rebalance"), list(keys), how)
+
+
 def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
     """``rows.where(condition)`` for conditions on costly computed columns.
 

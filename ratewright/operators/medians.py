@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewright.operators.frames import join_null_safe
+from ratewright.scratch import materialize
 
 
 def middle_by_sorting(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -83,7 +84,9 @@ def middle_by_narrowing(
         .when(bucket > F.col("_high_bucket"), float("inf"))
         .otherwise(value)
     )
-    return middle_by_counting(join_null_safe(rows, middle, keys, "inner"), keys, clamped, sums)
+    # Stored, the buckets have a known size, and a few groups' are joined without a shuffle.
+    placed = join_null_safe(rows, materialize(middle, "middle-buckets"), keys, "inner")
+    return middle_by_counting(placed, keys, clamped, sums)
 
 
 def middle_without(ordered: Column, index: Column) -> tuple[Column, Column]:

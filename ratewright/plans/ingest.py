@@ -115,9 +115,11 @@ def land(
     rates = stamped.where("lands")
     if not precedence:
         rates = rates.drop(*warehouse.landing.audit.names)
+    # A few rejects per task would otherwise make as many tiny files.
+    rejects = stamped.where(~is_valid()).hint("rebalance")
     run_together(
         warehouse.spark,
-        partial(warehouse.quarantine.append, stamped.where(~is_valid()), run_id),
+        partial(warehouse.quarantine.append, rejects, run_id),
         partial(warehouse.landing.upsert, rates, *precedence),
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.operators.components import connected_components
+from ratewright.operators.frames import join_summary
 from ratewright.operators.fuzzy import one_edit_apart
 from ratewright.scratch import materialize
 
@@ -56,7 +57,7 @@ def identity_groups(property_list: DataFrame) -> DataFrame:
         # Linking each entry to the first that shares its value needs no pairs within the group.
         known = entries.dropna(subset=shared)
         firsts = known.groupBy(*shared).agg(F.min("line_no").alias("first"))
-        return known.join(firsts, list(shared)).select("line_no", "first")
+        return join_summary(known, firsts, shared).select("line_no", "first")
 
     edges = linked_by("property_code").unionByName(linked_by("market_code", "name"))
     roots = connected_components(edges, "line_no", "first").withColumnRenamed("node", "line_no")
@@ -68,7 +69,8 @@ def identity_groups(property_list: DataFrame) -> DataFrame:
         F.count("*").alias("group_rows"),
         F.max_by("property_code", coded_line).alias("current_code"),
     )
-    return grouped.join(groups, "group_id").select(*grouped.columns, "group_rows", "current_code")
+    described = join_summary(grouped, groups, ["group_id"])
+    return described.select(*grouped.columns, "group_rows", "current_code")
 
 
 def _clean_code(code: Column) -> Column:

@@ -18,15 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratewright.filesystem import Location
-from ratewright.operators.frames import join_null_safe, union_all
+from ratewright.operators.frames import join_null_safe, sized_for_join, union_all
 from ratewright.operators.latest import sorts_last
 from ratewright.schemas import INT
 from ratewright.sinks.periods import ByDate
 from ratewright.sinks.versions import Versions
 
-# Spark judges a broadcast by file size, and keys compress a hundredfold. So they are counted too.
-MAX_BROADCAST_KEYS = 500_000
-
 _SLOT = "period_slot"
 
 
@@ -138,9 +135,8 @@ class KeyedTable:
         self, stored: DataFrame, batch: DataFrame, touched: list[Row], how: str
     ) -> DataFrame:
         keys = batch.where(self.partitions.period().isin([part.period for part in touched]))
-        if sum(part.row_count for part in touched) > MAX_BROADCAST_KEYS:
-            keys = keys.hint("merge")
-        return join_null_safe(stored, keys.select(*self.key), self.key, how)
+        keys = sized_for_join(keys.select(*self.key), sum(part.row_count for part in touched))
+        return join_null_safe(stored, keys, self.key, how)
 
     def _settle(self, rows: DataFrame, precedence: Sequence[Column]) -> DataFrame:
         if not precedence:
@@ -177,9 +173,7 @@ class KeyedTable:
         return reader.parquet(*(f"{self.path}/{_SLOT}={slot}" for slot in slots))
 
     def _files(self) -> set[str]:
-        if not Location(self.spark, self.path).exists():
-            return set()
-        return set(self.spark.read.schema(self.schema).parquet(self.path).inputFiles())
+        return Location(self.spark, self.path).glob(f"{_SLOT}=*/*.parquet")
 
     @property
     def _versions(self) -> Versions:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from ratewright.operators.frames import sized_for_join
 from ratewright.operators.latest import with_previous
 from ratewright.operators.series import last_day, merge_intervals
 from ratewright.plans.validation import valid_rows
@@ -76,10 +77,10 @@ class PriceAlerts(StreamJob):
         rows = rates.unionByName(self.last_rates.read_matching(keys))
         hot = keys.where(F.col("lines") > self.max_ordered_together)
         chunk = None
-        if not hot.isEmpty():
+        if hot_keys := hot.count():
             spacing = (F.col("line_no").cast(DOUBLE) - F.col("first_line")) / F.col("lines")
             widths = hot.select(*CELL, (spacing * self.max_ordered_together).alias("width"))
-            rows = rows.join(widths, list(CELL), "left")
+            rows = rows.join(sized_for_join(widths, hot_keys), list(CELL), "left")
             chunk = F.coalesce(F.floor(F.try_divide("line_no", "width")), F.lit(0))
         steps = with_previous(rows, CELL, "line_no", "rate_usd", "previous_rate", chunk)
         previous = F.col("previous_rate")

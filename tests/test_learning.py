@@ -16,7 +16,14 @@ from ratewright.schemas import CELL, LANDING_KEY, MONEY
 from ratewright.sources.feeds import BASE_FEED, CORRECTIONS_FEED, read_normalised
 from ratewright.sources.tables import read_landing, read_property_list
 from tests import plain
-from tests.support import assert_same_rows, frame_of, rows_of, stored_rows
+from tests.support import (
+    assert_same_rows,
+    frame_of,
+    landing_of,
+    property_list_of,
+    rows_of,
+    stored_rows,
+)
 
 
 def scaled(landing, rows, factor):
@@ -138,6 +145,14 @@ def test_every_listed_property_gets_a_rate(spark, tables):
     assert_predicts_for(queries.new_property_rates(spark, tables), expected)
 
 
+@pytest.mark.parametrize(("codes", "learns"), [(["P1", "P2"], True), (["P0", "P5"], False)])
+def test_bare_listings_get_a_rate_if_there_is_any_to_learn_from(spark, codes, learns):
+    landing = landing_of(spark, ("A", codes[0], 1, 80), ("A", codes[1], 1, 120))
+    bare = property_list_of(spark, *((code, None, None, None) for code in [*codes, "P9"]))
+    predicted = backtest_listing_rates(landing, bare).select("predicted_rate")
+    assert_same_rows(predicted, [(math.sqrt(80 * 120) if learns else None,)] * 3)
+
+
 def test_listings_predict_better_than_one_rate_for_all(spark, large):
     rows = queries.new_property_rates(spark, large).where("actual_rate IS NOT NULL").collect()
     usual = median(row.actual_rate for row in rows if not row.is_test)

@@ -4,9 +4,11 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from ratewright import scratch
 from ratewright.analytics import queries as analytics
+from ratewright.operators.frames import join_summary
 from ratewright.plans import queries as plans
 from ratewright.quality import queries as quality
 from ratewright.session import changed_settings, run_together
@@ -30,12 +32,18 @@ SHUFFLES = {
     analytics.vendor_leave_one_out: 2,
     analytics.market_daily_rates: 4,
 }
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+SMALL_SKEW = NO_BROADCAST | {
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
 
 
 @pytest.fixture
 def plan_of(spark, small, capsys):
     def explain(query):
-        with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with changed_settings(spark, NO_BROADCAST):
             query(spark, small).explain("formatted")
         return capsys.readouterr().out
 
@@ -59,6 +67,20 @@ def test_filtering_on_validity_parses_each_field_once(plan_of):
     assert plan_of(plans.dedupe_keep_last).count(" as date)") == 1
 
 
+def test_a_hot_key_is_split_when_rows_meet_their_summary(spark, capsys):
+    def is_split(joined):
+        joined.collect()
+        joined.explain()
+        return "skew=true" in capsys.readouterr().out
+
+    hot_third = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000)
+    rows = spark.range(30_000, numPartitions=4).select(hot_third.alias("key"), F.xxhash64("id"))
+    summary = rows.groupBy("key").count()
+    with changed_settings(spark, SMALL_SKEW):
+        assert is_split(join_summary(rows, summary, ["key"]))
+        assert not is_split(rows.join(summary, "key"))
+
+
 def test_scratch_copies_live_in_the_checkpoint_folder_for_their_block(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(scratch, "shared_root", lambda _: str(tmp_path))
     (tmp_path / "other.txt").touch()

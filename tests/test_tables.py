@@ -7,8 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from ratewright.operators import frames
 from ratewright.schemas import DATE, INT, TEXT, schema
-from ratewright.sinks import keyed
 from ratewright.sinks.keyed import KeyedTable
 from ratewright.sinks.periods import ByDate
 from ratewright.sinks.tables import AppendLog
@@ -63,7 +63,7 @@ def test_an_insert_rewrites_nothing(table, rows):
 
 
 def test_the_keys_of_a_large_batch_are_not_broadcast(table, rows, monkeypatch, capsys):
-    monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", 1)
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 1)
     table.upsert(rows(("a", MARCH, 1), ("b", MARCH, 2)))
     matching = table.read_matching(rows(("b", MARCH, 0), ("c", MARCH, 0)))
     assert_same_rows(matching, [("b", MARCH, 2)])
