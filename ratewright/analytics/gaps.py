@@ -7,9 +7,12 @@ from ratewright.functions.dates import month_key
 from ratewright.functions.money import floor_midpoint, from_cents, to_cents
 from ratewright.operators.medians import middle_by_counting, middle_of
 from ratewright.operators.series import carry_forward, last_day, with_span
-from ratewright.plans.models import blend_cents, latest_offers
+from ratewright.plans.models import blend_cents, filled_cents, latest_offers
 from ratewright.schemas import LANDING_KEY, LONG, SERIES
 
+# A rate that has been carried for longer than this is stale.
+MAX_AGE_DAYS = 7
+
 
 def fill_per_vendor(landing: DataFrame) -> DataFrame:
     """Each vendor's own rate on every day up to the table's last, to compare them on any date."""
@@ -40,7 +43,7 @@ def gap_runs(landing: DataFrame) -> DataFrame:
     )
 
 
-def series_freshness(landing: DataFrame, max_age_days: int = 7) -> DataFrame:
+def series_freshness(landing: DataFrame, max_age_days: int = MAX_AGE_DAYS) -> DataFrame:
     """Each series' extent, current rate and vendors, and whether that rate is too old to trust.
 
     Only summaries are shuffled: a bit mask of days per month, and each vendor's latest rate.
@@ -78,6 +81,22 @@ def series_freshness(landing: DataFrame, max_age_days: int = 7) -> DataFrame:
     )
 
 
+def daily_fill_rates(landing: DataFrame, max_age_days: int = MAX_AGE_DAYS) -> DataFrame:
+    """Per day and band, how much of the fact is carried forward, and how old its rates are."""
+    age = F.col("age")
+    return (
+        filled_cents(landing)
+        .groupBy("rate_date", "duration_band")
+        .agg(
+            F.count("*").alias("series"),
+            F.count_if(age > 0).alias("filled_series"),
+            F.count_if(age > max_age_days).alias("stale_series"),
+            (F.count_if(age > 0) / F.count("*")).alias("filled_share"),
+            F.avg(age).alias("mean_age"),
+        )
+    )
+
+
 def fill_error_by_age(landing: DataFrame) -> DataFrame:
     """Per band and age in days, how many dollars a carried blend was off when next observed."""
     by_date = Window.partitionBy(*SERIES).orderBy("rate_date")

@@ -24,6 +24,11 @@ def stale_series(spark: SparkSession, folder: str) -> DataFrame:
     return gaps.series_freshness(read_landing(spark, folder))
 
 
+def daily_fill_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each day's fact is carried forward."""
+    return gaps.daily_fill_rates(read_landing(spark, folder))
+
+
 def fill_error_by_age(spark: SparkSession, folder: str) -> DataFrame:
     """How wrong a carried rate turns out to be, by its age."""
     return gaps.fill_error_by_age(read_landing(spark, folder))

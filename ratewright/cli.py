@@ -13,7 +13,7 @@ from ratewright.operators.checks import WHOLE_ROW
 from ratewright.plans.build import ChecksFailedError, build_marts, register_views
 from ratewright.plans.export import export_marts
 from ratewright.plans.full_run import run_all
-from ratewright.plans.ingest import ingest, load_properties
+from ratewright.plans.ingest import ingest, load_properties, preview
 from ratewright.plans.refresh import LOOKBACK_DAYS, repair_since
 from ratewright.quality.quarantine import reprocess
 from ratewright.quality.suite import CheckSuite
@@ -61,6 +61,11 @@ def _ingest(warehouse: Warehouse, args: argparse.Namespace) -> None:
     _summarise(ingest(warehouse, args.feeds, args.loaded_at, args.run_id, args.feed_list))
 
 
+def _preview(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Show what loading vendor files would change."""
+    _summarise(preview(warehouse, args.feeds, args.feed_list))
+
+
 def _load_properties(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Replace the property table with a CSV file."""
     load_properties(warehouse, args.file)
@@ -148,9 +153,11 @@ def _parser() -> argparse.ArgumentParser:
     )
     common.add_argument("--master", help="Spark master; leave out under spark-submit")
 
-    loading = argparse.ArgumentParser(add_help=False)
-    loading.add_argument("--feeds", required=True, help="folder of the delivered files")
-    loading.add_argument("--feed-list", type=_feed_list, default=FEEDS, help="TOML file of feeds")
+    reading = argparse.ArgumentParser(add_help=False)
+    reading.add_argument("--feeds", required=True, help="folder of the delivered files")
+    reading.add_argument("--feed-list", type=_feed_list, default=FEEDS, help="TOML file of feeds")
+
+    loading = argparse.ArgumentParser(add_help=False, parents=[reading])
     loading.add_argument("--loaded-at", type=moment, help="default: now, in UTC")
     loading.add_argument("--run-id", help="repeat an id to restart a load that died")
 
@@ -179,6 +186,7 @@ def _parser() -> argparse.ArgumentParser:
     command("load-properties", _load_properties).add_argument("file")
     command("build", _build, building)
     command("export", _export, exporting)
+    command("preview", _preview, reading)
     command("repair", _repair).add_argument("--loaded-since", type=moment, required=True)
     command("reprocess", _reprocess, showing)
     watch = command("watch", _watch, showing)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ratewright.functions.dates import time_literal
 from ratewright.operators.frames import union_all
 from ratewright.schemas import CELL, LANDING_KEY, OFFER
-from ratewright.scratch import materialize
+from ratewright.scratch import materialize, stored
 from ratewright.sinks.keyed import KeyedTable
 
 
@@ -30,28 +30,42 @@ def summarise_repeats(valid: DataFrame) -> DataFrame:
     )
 
 
-def upsert_with_log(landing: KeyedTable, batch: DataFrame, loaded_at: dt.datetime) -> DataFrame:
-    """Upsert one rate per landing key, and say whether each was inserted, changed or refreshed."""
-    batch = materialize(batch.select(*LANDING_KEY, "rate_usd"), "batch")
-    before = landing.read_matching(batch).withColumnsRenamed(
-        {"rate_usd": "old_rate", "loaded_at": "old_loaded_at"}
-    )
+def change_log(batch: DataFrame, landed: DataFrame) -> DataFrame:
+    """A batch of one rate per landing key with its ``outcome``: inserted, changed or refreshed."""
+    before = landed.withColumnsRenamed({"rate_usd": "old_rate", "loaded_at": "old_loaded_at"})
     outcome = (
         F.when(F.col("old_rate").isNull(), "inserted")
-        .when(F.col("old_rate") != F.col("rate_usd"), "changed")
+        .when(F.col("old_rate") != F.col("new_rate"), "changed")
         .otherwise("refreshed")
     )
-    changes = batch.join(before, list(OFFER), "left").select(
-        *LANDING_KEY,
-        outcome.alias("outcome"),
-        "old_rate",
-        F.col("rate_usd").alias("new_rate"),
-        "old_loaded_at",
+    compared = batch.withColumnRenamed("rate_usd", "new_rate").join(before, list(OFFER), "left")
+    return compared.withColumn("outcome", outcome)
+
+
+def count_changes(batch: DataFrame, landed: DataFrame) -> DataFrame:
+    """The ``change_log`` per file, with the dates that the file spans.
+
+    It shows an old file that would undo corrections, or a far date that would stretch every series.
+    """
+    outcomes = ("inserted", "changed", "refreshed")
+    return (
+        change_log(batch, landed)
+        .groupBy("source_file", "vendor_code")
+        .agg(
+            *(F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in outcomes),
+            F.min("rate_date").alias("first_date"),
+            F.max("rate_date").alias("last_date"),
+        )
     )
-    # The old values have to be saved before the upsert overwrites them.
-    change_log = materialize(changes, "change-log")
-    landing.upsert(batch.withColumn("loaded_at", time_literal(loaded_at)))
-    return change_log
+
+
+def upsert_with_log(landing: KeyedTable, batch: DataFrame, loaded_at: dt.datetime) -> DataFrame:
+    """Upsert one rate per landing key, and return the ``change_log``."""
+    with stored(landing.spark, batch.select(*LANDING_KEY, "rate_usd"), "batch") as rates:
+        # The old values are saved, since later writes will overwrite them.
+        changes = materialize(change_log(rates, landing.read_matching(rates)), "change-log")
+        landing.upsert(rates.withColumn("loaded_at", time_literal(loaded_at)))
+    return changes.select(*LANDING_KEY, "outcome", "old_rate", "new_rate", "old_loaded_at")
 
 
 def trace_corrections(landed: DataFrame, base: DataFrame, corrections: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import datetime as dt
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,9 +13,10 @@ from ratewright.filesystem import Location
 from ratewright.functions.dates import time_literal, utc_now
 from ratewright.operators.frames import local_table, union_all
 from ratewright.operators.latest import sorts_last
+from ratewright.plans.changes import count_changes
 from ratewright.plans.validation import is_valid, raw_record, validate
 from ratewright.schemas import INT, LONG, OFFER, PROPERTIES, TEXT, schema
-from ratewright.scratch import stored
+from ratewright.scratch import materialize, stored
 from ratewright.session import run_together
 from ratewright.sinks.warehouse import Warehouse
 from ratewright.sources.feeds import FEEDS, Feed, feed_rank
@@ -49,17 +50,12 @@ def ingest(
     restart a load that died, pass the same ``run_id``: its rejects are then stored once.
     """
     spark = warehouse.spark
-    folder = Location(spark, feed_folder)
-    delivered = [feed for feed in feeds if (folder / feed.file_name).exists()]
-    if not delivered:
+    if not (delivered := _find_files(spark, feed_folder, feeds)):
         log.warning("no feed files in %s", feed_folder)
         return local_table(spark, [], LOAD_STATS)
 
-    by_vendor: dict[str, list[Feed]] = {}
-    for feed in delivered:
-        by_vendor.setdefault(feed.vendor, []).append(feed)
-    readers = (partial(_digest_vendor, spark, feed_folder, own) for own in by_vendor.values())
-    with stored(spark, union_all(run_together(spark, *readers)), "digest") as digest:
+    rows = digest_feeds(spark, delivered, lambda feed: feed.read_file(spark, feed_folder))
+    with stored(spark, rows, "digest") as digest:
         write = partial(land, warehouse, digest, run_id or uuid.uuid4().hex, loaded_at)
         _, counted = run_together(spark, write, count_outcomes(digest).collect)
 
@@ -70,6 +66,34 @@ def ingest(
     return local_table(spark, stats, LOAD_STATS)
 
 
+def preview(warehouse: Warehouse, feed_folder: str, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """What ``ingest`` would do to landing, file by file. The warehouse is left alone."""
+    spark = warehouse.spark
+    if not (delivered := _find_files(spark, feed_folder, feeds)):
+        raise FileNotFoundError(f"no feed files in {feed_folder}")
+    digest = digest_feeds(spark, delivered, lambda feed: feed.read_file(spark, feed_folder))
+    batch = materialize(digest, "digest").where("lands")
+    return count_changes(batch, warehouse.landing.read_matching(batch))
+
+
+def digest_feeds(
+    spark: SparkSession, feeds: Sequence[Feed], read: Callable[[Feed], DataFrame]
+) -> DataFrame:
+    """``digest_rows`` of the raw rows that ``read`` gives for each feed, in processing order.
+
+    Only the files of one vendor can share a key, so only they go through the shuffle for that.
+    """
+    by_vendor: dict[str, list[Feed]] = {}
+    for feed in feeds:
+        by_vendor.setdefault(feed.vendor, []).append(feed)
+
+    def digest(own: list[Feed]) -> DataFrame:
+        rows = union_all(feed.normalise(read(feed)) for feed in own)
+        return digest_rows(rows, feed_rank(own) if len(own) > 1 else None).drop("line_no")
+
+    return union_all(run_together(spark, *(partial(digest, own) for own in by_vendor.values())))
+
+
 def digest_rows(normalised: DataFrame, file_order: Column | None = None) -> DataFrame:
     """Validate rows and keep, per file, every reject and the last valid row of each key.
 
@@ -149,7 +173,5 @@ def load_properties(warehouse: Warehouse, path: str) -> None:
     warehouse.properties.replace(entries.withColumn("rooms", rooms))
 
 
-def _digest_vendor(spark: SparkSession, folder: str, feeds: Sequence[Feed]) -> DataFrame:
-    """Only files of one vendor can share a key, so only they need the shuffle that settles it."""
-    rows = union_all(feed.normalise(feed.read_file(spark, folder)) for feed in feeds)
-    return digest_rows(rows, feed_rank(feeds) if len(feeds) > 1 else None).drop("line_no")
+def _find_files(spark: SparkSession, folder: str, feeds: Sequence[Feed]) -> list[Feed]:
+    return [feed for feed in feeds if (Location(spark, folder) / feed.file_name).exists()]

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from ratewright.functions.dates import date_literal, time_literal
 from ratewright.operators import series
 from ratewright.operators.latest import keep_last
-from ratewright.plans import build, changes, export, models, refresh
+from ratewright.plans import build, changes, export, ingest, models, refresh
 from ratewright.plans.validation import valid_rows, validate
 from ratewright.schemas import CELL, LONG, OFFER, SERIES
-from ratewright.scratch import scratch_folder
+from ratewright.scratch import materialize, scratch_folder
 from ratewright.session import run_together
 from ratewright.sinks.warehouse import Warehouse
 from ratewright.sources.feeds import (
@@ -88,6 +88,13 @@ def late_corrections(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def delivery_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """How many landed rates each feed would insert, change or only refresh."""
+    digest = ingest.digest_feeds(spark, FEEDS, lambda feed: feed.read_table(spark, folder))
+    batch = materialize(digest, "digest").where("lands")
+    return changes.count_changes(batch, read_landing(spark, folder))
+
+
 def upsert_change_log(
     spark: SparkSession, folder: str, loaded_at: dt.datetime = LOAD_TIME
 ) -> DataFrame:

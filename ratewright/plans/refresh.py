@@ -10,6 +10,7 @@ from ratewright.functions.dates import date_from_key, date_literal, time_literal
 from ratewright.plans import models
 from ratewright.schemas import FACT, FACT_CELL, FACT_KEY, FACT_MEASURES, SERIES
 from ratewright.scratch import materialize, stored
+from ratewright.session import run_together
 from ratewright.sinks.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -77,7 +78,7 @@ def backfill(warehouse: Warehouse, corrections: DataFrame) -> DataFrame:
         raise FileNotFoundError(f"{fact.path} has not been built, so there is nothing to repair")
     with stored(warehouse.spark, corrections, "corrections") as landed:
         warehouse.landing.upsert(landed)
-        in_reach = fact.read(since=landed.agg(F.min("rate_date")).first()[0])
+        in_reach = fact.read(since=_earliest_day(landed))
         differences = _differences(in_reach, _repaired_rows(warehouse, landed))
         old_filled_rate = F.col("stored.filled_rate").alias("old_filled_rate")
         changes = materialize(differences.select(*FACT.names, old_filled_rate), "fact-changes")
@@ -102,6 +103,10 @@ def _numbered(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     return rows.withColumn("run_no", F.lit(warehouse.fact.version() + 1))
 
 
+def _earliest_day(landed: DataFrame) -> dt.date | None:
+    return landed.agg(F.min("rate_date")).first()[0]
+
+
 def _differences(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """The ``rebuilt`` rows that are not stored as they are, beside the ``stored`` measures."""
     before = stored.select(*FACT_KEY, F.struct(*FACT_MEASURES).alias("stored"))
@@ -111,12 +116,19 @@ def _differences(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
 
 def _repaired_rows(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
     """Touched series from their earliest touched day on, and the new days of all other series."""
-    end = date_literal(warehouse.landing.latest_day())
-    stored_end = warehouse.fact.latest_day()
-    first_new_day = F.date_add(date_literal(stored_end), 1)
+    latest, stored_end, earliest = run_together(
+        warehouse.spark,
+        warehouse.landing.latest_day,
+        warehouse.fact.latest_day,
+        lambda: _earliest_day(landed),
+    )
+    end, first_new_day = date_literal(latest), F.date_add(date_literal(stored_end), 1)
 
     touched = landed.groupBy(*SERIES).agg(F.least(F.min("rate_date"), first_new_day).alias("since"))
-    history = warehouse.landing.read().join(touched, list(SERIES), "left_semi")
+    recent = models.rows_in_effect(
+        warehouse.landing.read(), F.least(date_literal(earliest), first_new_day)
+    )
+    history = recent.join(touched, list(SERIES), "left_semi")
     blends = models.blend(history).join(touched, list(SERIES))
     rebuilt = models.as_fact(models.fill_blends(blends, end, F.col("since")))
     if stored_end is None:

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from ratewright.functions.json_text import explode_members
 from ratewright.functions.parsing import is_blank
 from ratewright.operators.frames import local_table, union_all
-from ratewright.schemas import LONG, TEXT, schema
+from ratewright.plans.validation import valid_rows
+from ratewright.schemas import CELL, LONG, TEXT, schema
+from ratewright.sources.feeds import US_FEED, Feed
+
+# How vendors spell US dollars, in upper case.
+DOLLAR_LABELS = ("USD", "US$")
 
 
 def profile_fields(files: Mapping[str, DataFrame]) -> DataFrame:
@@ -59,3 +64,14 @@ def json_member_history(lines: DataFrame) -> DataFrame:
         F.min("first_line_no").alias("first_line_no"),
         F.min_by("file_name", "first_line_no").alias("first_file"),
     )
+
+
+def foreign_currency_rates(raw: DataFrame, feed: Feed = US_FEED) -> DataFrame:
+    """The valid rows of a feed whose ``currency`` is missing or is not US dollars.
+
+    A load ignores that field, so these prices land as if they were dollars.
+    """
+    label = F.upper(F.trim("currency"))
+    suspect = raw.where(label.isNull() | ~label.isin(*DOLLAR_LABELS))
+    valid = valid_rows(feed.normalise(suspect, keep=["currency"]))
+    return valid.select("line_no", *CELL, "rate_usd", "currency")

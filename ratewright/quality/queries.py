@@ -17,6 +17,7 @@ from ratewright.sources.feeds import (
     CORRECTIONS_FEED,
     FEEDS,
     ISO_FEED,
+    US_FEED,
     read_normalised,
 )
 from ratewright.sources.tables import read_landing, read_property_list, read_quarantine, read_table
@@ -89,6 +90,11 @@ def jsonl_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.json_member_history(read_table(spark, folder, "jsonl_drops"))
 
 
+def foreign_currency_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the US-format feed that would land as dollars without being labelled so."""
+    return profiling.foreign_currency_rates(US_FEED.read_table(spark, folder))
+
+
 def quarantine_spikes(spark: SparkSession, folder: str) -> DataFrame:
     """Daily rejects per vendor and reason, with unusual days flagged."""
     return quarantine.reject_spikes(read_quarantine(spark, folder))

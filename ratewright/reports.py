@@ -23,6 +23,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     "forward_fill": gaps.fill_per_vendor,
     "gap_runs": gaps.gap_runs,
     "stale_series": gaps.series_freshness,
+    "daily_fill_rates": gaps.daily_fill_rates,
     "fill_error_by_age": gaps.fill_error_by_age,
     "late_arrival_profile": vendors.late_arrival_profile,
     "vendor_coverage": vendors.vendor_coverage,

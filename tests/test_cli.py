@@ -49,6 +49,7 @@ def test_each_step_can_be_run_alone(command, tmp_path, capsys):
     }
     folder = write_files(tmp_path / "in", files)
     feed_list, loaded_at = f"--feed-list={folder}/feeds.toml", "--loaded-at=2024-03-02"
+    assert command("preview", "--feeds", folder, feed_list) == 0
     assert command("ingest", "--feeds", folder, feed_list, loaded_at) == 0
     assert command("load-properties", f"{folder}/hotels.csv") == 0
     assert command("build") == 0

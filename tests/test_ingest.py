@@ -4,11 +4,11 @@ import datetime as dt
 
 import pytest
 
-from ratewright.plans.ingest import ingest, load_properties
+from ratewright.plans.ingest import ingest, load_properties, preview
 from ratewright.quality.totals import outcome_totals, vendor_totals
 from ratewright.sinks.keyed import KeyedTable
 from ratewright.sinks.tables import AppendLog
-from tests.support import LOADED_AT, assert_same_rows, dying_in, rows_of, write_files
+from tests.support import LOADED_AT, assert_same_rows, dying_in, march, rows_of, write_files
 
 HEADER = "property_code,rate_date,duration_band,rate_usd"
 ZERO_RATE = "P1,2024-03-01,1N,0"
@@ -68,6 +68,13 @@ def test_only_processing_order_decides_between_loads(warehouse, tmp_path):
     assert landed(warehouse) == [("DOGWOOD", "P1", 74, LOADED_AT), ("DOGWOOD", "P2", 60, LOADED_AT)]
 
 
+def test_a_preview_shows_that_a_correction_would_be_undone(warehouse, tmp_path):
+    ingest(warehouse, deliver(tmp_path / "first", "feed_corrections.csv"), LOADED_AT)
+    changes = preview(warehouse, deliver(tmp_path / "second", "feed_base.csv"))
+    assert rows_of(changes) == [("feed_base", "DOGWOOD", 1, 1, 0, march(1), march(1))]
+    assert landed(warehouse) == [("DOGWOOD", "P1", 75, LOADED_AT)]
+
+
 @pytest.mark.parametrize("fatal_step", [(KeyedTable, "_commit"), (AppendLog, "append")])
 def test_a_restart_neither_loses_nor_doubles_rows(warehouse, tmp_path, fatal_step):
     folder = deliver(tmp_path / "in", "feed_iso.csv")
