@@ -31,11 +31,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("ratewright").setLevel(logging.INFO)
-    spark = get_session(args.master)
+    spark = get_session(args.master, dict(setting.partition("=")[::2] for setting in args.conf))
     try:
         args.job(Warehouse.at(spark, args.warehouse, args.grain), args)
     except ChecksFailedError as failure:
-        print(failure, file=sys.stderr)
+        print(f"stopped by {failure}", file=sys.stderr)
         return 1
     return 0
 
@@ -152,6 +152,9 @@ def _parser() -> argparse.ArgumentParser:
         "--grain", choices=("month", "day"), default="month", help="the warehouse's partition size"
     )
     common.add_argument("--master", help="Spark master; leave out under spark-submit")
+    common.add_argument(
+        "--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
+    )
 
     reading = argparse.ArgumentParser(add_help=False)
     reading.add_argument("--feeds", required=True, help="folder of the delivered files")

@@ -48,8 +48,11 @@ def _consensus_in_columns(rates: DataFrame, vendors: Sequence[str], iterations:
     wide = rates.groupBy(*CELL).agg(*pivoted, F.count("*").alias("vendor_count"))
     cells = materialize(wide, "vendor-rates")
 
-    weighted = [(F.col(name), F.col("weights")[index]) for index, name in enumerate(names)]
-    total_weight = sum(F.nvl2(rate, weight, F.lit(0.0)) for rate, weight in weighted)
+    weighted = [
+        (F.col(name), F.get("weights", F.when(F.col(name).isNotNull(), index)))
+        for index, name in enumerate(names)
+    ]
+    total_weight = sum(F.nvl(weight, F.lit(0.0)) for _, weight in weighted)
     consensus = sum(F.nvl(rate * weight, F.lit(0.0)) for rate, weight in weighted) / total_weight
     new_weights = [_weight(F.abs(F.col(name) - F.col("consensus"))) for name in names]
 

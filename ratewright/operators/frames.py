@@ -21,7 +21,8 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     """A few rows as a relation of known size that needs no Python worker to be read."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     if not records:
-        return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+        # The filter tells the optimiser that there are no rows, so that it can drop joins to them.
+        return spark.createDataFrame([], schema).where(F.lit(False))
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 

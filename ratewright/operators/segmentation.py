@@ -31,7 +31,8 @@ def stable_segments(
 
     @F.arrow_udf("array<int>")
     def boundaries(series: pa.Array) -> pa.Array:
-        cuts = [_boundaries(values.as_py(), min_length, min_gain) for values in series]
+        lists = (entry.values.to_numpy().tolist() for entry in series)
+        cuts = [_boundaries(values, min_length, min_gain) for values in lists]
         return pa.array(cuts, pa.list_(pa.int32()))
 
     points = F.col("_points")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratewright.filesystem import Location
-from ratewright.operators.frames import join_null_safe, sized_for_join, union_all
+from ratewright.operators.frames import join_null_safe, local_table, sized_for_join, union_all
 from ratewright.operators.latest import sorts_last
 from ratewright.schemas import INT
 from ratewright.sinks.periods import ByDate
@@ -169,8 +169,10 @@ class KeyedTable:
         writer.partitionBy(_SLOT).parquet(self.path)
 
     def _scan(self, slots: Iterable[int]) -> DataFrame:
-        reader = self.spark.read.schema(StructType([*self.schema, *self.audit]))
-        return reader.parquet(*(f"{self.path}/{_SLOT}={slot}" for slot in slots))
+        columns = StructType([*self.schema, *self.audit])
+        if folders := [f"{self.path}/{_SLOT}={slot}" for slot in slots]:
+            return self.spark.read.schema(columns).parquet(*folders)
+        return local_table(self.spark, [], columns)
 
     def _files(self) -> set[str]:
         return Location(self.spark, self.path).glob(f"{_SLOT}=*/*.parquet")

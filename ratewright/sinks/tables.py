@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ratewright.filesystem import Location
+from ratewright.operators.frames import local_table
 
 _COMPLETE = "_COMPLETE"
 
@@ -38,8 +39,9 @@ class AppendLog:
     schema: StructType
 
     def read(self) -> DataFrame:
-        paths = [self.path] if Location(self.spark, self.path).exists() else []
-        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+        if not Location(self.spark, self.path).exists():
+            return local_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
 
     def append(self, rows: DataFrame, entry_id: str) -> None:
         """Add rows, in place of whatever an earlier attempt with this id has left."""
