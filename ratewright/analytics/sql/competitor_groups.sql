@@ -8,7 +8,8 @@ links AS MATERIALIZED (FROM competitor_pairs WHERE round(correlation, 9) >= 0.9)
 reached AS (
     SELECT property_code, property_code AS reached_code FROM members
     UNION
-    SELECT reached.property_code, competitor_code FROM reached JOIN links ON reached_code = links.property_code
+    SELECT reached.property_code, competitor_code
+    FROM reached JOIN links ON reached_code = links.property_code
 )
 SELECT property_code, market_code, min(reached_code) AS group_code, count(*) AS group_size,
        (SELECT count(*) FROM links WHERE links.property_code = members.property_code) AS links

@@ -1,13 +1,15 @@
 -- uses: market_daily_rates
 WITH levelled AS (
     SELECT *, (
-        floor(median((median_rate * 100)::BIGINT) OVER (PARTITION BY market_code, duration_band))::BIGINT
+        floor(median((median_rate * 100)::BIGINT)
+            OVER (PARTITION BY market_code, duration_band))::BIGINT
         * 0.01
     )::DECIMAL(9, 2) AS usual_rate
     FROM market_daily_rates
 ),
 peaks AS (
-    SELECT *, row_number() OVER (PARTITION BY market_code, duration_band ORDER BY rate_date) AS peak_no
+    SELECT *, row_number() OVER (PARTITION BY market_code, duration_band ORDER BY rate_date)
+        AS peak_no
     FROM levelled
     WHERE median_rate > 1.15 * usual_rate
 )

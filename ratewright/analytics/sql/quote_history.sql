@@ -1,12 +1,14 @@
 -- uses: valid_quotes
 WITH kept AS (
-    SELECT property_code, duration_band, rate_date, shop_time, arg_max(rate_usd, line_no) AS rate_usd
+    SELECT property_code, duration_band, rate_date, shop_time,
+           arg_max(rate_usd, line_no) AS rate_usd
     FROM valid_quotes
     GROUP BY property_code, duration_band, rate_date, shop_time
 ),
 islands AS (
     SELECT *,
-           row_number() OVER (PARTITION BY property_code, duration_band, rate_date ORDER BY shop_time)
+           row_number() OVER (PARTITION BY property_code, duration_band,
+               rate_date ORDER BY shop_time)
            - row_number() OVER (
                PARTITION BY property_code, duration_band, rate_date, rate_usd ORDER BY shop_time
            ) AS island

@@ -6,7 +6,8 @@ SELECT property_code, rate_date,
        max(filled_rate) FILTER (duration_band = '7+N') AS rate_7n,
        (count(*) FILTER (is_gap_filled))::INTEGER AS filled_bands,
        rate_7n::DOUBLE / nullif(rate_1n, 0) AS long_stay_ratio,
-       list(filled_rate ORDER BY duration_band) <> list(filled_rate ORDER BY filled_rate DESC) AS is_inverted
+       list(filled_rate ORDER BY duration_band) <> list(filled_rate ORDER BY filled_rate DESC)
+           AS is_inverted
 FROM daily_rates_filled
 WHERE duration_band IN ('1N', '2-3N', '4-6N', '7+N')
 GROUP BY property_code, rate_date

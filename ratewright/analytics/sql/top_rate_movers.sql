@@ -3,7 +3,8 @@ WITH moves AS (
     SELECT *, (observed_rate - week_ago_rate)::DECIMAL(10, 2) AS rate_change
     FROM median_blend
     JOIN (
-        SELECT property_code, duration_band, rate_date + 7 AS rate_date, observed_rate AS week_ago_rate
+        SELECT property_code, duration_band, rate_date + 7 AS rate_date,
+               observed_rate AS week_ago_rate
         FROM median_blend
     ) USING (property_code, duration_band, rate_date)
 )

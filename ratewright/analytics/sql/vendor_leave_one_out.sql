@@ -8,7 +8,8 @@ blends_without AS (
     GROUP BY dropped, property_code, duration_band, rate_date
 )
 SELECT fact.dropped AS vendor_code, count(*) FILTER (rate IS NULL) AS rows_lost,
-       count(*) FILTER (NOT is_gap_filled AND other.rate_date < fact.rate_date) AS rows_newly_filled,
+       count(*) FILTER (NOT is_gap_filled AND other.rate_date < fact.rate_date)
+           AS rows_newly_filled,
        count(*) FILTER (rate <> filled_rate) AS rows_changed,
        coalesce(sum(abs(rate - filled_rate)), 0)::DECIMAL(20, 2) AS total_change
 FROM (SELECT *, unnest((FROM vendors)) AS dropped FROM daily_rates_filled) AS fact

@@ -182,7 +182,7 @@ def incremental_drift(
     earlier_build: dt.datetime = EARLIER_BUILD,
     lookback_days: int = refresh.LOOKBACK_DAYS,
 ) -> DataFrame:
-    """What the refresh of ``fct_incremental`` misses, for judging a choice of lookback."""
+    """What the refresh of ``fct_incremental`` misses, to help choose the lookback."""
     stored = fct_incremental(spark, folder, earlier_build, lookback_days)
     return refresh.find_drift(stored, read_landing(spark, folder))
 

@@ -63,9 +63,10 @@ def repair_fact(warehouse: Warehouse, landed: DataFrame) -> None:
 
 
 def repair_since(warehouse: Warehouse, loaded_since: dt.datetime) -> None:
-    """``repair_fact`` for every rate that has been loaded since a given time."""
-    landing = warehouse.landing.read()
-    repair_fact(warehouse, landing.where(F.col("loaded_at") >= time_literal(loaded_since)))
+    """``repair_fact`` for the rates loaded since a given time, and any dated after the fact."""
+    pending = F.col("loaded_at") >= time_literal(loaded_since)
+    pending |= F.col("rate_date") > date_literal(warehouse.fact.latest_day() or dt.date.min)
+    repair_fact(warehouse, warehouse.landing.read().where(pending))
 
 
 def backfill(warehouse: Warehouse, corrections: DataFrame) -> DataFrame:
@@ -107,9 +108,9 @@ def _earliest_day(landed: DataFrame) -> dt.date | None:
     return landed.agg(F.min("rate_date")).first()[0]
 
 
-def _differences(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+def _differences(fact: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """The ``rebuilt`` rows that are not stored as they are, beside the ``stored`` measures."""
-    before = stored.select(*FACT_KEY, F.struct(*FACT_MEASURES).alias("stored"))
+    before = fact.select(*FACT_KEY, F.struct(*FACT_MEASURES).alias("stored"))
     unchanged = F.col("stored").eqNullSafe(F.struct(*FACT_MEASURES))
     return rebuilt.join(before, list(FACT_CELL), "left").where(~unchanged)
 

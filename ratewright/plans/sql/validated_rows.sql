@@ -2,7 +2,8 @@
 -- uses: normalised_rows
 WITH typed AS (
     SELECT * EXCLUDE (rate_date, shop_ts), rate_date AS date_text,
-           CASE WHEN regexp_full_match(rate_date, '\d{4}-\d\d?-\d\d?') AND rate_date NOT LIKE '0000%'
+           CASE WHEN regexp_full_match(rate_date, '\d{4}-\d\d?-\d\d?')
+               AND rate_date NOT LIKE '0000%'
                 THEN TRY_CAST(rate_date AS DATE) END AS rate_date,
            CASE WHEN regexp_full_match(shop_ts, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d')
                      AND shop_ts NOT LIKE '0000%'

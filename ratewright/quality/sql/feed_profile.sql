@@ -8,9 +8,11 @@ WITH fields AS (
     UNION ALL SELECT 'feed_base', column_name, value
     FROM feed_base UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE line_no)))
     UNION ALL SELECT 'feed_corrections', column_name, value
-    FROM feed_corrections UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE line_no)))
+    FROM feed_corrections
+        UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE line_no)))
 ),
-counted AS (SELECT *, count(value) OVER (PARTITION BY source_file, column_name, value) AS n FROM fields),
+counted AS (SELECT *, count(value) OVER (PARTITION BY source_file, column_name, value) AS n
+    FROM fields),
 declared AS (
     SELECT table_name AS source_file, column_name
     FROM information_schema.columns

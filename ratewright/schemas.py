@@ -52,6 +52,8 @@ def schema(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
 
+CELL_COLUMNS = {"property_code": TEXT, "duration_band": TEXT, "rate_date": DATE}
+
 LANDING = schema(
     vendor_code=TEXT,
     property_code=TEXT,

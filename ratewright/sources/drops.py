@@ -61,7 +61,7 @@ def scan_csv_folder(spark: SparkSession, folder: str, fields: Sequence[str]) ->
     """
     line = F.col("line")
     lines = file_lines(spark.read.text(folder)).where(~is_blank(line))
-    files = materialize(_judge_csv_files(lines, fields), "csv-files")
+    files = materialize(_inspect_csv_files(lines, fields), "csv-files")
     accepted = files.where(F.col("cause").isNull())
 
     # A line that merely repeats the header is data: all copies but the first are put back.
@@ -118,7 +118,7 @@ def accepted_jsonl_rows(records: DataFrame, files: DataFrame, feed: Feed) -> Dat
     return rows.withColumn("source_file", F.col("file_name")).drop("file_name")
 
 
-def _judge_csv_files(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
+def _inspect_csv_files(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Per file: its ``header``, ``header_copies``, the ``places`` of the fields, any ``cause``."""
     line = F.col("line")
     # Only lines that could be a complete header are told apart, so a file stays a few groups.

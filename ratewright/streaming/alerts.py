@@ -11,16 +11,15 @@ from ratewright.operators.frames import sized_for_join
 from ratewright.operators.latest import with_previous
 from ratewright.operators.series import last_day, merge_intervals
 from ratewright.plans.validation import valid_rows
-from ratewright.schemas import CELL, DATE, DOUBLE, LONG, MONEY, TEXT, schema
+from ratewright.schemas import CELL, CELL_COLUMNS, DATE, DOUBLE, LONG, MONEY, TEXT, schema
 from ratewright.scratch import stored
 from ratewright.sinks.keyed import KeyedTable
 from ratewright.sinks.periods import Grain
 from ratewright.sources.feeds import ISO_FEED, Feed
 from ratewright.streaming.job import StreamJob
 
-_CELL_COLUMNS = {"property_code": TEXT, "duration_band": TEXT, "rate_date": DATE}
-LAST_RATES = schema(**_CELL_COLUMNS, line_no=LONG, rate_usd=MONEY)
-PRICE_ALERTS = schema(line_no=LONG, **_CELL_COLUMNS, previous_rate=MONEY, rate_usd=MONEY)
+LAST_RATES = schema(**CELL_COLUMNS, line_no=LONG, rate_usd=MONEY)
+PRICE_ALERTS = schema(line_no=LONG, **CELL_COLUMNS, previous_rate=MONEY, rate_usd=MONEY)
 
 _SUPPLY = ("property_code", "vendor_code")
 ACTIVE_SPELLS = schema(vendor_code=TEXT, property_code=TEXT, first_load=DATE, last_load=DATE)

@@ -6,17 +6,16 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ratewright.functions.dates import date_literal
 from ratewright.plans.validation import quotes, valid_rows
-from ratewright.schemas import CELL, DATE, LONG, MONEY, MONEY_CHANGE, TEXT, TIME, schema
+from ratewright.schemas import CELL, CELL_COLUMNS, LONG, MONEY, MONEY_CHANGE, TEXT, TIME, schema
 from ratewright.sources.feeds import CENTS_FEED, US_FEED
 from ratewright.streaming.job import StreamJob
 
-_CELL_COLUMNS = {"property_code": TEXT, "duration_band": TEXT, "rate_date": DATE}
-QUOTES = schema(**_CELL_COLUMNS, shop_time=TIME, rate_usd=MONEY)
-SEEN_RATES = schema(**_CELL_COLUMNS, source_file=TEXT, line_no=LONG, rate_usd=MONEY, batch_id=TEXT)
+QUOTES = schema(**CELL_COLUMNS, shop_time=TIME, rate_usd=MONEY)
+SEEN_RATES = schema(**CELL_COLUMNS, source_file=TEXT, line_no=LONG, rate_usd=MONEY, batch_id=TEXT)
 MATCHES = schema(
     us_line_no=LONG,
     cents_line_no=LONG,
-    **_CELL_COLUMNS,
+    **CELL_COLUMNS,
     us_rate=MONEY,
     cents_rate=MONEY,
     rate_gap=MONEY_CHANGE,

@@ -49,7 +49,7 @@ def medium(data_root):
 
 @pytest.fixture(scope="session")
 def large(data_root):
-    """Realistic tables with enough properties to judge a model by."""
+    """Realistic tables with enough properties to measure a model's accuracy."""
     return str(data_root / "sf0.1")
 
 

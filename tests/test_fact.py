@@ -95,6 +95,13 @@ def test_a_repair_equals_a_rebuild(spark, warehouse):
     assert stored_rates(warehouse, "P4", [5, 6], "run_no") == [1, 2]
 
 
+def test_a_repair_does_not_fill_over_rates_that_were_never_built(spark, warehouse):
+    refresh.refresh_fact(warehouse, landing_of(spark, *HISTORY))
+    warehouse.landing.upsert(landing_of(spark, *HISTORY, ("A", "P1", 30, 140)))
+    refresh.repair_since(warehouse, LOADED_AT + dt.timedelta(1))
+    assert stored_rates(warehouse, "P1", [29, 30]) == [110, 140]
+
+
 def test_a_backfill_reaches_the_days_that_carried_a_corrected_rate(spark, warehouse):
     correction = landing_of(spark, ("A", "P1", -9, 99))
     with pytest.raises(FileNotFoundError):
