@@ -58,10 +58,13 @@ def distinct_by_period(daily_summaries: DataFrame) -> DataFrame:
 
 def vendor_overlap(landing: DataFrame) -> DataFrame:
     """For each two vendors, the cells that either has and the share of them that both have."""
-    vendors = landing.groupBy("vendor_code").agg(
+    partial = landing.groupBy("vendor_code", _merge_group()).agg(
         F.count("*").alias("cells"),
         F.hll_sketch_agg(F.xxhash64(*CELL), _HLL_LOG_REGISTERS + 1).alias("sketch"),
     )
+    vendors = partial.groupBy("vendor_code").agg(
+        F.sum("cells").alias("cells"), F.hll_union_agg("sketch").alias("sketch")
+    )
     summaries = vendors.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("vendors"))
     later_vendors = F.slice("vendors", F.col("place") + 2, F.size("vendors"))
     pairs = summaries.select("vendors", F.posexplode("vendors").alias("place", "a")).select(
@@ -85,12 +88,11 @@ def hot_properties(rows: DataFrame, min_share: float = 0.001) -> DataFrame:
     """The properties that hold about ``min_share`` of the rows or more, from one pass.
 
     The cut is at three quarters of ``min_share``, so the sketch's error loses none that reach it.
-    Sketches are merged in two steps, so that no task has to merge those of all the others.
     """
     cut = 0.75 * min_share
-    if not 3 / _ITEMS_TRACKED <= min_share - cut:
+    if min_share - cut < 3 / _ITEMS_TRACKED:
         raise ValueError(f"a share of {min_share} is within the error of the sketch")
-    partial = rows.groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")).agg(
+    partial = rows.groupBy(_merge_group()).agg(
         F.count("*").alias("row_count"),
         F.expr(f"approx_top_k_accumulate(property_code, {_ITEMS_TRACKED})").alias("sketch"),
     )
@@ -105,3 +107,8 @@ def hot_properties(rows: DataFrame, min_share: float = 0.001) -> DataFrame:
         .where(F.col("row_estimate") >= cut * F.col("total_rows"))
         .select("property_code", "row_estimate", "total_rows")
     )
+
+
+def _merge_group() -> Column:
+    """A key for merging sketches in two steps, so that no task merges those of all the others."""
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")

@@ -52,8 +52,9 @@ def parse_iso_date(text: Column) -> Column:
 
 def parse_us_date(text: Column) -> Column:
     """A real month/day/year, with or without padding."""
-    month, day, year = (F.split_part(text, F.lit("/"), F.lit(part)) for part in (1, 2, 3))
-    return F.when(text.rlike(_US_DATE), F.concat_ws("-", year, month, day).try_cast(DATE))
+    year = F.substring_index(text, "/", -1)
+    month_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
+    return F.when(text.rlike(_US_DATE), F.concat_ws("-", year, month_day).try_cast(DATE))
 
 
 def parse_iso_time(text: Column) -> Column:

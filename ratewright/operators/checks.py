@@ -74,6 +74,23 @@ class UniqueCombination(Check):
         return _occurrences(rows, *self.columns).where(F.col("n") > 1)
 
 
+class UniqueDenseKey(UniqueCombination):
+    """``UniqueCombination`` whose last column is an integer that mostly counts up, such as a day.
+
+    Each 64 of its values are folded into one bit mask before the shuffle. If every mask has as many
+    bits as rows, no key repeats; only otherwise are the keys themselves shuffled.
+    """
+
+    def violations(self, rows: DataFrame) -> DataFrame:
+        *others, counter = self.columns
+        mask = F.bit_or(F.expr(f"shiftleft(1L, `{counter}` & 63)"))
+        blocks = rows.groupBy(*others, F.shiftright(counter, 6)).agg(
+            F.count("*").eqNullSafe(F.bit_count(mask)).alias("distinct")
+        )
+        in_doubt = not blocks.where(~F.col("distinct")).isEmpty()
+        return super().violations(rows.where(F.lit(in_doubt)))
+
+
 @dataclass(frozen=True)
 class Unique(Check):
     """No value repeats; nulls are ignored. Reports each repeated value with its count ``n``."""

@@ -15,10 +15,10 @@ from ratewright.operators.checks import (
     Relationship,
     RowCheck,
     Unique,
-    UniqueCombination,
+    UniqueDenseKey,
     count_violations,
 )
-from ratewright.schemas import BANDS, FACT_KEY
+from ratewright.schemas import BANDS, FACT_CELL, FACT_KEY
 
 DIMENSION_KEYS = {
     "dim_date": "date_key",
@@ -54,7 +54,7 @@ class CheckSuite:
             return [NotNull("rate_usd"), Positive("rate_usd"), known_band]
         if model == "fct_daily_rates":
             return [
-                UniqueCombination(FACT_KEY),
+                UniqueDenseKey(FACT_CELL),
                 *map(NotNull, FACT_KEY),
                 *(Relationship(key, self.models[name]) for name, key in DIMENSION_KEYS.items()),
                 known_band,

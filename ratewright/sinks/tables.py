@@ -39,9 +39,11 @@ class AppendLog:
     schema: StructType
 
     def read(self) -> DataFrame:
-        if not Location(self.spark, self.path).exists():
-            return local_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
+        """The rows of all appends that ran to their end."""
+        markers = Location(self.spark, self.path).glob(f"*/{_COMPLETE}")
+        if entries := sorted(marker.removesuffix(_COMPLETE) for marker in markers):
+            return self.spark.read.schema(self.schema).parquet(*entries)
+        return local_table(self.spark, [], self.schema)
 
     def append(self, rows: DataFrame, entry_id: str) -> None:
         """Add rows, in place of whatever an earlier attempt with this id has left."""

@@ -1,5 +1,8 @@
 """Each kind of data check finds its violations, and the checks gate the build."""
 
+from collections import Counter
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -36,6 +39,14 @@ def test_each_check_treats_nulls_in_its_own_way(spark):
     assert_same_rows(report, [(check.name, check.column, len(bad), False) for check, bad in cases])
 
 
+@pytest.mark.parametrize("extra", [[], [("a", -1)], [(None, 64)] * 2, [("a", None)] * 2])
+def test_screening_a_dense_key_misses_no_repeat(spark, extra):
+    keys = [*product(["a", None], range(-70, 130)), *extra]
+    rows = frame_of(spark, "code string, day int", *keys)
+    repeats = [(*key, count) for key, count in Counter(keys).items() if count > 1]
+    assert_same_rows(checks.UniqueDenseKey(["code", "day"]).violations(rows), repeats)
+
+
 def test_a_gap_flag_must_agree_with_the_observation(spark):
     columns = "is_gap_filled boolean, observed_rate int, vendor_count int"
     faulty = [(True, 5, 0), (True, None, 1), (False, None, 1)]

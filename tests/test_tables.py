@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from ratewright.filesystem import Location
 from ratewright.operators import frames
 from ratewright.schemas import DATE, INT, TEXT, schema
 from ratewright.sinks.keyed import KeyedTable
@@ -144,6 +145,15 @@ def test_repeating_an_append_stores_its_rows_once(spark, tmp_path, rows):
     assert_same_rows(log.read(), [row] * 4)
 
 
+def test_an_append_that_dies_is_not_seen(spark, tmp_path, rows):
+    log = AppendLog(spark, str(tmp_path / "a 100% log"), COLUMNS)
+    log.append(rows(("a", MARCH, 1)), "first")
+    with dying_in(Location, "create"):
+        log.append(rows(("b", MARCH, 2)), "second")
+    assert not log.holds("second")
+    assert_same_rows(log.read(), [("a", MARCH, 1)])
+
+
 def test_an_append_id_cannot_lead_out_of_the_table(spark, tmp_path, rows):
     with pytest.raises(ValueError, match="may hold only"):
         AppendLog(spark, str(tmp_path / "log"), COLUMNS).append(rows(), "x/../../other")
