@@ -18,6 +18,14 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
+    def uri(self) -> str:
+        """The full address, with the scheme of its file system."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -49,7 +57,8 @@ class Location:
     def move_to(self, target: "Location") -> None:
         """Rename to a path that does not exist yet."""
         if target.exists() or not self._system.rename(self._path, target._path):
-            raise OSError(f"cannot move {self.path} to {target.path}")
+            error = FileExistsError if target.exists() else OSError
+            raise error(f"cannot move {self.path} to {target.path}")
 
 
 class OwnFolder(Location):

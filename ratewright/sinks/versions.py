@@ -8,6 +8,10 @@ from typing import Any
 from ratewright.filesystem import Location
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another writer is at work, or has finished first. Nothing was changed; try again."""
+
+
 @dataclass(frozen=True)
 class Versions:
     folder: Location
@@ -20,12 +24,20 @@ class Versions:
         unknown = range(beyond // 2 + 1, beyond)
         return beyond // 2 + bisect_left(unknown, True, key=lambda n: not self._file(n).exists())
 
+    def read(self, number: int) -> dict[str, Any]:
+        return json.loads(self._file(number).read_text())
+
     def current(self) -> dict[str, Any] | None:
         number = self.count()
-        return json.loads(self._file(number).read_text()) if number else None
-
-    def add(self, record: dict[str, Any]) -> None:
-        self._file(self.count() + 1).create(json.dumps(record))
+        return self.read(number) if number else None
+
+    def add(self, record: dict[str, Any], after: int | None = None) -> None:
+        """Add the record that follows number ``after``, unless someone else already has."""
+        file = self._file((self.count() if after is None else after) + 1)
+        try:
+            file.create(json.dumps(record))
+        except FileExistsError:
+            raise ConcurrentWriteError(f"another writer has committed {file.path}") from None
 
     def _file(self, number: int) -> Location:
         return self.folder / f"{number}.json"
