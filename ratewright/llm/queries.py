@@ -3,13 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewright.llm.bpe import Tokenizer
 from ratewright.llm.decontamination import flag_leaks
 from ratewright.llm.documents import utf8
 from ratewright.llm.near_duplicates import near_duplicate_groups
 from ratewright.llm.repeated_bytes import remove_repeated_bytes
 from ratewright.llm.repeated_lines import remove_repeated_lines
 from ratewright.llm.repeated_sentences import remove_repeated_sentences
+from ratewright.llm.similar_vectors import near_duplicate_vectors
+from ratewright.llm.token_ledger import TokenLedger, token_counts
+from ratewright.llm.tokenization import round_trip
 from ratewright.llm.toxicity import fit_severity, grade_severity
+from ratewright.llm.warc import read_archive, resolve_revisits, write_archive
+from ratewright.llm.workspace import checkpointed
+from ratewright.scratch import scratch_folder
 from ratewright.sources.tables import read_table
 
 
@@ -51,3 +58,36 @@ def sentence_span_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """The documents without the lines that resemble an earlier line of the corpus."""
     return remove_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def embedding_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's group of near duplicates within its label, at a cosine of 0.98."""
+    return near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+
+
+def token_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The totals by source, language and tokenizer of a new ledger that takes in all documents."""
+    ledger = TokenLedger(spark, scratch_folder(spark, "token-ledger").path)
+    ledger.commit("corpus", token_counts(read_table(spark, folder, "documents"), Tokenizer.load()))
+    return ledger.totals()
+
+
+def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page as it is read back from a new, deduplicated web archive."""
+    archive = scratch_folder(spark, "archive").path
+    write_archive(read_table(spark, folder, "pages"), archive)
+    records = checkpointed(read_archive(spark, archive, payloads=False), "records")
+    return resolve_revisits(records).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "file_name"
+    )
+
+
+def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's token count, with digests of its ids and of the text that they decode to."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return round_trip(docs, Tokenizer.load()).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_bytes", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )

@@ -11,8 +11,13 @@ from ratewright.scratch import scratch_folder
 from ratewright.session import changed_settings
 
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-# Some steps have rows of megabytes, and a reader holds a whole row group.
-_SMALL_ROW_GROUPS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 2}
+_PARQUET_OPTIONS = {
+    # Some steps have rows of megabytes, and a reader holds a whole row group.
+    "parquet.block.size": 16 << 20,
+    "parquet.page.size.row.check.min": 2,
+    # Hashes and texts do not repeat enough to repay a dictionary.
+    "parquet.enable.dictionary": False,
+}
 
 
 def checkpointed(rows: DataFrame, label: str) -> DataFrame:
@@ -42,8 +47,11 @@ class Workspace:
         for table in tables:
             self._folders.pop(table).remove()
 
+    def keep_only(self, table: DataFrame) -> None:
+        self.release(*(other for other in self._folders if other is not table))
+
 
 def _store(rows: DataFrame, folder: Location) -> DataFrame:
     with changed_settings(folder.spark, _DROP_SHUFFLE_FILES):
-        rows.write.mode("append").options(**_SMALL_ROW_GROUPS).parquet(folder.path)
+        rows.write.mode("append").options(**_PARQUET_OPTIONS).parquet(folder.path)
     return folder.spark.read.schema(rows.schema).parquet(folder.path)
