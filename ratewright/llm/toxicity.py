@@ -5,6 +5,7 @@ chance of each grade: P(grade > k) = sigmoid(score - threshold k), as in McCulla
 odds model (1980). Weights are never negative, so harmless words cannot dilute an insult.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -15,18 +16,23 @@ from pyspark.sql import functions as F
 from ratewright.llm.documents import words
 from ratewright.llm.workspace import Workspace
 
-_STEM_CHARS = 5
+_STEM_CHARS = (5, 7)
+# A stem counts once for each word that has it, but a long text must not add up without end.
+_MAX_COUNT = 3
 _STEPS = 600
 _LEARNING_RATE = 0.2
 
 
 def features(text: Column) -> Column:
-    """A text's words, and their beginnings, which stand for inflected forms. They may repeat."""
-    return F.flatten(
-        F.transform(
-            F.array_distinct(words(text)),
-            lambda word: F.array(word, F.concat(F.substring(word, 1, _STEM_CHARS), F.lit("-"))),
-        )
+    """A text's distinct words, and the beginnings of each, which stand for its inflected forms."""
+
+    def stems(distinct: Column, chars: int) -> Column:
+        long_enough = F.filter(distinct, lambda word: F.length(word) >= chars)
+        return F.transform(long_enough, lambda word: F.concat(word.substr(1, chars), F.lit("-")))
+
+    return _computed_once(
+        F.array_distinct(words(text)),
+        lambda distinct: F.concat(distinct, *(stems(distinct, chars) for chars in _STEM_CHARS)),
     )
 
 
@@ -44,7 +50,7 @@ class SeverityModel:
         names = _text_array(list(self.weights))
         values = _text_array(list(map(repr, self.weights.values()))).cast("array<double>")
         weights = F.map_from_arrays(names, values)
-        present = F.array_intersect(features(text), names)
+        present = _present(text, names)
         return F.aggregate(present, F.lit(0.0), lambda total, name: total + weights[name])
 
     def expected_severity(self, score: Column) -> Column:
@@ -88,10 +94,8 @@ def fit_severity(
             return SeverityModel(grades or (0,), (), {})
         # Copies of one text are one example, or all its rare words would look like insults.
         texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-        texts = texts.select("grade", "text").distinct()
-        present = F.array_distinct(features(F.col("text"))).alias("features")
-        examples = work.store(texts.select("grade", present), "examples")
-        names = _telling_features(examples, max_features)
+        examples = work.store(texts.select("grade", "text").distinct(), "examples")
+        names = _telling_features(examples, grades, max_features)
         design = _Design.of(examples, names, grades)
     weights, thresholds = _maximise_likelihood(design, len(names), len(grades), sparsity)
     used = {name: weight for name, weight in zip(names, weights.tolist()) if weight > 0}
@@ -115,8 +119,25 @@ def grade_severity(docs: DataFrame, model: SeverityModel, limit: float = 0.5) ->
 
 def drop_toxic(docs: DataFrame, model: SeverityModel, limit: float = 0.5) -> DataFrame:
     """The rows that ``grade_severity`` does not find toxic, unchanged."""
-    severities = F.transform(F.array(model.score(F.col("text"))), model.expected_severity)
-    return docs.where(severities[0] < limit)
+    return docs.where(_computed_once(model.score(F.col("text")), model.expected_severity) < limit)
+
+
+def _computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, without working ``value`` out again for each mention of it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _present(text: Column, names: Column) -> Column:
+    """Those of a text's features that are among ``names``, each as often as it counts."""
+
+    def counted(found: Column) -> Column:
+        def repeats(name: Column) -> Column:
+            count = F.size(found) - F.size(F.array_remove(found, name))
+            return F.array_repeat(name, F.least(count, F.lit(_MAX_COUNT)))
+
+        return F.flatten(F.transform(F.array_intersect(found, names), repeats))
+
+    return _computed_once(features(text), counted)
 
 
 def _text_array(values: list[str]) -> Column:
@@ -124,19 +145,25 @@ def _text_array(values: list[str]) -> Column:
     return F.split(F.lit(" ".join(values)), " ")
 
 
-def _telling_features(examples: DataFrame, count: int) -> list[str]:
-    """The features whose presence has the greatest positive correlation with the grade."""
-    total, mean = examples.agg(F.count("*"), F.avg(F.col("grade").cast("double"))).first()
+def _telling_features(examples: DataFrame, grades: tuple[float, ...], count: int) -> list[str]:
+    """The features whose presence correlates best with lying above any one threshold."""
+    above = [F.count_if(F.col("grade") > grade) for grade in grades[:-1]]
     uses = F.count("*")
-    tie = (F.sum("grade") - uses * mean) / F.sqrt(uses * (total - uses + 1))
-    tied = examples.select("grade", F.explode("features").alias("name")).groupBy("name")
-    tied = tied.agg(uses.alias("uses"), tie.alias("tie")).where("uses > 1 AND tie > 0")
-    return [row.name for row in tied.orderBy(F.desc("tie"), "name").limit(count).collect()]
+    total, *totals = examples.agg(uses, *above).first()
+    ties = [
+        (own - uses * all_ / total) / F.sqrt(uses * (total - uses + 1.0) * all_ * (total - all_))
+        for own, all_ in zip(above, totals)
+    ]
+    name = F.explode(F.array_distinct(features(F.col("text")))).alias("name")
+    tied = examples.select("grade", name).groupBy("name")
+    tied = tied.agg(uses.alias("uses"), F.array_max(F.array(*ties)).alias("tie"))
+    best = tied.where("uses > 1 AND tie > 0").orderBy(F.desc("tie"), "name").limit(count)
+    return [row.name for row in best.collect()]
 
 
 @dataclass(frozen=True)
 class _Design:
-    """A sparse 0/1 matrix as ``rows`` and ``columns``, with each row's level and multiplicity."""
+    """A sparse matrix of counts, as ``rows`` and ``columns``, with each row's level and multiplicity."""
 
     rows: np.ndarray
     columns: np.ndarray
@@ -147,7 +174,7 @@ class _Design:
     def of(cls, examples: DataFrame, names: list[str], grades: tuple[float, ...]) -> "_Design":
         known = _text_array(names)
         columns = F.transform(
-            F.array_intersect(known, "features"),
+            F.sort_array(_present(F.col("text"), known)),
             lambda name: (F.array_position(known, name) - 1).cast("int"),
         )
         patterns = examples.groupBy("grade", columns.alias("columns")).count()

@@ -9,7 +9,7 @@ DOCUMENTS = "doc_id long, text string"
 
 def prose(seed, words):
     """Sentences of nonsense words that no other seed repeats."""
-    draw = random.Random(seed)
+    draw = random.Random(str(seed))
 
     def word(number):
         letters = "".join(draw.choices("abcdefghijklmnopqrstuvwxyzéß", k=draw.randint(3, 8)))
