@@ -1,8 +1,9 @@
 """Strict reading of one JSON object per line with Spark's JSON parser.
 
 On its own, ``from_json`` ignores whatever follows the first value and may return half of a broken
-record. So each line is parsed inside an envelope, ``{"e": [<line>, {"e": ""}]}``: the line is
-exactly one object only if nothing is corrupt and the closing element comes out in second place.
+record. So each line is parsed inside an envelope, ``{"e": [<line>, {"e": "<hash of line>"}]}``: the
+line is exactly one object only if nothing is corrupt and that seal, which the line cannot contain,
+comes out in second place.
 """
 
 import re
@@ -22,7 +23,7 @@ _STRICT = {
     "columnNameOfCorruptRecord": _CORRUPT,
 }
 _STRING = r'"((?:[^"\\]++|\\.)*+)"'
-_LONG_FRACTION = r"-?(?:0|[1-9][0-9]*+)\.[0-9]{6,}+(?:[eE][+-]?[0-9]++)?"
+_NON_INTEGER = r"-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _STRING_TAG = "s"
 
 
@@ -32,12 +33,11 @@ def with_record(lines: DataFrame, members: Sequence[str], exact: Sequence[str] =
     The last of a repeated member counts. Numbers under an ``exact`` member keep all their digits,
     where the parser would otherwise round them to a double.
     """
-    line = F.col("line")
+    columns = schema(**dict.fromkeys([*members, _ENVELOPE], TEXT))
+    record = F.col("record")
     for member in exact:
-        long_number = rf'("{re.escape(member)}"\s*:\s*)({_LONG_FRACTION})'
-        line = F.regexp_replace(line, long_number, '$1"$2"')
-    record = schema(**dict.fromkeys([*members, _ENVELOPE], TEXT))
-    return _with_object(lines, "record", line, record)
+        record = record.withField(f"`{member}`", _with_all_digits(member))
+    return _with_object(lines, "record", F.col("line"), columns).withColumn("record", record)
 
 
 def explode_members(lines: DataFrame) -> DataFrame:
@@ -65,14 +65,24 @@ def explode_members(lines: DataFrame) -> DataFrame:
     )
 
 
+def _with_all_digits(member: str) -> Column:
+    """A member's value. Lines where it may be a fraction are read again with that in quotes."""
+    line, value = F.col("line"), F.col("record")[member]
+    number = rf'("{re.escape(member)}"\s*:\s*)({_NON_INTEGER})'
+    quoted = F.from_json(F.regexp_replace(line, number, '$1"$2"'), schema(**{member: TEXT}))
+    is_double = value.contains(".") & ~value.startswith("{") & ~value.startswith("[")
+    return F.coalesce(F.when(is_double, quoted[member]), value)
+
+
 def _with_object(lines: DataFrame, name: str, line: Column, kind: DataType) -> DataFrame:
-    wrapped = F.concat(F.lit(f'{{"{_ENVELOPE}":['), line, F.lit(f',{{"{_ENVELOPE}":""}}]}}'))
+    opening, seal = f'{{"{_ENVELOPE}":', F.xxhash64("line").cast(TEXT)
+    wrapped = F.concat(F.lit(f"{opening}["), line, F.lit(f',{opening}"'), seal, F.lit('"}]}'))
     envelope = schema(**{_ENVELOPE: ArrayType(kind), _CORRUPT: TEXT})
     # Unpacked by a generator, the line is parsed once however often its members are used.
     parsed = lines.select("*", F.inline(F.array(F.from_json(wrapped, envelope, _STRICT))))
     intact = (
         F.col(_CORRUPT).isNull()
         & (F.size(_ENVELOPE) == 2)
-        & F.get(_ENVELOPE, 1)[_ENVELOPE].isNotNull()
+        & (F.get(_ENVELOPE, 1)[_ENVELOPE] == seal)
     )
     return parsed.select(*lines.columns, F.when(intact, F.get(_ENVELOPE, 0)).alias(name))

@@ -19,6 +19,8 @@ MISSING_MARKERS = (
     "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
 _BLANK = r"\A\p{IsWhite_Space}*+\z"
 _YEAR = r"(?!0000)[0-9]{4}"
 _ISO_DATE = rf"\A{_YEAR}-[0-9][0-9]?-[0-9][0-9]?\z"
@@ -35,6 +37,11 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | text.rlike(_BLANK)
 
 
+def without_mark(line: Column) -> Column:
+    """A file's first line without its byte order mark, if it has one."""
+    return F.when(line.startswith(BYTE_ORDER_MARK), F.substr(line, F.lit(2))).otherwise(line)
+
+
 def null_if_missing(text: Column) -> Column:
     """Turn a missing-value marker into null."""
     return F.when(~text.isin(*MISSING_MARKERS), text)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.functions.json_text import explode_members
-from ratewright.functions.parsing import is_blank
+from ratewright.functions.parsing import BYTE_ORDER_MARK, is_blank, without_mark
 from ratewright.operators.frames import local_table, union_all
 from ratewright.plans.validation import valid_rows
 from ratewright.schemas import CELL, LONG, TEXT, schema
@@ -52,9 +52,17 @@ def profile_fields(files: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def json_member_history(lines: DataFrame) -> DataFrame:
-    """Each top-level member and value type in JSON ``lines``: how common, and where first seen."""
+    """Each top-level member and value type in JSON ``lines``: how common, and where first seen.
+
+    As in the readers of files, a byte order mark is ignored at the start of a file and only there.
+    """
+    line = F.col("line")
+    is_marked = line.startswith(BYTE_ORDER_MARK)
+    starts = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
+    opening = lines.where(is_marked).join(starts, ["file_name", "line_no"], "left_semi")
+    readable = lines.where(~is_marked).unionByName(opening.withColumn("line", without_mark(line)))
     per_file = (
-        explode_members(lines)
+        explode_members(readable)
         .groupBy("member", "json_type", "file_name")
         .agg(F.count("*").alias("lines"), F.min("line_no").alias("first_line_no"))
     )

@@ -15,16 +15,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewright.functions.json_text import with_record
-from ratewright.functions.parsing import is_blank, null_if_missing
+from ratewright.functions.parsing import is_blank, null_if_missing, without_mark
 from ratewright.scratch import materialize
 from ratewright.sources.feeds import Feed
-from ratewright.sources.files import decoded_file_name
+from ratewright.sources.positions import scanned_file_name
 
 log = logging.getLogger(__name__)
 
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _CSV_LINE = rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z"
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 @dataclass(frozen=True)
@@ -42,7 +41,7 @@ class FolderScan:
 def file_lines(text: DataFrame) -> DataFrame:
     """``file_name``, ``split_start`` and ``line`` from a batch or streaming text scan."""
     return text.select(
-        decoded_file_name(F.col("_metadata.file_name")).alias("file_name"),
+        scanned_file_name().alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line"),
     )
@@ -130,7 +129,7 @@ def _inspect_csv_files(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
             F.min(F.struct("position", "line")).alias("first"),
             F.count("*").alias("copies"),
             F.count_if(_is_misquoted(line)).alias("misquoted"),
-            F.max(F.size(_split_csv(_without_mark(line)))).alias("width"),
+            F.max(F.size(_split_csv(without_mark(line)))).alias("width"),
         )
     )
     files = kinds.groupBy("file_name").agg(
@@ -140,7 +139,7 @@ def _inspect_csv_files(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
         F.max("width").alias("width"),
     )
     header = F.col("header")
-    only_for_its_mark = _is_misquoted(header) & ~_is_misquoted(_without_mark(header))
+    only_for_its_mark = _is_misquoted(header) & ~_is_misquoted(without_mark(header))
     missing = F.array_except(F.lit(list(fields)), "names")
     cause = (
         F.when(F.col("misquoted") > only_for_its_mark.cast("int"), "badly quoted line")
@@ -148,7 +147,7 @@ def _inspect_csv_files(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
         .when(F.col("width") > F.size("names"), "line wider than the header")
     )
     places = F.array(*((F.array_position("names", name) - 1).cast("int") for name in fields))
-    names = F.transform(_split_csv(_without_mark(header)), _unquote)
+    names = F.transform(_split_csv(without_mark(header)), _unquote)
     return files.withColumn("names", names).select(
         "file_name", "header", "header_copies", places.alias("places"), cause.alias("cause")
     )
@@ -158,10 +157,6 @@ def _is_misquoted(line: Column) -> Column:
     return line.contains('"') & ~line.rlike(_CSV_LINE)
 
 
-def _without_mark(line: Column) -> Column:
-    return F.when(line.startswith(_BYTE_ORDER_MARK), F.substr(line, F.lit(2))).otherwise(line)
-
-
 def _split_csv(line: Column) -> Column:
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"))
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))

@@ -37,8 +37,7 @@ class Field:
 class Feed:
     """One vendor file. The defaults describe a CSV file that already has the common shape.
 
-    ``extra_fields`` are delivered too, but not needed to land a rate. ``multiline`` says whether
-    quoted CSV fields may hold line breaks; left open, the reader looks first.
+    ``extra_fields`` are delivered too, but not needed to land a rate.
     """
 
     name: str
@@ -49,7 +48,6 @@ class Feed:
     duration_band: Field = Field("duration_band")
     rate_usd: Field = Field("rate_usd", parsing.parse_dollars)
     extra_fields: tuple[str, ...] = ()
-    multiline: bool | None = None
 
     @property
     def file_name(self) -> str:
@@ -75,7 +73,7 @@ class Feed:
         path = f"{folder}/{self.file_name}"
         if self.file_format == "jsonl":
             return read_jsonl(spark, path, self.required_fields, exact=[self.rate_usd.name])
-        return read_csv(spark, path, self.required_fields, self.multiline)
+        return read_csv(spark, path, self.required_fields)
 
     def read_table(self, spark: SparkSession, folder: str) -> DataFrame:
         """The raw rows of this feed's Parquet table in a folder of tables."""

@@ -4,23 +4,28 @@ A large delivery may be a folder under the file's name; its parts follow each ot
 Each row gets a ``line_no`` that grows along the delivery however Spark splits it for reading.
 """
 
+import csv
+import operator
 from collections.abc import Sequence
-from itertools import accumulate
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ratewright.filesystem import Location
 from ratewright.functions.json_text import explode_members, with_record
 from ratewright.functions.parsing import is_blank
-from ratewright.operators.frames import local_table
-from ratewright.schemas import LONG, TEXT, schema
+from ratewright.scratch import materialize
+from ratewright.sources.positions import scanned_file_name, with_line_no
+from ratewright.sources.quoting import (
+    MalformedFileError,
+    ends_inside_quotes,
+    filled_width,
+    join_records,
+)
 
-# monotonically_increasing_id() counts the rows of a task in its lowest 33 bits.
-_ROW_BITS = 33
-_SLOT_BITS = 29
 _CSV_QUOTING = {"escape": '"'}
-_IRREGULAR_LINE = "_irregular_line"
+_VISIBLE = r"[^\x00-\x20]"
 
 
 class MissingFieldError(ValueError):
@@ -30,42 +35,37 @@ class MissingFieldError(ValueError):
         super().__init__(f"{path} has no {', '.join(fields)}")
 
 
-def decoded_file_name(encoded: Column) -> Column:
-    """Undo the percent-encoding of ``_metadata.file_name``."""
-    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.when(encoded.contains("%"), decoded).otherwise(encoded)
-
-
-def read_csv(
-    spark: SparkSession, path: str, fields: Sequence[str], multiline: bool | None = None
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame:
     """``line_no`` and the ``fields`` of a CSV file, found by exact header name.
 
-    Fields missing from a short line are null. A line with values beyond the header fails the read,
-    since its fields have probably shifted. A file with line breaks inside quotes cannot be split
-    among tasks; with ``multiline`` unset, a quick pass over the text finds out whether it has any.
+    The file is inspected before any row is returned. ``MalformedFileError`` is raised for a quote
+    that is never closed, for parts with different headers, and for a line with values beyond the
+    header, whose fields have probably shifted. Fields missing from a short line are null.
+
+    The file is split among tasks also where quoted fields hold line breaks, which are kept exactly.
     """
     parts = Location(spark, path).file_sizes()
-    reader = spark.read.options(
-        header=True,
-        multiLine=_has_open_quote(spark, path) if multiline is None else multiline,
-        enforceSchema=len(parts) == 1,
-        columnPruning=False,
-        columnNameOfCorruptRecord=_IRREGULAR_LINE,
-        **_CSV_QUOTING,
-    )
-    header = reader.csv(path).columns if any(parts.values()) else []
-    if missing := [name for name in fields if name not in header]:
-        raise MissingFieldError(path, missing)
-    scan = reader.schema(schema(**dict.fromkeys([*header, _IRREGULAR_LINE], TEXT))).csv(path)
-    one_wider = ", ".join(f"c{index} string" for index in range(len(header) + 1))
-    surplus = F.from_csv(_IRREGULAR_LINE, one_wider, _CSV_QUOTING)[f"c{len(header)}"]
-    complaint = F.concat(F.lit(f"{path} has a line wider than its header: "), _IRREGULAR_LINE)
-    return (
-        _with_line_no(scan, parts)
-        .where(F.assert_true(surplus.isNull(), complaint).isNull())
-        .select("line_no", *(f"`{name}`" for name in fields))
+    opens_file = F.col("_metadata.file_block_start") == 0
+    lines = spark.read.text(path).select(
+        scanned_file_name().alias("part"),
+        F.when(opens_file, F.monotonically_increasing_id()).alias("line_no"),
+        F.col("value").alias("record"),
     )
+    records = _without_blank(lines)
+    findings = _inspect(records, fields)
+    if spans_lines := any(part.open_quotes for part in findings):
+        records = join_records(materialize(_lines_with_ends(spark, path, parts), "lines"), path)
+        findings = _inspect(records := _without_blank(records), fields)
+
+    header = _agreed_header(findings, records, path, fields)
+    columns = ", ".join(f"c{place} string" for place in range(len(header)))
+    if spans_lines:
+        parsed = F.inline(F.array(F.from_csv("record", columns, _CSV_QUOTING)))
+        is_header = F.col("line_no").isin([part.line_no for part in findings])
+        rows = records.where(~is_header).select("line_no", parsed)
+    else:
+        rows = with_line_no(spark.read.csv(path, columns, header=True, **_CSV_QUOTING), parts)
+    return rows.select("line_no", *(F.col(f"c{header.index(name)}").alias(name) for name in fields))
 
 
 def read_jsonl(
@@ -78,17 +78,65 @@ def read_jsonl(
     """
     lines = spark.read.text(path).withColumnRenamed("value", "line").where(~is_blank(F.col("line")))
     _require_members(lines, path, fields)
-    records = with_record(_with_line_no(lines, Location(spark, path).file_sizes()), fields, exact)
+    records = with_record(with_line_no(lines, Location(spark, path).file_sizes()), fields, exact)
     complaint = F.concat(F.lit(f"{path} has a line that is not a JSON object: "), "line")
     return records.where(F.assert_true(F.col("record").isNotNull(), complaint).isNull()).select(
         "line_no", *(F.col("record")[name].alias(name) for name in fields)
     )
 
 
-def _has_open_quote(spark: SparkSession, path: str) -> bool:
-    line = F.col("value")
-    unbalanced = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
-    return spark.read.text(path).where(unbalanced).count() > 0
+def _without_blank(records: DataFrame) -> DataFrame:
+    record = F.col("record")
+    return records.where(record.contains(",") | record.rlike(_VISIBLE))
+
+
+def _lines_with_ends(spark: SparkSession, path: str, parts: dict[str, int]) -> DataFrame:
+    ended = F.split(F.concat("value", F.lit("\n")), r"(?<=\r)(?!\n)")
+    lines = spark.read.text(path, lineSep="\n").select("_metadata", F.explode(ended).alias("line"))
+    return with_line_no(lines, parts).select(scanned_file_name().alias("part"), "line_no", "line")
+
+
+def _inspect(records: DataFrame, fields: Sequence[str]) -> list[Row]:
+    """Per ``part``: the ``header`` at ``line_no``, the greatest ``width``, any ``open_quotes``.
+
+    Only records that could be a complete header are told apart, so a part stays a few groups.
+    """
+    record = F.col("record")
+    names_all_fields = reduce(operator.and_, (record.contains(name) for name in fields))
+    kinds = records.groupBy("part", F.when(names_all_fields, record).alias("candidate")).agg(
+        F.min("line_no").alias("line_no"),
+        F.max(filled_width(record)).alias("width"),
+        F.bool_or(ends_inside_quotes(record)).alias("open_quotes"),
+    )
+    parts = kinds.groupBy("part").agg(
+        F.min_by("candidate", "line_no").alias("header"),
+        F.min("line_no").alias("line_no"),
+        F.max("width").alias("width"),
+        F.bool_or("open_quotes").alias("open_quotes"),
+    )
+    return sorted(parts.collect())
+
+
+def _agreed_header(
+    findings: list[Row], records: DataFrame, path: str, fields: Sequence[str]
+) -> list[str]:
+    """The column names that all parts share. A part without any line has no say."""
+    header = None
+    for part in findings:
+        names = next(csv.reader([part.header or _first_record(records, part.part)]))
+        if missing := [name for name in fields if name not in names]:
+            raise MissingFieldError(path, missing)
+        if names != (header := header or names):
+            raise MalformedFileError(f"{path}: {part.part} has another header than the first part")
+        if part.width > len(header):
+            raise MalformedFileError(f"{path}: {part.part} has a line wider than its header")
+    if header is None:
+        raise MissingFieldError(path, fields)
+    return header
+
+
+def _first_record(records: DataFrame, part: str) -> str:
+    return records.where(F.col("part") == part).agg(F.min_by("record", "line_no")).first()[0]
 
 
 def _require_members(lines: DataFrame, path: str, fields: Sequence[str]) -> None:
@@ -101,27 +149,3 @@ def _require_members(lines: DataFrame, path: str, fields: Sequence[str]) -> None
     found = mentioned.agg(F.collect_set("member")).first()[0]
     if missing := [name for name in fields if name not in found]:
         raise MissingFieldError(path, missing)
-
-
-def _with_line_no(scan: DataFrame, parts: dict[str, int]) -> DataFrame:
-    """Number rows without a shuffle: where their split starts, then their place in the task.
-
-    The delivery's bytes are cut into slots, few enough to leave room for the row counter in one
-    long and yet far shorter than a split (190 KB for 100 TB).
-    """
-    slot_bytes = (sum(parts.values()) >> _SLOT_BITS) + 1
-    located = scan.withColumns(
-        {
-            "_part": decoded_file_name(F.col("_metadata.file_name")),
-            "_slot": F.expr(f"_metadata.file_block_start div {slot_bytes}"),
-            "_row": F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1),
-        }
-    )
-    slot = F.col("_slot")
-    if len(parts) > 1:
-        starts = accumulate((size // slot_bytes + 1 for size in parts.values()), initial=0)
-        layout = schema(_part=TEXT, _first_slot=LONG)
-        located = located.join(local_table(scan.sparkSession, zip(parts, starts), layout), "_part")
-        slot += F.col("_first_slot")
-    line_no = F.shiftleft(slot, _ROW_BITS) + F.col("_row")
-    return located.withColumn("line_no", line_no).drop("_part", "_slot", "_row", "_first_slot")

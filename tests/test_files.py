@@ -1,15 +1,21 @@
 """Reading delivered files and drop folders. The broken files are made up for the tests."""
 
+import csv
 import gzip
+import io
+import random
+from decimal import Decimal
 
 import pytest
 
+from ratewright.quality.profiling import json_member_history
 from ratewright.session import changed_settings
 from ratewright.sources.drops import scan_csv_folder, scan_jsonl_folder
 from ratewright.sources.feeds import CENTS_FEED
 from ratewright.sources.files import MissingFieldError, read_csv, read_jsonl
+from ratewright.sources.quoting import MalformedFileError
 from tests import plain
-from tests.support import assert_same_rows, rows_of, write_files
+from tests.support import assert_same_rows, frame_of, rows_of, write_files
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "0"}
 
@@ -33,6 +39,45 @@ def test_a_quoted_line_break_stays_in_its_field(spark, tmp_path):
     assert read(spark, tmp_path, read_csv, *lines) == [("two\nlines", "1"), ("next", "2")]
 
 
+def test_records_that_span_lines_and_splits_come_back_unchanged(spark, tmp_path):
+    draw = random.Random(0)
+    pieces = ['"', '""', ",", "\n", "\r\n", "\r", "\n\n", '","', "é", " ", "text"]
+    rows = [(str(n), "".join(draw.choices(pieces, k=draw.randint(1, 6)))) for n in range(900)]
+    rows[400] = ("long", "a line of a field that fills several splits\n" * 150)
+    rows += [(str(n), "plain") for n in range(900)]
+    text = io.StringIO()
+    csv.writer(text).writerows([("a", "b"), *rows])
+    (tmp_path / "file").write_bytes(f'{text.getvalue()}\n last ,55" TV'.encode())
+    with changed_settings(spark, TINY_SPLITS):
+        found = in_order(read_csv(spark, str(tmp_path / "file"), ["a", "b"]))
+    assert found == [*rows, (" last ", '55" TV')]
+
+
+@pytest.mark.parametrize("later", ["2,fine", '2,"1,204.50"', '2,55" TV', '2,""'])
+def test_a_cut_off_quote_is_an_error_whatever_follows(spark, tmp_path, later):
+    lines = ["a,b", '1,"2024-02-28T10', *["1,x"] * 900, later, "3,x"]
+    with changed_settings(spark, TINY_SPLITS), pytest.raises(MalformedFileError, match="quote"):
+        read(spark, tmp_path, read_csv, *lines)
+
+
+def test_a_quote_within_a_field_changes_neither_rows_nor_tasks(spark, tmp_path):
+    notes = {"inches": '55" TV', "plain": "55  TV"}
+    files = {name: ["a,note", f"0,{note}", *["1,"] * 2999] for name, note in notes.items()}
+    folder = write_files(tmp_path, files)
+    with changed_settings(spark, TINY_SPLITS):
+        scans = [read_csv(spark, f"{folder}/{name}", ["a"]) for name in notes]
+        assert [rows.count() for rows in scans] == [3000, 3000]
+        assert scans[0].rdd.getNumPartitions() == scans[1].rdd.getNumPartitions() > 1
+
+
+@pytest.mark.parametrize("note", ["x", '"two\nlines"'])
+@pytest.mark.parametrize("parts", [1, 3])
+def test_one_part_and_many_are_read_alike(spark, tmp_path, parts, note):
+    files = {f"{n}.csv": ["", "a,b,", f"{n},{note},,", "a,b,"] for n in range(parts)}
+    rows = in_order(read_csv(spark, write_files(tmp_path, files | {"9.csv": []}), ["a"]))
+    assert rows == [(value,) for n in range(parts) for value in (str(n), "a")]
+
+
 @pytest.mark.parametrize(
     ("reader", "lines"),
     [(read_csv, ["a,B", "1,2"]), (read_csv, []), (read_jsonl, ['{"a": 1, "B": 2}'])],
@@ -43,7 +88,7 @@ def test_a_file_without_a_needed_field_is_an_error(spark, tmp_path, reader, line
 
 
 def test_a_line_wider_than_the_header_is_an_error(spark, tmp_path):
-    with pytest.raises(Exception, match="wider than its header"):
+    with pytest.raises(MalformedFileError, match="wider than its header"):
         read(spark, tmp_path, read_csv, "a,b", "P1,1,204.50")
 
 
@@ -52,7 +97,29 @@ def test_json_members_are_read_as_text(spark, tmp_path):
     assert read(spark, tmp_path, read_jsonl, *lines) == [("last", None), ("[1,true]", None)]
 
 
-@pytest.mark.parametrize("line", ['{"a": 1, "b"', '{"a": 1} {"b": 2}', '[{"a": 1}]', "null"])
+def test_only_top_level_cents_keep_all_their_digits(spark, tmp_path):
+    lines = ['{"rate_cents": 1234949999999999999999e-17}', '{"prop": {"rate_cents": 1.1234567}}']
+    rows = scan_jsonl_folder(spark, write_files(tmp_path, {"file": lines}), CENTS_FEED).rows
+    expected = [(None, Decimal("123.49")), ('{"rate_cents":1.1234567}', None)]
+    assert_same_rows(rows.select("property_code", "rate_usd"), expected)
+
+
+def test_a_byte_order_mark_is_ignored_only_at_the_start_of_a_file(spark, tmp_path):
+    marked = '\ufeff{"prop": "P1"}'
+    files = {"first": [marked], "later": ["{}", marked]}
+    scan = scan_jsonl_folder(spark, write_files(tmp_path, files), CENTS_FEED)
+    assert [row.source_file for row in scan.rows.collect()] == ["first"]
+    rows = [(1, "first", marked), (2, "later", "{}"), (3, "later", marked)]
+    lines = frame_of(spark, "line_no long, file_name string, line string", *rows)
+    assert rows_of(json_member_history(lines)) == [("prop", "string", 1, 1, 1, "first")]
+
+
+FORGED_ENDING = '{"a": 1},{"_ratewright_envelope":""}]} junk'
+
+
+@pytest.mark.parametrize(
+    "line", ['{"a": 1, "b"', '{"a": 1} {"b": 2}', '[{"a": 1}]', "null", FORGED_ENDING]
+)
 def test_a_malformed_json_line_is_an_error(spark, tmp_path, line):
     with pytest.raises(Exception, match="not a JSON object"):
         read(spark, tmp_path, read_jsonl, '{"a": 1, "b": 2}', line)
@@ -77,7 +144,7 @@ def test_a_compressed_part_is_read(spark, tmp_path):
 
 def test_parts_with_different_headers_are_an_error(spark, tmp_path):
     folder = write_files(tmp_path, {"0.csv": ["a,b", "1,2"], "1.csv": ["b,a", "2,1"]})
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(MalformedFileError, match="1.csv has another header"):
         read_csv(spark, folder, ["a", "b"]).collect()
 
 

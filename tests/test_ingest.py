@@ -86,9 +86,16 @@ def test_a_restart_neither_loses_nor_doubles_rows(warehouse, tmp_path, fatal_ste
     assert sorted(rows_of(totals)) == expected
 
 
-def test_an_unreadable_file_stops_the_load_before_any_write(warehouse, tmp_path):
-    files = DELIVERY | {"feed_cents.jsonl": [*DELIVERY["feed_cents.jsonl"], '{"prop": "P']}
-    with pytest.raises(Exception, match="not a JSON object"):
+@pytest.mark.parametrize(
+    ("name", "line", "complaint"),
+    [
+        ("feed_cents.jsonl", '{"prop": "P', "not a JSON object"),
+        ("feed_iso.csv", 'P1,"2024-03', "feed_iso.csv.*never closed"),
+    ],
+)
+def test_a_cut_off_file_stops_the_load_before_any_write(warehouse, tmp_path, name, line, complaint):
+    files = DELIVERY | {name: [*DELIVERY[name], line]}
+    with pytest.raises(Exception, match=complaint):
         ingest(warehouse, write_files(tmp_path / "in", files))
     assert not warehouse.landing.exists()
     assert warehouse.quarantine.read().isEmpty()
