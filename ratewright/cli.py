@@ -10,6 +10,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from ratewright.operators.checks import WHOLE_ROW
+from ratewright.plans.aliases import merge_aliases
 from ratewright.plans.build import ChecksFailedError, build_marts, register_views
 from ratewright.plans.export import export_marts
 from ratewright.plans.full_run import run_all
@@ -19,15 +20,17 @@ from ratewright.quality.quarantine import reprocess
 from ratewright.quality.suite import CheckSuite
 from ratewright.reports import REPORTS, run_report
 from ratewright.session import get_session
+from ratewright.sinks.versions import ConcurrentWriteError
 from ratewright.sinks.warehouse import Warehouse
 from ratewright.sources.feeds import FEEDS, Feed, parse_feed_list
+from ratewright.sources.quoting import MalformedFileError
 from ratewright.streaming.loading import DropIngest
 
 _SUMMARY_ROWS = 100
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a data check stopped it."""
+    """Run one command. The exit status is 1 if a check, a broken file or a writer stopped it."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("ratewright").setLevel(logging.INFO)
@@ -37,6 +40,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     except ChecksFailedError as failure:
         print(f"stopped by {failure}", file=sys.stderr)
         return 1
+    except (ConcurrentWriteError, MalformedFileError) as refusal:
+        print(f"refused: {refusal}", file=sys.stderr)
+        return 1
     return 0
 
 
@@ -96,7 +102,18 @@ def _repair(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _reprocess(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Mend quarantined records and land those that are still missing."""
-    _deliver(reprocess(warehouse.landing, warehouse.quarantine.read()), args)
+    with warehouse.claimed():
+        _deliver(reprocess(warehouse.landing, warehouse.quarantine.read()), args)
+
+
+def _merge_codes(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Move rates under misspelt codes to their listed property."""
+    _deliver(merge_aliases(warehouse), args)
+
+
+def _unlock(warehouse: Warehouse, _: argparse.Namespace) -> None:
+    """Free a warehouse whose last writer was killed."""
+    warehouse.unlock()
 
 
 def _watch(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -192,6 +209,8 @@ def _parser() -> argparse.ArgumentParser:
     command("preview", _preview, reading)
     command("repair", _repair).add_argument("--loaded-since", type=moment, required=True)
     command("reprocess", _reprocess, showing)
+    command("merge-codes", _merge_codes, showing)
+    command("unlock", _unlock)
     watch = command("watch", _watch, showing)
     watch.add_argument("--drops", required=True, help="folder in which the files arrive")
     watch.add_argument("--every", help="keep watching at this interval, such as '10 minutes'")

@@ -24,10 +24,6 @@ class Check(ABC):
     def violations(self, rows: DataFrame) -> DataFrame:
         """What breaks the rule."""
 
-    def count(self, rows: DataFrame) -> DataFrame:
-        """One row with the number of ``violations``."""
-        return self.violations(rows).agg(F.count("*").alias("violations"))
-
 
 class RowCheck(Check):
     """A rule that each row keeps or breaks by itself. Its violations are whole rows."""
@@ -91,8 +87,20 @@ class UniqueDenseKey(UniqueCombination):
         return super().violations(rows.where(F.lit(in_doubt)))
 
 
+class ValueCheck(Check):
+    """A rule that the number of rows per value decides. Null always passes."""
+
+    def looked_up(self, values: DataFrame) -> DataFrame:
+        """Distinct values, with whatever else ``tally`` needs to know about them."""
+        return values
+
+    @abstractmethod
+    def tally(self) -> Column:
+        """How many violations a value with ``n`` rows makes."""
+
+
 @dataclass(frozen=True)
-class Unique(Check):
+class Unique(ValueCheck):
     """No value repeats; nulls are ignored. Reports each repeated value with its count ``n``."""
 
     column: str
@@ -102,9 +110,12 @@ class Unique(Check):
         present = rows.where(F.col(self.column).isNotNull())
         return UniqueCombination([self.column]).violations(present)
 
+    def tally(self) -> Column:
+        return F.when(F.col("n") > 1, 1)
+
 
 @dataclass(frozen=True)
-class AcceptedValues(Check):
+class AcceptedValues(ValueCheck):
     """Only ``values`` and null occur. Reports each other value with its count ``n``."""
 
     column: str
@@ -114,9 +125,12 @@ class AcceptedValues(Check):
     def violations(self, rows: DataFrame) -> DataFrame:
         return _occurrences(rows.where(~F.col(self.column).isin(*self.values)), self.column)
 
+    def tally(self) -> Column:
+        return F.when(~F.col(self.column).isin(*self.values), 1)
+
 
 @dataclass(frozen=True)
-class Relationship(Check):
+class Relationship(ValueCheck):
     """Every non-null value occurs in the same column of ``parent``. Reports the orphan rows."""
 
     column: str
@@ -128,10 +142,12 @@ class Relationship(Check):
         orphans = present.join(self.parent.select(self.column), self.column, "left_anti")
         return orphans.select(*rows.columns)
 
-    def count(self, rows: DataFrame) -> DataFrame:
-        # Counting needs only the distinct values in the join, not every child row.
-        orphans = self.violations(_occurrences(rows, self.column))
-        return orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("violations"))
+    def looked_up(self, values: DataFrame) -> DataFrame:
+        known = self.parent.select(F.col(self.column).alias(f"parent_{self.column}")).distinct()
+        return values.join(known, F.col(self.column) == F.col(f"parent_{self.column}"), "left")
+
+    def tally(self) -> Column:
+        return F.when(F.col(f"parent_{self.column}").isNull(), F.col("n"))
 
 
 def tag_violations(rows: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
@@ -144,23 +160,47 @@ def tag_violations(rows: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
 def count_violations(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """One row per check: ``check_name``, ``column_name``, ``violations`` and ``passed``.
 
-    All row checks share a single scan; each other check reads only its own columns.
+    Row checks and value checks share a single scan; any other check makes its own.
     """
+    by_row = [check for check in checks if isinstance(check, RowCheck)]
+    by_value = [check for check in checks if isinstance(check, ValueCheck)]
     counts = [
-        check.count(rows).select(*_label(check), "violations")
-        for check in checks
-        if not isinstance(check, RowCheck)
-    ]
-    fused = [
-        F.struct(*_label(check), F.count_if(check.fails()).alias("violations"))
+        check.violations(rows).agg(*_label(check), F.count("*").alias("violations"))
         for check in checks
-        if isinstance(check, RowCheck)
+        if not isinstance(check, RowCheck | ValueCheck)
     ]
-    if fused:
-        counts.append(rows.agg(F.array(*fused).alias("counts")).select(F.inline("counts")))
+    if by_row or by_value:
+        counts.append(_count_in_one_scan(rows, by_row, by_value))
     return union_all(counts).withColumn("passed", F.col("violations") == 0)
 
 
+def _count_in_one_scan(
+    rows: DataFrame, by_row: Sequence[RowCheck], by_value: Sequence[ValueCheck]
+) -> DataFrame:
+    """Group by each checked column in turn, and decide everything on those few groups."""
+    columns = list(dict.fromkeys(check.column for check in by_value))
+    grouped = rows.groupBy(*columns)
+    in_first_grouping = F.lit(True)
+    if len(columns) > 1:
+        grouped = rows.groupingSets([[column] for column in columns], *columns)
+        in_first_grouping = F.grouping(columns[0]) == 0
+    failing = (
+        F.when(in_first_grouping, F.count_if(check.fails())).alias(f"failing_{number}")
+        for number, check in enumerate(by_row)
+    )
+    values = grouped.agg(F.count("*").alias("n"), *failing)
+    for check in by_value:
+        values = check.looked_up(values)
+
+    tallies = [(check, F.col(f"failing_{number}")) for number, check in enumerate(by_row)]
+    tallies += [(check, F.when(F.isnotnull(check.column), check.tally())) for check in by_value]
+    lines = (
+        F.struct(*_label(check), F.coalesce(F.sum(tally), F.lit(0)).alias("violations"))
+        for check, tally in tallies
+    )
+    return values.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+
+
 def _label(check: Check) -> list[Column]:
     return [F.lit(check.name).alias("check_name"), F.lit(check.column).alias("column_name")]
 

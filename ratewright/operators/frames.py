@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_TEXT_BYTES = 32 << 20
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -33,12 +34,20 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def sized_for_join(rows: DataFrame, row_count: int) -> DataFrame:
-    """Have ``row_count`` narrow rows broadcast if they are few, and shuffled otherwise.
+def sized_for_join(rows: DataFrame, row_count: int, text_bytes: int) -> DataFrame:
+    """Have rows broadcast if they are few and hold little text, and shuffled otherwise.
 
     Spark would go by the size of their files, which ignores filters and a hundredfold compression.
     """
-    return rows.hint("broadcast" if row_count <= MAX_BROADCAST_ROWS else "merge")
+    small = row_count <= MAX_BROADCAST_ROWS and text_bytes <= MAX_BROADCAST_TEXT_BYTES
+    return rows.hint("broadcast" if small else "merge")
+
+
+def measured_for_join(stored: DataFrame) -> DataFrame:
+    """``sized_for_join`` for a stored table, which is scanned to find its size."""
+    texts = F.concat_ws("", *(name for name, kind in stored.dtypes if kind == "string"))
+    row_count, text_bytes = stored.agg(F.count("*"), F.sum(F.octet_length(texts))).first()
+    return sized_for_join(stored, row_count, text_bytes or 0)
 
 
 def join_summary(

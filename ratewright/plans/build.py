@@ -2,7 +2,7 @@
 
 import logging
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -16,7 +16,8 @@ from ratewright.plans.refresh import LOOKBACK_DAYS, refresh_fact
 from ratewright.quality.suite import CheckSuite
 from ratewright.schemas import CHECK_REPORT, LONG, TEXT, schema
 from ratewright.session import run_together
-from ratewright.sinks.warehouse import Warehouse
+from ratewright.sinks.views import offer_view
+from ratewright.sinks.warehouse import Warehouse, exclusive
 
 log = logging.getLogger(__name__)
 
@@ -99,6 +100,7 @@ class Build:
             raise ChecksFailedError(f"failed data checks: {self.describe_failures()}")
 
 
+@exclusive
 def build_marts(
     warehouse: Warehouse,
     landing: DataFrame | None = None,
@@ -114,8 +116,8 @@ def build_marts(
     fails a check, the models that depend on them are skipped and their tables left alone, unless
     the build is forced. Failures do not raise; see ``Build.raise_on_failure``.
     """
-    spark = warehouse.spark
-    if landing is None:
+    spark, is_stored = warehouse.spark, landing is None
+    if is_stored:
         landing = warehouse.landing.read()
     if properties is None:
         properties = warehouse.properties.read()
@@ -128,12 +130,12 @@ def build_marts(
             models.dim_duration_band(spark)
         ),
     }
-    build.run_checks(["landing", "staging"])
+    build.results += build.suite.input_report().collect()
     if build.passed or force:
         build.models["daily_rates_filled"] = models.daily_rates_filled(staging)
         steps["dim_date"] = lambda: warehouse.dim_date.replace(models.dim_date(staging))
         steps["fct_daily_rates"] = lambda: refresh_fact(
-            warehouse, staging, lookback_days, full_refresh
+            warehouse, None if is_stored else staging, lookback_days, full_refresh
         )
     run_together(spark, *steps.values())
     build.models.update({name: warehouse.marts[name].read() for name in steps})
@@ -143,24 +145,38 @@ def build_marts(
     warehouse.check_history.append(recorded, uuid.uuid4().hex)
     if not build.passed:
         log.warning("failed data checks: %s", build.describe_failures())
-    for name, rows in build.models.items():
-        rows.createOrReplaceTempView(name)
+    sources = _view_sources(warehouse)
+    for name in build.models:
+        if is_stored or name in steps:
+            offer_view(name, *sources[name])
+        else:
+            offer_view(name, partial(build.models.get, name), None)
     return build
 
 
 def register_views(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Name a warehouse's tables and models in this session, for ``spark.sql``, and return them."""
+    """Name a warehouse's tables and models in this session, for ``spark.sql``, and return them.
+
+    The views follow what this session writes. To see another application's writes, call this again.
+    """
     tables = {"properties": warehouse.properties, **warehouse.marts}
-    landing = warehouse.landing.read()
-    staging = models.staging(landing)
-    views = {
+    unbuilt = [name for name, table in tables.items() if not table.exists()]
+    sources = _view_sources(warehouse)
+    return {name: offer_view(name, *sources[name]) for name in sources if name not in unbuilt}
+
+
+def _view_sources(warehouse: Warehouse) -> dict[str, tuple[Callable[[], DataFrame], str]]:
+    """For each view, how to read it and the path of the table that it follows."""
+    landing = warehouse.landing
+    tables = {
         "landing": landing,
-        "quarantine": warehouse.quarantine.read(),
-        "check_history": warehouse.check_history.read(),
-        "staging": staging,
-        "daily_rates_filled": models.daily_rates_filled(staging),
-        **{name: table.read() for name, table in tables.items() if table.exists()},
+        "quarantine": warehouse.quarantine,
+        "properties": warehouse.properties,
+        "check_history": warehouse.check_history,
+        "code_aliases": warehouse.code_aliases,
+        **warehouse.marts,
+    }
+    return {name: (table.read, table.path) for name, table in tables.items()} | {
+        "staging": (lambda: models.staging(landing.read()), landing.path),
+        "daily_rates_filled": (lambda: models.daily_rates_filled(landing.read()), landing.path),
     }
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
-    return views

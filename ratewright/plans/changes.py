@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.functions.dates import time_literal
-from ratewright.operators.frames import union_all
+from ratewright.operators.frames import measured_for_join, union_all
 from ratewright.schemas import CELL, LANDING_KEY, OFFER
 from ratewright.scratch import materialize, stored
 from ratewright.sinks.keyed import KeyedTable
@@ -71,11 +71,14 @@ def upsert_with_log(landing: KeyedTable, batch: DataFrame, loaded_at: dt.datetim
 def trace_corrections(landed: DataFrame, base: DataFrame, corrections: DataFrame) -> DataFrame:
     """For each cell that one vendor corrects, the new rate and the one that it ``replaced``.
 
-    That is the base feed's last valid rate, else the ``landed`` one, else nothing.
+    That is the base feed's last valid rate, else the ``landed`` one, else nothing. Corrections
+    touch few cells, so the other two layers are cut down to those before anything is grouped.
     """
+    corrections = materialize(corrections.select(*CELL, "line_no", "rate_usd"), "corrections")
+    corrected = measured_for_join(corrections.select(*CELL))
     layers = {
-        "landing": landed.withColumn("line_no", F.lit(0)),
-        "base": base,
+        "landing": landed.join(corrected, list(CELL), "left_semi").withColumn("line_no", F.lit(0)),
+        "base": base.join(corrected, list(CELL), "left_semi"),
         "correction": corrections,
     }
     stacked = union_all(

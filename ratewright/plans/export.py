@@ -5,35 +5,47 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from ratewright.filesystem import Location, OwnFolder
+from ratewright.functions.dates import utc_now
 from ratewright.operators.frames import local_table
 from ratewright.schemas import INT, LONG, TEXT, schema
 from ratewright.session import run_together
-from ratewright.sinks.tables import Table
-from ratewright.sinks.warehouse import Warehouse
+from ratewright.sinks.warehouse import Warehouse, exclusive
 
 log = logging.getLogger(__name__)
 
 EXPORT_REPORT = schema(table_name=TEXT, row_count=LONG, column_count=INT)
 
 
+@exclusive
 def export_marts(warehouse: Warehouse, export_folder: str) -> DataFrame:
     """Copy each mart to a plain Parquet folder of its name, replacing an earlier export.
 
     The copies have no partition or audit columns and need no shuffle. The returned counts are read
-    back from them.
+    back from them. All are written in full before any takes an earlier one's place, so a job that
+    fails leaves consumers their data. Earlier exports are kept under ``_superseded``.
     """
     spark = warehouse.spark
     if unbuilt := [name for name, table in warehouse.marts.items() if not table.exists()]:
         raise FileNotFoundError(f"{warehouse.path} has no {', '.join(unbuilt)}; build it first")
     marts = {name: table.read() for name, table in warehouse.marts.items()}
+    target = Location(spark, export_folder)
+    drafts = OwnFolder(target, "_drafts")
 
     def export(name: str) -> tuple[str, int, int]:
-        path = f"{export_folder}/{name}"
-        Table(spark, path, marts[name].schema).replace(marts[name])
-        written = spark.read.parquet(path)
-        row_count = written.count()
-        log.info("exported %d rows to %s", row_count, path)
-        return name, row_count, len(written.columns)
-
-    report = run_together(spark, *(partial(export, name) for name in marts))
+        marts[name].write.parquet((drafts / name).path)
+        written = spark.read.parquet((drafts / name).path)
+        return name, written.count(), len(written.columns)
+
+    try:
+        report = run_together(spark, *(partial(export, name) for name in marts))
+        superseded = target / f"_superseded/{utc_now():%Y%m%dT%H%M%S.%f}"
+        for name, row_count, _ in report:
+            if (target / name).exists():
+                superseded.make_folder()
+                (target / name).move_to(superseded / name)
+            (drafts / name).move_to(target / name)
+            log.info("exported %d rows to %s", row_count, (target / name).path)
+    finally:
+        drafts.remove()
     return local_table(spark, report, EXPORT_REPORT)

@@ -12,7 +12,7 @@ from ratewright.plans.export import export_marts
 from ratewright.plans.ingest import PROPERTY_FILE, ingest, load_properties
 from ratewright.plans.refresh import LOOKBACK_DAYS
 from ratewright.session import run_together
-from ratewright.sinks.warehouse import Warehouse
+from ratewright.sinks.warehouse import Warehouse, exclusive
 from ratewright.sources.feeds import FEEDS, Feed
 
 
@@ -25,6 +25,7 @@ class RunReport:
     exports: DataFrame
 
 
+@exclusive
 def run_all(
     warehouse: Warehouse,
     feed_folder: str,

@@ -18,7 +18,7 @@ from ratewright.plans.validation import is_valid, raw_record, validate
 from ratewright.schemas import INT, LONG, OFFER, PROPERTIES, TEXT, schema
 from ratewright.scratch import materialize, stored
 from ratewright.session import run_together
-from ratewright.sinks.warehouse import Warehouse
+from ratewright.sinks.warehouse import Warehouse, exclusive
 from ratewright.sources.feeds import FEEDS, Feed, feed_rank
 from ratewright.sources.files import read_csv
 
@@ -35,6 +35,7 @@ LOAD_STATS = schema(
 )
 
 
+@exclusive
 def ingest(
     warehouse: Warehouse,
     feed_folder: str,
@@ -48,6 +49,7 @@ def ingest(
     never opened. Per landing key, the valid row of the last feed and the last line wins, and
     overwrites the stored rate whatever its age. If any file cannot be read, nothing is written. To
     restart a load that died, pass the same ``run_id``: its rejects are then stored once.
+    While another job is writing to the warehouse, this raises ``ConcurrentWriteError``.
     """
     spark = warehouse.spark
     if not (delivered := _find_files(spark, feed_folder, feeds)):
@@ -123,6 +125,7 @@ def digest_rows(normalised: DataFrame, file_order: Column | None = None) -> Data
     return digest.withColumn("lands", lands).drop("rejected_line")
 
 
+@exclusive
 def land(
     warehouse: Warehouse,
     digest: DataFrame,
@@ -158,6 +161,7 @@ def count_outcomes(digest: DataFrame) -> DataFrame:
     )
 
 
+@exclusive
 def load_properties(warehouse: Warehouse, path: str) -> None:
     """Replace the stored property table with a CSV file.
 

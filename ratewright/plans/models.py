@@ -35,7 +35,11 @@ BY_PROPERTY = ("property_code",)
 
 def staging(landing: DataFrame) -> DataFrame:
     """Landing with its declared columns and types, whatever form it was handed over in."""
-    return landing.select(*(F.col(field.name).cast(field.dataType) for field in LANDING))
+    return landing.select(*staged_columns())
+
+
+def staged_columns() -> list[Column]:
+    return [F.col(field.name).cast(field.dataType) for field in LANDING]
 
 
 def blend_cents(landing: DataFrame, partition_by: Sequence[str] = SERIES) -> DataFrame:

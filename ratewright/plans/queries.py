@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ratewright.functions.dates import date_literal, time_literal
 from ratewright.operators import series
 from ratewright.operators.latest import keep_last
-from ratewright.plans import build, changes, export, ingest, models, refresh
+from ratewright.plans import aliases, build, changes, export, ingest, models, refresh
 from ratewright.plans.validation import valid_rows, validate
 from ratewright.schemas import CELL, LONG, OFFER, SERIES
 from ratewright.scratch import materialize, scratch_folder
@@ -191,18 +191,19 @@ def correction_backfill(
     spark: SparkSession, folder: str, loaded_at: dt.datetime = LOAD_TIME
 ) -> DataFrame:
     """The fact rows that change when the corrections to already landed dates are applied."""
-    warehouse = Warehouse.temporary(spark)
-    landing = read_landing(spark, folder)
-    run_together(
-        spark,
-        lambda: warehouse.landing.replace(landing),
-        lambda: refresh.refresh_fact(warehouse, landing),
-    )
+    warehouse = _with_landing_and_fact(spark, folder)
     corrections = changes.last_rates(valid_rows(read_normalised(spark, folder, CORRECTIONS_FEED)))
     past = corrections.where(F.col("rate_date") <= date_literal(warehouse.landing.latest_day()))
     return refresh.backfill(warehouse, past.withColumn("loaded_at", time_literal(loaded_at)))
 
 
+def merge_property_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored fact after the rates under misspelt codes have moved to their listed property."""
+    warehouse = _with_landing_and_fact(spark, folder)
+    aliases.merge_aliases(warehouse, read_property_list(spark, folder))
+    return warehouse.fact.read()
+
+
 def build_marts(spark: SparkSession, folder: str) -> DataFrame:
     """The stored fact seen through the stored dimensions."""
     _forced_build(Warehouse.temporary(spark), folder)
@@ -221,6 +222,17 @@ def export_marts(spark: SparkSession, folder: str) -> DataFrame:
     return export.export_marts(warehouse, scratch_folder(spark, "exports").path)
 
 
+def _with_landing_and_fact(spark: SparkSession, folder: str) -> Warehouse:
+    warehouse = Warehouse.temporary(spark)
+    landing = read_landing(spark, folder)
+    run_together(
+        spark,
+        lambda: warehouse.landing.replace(landing),
+        lambda: refresh.refresh_fact(warehouse, landing),
+    )
+    return warehouse
+
+
 def _forced_build(warehouse: Warehouse, folder: str) -> build.Build:
     spark = warehouse.spark
     landing, properties = read_landing(spark, folder), read_property_list(spark, folder)

@@ -6,12 +6,13 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewright.functions.dates import date_from_key, date_literal, time_literal
+from ratewright.functions.dates import date_literal, key_of, time_literal
+from ratewright.operators.frames import union_all
 from ratewright.plans import models
 from ratewright.schemas import FACT, FACT_CELL, FACT_KEY, FACT_MEASURES, SERIES
 from ratewright.scratch import materialize, stored
 from ratewright.session import run_together
-from ratewright.sinks.warehouse import Warehouse
+from ratewright.sinks.warehouse import Warehouse, exclusive
 
 log = logging.getLogger(__name__)
 
@@ -27,9 +28,10 @@ def lookback_cutoff(latest: dt.date | None, lookback_days: int = LOOKBACK_DAYS)
     return dt.date.fromordinal(max((latest or EMPTY_FACT_DATE).toordinal() - lookback_days, 1))
 
 
+@exclusive
 def refresh_fact(
     warehouse: Warehouse,
-    landing: DataFrame,
+    landing: DataFrame | None = None,
     lookback_days: int = LOOKBACK_DAYS,
     full_refresh: bool = False,
 ) -> None:
@@ -38,30 +40,42 @@ def refresh_fact(
     Rows from the cutoff on are replaced by key. Earlier ones stay as they are, even where late data
     would change them; see ``find_drift`` and ``backfill``. A refresh that dies leaves the fact as
     it was, so its restart finds the same cutoff and the same ``run_no``.
+
+    Leave ``landing`` out to use the warehouse's own. Of its periods before the cutoff, only those
+    that were written since the last refresh are then read.
     """
-    fact = warehouse.fact
+    fact, source, note = warehouse.fact, landing, {}
+    if landing is None:
+        source, note = warehouse.landing.read(), {"landing_version": warehouse.landing.version()}
     if full_refresh or not fact.exists():
         log.info("building the whole fact")
-        fact.replace(_numbered(warehouse, models.fct_daily_rates(landing)))
+        fact.replace(numbered(warehouse, models.fct_daily_rates(source)), note)
         return
     cutoff = lookback_cutoff(fact.latest_day(), lookback_days)
     log.info("refreshing the fact from %s on", cutoff)
-    with stored(warehouse.spark, models.fct_daily_rates(landing, cutoff), "window") as window:
-        fact.upsert(_numbered(warehouse, window))
+    changed = _changed_periods(warehouse, cutoff) if landing is None else None
+    if changed is None:
+        rows = models.fct_daily_rates(source, cutoff)
+    else:
+        rows = _window_from_changes(warehouse, cutoff, changed)
+    with stored(warehouse.spark, rows, "window") as window:
+        fact.upsert(numbered(warehouse, window), note=note | {"current_from": str(cutoff)})
 
 
+@exclusive
 def repair_fact(warehouse: Warehouse, landed: DataFrame) -> None:
     """Bring the stored fact level with stored landing after the rows ``landed`` were upserted.
 
     There is no lookback limit. If the fact was right before, it now equals a full rebuild.
     """
     if not warehouse.fact.exists():
-        refresh_fact(warehouse, warehouse.landing.read())
+        refresh_fact(warehouse)
         return
     with stored(warehouse.spark, _repaired_rows(warehouse, landed), "repairs") as repairs:
-        warehouse.fact.upsert(_numbered(warehouse, repairs))
+        warehouse.fact.upsert(numbered(warehouse, repairs))
 
 
+@exclusive
 def repair_since(warehouse: Warehouse, loaded_since: dt.datetime) -> None:
     """``repair_fact`` for the rates loaded since a given time, and any dated after the fact."""
     pending = F.col("loaded_at") >= time_literal(loaded_since)
@@ -69,6 +83,7 @@ def repair_since(warehouse: Warehouse, loaded_since: dt.datetime) -> None:
     repair_fact(warehouse, warehouse.landing.read().where(pending))
 
 
+@exclusive
 def backfill(warehouse: Warehouse, corrections: DataFrame) -> DataFrame:
     """Land ``corrections`` of any age and repair the fact, including the days that carried them.
 
@@ -83,7 +98,7 @@ def backfill(warehouse: Warehouse, corrections: DataFrame) -> DataFrame:
         differences = _differences(in_reach, _repaired_rows(warehouse, landed))
         old_filled_rate = F.col("stored.filled_rate").alias("old_filled_rate")
         changes = materialize(differences.select(*FACT.names, old_filled_rate), "fact-changes")
-    fact.upsert(_numbered(warehouse, changes))
+    fact.upsert(numbered(warehouse, changes))
     return changes
 
 
@@ -99,11 +114,51 @@ def find_drift(stored_fact: DataFrame, landing: DataFrame) -> DataFrame:
     )
 
 
-def _numbered(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+def numbered(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     """Fact rows marked with the number of the write that is about to store them."""
     return rows.withColumn("run_no", F.lit(warehouse.fact.version() + 1))
 
 
+def _changed_periods(warehouse: Warehouse, cutoff: dt.date) -> set[int] | None:
+    """Landing's periods written since the fact's rows from ``cutoff`` on were last made current.
+
+    ``None`` if those rows cannot be built on: they came from another source, lie before the last
+    refresh's own cutoff, or may rest on rates that have since been removed.
+    """
+    note, landing = warehouse.fact.snapshot().note, warehouse.landing.snapshot()
+    seen = note.get("landing_version", -1)
+    if seen < landing.shrunk_at or note.get("current_from", "") > str(cutoff):
+        return None
+    return landing.periods(written_after=seen)
+
+
+def _window_from_changes(warehouse: Warehouse, cutoff: dt.date, changed: set[int]) -> DataFrame:
+    """The fact from ``cutoff`` on. Its stored rows for that day stand in for unchanged history."""
+    landing, start = warehouse.landing, date_literal(cutoff)
+    # As the only offer of its day, a blend is its own median.
+    carried = _carried_blends(warehouse, cutoff).withColumnRenamed("observed_rate", "rate_usd")
+    carried = carried.where(~landing.partitions.period().isin(list(changed)))
+    late = models.latest_offers(landing.read_periods(changed).where(F.col("rate_date") < start))
+    rates = union_all([landing.read(since=cutoff), late, carried.where(F.col("rate_date") < start)])
+    end = date_literal(landing.latest_day())
+    return models.as_fact(models.fill_blends(models.blend(rates), end, start))
+
+
+def _carried_blends(warehouse: Warehouse, day: dt.date) -> DataFrame:
+    """Each series' latest blend on or before a day, as the stored fact has it."""
+    age = F.col("days_since_observation").cast("int")
+    return (
+        warehouse.fact.read_periods([warehouse.fact.partitions.period_of(day)])
+        .where(F.col("date_key") == key_of(day))
+        .select(
+            *SERIES,
+            F.date_sub(date_literal(day), age).alias("rate_date"),
+            F.col("filled_rate").alias("observed_rate"),
+            "vendor_count",
+        )
+    )
+
+
 def _earliest_day(landed: DataFrame) -> dt.date | None:
     return landed.agg(F.min("rate_date")).first()[0]
 
@@ -136,12 +191,5 @@ def _repaired_rows(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
         return rebuilt
 
     # The fact's last day already holds what an untouched series carries on with.
-    untouched = warehouse.fact.read(since=stored_end).join(touched, list(SERIES), "left_anti")
-    age = F.col("days_since_observation").cast("int")
-    last_blends = untouched.select(
-        *SERIES,
-        F.date_sub(date_from_key(F.col("date_key")), age).alias("rate_date"),
-        F.col("filled_rate").alias("observed_rate"),
-        "vendor_count",
-    )
+    last_blends = _carried_blends(warehouse, stored_end).join(touched, list(SERIES), "left_anti")
     return rebuilt.unionByName(models.as_fact(models.fill_blends(last_blends, end, first_new_day)))

@@ -44,6 +44,19 @@ def match_orphan_codes(landing: DataFrame, property_list: DataFrame) -> DataFram
     )
 
 
+def find_aliases(rows: DataFrame, property_list: DataFrame) -> DataFrame:
+    """The rows whose unlisted code can only mean one listed code, with that ``listed_code``.
+
+    That is so if just one is equal to it once spaces, hyphens and ASCII case are ignored.
+    """
+    code = F.col("property_code")
+    spellings = property_list.groupBy(_clean_code(code).alias("clean"))
+    listed = spellings.agg(F.min(code).alias("listed_code"), F.max(code).alias("last_code"))
+    sole = listed.where("listed_code = last_code").drop("last_code")
+    matched = rows.join(sole, _clean_code(code) == F.col("clean"))
+    return matched.where(code != F.col("listed_code")).drop("clean")
+
+
 def identity_groups(property_list: DataFrame) -> DataFrame:
     """Group the entries that are one hotel, through any chain of shared codes and shared names.
 

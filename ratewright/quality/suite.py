@@ -1,7 +1,7 @@
 """The data checks declared on landing, staging and the marts."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from ratewright.operators.checks import (
     UniqueDenseKey,
     count_violations,
 )
+from ratewright.plans.models import staged_columns
 from ratewright.schemas import BANDS, FACT_CELL, FACT_KEY
 
 DIMENSION_KEYS = {
@@ -71,6 +72,16 @@ class CheckSuite:
         counts = count_violations(self.models[model], self.checks(model))
         return counts.select(F.lit(model).alias("model"), "*")
 
+    def input_report(self) -> DataFrame:
+        """The ``report`` of landing and that of staging, from a single scan."""
+        both = self.models["landing"].select(F.struct("*").alias("landing"), *staged_columns())
+        nested = [replace(each, column=f"landing.{each.column}") for each in self.checks("landing")]
+        counts = count_violations(both, [*nested, *self.checks("staging")])
+        column = F.col("column_name")
+        model = F.when(column.startswith("landing."), "landing").otherwise("staging")
+        labelled = counts.select(model.alias("model"), "*")
+        return labelled.withColumn("column_name", F.substring_index(column, ".", -1))
+
     def violations(self, model: str, check_name: str, column_name: str = WHOLE_ROW) -> DataFrame:
         """The offending rows or values behind one line of the report."""
         declared = {(check.name, check.column): check for check in self.checks(model)}

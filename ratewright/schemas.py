@@ -96,3 +96,4 @@ FACT = schema(
 FACT_MEASURES = tuple(name for name in FACT.names if name not in FACT_KEY)
 CHECK_REPORT = schema(model=TEXT, check_name=TEXT, column_name=TEXT, violations=LONG, passed=FLAG)
 CHECK_HISTORY = StructType([*CHECK_REPORT, StructField("checked_at", TIME)])
+CODE_ALIASES = schema(alias_code=TEXT, listed_code=TEXT, merged_at=TIME)

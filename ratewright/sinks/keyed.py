@@ -1,30 +1,62 @@
-"""A date-partitioned Parquet table with a unique key, which no failed write can damage.
+"""A partitioned Parquet table with a unique key, which no failed write can damage.
 
 Spark overwrites a partition by deleting it first, so a job that dies then would lose rows. Here
-each month or day has two slots, such as ``period_slot=2024030`` and ``period_slot=2024031``. A
-write overwrites those that are not in use, and then lists the slots now in use in a small file,
+each partition has two slots, such as ``slot=202403a`` and ``slot=202403b``. A write overwrites
+those that are not in use, and then lists the slots now in use in a small file,
 ``_versions/<n>.json``. Until that appears, readers and restarted jobs see the table as it was.
 
 The price is that a rewritten partition is stored twice, and that the folder must be read through
-``KeyedTable.read``. A table has one writer at a time.
+``KeyedTable.read``.
 """
 
 import datetime as dt
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratewright.filesystem import Location
 from ratewright.operators.frames import join_null_safe, local_table, sized_for_join, union_all
 from ratewright.operators.latest import sorts_last
-from ratewright.schemas import INT
+from ratewright.schemas import TEXT
+from ratewright.session import run_together
+from ratewright.sinks.claims import Claim
 from ratewright.sinks.periods import ByDate
 from ratewright.sinks.versions import Versions
+from ratewright.sinks.views import renew_views
 
-_SLOT = "period_slot"
+_SLOT = "slot"
+
+
+class ConstraintError(ValueError):
+    """A batch has nulls or repeated keys that its table does not allow. Nothing was changed."""
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """One version of a table.
+
+    ``parts`` has each partition's slot and the version that wrote it. ``shrunk_at`` is the last
+    version that may have removed keys, and ``note`` is whatever its writers left for the next.
+    """
+
+    version: int = 0
+    parts: dict[str, tuple[str, int]] = field(default_factory=dict)
+    shrunk_at: int = 0
+    note: dict[str, Any] = field(default_factory=dict)
+
+    def periods(self, written_after: int = 0) -> set[int]:
+        return {_period(part) for part, (_, at) in self.parts.items() if at > written_after}
+
+    def slots(self, periods: Collection[int]) -> list[str]:
+        return [slot for part, (slot, _) in self.parts.items() if _period(part) in periods]
+
+    def on_side(self, side: str) -> list[str]:
+        return [part for part, (slot, _) in self.parts.items() if slot.endswith(side)]
 
 
 @dataclass(frozen=True)
@@ -32,8 +64,12 @@ class KeyedTable:
     """A table with a unique ``key``, in which null equals null. It is empty until written.
 
     Put the most selective column of ``key`` first, since merging sorts by it. The date that decides
-    the ``partitions`` must be part of the key. ``audit`` columns are stored with the rows but are
-    not part of the table's schema; they are null where a write omits them.
+    the ``partitions`` must be part of the key, and so must ``split_by``, a column of few values
+    that divides each period further. ``audit`` columns are stored with the rows but are not part of
+    the table's schema; they are null where a write omits them.
+
+    A table with ``required`` columns checks every batch, and refuses nulls in them and repeated
+    keys; any other trusts its writers. A write that starts during another is refused.
 
     Methods read a ``batch`` more than once, so store a costly one first.
     """
@@ -44,6 +80,12 @@ class KeyedTable:
     key: Sequence[str]
     partitions: ByDate
     audit: StructType = field(default_factory=StructType)
+    split_by: str | None = None
+    required: Sequence[str] = ()
+
+    @property
+    def claim(self) -> Claim:
+        return Claim(Location(self.spark, self.path))
 
     def exists(self) -> bool:
         return self.version() > 0
@@ -52,91 +94,127 @@ class KeyedTable:
         """How many writes have been completed."""
         return self._versions.count()
 
+    def snapshot(self) -> Snapshot:
+        if not (version := self.version()):
+            return Snapshot()
+        record = self._versions.read(version)
+        if (layout := record.pop("layout")) != self._layout:
+            raise ValueError(f"{self.path} is partitioned by {layout}")
+        return Snapshot(**record)
+
     def read(self, since: dt.date | None = None, audit: bool = False) -> DataFrame:
         """The rows dated from ``since`` on, for which earlier partitions are not opened.
 
         The result is a snapshot, which stays readable until the write after the next.
         """
-        slots = self._slots()
-        if since is None:
-            rows = self._scan(slots.values())
-        else:
-            first = self.partitions.period_of(since)
-            rows = self._scan(slot for period, slot in slots.items() if period >= first)
+        now = self.snapshot()
+        first = 0 if since is None else self.partitions.period_of(since)
+        rows = self._scan(now.slots({period for period in now.periods() if period >= first}))
+        if since is not None:
             rows = rows.where(~self.partitions.is_before(since))
         return rows if audit else rows.select(*self.schema.names)
 
+    def read_periods(self, periods: Collection[int]) -> DataFrame:
+        """All rows of some months or days."""
+        return self._scan(self.snapshot().slots(periods)).select(*self.schema.names)
+
     def read_matching(self, batch: DataFrame) -> DataFrame:
         """The stored rows whose key is in ``batch``, read from its partitions alone."""
-        slots = self._slots()
-        touched = [part for part in self._parts(batch) if part.period in slots] if slots else []
-        stored = self._scan(slots[part.period] for part in touched)
+        parts = self.snapshot().parts
+        touched = [each for each in self._survey(batch) if each.part in parts] if parts else []
+        stored = self._scan(parts[each.part][0] for each in touched)
         return self._join_keys(stored, batch, touched, "left_semi").select(*self.schema.names)
 
     def latest_day(self) -> dt.date | None:
-        """The latest date stored, read from the last partition alone; ``None`` without rows."""
-        if not (slots := self._slots()):
+        """The latest date stored, read from the last period alone; ``None`` without rows."""
+        if not (periods := self.snapshot().periods()):
             return None
         latest = self.partitions.as_date(F.max(self.partitions.column))
-        return self._scan([slots[max(slots)]]).agg(latest).first()[0]
+        return self.read_periods([max(periods)]).agg(latest).first()[0]
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, note: dict[str, Any] | None = None) -> None:
         """Make ``rows``, which have one per key, the whole table. All or nothing."""
-        earlier_files = self._files()
-        self._write(rows, map(_other_slot, self._slots().values()))
-        folders = {file.split("/")[-2] for file in self._files() - earlier_files}
-        self._commit(int(folder.removeprefix(f"{_SLOT}=")) for folder in folders)
-
-    def upsert(self, batch: DataFrame, *precedence: Column) -> None:
+        with self._writing() as before:
+            steps = [lambda: self._write(rows, before.on_side("a"))]
+            if self.required:
+                steps.append(lambda: self._checked_survey(rows, unique=True))
+            written, *_ = run_together(self.spark, *steps)
+            emptied = Snapshot(before.version, shrunk_at=before.version + 1)
+            self._commit(emptied, written, note)
+
+    def upsert(
+        self,
+        batch: DataFrame,
+        *precedence: Column,
+        delete: DataFrame | None = None,
+        note: dict[str, Any] | None = None,
+    ) -> None:
         """Insert or overwrite rows, rewriting only the partitions that they touch. All or nothing.
 
         ``batch`` has one row per key. With ``precedence`` it may have a few, and whichever row
-        sorts last wins, stored or new.
+        sorts last wins, stored or new. Stored rows with a key in ``delete`` go first.
         """
-        slots = self._slots()
-        rows = self._conform(batch)
-        if not slots:
-            self.replace(self._settle(rows, precedence))
-            return
-        parts = self._parts(rows)
-        touched = [part for part in parts if part.period in slots]
-        written = {part.period: part.period * 10 for part in parts}
-        written |= {part.period: _other_slot(slots[part.period]) for part in touched}
-        if touched:
-            stored = self._scan(slots[part.period] for part in touched)
-            self._write(self._merge(stored, rows, touched, precedence), written.values())
-        elif parts:
-            self._write(self._settle(rows, precedence), written.values())
-        self._commit((slots | written).values())
+        with self._writing() as before:
+            rows = self._conform(batch)
+            surveyed = self._checked_survey(rows, unique=not precedence)
+            displacing = [] if precedence else [rows]
+            if delete is not None:
+                surveyed += self._survey(delete)
+                displacing.append(delete)
+            touched = [each for each in surveyed if each.part in before.parts]
+            rewritten = {each.part for each in touched}
+            stored = self._scan(before.parts[part][0] for part in rewritten)
+            merged = self._merge(stored, rows, displacing, touched, precedence)
+            written = self._write(merged, before.on_side("a")) if surveyed else []
+            others = {part: held for part, held in before.parts.items() if part not in rewritten}
+            shrunk_at = before.shrunk_at if delete is None else before.version + 1
+            self._commit(Snapshot(before.version, others, shrunk_at, before.note), written, note)
 
     def insert(self, batch: DataFrame) -> None:
         """Add rows whose keys are absent, without rewriting anything.
 
         If this dies, some of the rows may have been added; work out anew which are absent.
         """
-        slots = self._slots()
-        has_partition = self.partitions.period().isin(list(slots))
-        self._write(batch.where(has_partition), slots.values(), "append")
-        self.upsert(batch.where(~has_partition))
+        with self._writing() as before:
+            self._checked_survey(batch, unique=True)
+            if self.required and not self.read_matching(batch).isEmpty():
+                raise ConstraintError(f"{self.path} refuses an insert of keys that it holds")
+            has_partition = self._part().isin(list(before.parts))
+            fresh = self._write(batch.where(~has_partition), [])
+            extended = self._write(batch.where(has_partition), before.on_side("b"), "append")
+            self._commit(before, fresh + extended, None)
+
+    @contextmanager
+    def _writing(self) -> Iterator[Snapshot]:
+        with self.claim.held():
+            yield self.snapshot()
 
     def _merge(
-        self, stored: DataFrame, batch: DataFrame, touched: list[Row], precedence: Sequence[Column]
+        self,
+        stored: DataFrame,
+        batch: DataFrame,
+        displacing: list[DataFrame],
+        touched: list[Row],
+        precedence: Sequence[Column],
     ) -> DataFrame:
-        """The new content of partitions. Rows older than the batch are copied without a shuffle."""
-        first_day = touched[0].first_day
-        is_older = self.partitions.is_before(first_day) if first_day else F.lit(False)
+        """The new content of partitions. Rows older than the batch are copied without a join."""
+        if not touched:
+            return self._settle(batch, precedence)
+        days = [each.first_day for each in touched]
+        is_older = F.lit(False) if None in days else self.partitions.is_before(min(days))
         contested = stored.where(~is_older)
-        if not precedence:
-            contested = self._join_keys(contested, batch, touched, "left_anti")
+        if displacing:
+            keys = union_all(rows.select(*self.key) for rows in displacing)
+            contested = self._join_keys(contested, keys, touched, "left_anti")
         merged = self._settle(union_all([contested, batch]), precedence)
         return stored.where(is_older).unionByName(merged)
 
     def _join_keys(
         self, stored: DataFrame, batch: DataFrame, touched: list[Row], how: str
     ) -> DataFrame:
-        keys = batch.where(self.partitions.period().isin([part.period for part in touched]))
-        keys = sized_for_join(keys.select(*self.key), sum(part.row_count for part in touched))
-        return join_null_safe(stored, keys, self.key, how)
+        keys = batch.where(self._part().isin([each.part for each in touched])).select(*self.key)
+        size = (sum(each[name] for each in touched) for name in ("row_count", "key_bytes"))
+        return join_null_safe(stored, sized_for_join(keys, *size), self.key, how)
 
     def _settle(self, rows: DataFrame, precedence: Sequence[Column]) -> DataFrame:
         if not precedence:
@@ -144,54 +222,81 @@ class KeyedTable:
         marked = rows.withColumn("_wins", sorts_last(self.key, *precedence))
         return marked.where("_wins").drop("_wins")
 
-    def _parts(self, batch: DataFrame) -> list[Row]:
-        """Each ``period`` of a batch in order, with its ``first_day`` and ``row_count``."""
-        periods = batch.groupBy(self.partitions.period().alias("period")).agg(
+    def _part(self) -> Column:
+        """A row's partition. Values may be any text, so folders are named by their checksum."""
+        period = self.partitions.period().cast(TEXT)
+        return F.concat_ws("-", period, F.crc32(self.split_by)) if self.split_by else period
+
+    def _survey(self, batch: DataFrame, *more: Column) -> list[Row]:
+        """Each ``part`` of a batch with its ``first_day``, its size and ``more`` aggregates."""
+        texts = [name for name in self.key if self.schema[name].dataType == TEXT]
+        parts = batch.groupBy(self._part().alias("part")).agg(
             self.partitions.as_date(F.min(self.partitions.column)).alias("first_day"),
             F.count("*").alias("row_count"),
+            F.sum(F.octet_length(F.concat_ws("", *texts))).alias("key_bytes"),
+            *more,
+        )
+        return parts.collect()
+
+    def _checked_survey(self, batch: DataFrame, unique: bool) -> list[Row]:
+        """``_survey``, which on the way holds the batch to the table's constraints."""
+        if not self.required:
+            return self._survey(batch)
+        has_null = F.expr(" OR ".join(f"{name} IS NULL" for name in self.required))
+        keys = batch.select(*self.key, has_null.alias("has_null"), F.lit(1).alias("count"))
+        if unique:
+            keys = keys.repartition(*self.key).groupBy(*self.key, "has_null").count()
+        surveyed = self._survey(
+            keys,
+            F.expr("sum(if(has_null, count, 0)) AS null_rows"),
+            F.expr("count_if(count > 1 AND NOT has_null) AS repeated_keys"),
         )
-        return sorted(periods.collect())
+        causes = {"null_rows": "rows with a null", "repeated_keys": "repeated keys"}
+        counts = {cause: sum(each[name] for each in surveyed) for name, cause in causes.items()}
+        if faults := [f"{cause}: {count}" for cause, count in counts.items() if count]:
+            raise ConstraintError(f"{self.path} refuses the batch ({'; '.join(faults)})")
+        return surveyed
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         given = (column for column in self.audit if column.name in rows.columns)
         columns = StructType([*self.schema, *given])
         return rows.select(*columns.names).to(columns)
 
-    def _write(self, rows: DataFrame, slots: Iterable[int], mode: str = "overwrite") -> None:
-        """Write each row to its period's slot among ``slots``, or else to the period's first."""
-        first_slot = self.partitions.period() * 10
-        slot = first_slot + (first_slot + 1).isin(list(slots)).cast(INT)
-        placed = self._conform(rows).withColumn(_SLOT, slot)
-        if self.partitions.grain == "day":
-            # Otherwise every task would write a sliver of every day.
+    def _write(self, rows: DataFrame, to_side_b: list[str], mode: str = "overwrite") -> list[str]:
+        """Write each row to a slot of its partition, and return the slots that got any."""
+        side = F.when(F.col(_SLOT).isin(to_side_b), "b").otherwise("a")
+        placed = self._conform(rows).withColumn(_SLOT, self._part())
+        placed = placed.withColumn(_SLOT, F.concat(_SLOT, side))
+        if self.partitions.grain == "day" or self.split_by:
+            # Otherwise every task would write a sliver of every partition.
             placed = placed.hint("rebalance", _SLOT)
-        writer = placed.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(_SLOT).parquet(self.path)
+        written = Observation()
+        writer = placed.observe(written, F.collect_set(_SLOT).alias("slots")).write.mode(mode)
+        writer.option("partitionOverwriteMode", "dynamic").partitionBy(_SLOT).parquet(self.path)
+        return list(written.get["slots"])
 
-    def _scan(self, slots: Iterable[int]) -> DataFrame:
+    def _scan(self, slots: Iterable[str]) -> DataFrame:
         columns = StructType([*self.schema, *self.audit])
         if folders := [f"{self.path}/{_SLOT}={slot}" for slot in slots]:
             return self.spark.read.schema(columns).parquet(*folders)
         return local_table(self.spark, [], columns)
 
-    def _files(self) -> set[str]:
-        return Location(self.spark, self.path).glob(f"{_SLOT}=*/*.parquet")
+    @property
+    def _layout(self) -> str:
+        return " and ".join(filter(None, [self.partitions.grain, self.split_by]))
 
     @property
     def _versions(self) -> Versions:
         return Versions(Location(self.spark, f"{self.path}/_versions"))
 
-    def _commit(self, slots: Iterable[int]) -> None:
-        self._versions.add({"grain": self.partitions.grain, "slots": sorted(slots)})
-
-    def _slots(self) -> dict[int, int]:
-        """The slot in use for each period that has rows."""
-        if not (record := self._versions.current()):
-            return {}
-        if record["grain"] != self.partitions.grain:
-            raise ValueError(f"{self.path} is partitioned by {record['grain']}")
-        return {slot // 10: slot for slot in record["slots"]}
+    def _commit(self, kept: Snapshot, written: list[str], note: dict[str, Any] | None) -> None:
+        """Publish what is ``kept`` of the version that was read, and the ``written`` slots."""
+        version = kept.version + 1
+        parts = kept.parts | {slot[:-1]: (slot, version) for slot in written}
+        after = Snapshot(version, parts, kept.shrunk_at, kept.note if note is None else note)
+        self._versions.add({"layout": self._layout, **vars(after)}, after=kept.version)
+        renew_views(self.spark, self.path)
 
 
-def _other_slot(slot: int) -> int:
-    return slot - 1 if slot % 10 else slot + 1
+def _period(part: str) -> int:
+    return int(part.partition("-")[0])

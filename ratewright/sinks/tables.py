@@ -1,4 +1,4 @@
-"""Plain Parquet tables that are replaced or appended to. A table has one writer at a time."""
+"""Plain Parquet tables that are replaced or appended to."""
 
 import re
 from dataclasses import dataclass
@@ -8,26 +8,41 @@ from pyspark.sql.types import StructType
 
 from ratewright.filesystem import Location
 from ratewright.operators.frames import local_table
+from ratewright.sinks.versions import Versions
+from ratewright.sinks.views import renew_views
 
 _COMPLETE = "_COMPLETE"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table that is replaced as a whole. Reading it before it has been written fails."""
+    """A table that is replaced as a whole. Reading it before it has been written fails.
+
+    Its versions take turns in two folders, so a write that dies leaves the last one readable.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
 
     def exists(self) -> bool:
-        return Location(self.spark, self.path).exists()
+        return self._versions.count() > 0
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        return self.spark.read.schema(self.schema).parquet(self._folder(self._versions.count()))
 
     def replace(self, rows: DataFrame) -> None:
-        rows.select(*self.schema.names).to(self.schema).write.mode("overwrite").parquet(self.path)
+        version = self._versions.count()
+        _overwrite(self._folder(version + 1), rows, self.schema)
+        self._versions.add({}, after=version)
+        renew_views(self.spark, self.path)
+
+    @property
+    def _versions(self) -> Versions:
+        return Versions(Location(self.spark, f"{self.path}/_versions"))
+
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/{'odd' if version % 2 else 'even'}"
 
 
 @dataclass(frozen=True)
@@ -48,8 +63,9 @@ class AppendLog:
     def append(self, rows: DataFrame, entry_id: str) -> None:
         """Add rows, in place of whatever an earlier attempt with this id has left."""
         entry = self._entry(entry_id)
-        Table(self.spark, entry.path, self.schema).replace(rows)
+        _overwrite(entry.path, rows, self.schema)
         (entry / _COMPLETE).create("")
+        renew_views(self.spark, self.path)
 
     def holds(self, entry_id: str) -> bool:
         """Whether an append with this id ran to its end."""
@@ -59,3 +75,7 @@ class AppendLog:
         if not re.fullmatch(r"[\w.-]+", entry_id):
             raise ValueError(f"{entry_id!r} may hold only letters, digits, '_', '.' and '-'")
         return Location(self.spark, f"{self.path}/entry-{entry_id}")
+
+
+def _overwrite(folder: str, rows: DataFrame, schema: StructType) -> None:
+    rows.select(*schema.names).to(schema).write.mode("overwrite").parquet(folder)

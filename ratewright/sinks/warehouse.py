@@ -1,11 +1,17 @@
 """Where each table of a warehouse lives."""
 
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from functools import wraps
+from typing import Concatenate, ParamSpec, TypeVar
 
 from pyspark.sql import SparkSession
 
 from ratewright import schemas
+from ratewright.filesystem import Location
 from ratewright.scratch import scratch_folder
+from ratewright.sinks.claims import Claim
 from ratewright.sinks.keyed import KeyedTable
 from ratewright.sinks.periods import ByDate, ByDateKey, Grain
 from ratewright.sinks.tables import AppendLog, Table
@@ -14,10 +20,13 @@ from ratewright.sinks.tables import AppendLog, Table
 _LANDING_AUDIT = schemas.schema(source_file=schemas.TEXT, line_no=schemas.LONG)
 _FACT_AUDIT = schemas.schema(run_no=schemas.INT)
 
+_Arguments = ParamSpec("_Arguments")
+_Result = TypeVar("_Result")
+
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Handles on the stored tables. They hold no state, so any process can open the folder."""
+    """Handles on the stored tables. Any process can open the folder; one at a time may write."""
 
     spark: SparkSession
     path: str
@@ -29,6 +38,8 @@ class Warehouse:
     dim_duration_band: Table
     fact: KeyedTable
     check_history: AppendLog
+    code_aliases: AppendLog
+    is_claimed: bool = False
 
     @classmethod
     def at(cls, spark: SparkSession, path: str, grain: Grain = "month") -> "Warehouse":
@@ -47,6 +58,8 @@ class Warehouse:
                 schemas.OFFER,
                 ByDate("rate_date", grain),
                 _LANDING_AUDIT,
+                split_by="vendor_code",
+                required=(*schemas.OFFER, "rate_usd"),
             ),
             quarantine=AppendLog(spark, f"{raw}/quarantine", schemas.QUARANTINE),
             properties=Table(spark, f"{raw}/properties", schemas.PROPERTY_LIST),
@@ -62,6 +75,7 @@ class Warehouse:
                 _FACT_AUDIT,
             ),
             check_history=AppendLog(spark, f"{audit}/check_history", schemas.CHECK_HISTORY),
+            code_aliases=AppendLog(spark, f"{audit}/code_aliases", schemas.CODE_ALIASES),
         )
 
     @classmethod
@@ -78,3 +92,33 @@ class Warehouse:
             "dim_duration_band": self.dim_duration_band,
             "fct_daily_rates": self.fact,
         }
+
+    @contextmanager
+    def claimed(self) -> Iterator["Warehouse"]:
+        """A handle that keeps other writers out for a block, and that its own jobs can share.
+
+        Raises ``ConcurrentWriteError`` while any other handle, in any process, holds the claim.
+        """
+        if self.is_claimed:
+            yield self
+            return
+        with Claim(Location(self.spark, self.path)).held():
+            yield replace(self, is_claimed=True)
+
+    def unlock(self) -> None:
+        """Free the warehouse after its writer was killed. Make sure that it really is gone."""
+        for claim in (self.landing.claim, self.fact.claim, Claim(Location(self.spark, self.path))):
+            claim.revoke()
+
+
+def exclusive(
+    job: Callable[Concatenate[Warehouse, _Arguments], _Result],
+) -> Callable[Concatenate[Warehouse, _Arguments], _Result]:
+    """Have a job claim its warehouse before it reads anything, and until it ends."""
+
+    @wraps(job)
+    def run(warehouse: Warehouse, *args: _Arguments.args, **kwargs: _Arguments.kwargs) -> _Result:
+        with warehouse.claimed() as held:
+            return job(held, *args, **kwargs)
+
+    return run

@@ -1,20 +1,20 @@
 """Alerts on live data: sudden price changes, and vendors that fall silent."""
 
+import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
-from ratewright.operators.frames import sized_for_join
+from ratewright.functions.dates import date_literal
+from ratewright.operators.frames import local_table, measured_for_join
 from ratewright.operators.latest import with_previous
-from ratewright.operators.series import last_day, merge_intervals
 from ratewright.plans.validation import valid_rows
 from ratewright.schemas import CELL, CELL_COLUMNS, DATE, DOUBLE, LONG, MONEY, TEXT, schema
 from ratewright.scratch import stored
-from ratewright.sinks.keyed import KeyedTable
 from ratewright.sinks.periods import Grain
+from ratewright.sinks.tables import Table
 from ratewright.sources.feeds import ISO_FEED, Feed
 from ratewright.streaming.job import StreamJob
 
@@ -22,10 +22,8 @@ LAST_RATES = schema(**CELL_COLUMNS, line_no=LONG, rate_usd=MONEY)
 PRICE_ALERTS = schema(line_no=LONG, **CELL_COLUMNS, previous_rate=MONEY, rate_usd=MONEY)
 
 _SUPPLY = ("property_code", "vendor_code")
-ACTIVE_SPELLS = schema(vendor_code=TEXT, property_code=TEXT, first_load=DATE, last_load=DATE)
-SILENCE_ALERTS = schema(
-    vendor_code=TEXT, property_code=TEXT, last_load_date=DATE, resumed_date=DATE, silent_days=LONG
-)
+LAST_LOADS = schema(vendor_code=TEXT, property_code=TEXT, last_load_date=DATE)
+SILENCES = schema(vendor_code=TEXT, property_code=TEXT, last_load_date=DATE, resumed_date=DATE)
 
 # About the most rows of one key that a single task puts in order.
 MAX_ORDERED_TOGETHER = 250_000
@@ -76,10 +74,10 @@ class PriceAlerts(StreamJob):
         rows = rates.unionByName(self.last_rates.read_matching(keys))
         hot = keys.where(F.col("lines") > self.max_ordered_together)
         chunk = None
-        if hot_keys := hot.count():
+        if not hot.isEmpty():
             spacing = (F.col("line_no").cast(DOUBLE) - F.col("first_line")) / F.col("lines")
             widths = hot.select(*CELL, (spacing * self.max_ordered_together).alias("width"))
-            rows = rows.join(sized_for_join(widths, hot_keys), list(CELL), "left")
+            rows = rows.join(measured_for_join(widths), list(CELL), "left")
             chunk = F.coalesce(F.floor(F.try_divide("line_no", "width")), F.lit(0))
         steps = with_previous(rows, CELL, "line_no", "rate_usd", "previous_rate", chunk)
         previous = F.col("previous_rate")
@@ -87,38 +85,53 @@ class PriceAlerts(StreamJob):
 
 
 class SilenceAlerts(StreamJob):
-    """Keeps ``alerts``: each time that a vendor loaded nothing for a property for too long.
+    """Keeps ``silences``: each time that a vendor loaded nothing for a property for too long.
 
-    Time is the latest load date seen. An alert opens once that passes the limit, with a null
-    ``resumed_date``, and closes when rows come again. The state is each vendor's spells of regular
-    loading per property; adding days to it can be repeated, in any order.
+    Rows must arrive in the order of their load dates, and time is the latest one seen. An alert
+    opens once that passes the limit, with a null ``resumed_date``, and closes when rows come again.
+    The state is a date per vendor and property, and a batch writes only alerts that open or close.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_silent_days: int = 7):
         super().__init__(spark, folder)
         self.max_silent_days = max_silent_days
-        self.spells = self._supply_table("spells", ACTIVE_SPELLS, "first_load")
-        self.alerts = self._supply_table("alerts", SILENCE_ALERTS, "last_load_date")
+        self.last_loads = Table(spark, f"{folder}/last_loads", LAST_LOADS)
+        self.silences = self._keyed_table("silences", SILENCES, LAST_LOADS.names, "last_load_date")
 
     def writer(self, landed: DataFrame) -> DataStreamWriter:
         """``landed`` has the columns of landing."""
-        day = F.col("loaded_at").cast(DATE)
-        days = landed.select(*_SUPPLY, day.alias("first_load"), day.alias("last_load"))
-        return self._each_batch(days, self._apply)
-
-    def _apply(self, days: DataFrame, _: str) -> None:
-        limit = F.lit(self.max_silent_days)
-        known = self.spells.read().unionByName(days.distinct())
-        self.spells.replace(merge_intervals(known, _SUPPLY, "first_load", "last_load", limit))
-
-        spells = self.spells.read()
-        resumed = F.lead("first_load").over(Window.partitionBy(*_SUPPLY).orderBy("first_load"))
-        silences = spells.select(
-            *_SUPPLY, F.col("last_load").alias("last_load_date"), resumed.alias("resumed_date")
-        )
-        until = F.coalesce("resumed_date", last_day(spells, "last_load"))
-        timed = silences.withColumn("silent_days", F.datediff(until, "last_load_date"))
-        self.alerts.replace(timed.where(F.col("silent_days") > limit))
-
-    def _supply_table(self, name: str, columns: StructType, date_column: str) -> KeyedTable:
-        return self._keyed_table(name, columns, [*_SUPPLY, date_column], date_column)
+        day = F.col("loaded_at").cast(DATE).alias("last_load_date")
+        return self._each_batch(landed.select(*_SUPPLY, day), self._apply)
+
+    def alerts(self) -> DataFrame:
+        """The stored silences with their ``silent_days``, which for an open one count up to now."""
+        until = F.coalesce("resumed_date", date_literal(_latest_load(self._state())))
+        silent_days = F.datediff(until, "last_load_date").cast(LONG)
+        return self.silences.read().withColumn("silent_days", silent_days)
+
+    def _state(self) -> DataFrame:
+        table = self.last_loads
+        return table.read() if table.exists() else local_table(self.spark, [], LAST_LOADS)
+
+    def _apply(self, batch: DataFrame, _: str) -> None:
+        state, day = self._state(), F.col("last_load_date")
+        known = state.withColumnRenamed("last_load_date", "known")
+        days = batch.distinct().join(known, list(_SUPPLY), "left")
+        fresh = days.where(F.col("known").isNull() | (day > F.col("known"))).drop("known")
+        resumed = F.lead(day).over(Window.partitionBy(*_SUPPLY).orderBy(day))
+        pauses = fresh.unionByName(state).withColumn("resumed_date", resumed)
+
+        def too_long_on(date: Column) -> Column:
+            return (F.datediff(date, day) > self.max_silent_days).eqNullSafe(True)
+
+        with stored(self.spark, pauses, "pauses") as pauses:
+            before, now = (date_literal(_latest_load(rows)) for rows in (state, pauses))
+            ongoing = F.col("resumed_date").isNull()
+            opened = ongoing & too_long_on(now) & ~too_long_on(before)
+            # Alerts are stored before the state moves on, so that a replay derives the same ones.
+            self.silences.upsert(pauses.where(opened | too_long_on(F.col("resumed_date"))))
+            self.last_loads.replace(pauses.where(ongoing))
+
+
+def _latest_load(days: DataFrame) -> dt.date | None:
+    return days.agg(F.max("last_load_date")).first()[0]

@@ -29,7 +29,7 @@ LEDGER = schema(
 
 
 class WarehouseJob(StreamJob):
-    """A stream that writes to a warehouse, as its only writer while it runs."""
+    """A stream that writes to a warehouse, which it claims for each batch."""
 
     def __init__(self, warehouse: Warehouse, folder: str):
         super().__init__(warehouse.spark, folder)
@@ -92,6 +92,7 @@ class FactRefresh(WarehouseJob):
 
     def _apply(self, batch: DataFrame, _: str) -> None:
         load_order = F.col("loaded_at"), F.col("rate_usd")
-        with stored(self.spark, keep_last(batch, OFFER, *load_order), "landed") as landed:
-            self.warehouse.landing.upsert(landed, *load_order)
-            repair_fact(self.warehouse, landed)
+        latest = keep_last(batch, OFFER, *load_order)
+        with stored(self.spark, latest, "landed") as landed, self.warehouse.claimed() as warehouse:
+            warehouse.landing.upsert(landed, *load_order)
+            repair_fact(warehouse, landed)

@@ -1,12 +1,14 @@
 """Streams of quotes with their repeats removed, or matched between two vendors."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ratewright.functions.dates import date_literal
+from ratewright.operators.frames import join_summary, local_table, measured_for_join
 from ratewright.plans.validation import quotes, valid_rows
 from ratewright.schemas import CELL, CELL_COLUMNS, LONG, MONEY, MONEY_CHANGE, TEXT, TIME, schema
+from ratewright.scratch import stored
+from ratewright.sinks.periods import ByDate, Grain
 from ratewright.sources.feeds import CENTS_FEED, US_FEED
 from ratewright.streaming.job import StreamJob
 
@@ -49,13 +51,20 @@ class DistinctQuotes(StreamJob):
 class VendorMatch(StreamJob):
     """Appends to ``matches`` each pair of a US-format row and a cents row for the same stay.
 
-    Partners may arrive any time apart, so all rows are kept. They are kept in Parquet, not in a
-    stream-stream join's state, because only a batch join can split a hot key among tasks.
+    Partners may arrive any time apart, so all rows are kept, by the period of their date. A batch
+    opens only its own periods. Rows are kept in Parquet, not in a stream-stream join's state, so
+    that a stay with more than ``pairs_per_task`` pairs can be split among tasks.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.seen = self._append_log("seen", SEEN_RATES)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        pairs_per_task: int = 1_000_000,
+        grain: Grain = "month",
+    ):
+        super().__init__(spark, folder, grain)
+        self.pairs_per_task = pairs_per_task
         self.matches = self._append_log("matches", MATCHES)
 
     def writer(self, us_raw: DataFrame, cents_raw: DataFrame) -> DataStreamWriter:
@@ -63,23 +72,56 @@ class VendorMatch(StreamJob):
         return self._each_batch(valid_rows(rows), self._apply)
 
     def _apply(self, batch: DataFrame, batch_id: str) -> None:
-        self.seen.append(batch.withColumn("batch_id", F.lit(batch_id)), batch_id)
-        is_new = F.col("batch_id") == batch_id
-        seen = self.seen.read()
-        # Parquet statistics let both filters skip the files of other batches and other dates.
-        dates = seen.where(is_new).agg(F.min("rate_date"), F.max("rate_date")).first()
-        in_reach = seen.where(F.col("rate_date").between(*map(date_literal, dates)))
-        new, old = in_reach.where(is_new), in_reach.where(~is_new)
-        self.matches.append(_pairs(new, in_reach).unionByName(_pairs(old, new)), batch_id)
-
-
-def _pairs(us_side: DataFrame, cents_side: DataFrame) -> DataFrame:
-    def side(rows: DataFrame, source_file: str, prefix: str) -> DataFrame:
-        return rows.where(F.col("source_file") == source_file).select(
+        stamped = batch.withColumn("batch_id", F.lit(batch_id)).select(*SEEN_RATES.names)
+        with stored(self.spark, stamped, "rates") as new:
+            stays = measured_for_join(new.select(*CELL))
+            in_reach = self._remember(new, batch_id).join(stays, list(CELL), "left_semi")
+            marked = in_reach.withColumn("is_new", F.col("batch_id") == batch_id)
+            with stored(self.spark, marked, "partners") as partners:
+                self.matches.append(self._new_pairs(partners), batch_id)
+
+    def _remember(self, new: DataFrame, batch_id: str) -> DataFrame:
+        """Store a batch, once however often it is replayed, and read all rows of its periods."""
+        path = f"{self.folder}/seen"
+        folders = {"period": ByDate("rate_date", self.grain).period(), "batch": F.lit(batch_id)}
+        writer = new.withColumns(folders).hint("rebalance", "period").write.partitionBy(*folders)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+        periods = new.select(folders["period"]).distinct().collect()
+        if not periods:
+            return local_table(self.spark, [], SEEN_RATES)
+        reader = self.spark.read.schema(SEEN_RATES).option("recursiveFileLookup", True)
+        return reader.parquet(*(f"{path}/period={period}" for (period,) in periods))
+
+    def _new_pairs(self, rows: DataFrame) -> DataFrame:
+        """The pairs with a new row on either side. Pairs of two old rows are never formed.
+
+        Each new row goes to one of its stay's shares, and its possible partners go to all of them.
+        """
+        is_us, is_new = F.col("source_file") == US_FEED.name, F.col("is_new")
+        # New US rows ask all cents rows; new cents rows ask only the old US rows.
+        asking = rows.where(is_new).withColumn("us_asks", is_us)
+        asked = rows.where(~(is_us & is_new)).withColumn("us_asks", ~is_us)
+        meeting = [*CELL, "us_asks"]
+        sizes = asking.groupBy(*meeting).agg(F.count("*").alias("askers"))
+        sizes = sizes.join(asked.groupBy(*meeting).count(), meeting)
+        needed = F.ceil(F.col("askers") / self.pairs_per_task * F.col("count"))
+        shares = sizes.select(*meeting, F.least(needed, "askers").alias("shares"))
+
+        def side(own: DataFrame, share: Column, name: str) -> DataFrame:
+            row = F.struct("line_no", "rate_usd").alias(name)
+            placed = join_summary(own, shares, meeting).select(*meeting, share.alias("share"), row)
+            # A fixed number of tasks, since few rows in say nothing about the pairs that come out.
+            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            return placed.repartition(tasks, *meeting, "share")
+
+        one = side(asking, F.pmod(F.xxhash64("line_no"), "shares"), "asking")
+        every = side(asked, F.explode(F.sequence(F.lit(0), F.col("shares") - 1)), "asked")
+        us, cents = F.expr("if(us_asks, asking, asked)"), F.expr("if(us_asks, asked, asking)")
+        return one.join(every.hint("merge"), [*meeting, "share"]).select(
             *CELL,
-            F.col("line_no").alias(f"{prefix}_line_no"),
-            F.col("rate_usd").alias(f"{prefix}_rate"),
+            us["line_no"].alias("us_line_no"),
+            cents["line_no"].alias("cents_line_no"),
+            us["rate_usd"].alias("us_rate"),
+            cents["rate_usd"].alias("cents_rate"),
+            (us["rate_usd"] - cents["rate_usd"]).alias("rate_gap"),
         )
-
-    us, cents = side(us_side, US_FEED.name, "us"), side(cents_side, CENTS_FEED.name, "cents")
-    return us.join(cents, list(CELL)).withColumn("rate_gap", F.col("us_rate") - F.col("cents_rate"))

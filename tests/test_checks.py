@@ -1,5 +1,6 @@
 """Each kind of data check finds its violations, and the checks gate the build."""
 
+import re
 from collections import Counter
 from itertools import product
 
@@ -78,6 +79,18 @@ def test_a_sound_build_passes_all_checks_and_names_its_models(spark, warehouse,
     assert [spark.table(name).count() for name in MODELS] == [2, 3, 3, 3, 1, 4]
 
 
+def test_the_checks_scan_landing_once_and_the_fact_twice(spark, warehouse, properties, capsys):
+    warehouse.landing.upsert(landing_of(spark, *SOUND))
+    suite = build_marts(warehouse, properties=properties).suite
+    # The fact's other scan, which screens its key, has run by the time that its report is planned.
+    reports = {"rate_usd": suite.input_report(), "filled_rate": suite.report("fct_daily_rates")}
+    for column, report in reports.items():
+        report.explain("formatted")
+        plan = capsys.readouterr().out
+        assert len(re.findall("Location: .*/slot=", plan)) == 1
+        assert re.search(f"ReadSchema: .*{column}", plan) and "loaded_at" not in plan
+
+
 def test_bad_staging_data_skips_what_depends_on_it(spark, warehouse, properties, tmp_path):
     build = build_marts(warehouse, landing_of(spark, *SOUND, ("B", "P1", 2, -1)), properties)
     assert sorted(rows_of(build.summary())) == [

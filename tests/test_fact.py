@@ -2,6 +2,7 @@
 
 import datetime as dt
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -84,6 +85,32 @@ def test_a_restarted_refresh_keeps_its_cutoff_and_its_number(spark, warehouse):
     assert stored_rates(warehouse, "P1", [-3, -2, 45], "run_no") == [1, 2, 2]
 
 
+def test_a_refresh_opens_no_old_partition_that_is_unchanged(spark, tmp_path):
+    warehouse = Warehouse.at(spark, str(tmp_path), "day")
+    history = [*HISTORY, ("A", "P4", -9, 40), ("B", "P4", -9, 50), ("A", "P5", -30, 10)]
+    late = [*LATE, ("B", "P5", -30, 20), ("A", "P4", -25, 1)]
+    warehouse.landing.upsert(landing_of(spark, *history))
+    refresh.refresh_fact(warehouse)
+    warehouse.landing.upsert(landing_of(spark, *late))
+    unchanged = list(Path(warehouse.landing.path).glob(f"*={key_of(march(-9))}*/*.parquet"))
+    for file in unchanged:
+        file.write_bytes(b"deliberately unreadable")
+    refresh.refresh_fact(warehouse)
+    expected = models.fct_daily_rates(landing_of(spark, *history, *late), since=march(-2))
+    assert len(unchanged) == 2
+    assert_same_rows(warehouse.fact.read(since=march(-2)), expected)
+
+
+def test_late_rows_keep_counting_over_refreshes_of_any_width(spark, warehouse):
+    batches = HISTORY, LATE, [("A", "P1", 45, 1)], [], [("A", "P2", 46, 2)]
+    for batch, lookback_days in zip(batches, [7, 7, 7, 3, 60], strict=True):
+        cutoff = refresh.lookback_cutoff(warehouse.fact.latest_day(), lookback_days)
+        warehouse.landing.upsert(landing_of(spark, *batch))
+        refresh.refresh_fact(warehouse, lookback_days=lookback_days)
+        expected = models.fct_daily_rates(warehouse.landing.read(), since=cutoff)
+        assert_same_rows(warehouse.fact.read(since=cutoff), expected)
+
+
 def test_a_repair_equals_a_rebuild(spark, warehouse):
     warehouse.landing.upsert(landing_of(spark, *HISTORY, ("A", "P4", 2, 40)))
     refresh.refresh_fact(warehouse, warehouse.landing.read())

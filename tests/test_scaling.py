@@ -17,7 +17,6 @@ from ratewright.session import changed_settings, run_together
 SHUFFLES = {
     plans.validate_reasons: 0,
     plans.validate_accepted: 1,
-    plans.late_corrections: 1,
     plans.daily_rates_filled: 1,
     plans.dense_grid: 1,
     plans.staleness: 1,
@@ -63,6 +62,12 @@ def test_a_refresh_filters_at_the_scan_and_reads_only_what_it_needs(plan_of):
     assert "loaded_at" not in plan
 
 
+def test_history_is_cut_down_to_the_corrected_cells_before_its_one_shuffle(plan_of):
+    plan = plan_of(plans.late_corrections)
+    assert plan.count("BroadcastHashJoin LeftSemi") == 2
+    assert plan.count("Arguments: hashpartitioning") == 1
+
+
 def test_filtering_on_validity_parses_each_field_once(plan_of):
     assert plan_of(plans.dedupe_keep_last).count(" as date)") == 1
 

@@ -146,18 +146,23 @@ def test_a_silence_is_reported_while_it_lasts_and_closed_when_it_ends(spark, fol
     for batch, alerts in steps:
         loads.send(*batch)
         catch_up(job, loads.stream)
-        assert rows_of(job.alerts.read()) == alerts
+        assert rows_of(job.alerts()) == alerts
+    files = job.silences.read().inputFiles()
+    loads.send(load("P1", 13), load("P2", 13))
+    catch_up(job, loads.stream)
+    assert job.silences.read().inputFiles() == files
 
 
-def test_each_pair_of_vendor_rows_is_matched_once(spark, folder, tmp_path):
+@pytest.mark.parametrize("pairs_per_task", [1, 100])
+def test_each_pair_of_vendor_rows_is_matched_once(spark, folder, tmp_path, pairs_per_task):
     us, cents = (Source(spark, tmp_path / feed.name, feed.schema) for feed in (US_FEED, CENTS_FEED))
-    job = VendorMatch(spark, folder)
-    for line_no in (1, 2):
-        us.send((line_no, "P1", "3/1/2024", "1", f"{line_no}0", "USD"))
-        cents.send((line_no, "P1", "2024-03-01", "1N", f"{line_no}00"))
+    job = VendorMatch(spark, folder, pairs_per_task)
+    for batch in ((1, 2, 3), (4, 5, 6)):
+        us.send(*((n, "P1", "3/1/2024", "1", f"{n}0", "USD") for n in batch))
+        cents.send(*((n, "P1", "2024-03-01", "1N", f"{n}00") for n in batch))
         catch_up(job, us.stream, cents.stream)
     pairs = job.matches.read().select("us_line_no", "cents_line_no", "rate_gap")
-    assert sorted(rows_of(pairs)) == [(1, 1, 9), (1, 2, 8), (2, 1, 19), (2, 2, 18)]
+    assert sorted(rows_of(pairs)) == [(a, b, 10 * a - b) for a in range(1, 7) for b in range(1, 7)]
 
 
 def test_a_rate_counts_in_every_window_that_holds_its_date(spark, folder, loads):
