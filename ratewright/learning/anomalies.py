@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from ratewright.analytics.vendors import with_peer_rate
 from ratewright.functions.money import from_cents
+from ratewright.operators.medians import middle_of
 from ratewright.plans.models import listings
 from ratewright.schemas import LANDING_KEY, SERIES
 from ratewright.scratch import materialize
 from ratewright.session import run_together
 
-# A market's day counts once this many properties have a rate on it.
-_MIN_MARKET_PROPERTIES = 3
-# A series' own level is learned anew for each block of this many days.
-_LEVEL_BLOCK_DAYS = 14
+# The effect of a weekday, market or vendor counts half once it is seen this many more times.
+_HALF_TRUST = 2
+# A series' level on a day is learned from this many observed days on either side.
+_NEIGHBOURING_DAYS = 7
 # The median absolute deviation of normal noise times this is its standard deviation.
 _MAD_TO_SIGMA = 1.4826
 # No series or vendor is taken to be steadier than this, in log terms.
@@ -37,13 +38,13 @@ def anomaly_scores(landing: DataFrame, property_list: DataFrame) -> DataFrame:
         lambda: materialize(_vendor_habits(rates), "vendor-habits"),
     )
     series = Window.partitionBy(*SERIES)
-    block = Window.partitionBy(*SERIES, F.floor(F.unix_date("rate_date") / _LEVEL_BLOCK_DAYS))
-    own_move, surprise = F.col("own_move"), F.col("surprise")
+    surprise = F.col("surprise")
+    moves = rates.join(market_days, ["market_code", "rate_date"], "left").withColumn(
+        "own_move", F.col("residual") - F.coalesce("market_move", F.lit(0.0))
+    )
     scored = (
-        rates.join(market_days, ["market_code", "rate_date"], "left")
-        .withColumn("own_move", F.col("residual") - F.coalesce("market_move", F.lit(0.0)))
-        .repartition(*SERIES)
-        .withColumn("surprise", own_move - F.median(own_move).over(block))
+        _with_level(moves.repartition(*SERIES))
+        .withColumn("surprise", F.col("own_move") - F.col("level"))
         .withColumn("history_score", surprise / _sigma(F.median(F.abs(surprise)).over(series)))
         .join(vendors, "vendor_code")
         .withColumn("peer_score", (F.col("peer_gap") - F.col("offset")) / F.col("noise"))
@@ -58,14 +59,32 @@ def anomaly_scores(landing: DataFrame, property_list: DataFrame) -> DataFrame:
     )
 
 
+def _with_level(moves: DataFrame) -> DataFrame:
+    """Add ``level``, the median move of the days around. No day can vouch for itself."""
+    day_no = F.dense_rank().over(Window.partitionBy(*SERIES).orderBy("rate_date"))
+    by_day = Window.partitionBy(*SERIES).orderBy("day_no")
+    sides = by_day.rangeBetween(-_NEIGHBOURING_DAYS, -1), by_day.rangeBetween(1, _NEIGHBOURING_DAYS)
+    around = F.sort_array(F.concat(*(F.collect_list("own_move").over(side) for side in sides)))
+    low, high = middle_of(F.col("around"))
+    return (
+        moves.withColumn("day_no", day_no)
+        .withColumn("around", around)
+        .withColumn("level", F.coalesce((low + high) / 2, F.lit(0.0)))
+        .drop("day_no", "around")
+    )
+
+
 def _seasonal_residuals(landing: DataFrame, property_list: DataFrame) -> DataFrame:
     """Each row's log distance from its series' level on that weekday, and from its peers."""
     log_cents = _log(F.col("cents"))
     same_weekday = Window.partitionBy(*SERIES, F.weekday("rate_date"))
+    usual = F.median(log_cents).over(Window.partitionBy(*SERIES))
+    days = F.size(F.collect_set("rate_date").over(same_weekday))
+    weekday_effect = (F.median(log_cents).over(same_weekday) - usual) * _trust(days)
     markets = listings(property_list).select("property_code", "market_code")
     return (
         with_peer_rate(landing)
-        .withColumn("residual", log_cents - F.median(log_cents).over(same_weekday))
+        .withColumn("residual", log_cents - usual - weekday_effect)
         .join(markets, "property_code", "left")
         .select(
             *LANDING_KEY,
@@ -84,9 +103,7 @@ def _market_moves(rates: DataFrame) -> DataFrame:
         .groupBy("market_code", "rate_date", "property_code")
         .agg(F.avg("residual").alias("move"))
         .groupBy("market_code", "rate_date")
-        .agg(F.percentile_approx("move", 0.5).alias("market_move"), F.count("*").alias("n"))
-        .where(F.col("n") >= _MIN_MARKET_PROPERTIES)
-        .drop("n")
+        .agg((F.percentile_approx("move", 0.5) * _trust(F.count("*"))).alias("market_move"))
     )
 
 
@@ -95,11 +112,24 @@ def _vendor_habits(rates: DataFrame) -> DataFrame:
     lower, middle, upper = (F.col("quartiles")[index] for index in range(3))
     return (
         rates.groupBy("vendor_code")
-        .agg(F.percentile_approx("peer_gap", [0.25, 0.5, 0.75], 1000).alias("quartiles"))
-        .select("vendor_code", middle.alias("offset"), _sigma((upper - lower) / 2).alias("noise"))
+        .agg(
+            F.percentile_approx("peer_gap", [0.25, 0.5, 0.75], 1000).alias("quartiles"),
+            _trust(F.count("peer_gap")).alias("trust"),
+        )
+        .select(
+            "vendor_code",
+            (middle * F.col("trust")).alias("offset"),
+            _sigma((upper - lower) / 2).alias("noise"),
+        )
     )
 
 
+def _trust(witnesses: Column) -> Column:
+    """From 0 for an effect seen only once, which may be the fault itself, smoothly up to 1."""
+    others = F.pow(witnesses - 1, 2)
+    return others / (others + _HALF_TRUST**2)
+
+
 def _log(cents: Column) -> Column:
     return F.log(F.when(cents <= 0, _TOKEN_CENTS).otherwise(cents))
 

@@ -1,6 +1,6 @@
 """Pricing a hotel that no vendor has shopped yet, from its name, market and size."""
 
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +10,6 @@ from ratewright.operators.frames import join_summary
 from ratewright.plans.models import MID_ROOMS, listings, one_night_cents
 from ratewright.scratch import materialize
 
-# Words that recur in names, such as brands, are features; this many keep the fit to a single pass.
-_VOCABULARY = 1000
-_MIN_NAMES_PER_WORD = 4
 # Each word's and market's effect is shrunk as if this many properties had shown none.
 _WORD_PRIOR = 1.0
 _MARKET_PRIOR = 0.5
@@ -25,11 +22,12 @@ def typical_rates(landing: DataFrame) -> DataFrame:
     return one_night_cents(landing).groupBy("property_code").agg(typical)
 
 
-def predict_from_listings(listed: DataFrame) -> DataFrame:
+def predict_from_listings(listed: DataFrame, word_features: int = 1024) -> DataFrame:
     """Add ``predicted_rate`` to listings, learning from those that have a ``known_rate``.
 
     The log rate is a ridge regression on name words and size, plus a market effect. Markets grow
     with the data, so their effects are a table fitted in turns with the regression, not features.
+    Every word counts: all are hashed into ``word_features``, of which 4,095 fit in a single pass.
     """
     rooms = F.col("rooms")
     name_words = F.regexp_extract_all(F.lower("property_name"), F.lit(r"\p{L}+"), 0)
@@ -49,15 +47,11 @@ def predict_from_listings(listed: DataFrame) -> DataFrame:
         constant = F.lit(plain_mean).cast("double")
         return described.select(*listed.columns, constant.alias("predicted_rate"))
 
-    vocabulary = CountVectorizer(
-        inputCol="words",
-        outputCol="word_flags",
-        vocabSize=_VOCABULARY,
-        minDF=min(_MIN_NAMES_PER_WORD, examples),
-        binary=True,
-    ).fit(described.where(known))
+    flags = HashingTF(
+        inputCol="words", outputCol="word_flags", numFeatures=word_features, binary=True
+    )
     assembler = VectorAssembler(inputCols=["word_flags", "log_size"], outputCol="features")
-    features = assembler.transform(vocabulary.transform(described))
+    features = assembler.transform(flags.transform(described))
     ridge = LinearRegression(
         labelCol="beyond_market",
         predictionCol="own_effect",

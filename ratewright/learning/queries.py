@@ -1,25 +1,16 @@
 """The models, fitted and tested over a folder of Parquet tables.
 
-Each backtest logs its held-out quality before it returns its predictions.
+Each backtest carries its held-out quality with it; ``model_accuracy`` lists the figures of all.
 """
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
-from ratewright.learning import anomalies, consensus, trends, weekly_patterns
-from ratewright.learning.correction_risk import backtest_correction_risk
-from ratewright.learning.evaluation import median_errors, ranking_quality
-from ratewright.learning.forecast import backtest_forecast, outlook
-from ratewright.learning.gap_fill import backtest_gap_fill
-from ratewright.learning.listing_rates import backtest_listing_rates
+from ratewright.learning import accuracy, anomalies, consensus, trends, weekly_patterns
+from ratewright.learning.forecast import outlook
 from ratewright.plans.validation import valid_rows
-from ratewright.scratch import materialize
 from ratewright.sources.feeds import BASE_FEED, CORRECTIONS_FEED, read_normalised
 from ratewright.sources.tables import read_landing, read_property_list
 
-log = logging.getLogger(__name__)
-
 
 def rate_trends(spark: SparkSession, folder: str) -> DataFrame:
     """Each series' price trend and weekend effect."""
@@ -48,35 +39,28 @@ def rate_outlook(spark: SparkSession, folder: str) -> DataFrame:
 
 def rate_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """The last two weeks as forecast from the days before, beside the carried and actual rates."""
-    results = materialize(backtest_forecast(read_landing(spark, folder)), "forecast")
-    _report_errors(results, "forecast_rate", "carried_rate")
-    return results
+    return accuracy.scored_forecast(read_landing(spark, folder))
 
 
 def learned_gap_fill(spark: SparkSession, folder: str) -> DataFrame:
     """Estimates for real gaps and held-out days, beside the carried and actual rates."""
-    results = materialize(backtest_gap_fill(read_landing(spark, folder)), "gap-fill")
-    _report_errors(results, "estimated_rate", "carried_rate")
-    return results
+    return accuracy.scored_gap_fill(read_landing(spark, folder))
 
 
 def new_property_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Each listed property's typical rate as predicted from its listing."""
-    results = backtest_listing_rates(read_landing(spark, folder), read_property_list(spark, folder))
-    _report_errors(results.where("is_test"), "predicted_rate")
-    return results
+    property_list = read_property_list(spark, folder)
+    return accuracy.scored_listing_rates(read_landing(spark, folder), property_list)
 
 
 def correction_risk(spark: SparkSession, folder: str) -> DataFrame:
     """The chance that each base rate of the last three weeks gets corrected."""
     base = valid_rows(read_normalised(spark, folder, BASE_FEED))
     corrections = valid_rows(read_normalised(spark, folder, CORRECTIONS_FEED))
-    results = materialize(backtest_correction_risk(base, corrections), "correction-risk")
-    quality = ranking_quality(results, "was_corrected", "risk")
-    log.info("area under the ROC curve on held-out rows: %s", quality)
-    return results
+    return accuracy.scored_correction_risk(base, corrections)
 
 
-def _report_errors(held_out: DataFrame, *predictions: str) -> None:
-    errors = median_errors(held_out, "actual_rate", *predictions)
-    log.info("median absolute error in dollars on held-out rows: %s", errors)
+def model_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each model does on the rows that were held out from it."""
+    backtests = rate_forecast, learned_gap_fill, new_property_rates, correction_risk
+    return accuracy.accuracy_table({query.__name__: query(spark, folder) for query in backtests})

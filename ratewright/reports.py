@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from ratewright.analytics import competitors, gaps, markets, rates, sketches, vendors
-from ratewright.learning import anomalies, consensus, forecast, gap_fill, listing_rates, trends
+from ratewright.learning import accuracy, anomalies, consensus, forecast, trends
 from ratewright.learning.weekly_patterns import weekly_pattern_clusters
 from ratewright.plans.refresh import find_drift
 from ratewright.quality import properties, quarantine, totals
@@ -50,9 +50,10 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     "weekly_pattern_clusters": weekly_pattern_clusters,
     "rate_anomaly_scores": anomalies.anomaly_scores,
     "rate_outlook": forecast.outlook,
-    "rate_forecast": forecast.backtest_forecast,
-    "learned_gap_fill": gap_fill.backtest_gap_fill,
-    "new_property_rates": listing_rates.backtest_listing_rates,
+    "rate_forecast": accuracy.scored_forecast,
+    "learned_gap_fill": accuracy.scored_gap_fill,
+    "new_property_rates": accuracy.scored_listing_rates,
+    "model_accuracy": accuracy.rate_model_accuracy,
 }
 
 

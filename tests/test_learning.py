@@ -2,7 +2,7 @@
 
 import datetime as dt
 import math
-from statistics import fmean, median
+from statistics import fmean, median, median_low
 
 import numpy as np
 import pytest
@@ -231,3 +231,33 @@ def test_halved_rates_score_above_nearly_all_others(spark, medium):
     scored = anomalies.anomaly_scores(landing, read_property_list(spark, medium))
     scores = plain.grouped(scored.select(planted, "anomaly_score").collect())
     assert (np.array(scores[True]) > np.quantile(scores[False], 0.99)).mean() >= 0.9
+
+
+@pytest.mark.parametrize("peers", [[], [("B", "P1", 77, 100)]])
+def test_a_lone_wild_rate_cannot_vouch_for_itself(spark, peers):
+    usual = [("A", "P1", day, 100 + day % 3) for day in range(70)]
+    landing = landing_of(spark, *usual, ("A", "P1", 77, 10_000), *peers)
+    scored = anomalies.anomaly_scores(landing, property_list_of(spark, ("P1", "Inn", "M", 1)))
+    wildest, *others = scored.orderBy(F.desc("anomaly_score")).collect()
+    assert (wildest.rate_usd, wildest.expected_rate) == (10_000, pytest.approx(101, abs=2))
+    assert wildest.history_score > 100 > 5 > max(row.anomaly_score for row in others)
+
+
+def test_each_reported_figure_is_that_of_the_held_out_rows(spark, medium):
+    reported = {row[:2]: row.value for row in queries.model_accuracy(spark, medium).collect()}
+    for query, predictions in {
+        queries.rate_forecast: ["forecast_rate", "carried_rate"],
+        queries.learned_gap_fill: ["estimated_rate", "carried_rate"],
+        queries.new_property_rates: ["predicted_rate"],
+    }.items():
+        rows = [row.asDict() for row in query(spark, medium).dropna(subset="actual_rate").collect()]
+        held_out = [row for row in rows if row.get("is_test", True)]
+        for name in predictions:
+            errors = [abs(float(row[name]) - float(row["actual_rate"])) for row in held_out]
+            figure = reported.pop((query.__name__, f"{name}_median_error"))
+            assert figure == pytest.approx(median_low(errors), rel=0.01)
+    assert reported.keys() == {("correction_risk", "area_under_roc")}
+    cases = queries.correction_risk(spark, medium).select("was_corrected", "risk")
+    risks = plain.grouped(cases.collect())
+    ahead = np.sign(np.subtract.outer(risks[True], risks[False])).mean()
+    assert list(reported.values()) == pytest.approx([(ahead + 1) / 2], abs=0.01)
