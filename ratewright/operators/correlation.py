@@ -1,14 +1,16 @@
 """Exact correlations between the series of a group, computed tile by tile.
 
 Series that each miss different days have no index that could rule pairs out exactly, so all pairs
-of a group are compared. They are never turned into rows, though. A group is hashed into blocks of
-about ``block_size`` series; a task multiplies the matrices of two blocks and returns only what the
-question needs, which is linear in the block size. A large group becomes many equal tasks.
+of a group are compared. They are never turned into rows, though. A group is hashed into large
+blocks, so that each series is shuffled few times. A task takes two blocks, multiplies their
+matrices ``block_size`` series at a time and returns only what the question needs, which is linear
+in that size. A large group becomes many equal tasks.
 """
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,8 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ratewright.scratch import materialize
 
@@ -26,7 +30,8 @@ BLOCK_SIZE = 1000
 # Correlations are compared at this many decimals, so that rounding noise breaks no tie.
 DECIMALS = 9
 
-_COPIES_PER_TASK = 100_000
+_SLICES_PER_BLOCK = 8
+_COPIES_PER_TASK = 50_000
 _EXACT_LIMIT = 2.0**53
 _CANCELLATION = 1e-4
 
@@ -78,7 +83,8 @@ def _map_tiles(
 ) -> DataFrame:
     series = materialize(series, "series")
     sizes = series.groupBy("group").count()
-    groups = materialize(sizes.withColumn("blocks", F.ceil(F.col("count") / block_size)), "groups")
+    blocks = F.ceil(F.col("count") / (block_size * _SLICES_PER_BLOCK))
+    groups = materialize(sizes.withColumn("blocks", blocks), "groups")
     # A series goes to one tile per block of its group, so the input's size says little of the work.
     copies = groups.agg(F.sum(F.col("count") * F.col("blocks"))).first()[0] or 0
     tasks = max(copies // _COPIES_PER_TASK, series.sparkSession.sparkContext.defaultParallelism)
@@ -92,13 +98,28 @@ def _map_tiles(
         {"upper": F.least("block", "other_block"), "lower": F.greatest("block", "other_block")}
     )
 
+    nothing = to_arrow_schema(StructType.fromDDL(columns)).empty_table()
+
     def per_tile(members: pa.Table) -> pa.Table:
-        return summarise(_Tile.of(members, min_shared))
+        tiles = (_Tile.of(*pair, min_shared) for pair in _pairs_of_slices(members, block_size))
+        return pa.concat_tables([nothing, *map(summarise, tiles)])
 
     tile = ("group", "upper", "lower")
     return tiled.repartition(tasks, *tile).groupBy(*tile).applyInArrow(per_tile, columns)
 
 
+def _pairs_of_slices(members: pa.Table, size: int) -> Iterator[tuple[pa.Table, pa.Table]]:
+    """Sorted slices that cover all pairs between two blocks, or within one, exactly once."""
+
+    def slices(side: str) -> list[pa.Table]:
+        block = members.filter(pc.equal(members["block"], members[side])).sort_by("member")
+        return [block.slice(start, size) for start in range(0, len(block), size)]
+
+    if members["upper"][0] == members["lower"][0]:
+        return combinations_with_replacement(slices("upper"), 2)
+    return product(slices("upper"), slices("lower"))
+
+
 @dataclass
 class _Tile:
     """Every member in ``rows`` against every one in ``columns``; NaN where a pair is unfit."""
@@ -111,13 +132,12 @@ class _Tile:
     correlation: np.ndarray
 
     @classmethod
-    def of(cls, members: pa.Table, min_shared: int) -> "_Tile":
-        members = members.sort_by([("block", "ascending"), ("member", "ascending")])
+    def of(cls, left: pa.Table, right: pa.Table, min_shared: int) -> "_Tile":
+        is_diagonal = left is right
+        members = left if is_diagonal else pa.concat_tables([left, right])
         names = members["member"].combine_chunks()
         values, present = _matrices(members)
-        is_diagonal = members["upper"][0] == members["lower"][0]
-        split = np.searchsorted(members["block"].to_numpy(), members["lower"][0].as_py())
-        rows, columns = slice(None if is_diagonal else split), slice(split, None)
+        rows, columns = slice(len(left)), slice(-len(right), None)
         shared, correlation = _pearson(
             values[rows], present[rows], values[columns], present[columns], min_shared
         )

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratewright.operators.frames import join_null_safe
+from ratewright.operators.frames import join_null_safe, measured_for_join
+from ratewright.scratch import materialize
 
 _FRACTION_BITS = 52
 
@@ -17,12 +18,14 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: i
     from its hash, and the earliest are drawn. Identical rows share a hash, so they are counted
     first, and only the earliest ``size`` of their independent times are generated: among n copies,
     the step from the i-th time to the next is exponential with rate n - i.
+
+    The draw is made on the hashes alone. Only the rows that win are then fetched whole.
     """
-    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     null_flags = (F.col(name).isNull() for name in rows.columns)
-    hashed = distinct.withColumn("_hash", F.xxhash64(F.lit(seed), *rows.columns, *null_flags))
+    hashed = rows.withColumn("_hash", F.xxhash64(F.lit(seed), *rows.columns, *null_flags))
+    distinct = hashed.groupBy(*strata, "_hash").agg(F.count("*").alias("_copies"))
     contenders = F.least("_copies", F.lit(size))
-    copies = hashed.withColumn("_copy", F.explode(F.sequence(F.lit(0), contenders - 1)))
+    copies = distinct.withColumn("_copy", F.explode(F.sequence(F.lit(0), contenders - 1)))
 
     def add_step(waited: Column, step: Column) -> Column:
         bits = F.shiftrightunsigned(F.xxhash64("_hash", step), 64 - _FRACTION_BITS)
@@ -34,7 +37,10 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: i
     earliest = Window.partitionBy(*strata).orderBy("_time", "_hash", "_copy")
     drawn = timed.withColumn("draw_no", F.row_number().over(earliest))
     sizes = rows.groupBy(*strata).agg(F.count("*").alias("stratum_rows"))
-    others = [name for name in rows.columns if name not in strata]
-    return join_null_safe(drawn.where(F.col("draw_no") <= size), sizes, strata, "inner").select(
-        *strata, "draw_no", "stratum_rows", *others
-    )
+    winners = join_null_safe(drawn.where(F.col("draw_no") <= size), sizes, strata, "inner")
+    winners = measured_for_join(materialize(winners.drop("_copies", "_copy", "_time"), "draws"))
+
+    drawn_by, others = [*strata, "_hash"], [name for name in rows.columns if name not in strata]
+    fetched = join_null_safe(hashed, winners, drawn_by, "inner")
+    draws = fetched.groupBy(*strata, "draw_no", "stratum_rows")
+    return draws.agg(F.min(F.struct(*others)).alias("_row")).select("*", "_row.*").drop("_row")

@@ -1,10 +1,9 @@
 """Binary segmentation of series into stretches of stable level."""
 
-import heapq
 import sys
 from collections.abc import Sequence
-from statistics import median_high, median_low
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -15,6 +14,8 @@ from ratewright.operators.medians import middle_of
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_LEVELS_AT_ONCE = 128
+
 
 def stable_segments(
     rows: DataFrame, keys: Sequence[str], day: str, value: str, min_length: int, min_gain: int
@@ -31,8 +32,8 @@ def stable_segments(
 
     @F.arrow_udf("array<int>")
     def boundaries(series: pa.Array) -> pa.Array:
-        lists = (entry.values.to_numpy().tolist() for entry in series)
-        cuts = [_boundaries(values, min_length, min_gain) for values in lists]
+        arrays = (np.asarray(entry.values, np.int64) for entry in series)
+        cuts = [_boundaries(values, min_length, min_gain) for values in arrays]
         return pa.array(cuts, pa.list_(pa.int32()))
 
     points = F.col("_points")
@@ -55,38 +56,34 @@ def stable_segments(
     return segments.withColumn("median", (low + high) / 2).drop("_sorted")
 
 
-def _boundaries(values: list[int], min_length: int, min_gain: int) -> list[int]:
+def _boundaries(values: np.ndarray, min_length: int, min_gain: int) -> list[int]:
     """Where each segment starts, followed by the length of the series."""
-    twice_the_bar = min_gain * abs(median_low(values) + median_high(values))
+    ordered = np.sort(values)
+    twice_the_bar = min_gain * abs(ordered[(len(values) - 1) // 2] + ordered[len(values) // 2])
     found, pending = [0, len(values)], [(0, len(values))]
     while pending:
         start, stop = pending.pop()
-        segment = values[start:stop]
-        if len(segment) < 2 * min_length:
+        if stop - start < 2 * min_length:
             continue
-        head, tail = _prefix_costs(segment), _prefix_costs(segment[::-1])[::-1]
-        places = range(min_length, len(segment) - min_length + 1)
-        cost, place = min((head[place] + tail[place], place) for place in places)
-        if 2 * (head[-1] - cost) > twice_the_bar:
+        costs = _costs_of_cuts(values[start:stop])
+        place = min_length + int(costs[min_length : len(costs) - min_length].argmin())
+        if 2 * (costs[0] - costs[place]) > twice_the_bar:
             found.append(start + place)
             pending += [(start, start + place), (start + place, stop)]
     return sorted(found)
 
 
-def _prefix_costs(values: list[int]) -> list[int]:
-    """The cost of every prefix: the sum of its upper half less the sum of its lower half."""
-    negated_lower: list[int] = []
-    upper: list[int] = []
-    balance, costs = 0, [0]
-    for value in values:
-        if len(negated_lower) == len(upper):
-            moved = heapq.heappushpop(upper, value)
-            heapq.heappush(negated_lower, -moved)
-            balance += value - 2 * moved
-            costs.append(balance - negated_lower[0])
-        else:
-            moved = -heapq.heappushpop(negated_lower, -value)
-            heapq.heappush(upper, moved)
-            balance += 2 * moved - value
-            costs.append(balance)
-    return costs
+def _costs_of_cuts(values: np.ndarray) -> np.ndarray:
+    """The cost of both sides for a cut before each value and after the last.
+
+    The median minimises the summed distance, and one of the values always does as well. So a side
+    costs the least of its summed distances from each distinct value, which running sums give.
+    """
+    levels = np.unique(values)
+    head, tail = np.full((2, len(values) + 1), np.iinfo(np.int64).max)
+    for some in np.split(levels, range(_LEVELS_AT_ONCE, len(levels), _LEVELS_AT_ONCE)):
+        sums = np.zeros((len(some), len(values) + 1), np.int64)
+        np.cumsum(np.abs(values - some[:, None]), axis=1, out=sums[:, 1:])
+        head = np.minimum(head, sums.min(axis=0))
+        tail = np.minimum(tail, (sums[:, -1:] - sums).min(axis=0))
+    return head + tail
