@@ -4,8 +4,12 @@ Each stage takes the session, the documents that the stage before it kept, and t
 side tables ``labels`` and ``benchmark``. All but the last return the columns that they were given.
 Null and empty texts and rows without an id pass through every stage; the operators' own docstrings
 say what happens to other odd rows.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +22,7 @@ from ratewright.llm.tokenization import encode_documents
 from ratewright.llm.toxicity import drop_toxic, fit_severity
 from ratewright.llm.workspace import Workspace, checkpointed
 from ratewright.operators.frames import where_computed
+from ratewright.session import get_session
 from ratewright.sources.tables import read_table
 
 
@@ -60,7 +65,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the ``STAGES`` to the folder's documents, each reading the Parquet of the one before."""
+    """Apply the ``STAGES`` to the folder's documents, storing each result as Parquet."""
     docs = read_table(spark, sf_dir, "documents")
     *cleaning, (last_name, last_stage) = STAGES
     with Workspace() as work:
@@ -68,3 +73,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = work.store(stage(spark, docs, sf_dir), name)
             work.keep_only(docs)
         return checkpointed(last_stage(spark, docs, sf_dir), last_name)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="new folder for the encoded documents")
+    args = parser.parse_args()
+    run(get_session(), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
