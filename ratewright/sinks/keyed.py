@@ -1,8 +1,8 @@
 """A partitioned Parquet table with a unique key, which no failed write can damage.
 
 Spark overwrites a partition by deleting it first, so a job that dies then would lose rows. Here
-each partition has two slots, such as ``slot=202403a`` and ``slot=202403b``. A write overwrites
-those that are not in use, and then lists the slots now in use in a small file,
+each partition has two slots, such as ``period_slot=202403a`` and ``period_slot=202403b``. A write
+overwrites those that are not in use, and then lists the slots now in use in a small file,
 ``_versions/<n>.json``. Until that appears, readers and restarted jobs see the table as it was.
 
 The price is that a rewritten partition is stored twice, and that the folder must be read through
@@ -29,7 +29,7 @@ from ratewright.sinks.periods import ByDate
 from ratewright.sinks.versions import Versions
 from ratewright.sinks.views import renew_views
 
-_SLOT = "slot"
+_SLOT = "period_slot"
 
 
 class ConstraintError(ValueError):
