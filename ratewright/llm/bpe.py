@@ -56,10 +56,11 @@ class Tokenizer:
         ids, letters = spec["model"]["vocab"], _byte_letters()
         special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
         as_bytes = {ord(letter): byte for byte, letter in enumerate(letters)}
-        tokens = {number: token.translate(as_bytes).encode("latin-1") for token, number in ids.items()}
+        tokens = {ids[token]: token.translate(as_bytes).encode("latin-1") for token in ids}
         tokens |= {number: token.encode() for token, number in special_ids.items()}
 
-        merges = [rule.split(" ") if isinstance(rule, str) else rule for rule in spec["model"]["merges"]]
+        rules = spec["model"]["merges"]
+        merges = [rule.split(" ") if isinstance(rule, str) else rule for rule in rules]
         pairs = np.array([ids[left] << 32 | ids[right] for left, right in merges], np.int64)
         order = np.argsort(pairs)
         return cls(
@@ -81,8 +82,9 @@ class Tokenizer:
         ]
         words = pa.array(list(numbers)[len(self.special_ids) :], pa.string())
         numbers.clear()
-        specials = pa.array([[number] for number in self.special_ids.values()], pa.list_(pa.int32()))
-        by_number = pa.concat_arrays([specials, _Words(words, self).merged()])
+        merged = _Words(words, self).merged()
+        specials = pa.array([[number] for number in self.special_ids.values()], merged.type)
+        by_number = pa.concat_arrays([specials, merged])
         by_word = by_number.take(np.concatenate([np.zeros(0, np.int32), *numbered]))
         bounds = by_word.offsets.take(offsets([len(text) for text in numbered]))
         return pa.ListArray.from_arrays(bounds, by_word.values)

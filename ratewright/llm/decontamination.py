@@ -127,7 +127,7 @@ def hamming_index(fingerprints: DataFrame, search: LeakSearch) -> DataFrame:
 
 
 def within_radius(fingerprints: DataFrame, index: DataFrame, search: LeakSearch) -> DataFrame:
-    """Each row beside every ``item`` of its ``length`` within the radius, and their ``distance``."""
+    """Each row with the ``distance`` to every ``item`` of its ``length`` within the radius."""
     probes = fingerprints.select("*", _blocks(search))
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item.fingerprint")))
     met = probes.join(index, ["length", "block", "bits"]).withColumn("distance", distance)
@@ -225,7 +225,7 @@ def _bags(passages: DataFrame, weights: DataFrame, search: LeakSearch) -> DataFr
 
 
 def _fingerprints(bags: DataFrame) -> DataFrame:
-    """A bit of the ``fingerprint`` is set if shingles with over half the ``total`` weight set it."""
+    """A bit of the ``fingerprint`` is set if over half of the ``total`` weight votes for it."""
     votes = [F.expr(f"sum(weight * getbit(shingle, {bit})) AS for_{bit}") for bit in range(_BITS)]
     bits = " | ".join(f"shiftleft(bigint(2 * for_{bit} > total), {bit})" for bit in range(_BITS))
     voted = bags.groupBy("passage", "length").agg(F.sum("weight").alias("total"), *votes)
@@ -237,7 +237,7 @@ def _verified(
 ) -> DataFrame:
     both = (F.col("total") + F.col("item.total")).alias("both")
     pairs = close.select("passage", F.col("item.passage").alias("item"), "distance", both)
-    theirs = item_bags.select(F.col("passage").alias("item"), "shingle", F.col("weight").alias("due"))
+    theirs = item_bags.selectExpr("passage AS item", "shingle", "weight AS due")
     shared = pairs.join(window_bags, "passage").join(theirs, ["item", "shingle"])
     common = F.sum(F.least("weight", "due"))
     scored = shared.groupBy(*pairs.columns).agg(

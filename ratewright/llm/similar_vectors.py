@@ -52,12 +52,12 @@ def near_duplicate_vectors(vectors: DataFrame, search: GraphSearch = GraphSearch
     """Per row of ``vec_id``, ``label`` and ``embedding``, its place among its near duplicates.
 
     Vectors of one label and dimension are linked from a cosine of ``search.threshold``. The result
-    has ``vec_id``, its direct ``n_links``, the least ``vec_id`` reached as ``component_id``, whether
-    it is ``kept`` as that least one, and the lowest ``audited_recall`` of the searches it was in.
+    has ``vec_id``, its direct ``n_links``, the least ``vec_id`` reached as ``component_id``,
+    whether it is ``kept`` as that least one, and the lowest ``audited_recall`` of its searches.
 
-    A row links with nothing, and has no recall, if its id, label or vector is null, or the vector is
-    empty, zero or has a null or non-finite part. Repeated rows count as vectors of their own. Other
-    columns are ignored.
+    A row links with nothing, and has no recall, if its id, label or vector is null, or the vector
+    is empty, zero or has a null or non-finite part. Repeated rows count as vectors of their own.
+    Other columns are ignored.
     """
     embedding = F.col("embedding").cast("array<double>")
     rows = vectors.select(F.col("vec_id").cast("long"), "label", embedding.alias("embedding"))
@@ -146,7 +146,7 @@ class _Shard:
         self.floor = search.threshold - _ROUNDING_MARGIN
 
     def answer(self, asking: "_Shard", found: np.ndarray) -> float:
-        """Mark the candidates of another shard's vectors in ``found``. Returns the audit's recall."""
+        """Mark the candidates of a shard's vectors in ``found``. Returns the audit's recall."""
         beam, recall = self._audited_beam(asking)
         for rows in _batches(len(asking.nodes)):
             own = rows if asking is self else None
@@ -159,7 +159,7 @@ class _Shard:
         return self.graph.within(queries, self.floor, beam, own)
 
     def _audited_beam(self, asking: "_Shard") -> tuple[int, float]:
-        """The first beam whose mean recall per query suffices. One as wide as the shard is exact."""
+        """The first beam with enough mean recall per query. One as wide as the shard is exact."""
         queries = self._audit_queries(asking)
         truth = queries @ self.directions.T >= self.search.threshold
         queries, truth = queries[truth.any(axis=1)], truth[truth.any(axis=1)]

@@ -42,7 +42,7 @@ class TokenLedger:
     path: str
 
     def totals(self) -> DataFrame:
-        """The ``TOTALS`` of every group that has documents. A null source or language is a group."""
+        """The ``TOTALS`` of every group with documents. A null source or language is a group."""
         return self._read(self._batches(self._versions.count())[-1:], "totals", TOTALS)
 
     def rollup(self, *by: str) -> DataFrame:

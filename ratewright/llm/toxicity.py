@@ -163,7 +163,7 @@ def _telling_features(examples: DataFrame, grades: tuple[float, ...], count: int
 
 @dataclass(frozen=True)
 class _Design:
-    """A sparse matrix of counts, as ``rows`` and ``columns``, with each row's level and multiplicity."""
+    """A sparse matrix of counts as ``rows`` and ``columns``, with each row's level and copies."""
 
     rows: np.ndarray
     columns: np.ndarray

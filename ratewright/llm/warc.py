@@ -34,7 +34,12 @@ from ratewright.llm.workspace import Workspace
 from ratewright.operators.frames import join_summary, union_all
 
 MANIFEST = pa.schema(
-    {"file_name": pa.string(), "n_records": pa.int64(), "n_bytes": pa.int64(), "sha256": pa.string()}
+    {
+        "file_name": pa.string(),
+        "n_records": pa.int64(),
+        "n_bytes": pa.int64(),
+        "sha256": pa.string(),
+    }
 )
 RECORDS = pa.schema(
     {
@@ -94,8 +99,7 @@ def write_archive(
     target = Location(pages.sparkSession, folder)
     if (target / "manifest").exists():
         raise FileExistsError(f"{folder} already holds an archive")
-    payload = utf8(F.col("html"))
-    pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", payload.alias("payload"))
+    pages = pages.select(F.col("page_id").cast("long"), "url", utf8(F.col("html")).alias("payload"))
     pages = pages.withColumn("content", F.unhex(F.sha2("payload", 256)))
 
     with Workspace() as work:
@@ -181,7 +185,8 @@ def _shard_of_page(index: DataFrame, layout: ArchiveLayout) -> tuple[Column, int
     firsts = F.split(F.lit(" ".join(map(str, bounds))), " ").cast("array<long>")
 
     def bisect(shard: Column, step: Column) -> Column:
-        return F.when(F.get(firsts, shard + step - 1) <= F.col("page_id"), shard + step).otherwise(shard)
+        reached = F.get(firsts, shard + step - 1) <= F.col("page_id")
+        return F.when(reached, shard + step).otherwise(shard)
 
     steps = [1 << bit for bit in reversed(range(len(bounds).bit_length()))]
     return F.aggregate(F.lit(steps), F.lit(0), bisect), len(bounds) + 1
@@ -199,7 +204,8 @@ class _ShardWriter:
     layout: ArchiveLayout
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for part in slices(batches, "payload", _SLICE_BYTES) for row in part.to_pylist())
+        parts = slices(batches, "payload", _SLICE_BYTES)
+        rows = (row for part in parts for row in part.to_pylist())
         for shard, pages in groupby(rows, itemgetter("shard")):
             level = self.layout.compression_level
             members = (record.compressed(level) for record in self._records(pages))
@@ -214,7 +220,8 @@ class _ShardWriter:
                     first_copy = record_id(note["page_id"], content.hex(), 0)
                     original = Capture(first_copy, note["url"], date)
                     continue
-                capture = Capture(record_id(page_id, content.hex(), next(numbers)), row["url"], date)
+                own_id = record_id(page_id, content.hex(), next(numbers))
+                capture = Capture(own_id, row["url"], date)
                 record = warc_records.response(capture, row["payload"], original)
                 if page_id is not None:
                     record.headers[_PAGE_ID] = str(page_id)

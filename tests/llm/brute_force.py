@@ -47,7 +47,8 @@ def without_repeated_lines(texts):
         for doc_id, text in texts.items()
         for line_no, line in enumerate(text.split("\n"))
     }
-    first = similar_classes({key: runs(line.strip().lower(), 5) for key, line in lines.items()}, 0.8)
+    sets = {key: runs(line.strip().lower(), 5) for key, line in lines.items()}
+    first = similar_classes(sets, 0.8)
     kept = defaultdict(list)
     for key, line in lines.items():
         if first[key] == key:

@@ -37,7 +37,7 @@ def best_similarities(texts, items):
         return Counter(tuple(words[at : at + width]) for at in range(len(words) - width + 1))
 
     def weight(shingles):
-        return sum(count * math.ceil(100 / math.sqrt(uses[s] or 1)) for s, count in shingles.items())
+        return sum(math.ceil(100 / math.sqrt(uses[each] or 1)) for each in shingles.elements())
 
     items, texts = ([re.findall(r"\w+", text.lower()) for text in side] for side in (items, texts))
     uses = Counter(shingle for item in items for shingle in bag(item, min(len(item), 5)))
@@ -47,7 +47,8 @@ def best_similarities(texts, items):
         for doc_id, words in enumerate(texts):
             starts = range(max(len(words) - len(item), 0) + 1)
             windows = (bag(words[at : at + len(item)], width) for at in starts)
-            yield doc_id, item_id, max(weight(own & other) / weight(own | other) for other in windows)
+            best = max(weight(own & other) / weight(own | other) for other in windows)
+            yield doc_id, item_id, best
 
 
 def test_leaks_match_brute_force_without_python_on_executors(spark):
@@ -56,8 +57,10 @@ def test_leaks_match_brute_force_without_python_on_executors(spark):
     items += [f"{instruction} {prose(f'question {n}', 20)}" for n in range(4)]
     items.append("la di da " * 10)
     planted = [*items, *(edited(item, seed, 1) for item in items[2:6] for seed in range(3))]
-    planted += [instruction, items[3].title().replace(" ", " ,\n"), items[4][:300], "la di da " * 30]
-    texts = [f"{prose(n, n % 3 * 9)} {text} {prose(-n, n % 2 * 9)}" for n, text in enumerate(planted)]
+    planted += [instruction, items[3].title().replace(" ", " ,\n"), items[4][:300], items[-1] * 3]
+    texts = [
+        f"{prose(n, n % 3 * 9)} {text} {prose(-n, n % 2 * 9)}" for n, text in enumerate(planted)
+    ]
     texts += [items[3].rsplit(" ", 4)[0], f"{items[2]} {items[3]}", prose("clean", 200)]
 
     benchmark = frame_of(spark, ITEMS, *enumerate(items))

@@ -7,6 +7,7 @@ from tests.llm.brute_force import least_reachable
 from tests.support import assert_same_rows, frame_of
 
 COLUMNS = "vec_id long, label int, embedding array<double>"
+POOR_GRAPHS = GraphSearch(shard_size=300, degree=4, build_beam=8, first_beam=1, min_recall=1)
 
 
 def unit(vectors):
@@ -27,7 +28,7 @@ def test_the_graph_alone_recalls_planted_neighbours():
 
 @pytest.mark.parametrize(
     "search",
-    [GraphSearch(), GraphSearch(shard_size=300, degree=4, build_beam=8, first_beam=1, min_recall=1)],
+    [GraphSearch(), POOR_GRAPHS],
     ids=["one shard", "many shards and a beam that has to widen"],
 )
 def test_links_and_components_match_brute_force(spark, search):
@@ -35,7 +36,8 @@ def test_links_and_components_match_brute_force(spark, search):
     lone = unit(random.normal(size=(900, 24)))
     crowd = lone[0] + random.normal(0, 0.005, (450, 24))
     borderline = np.repeat(lone[1:41], 4, axis=0) + random.normal(0, 0.03, (160, 24))
-    vectors = random.permutation(np.vstack([lone, crowd, borderline, lone[[50] * 30], 3 * lone[60:70]]))
+    copies, multiples = lone[[50] * 30], 3 * lone[60:70]
+    vectors = random.permutation(np.vstack([lone, crowd, borderline, copies, multiples]))
     labels = (np.arange(len(vectors)) % 4 == 0).astype(int)
     linked = (unit(vectors) @ unit(vectors).T >= 0.98) & (labels[:, None] == labels)
     np.fill_diagonal(linked, False)
@@ -53,8 +55,8 @@ def test_odd_rows(spark):
     rows = [(n, 1, vector) for n, vector in enumerate(unusable * 2, start=10)]
     rows += [(30, None, [1.0, 1.0]), (31, None, [1.0, 1.0]), (None, 1, [1.0, 1.0])]
     rows += [(32, 2, [1.0, 1.0]), (33, 1, [1.0, 1.0, 0.0]), (34, 1, [-1.0, -1.0]), (35, 1, [5.0])]
-    alike = [(1, 1, [1.0, 1.0]), (1, 1, [1.0, 1.0]), (2, 1, [1e300, 1e300]), (3, 1, [1e-310, 1e-310])]
-    table = frame_of(spark, f"{COLUMNS}, node int, kept int", *((*row, 0, 0) for row in rows + alike))
+    alike = [(n, 1, [part, part]) for n, part in [(1, 1.0), (1, 1.0), (2, 1e300), (3, 1e-310)]]
+    table = frame_of(spark, COLUMNS, *rows, *alike).selectExpr("*", "0 AS node", "0 AS kept")
     expected = [(n, 0, n, True) for n, *_ in rows] + [(n, 3, 1, n == 1) for n, *_ in alike]
     assert_same_rows(near_duplicate_vectors(table).drop("audited_recall"), expected)
 

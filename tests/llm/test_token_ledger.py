@@ -35,12 +35,17 @@ def recount(standard, tokenizer, rows):
 
 def test_inserts_revisions_and_deletes_keep_the_totals_right(spark, ledger):
     first = [(1, "web", "en", "v1", 10), (2, "web", "en", "v1", 20), (3, "code", None, "v1", 5)]
-    ledger.commit("crawl", counts(spark, *first, (1, "web", "en", "v2", 9), (2, "web", "en", "v2", 7)))
+    recounted = [(1, "web", "en", "v2", 9), (2, "web", "en", "v2", 7)]
+    ledger.commit("crawl", counts(spark, *first, *recounted))
     revised = counts(spark, (1, "web", "de", "v1", 12), (3, "code", None, "v1", 6))
     ledger.commit("clean-up", revised, ids(spark, 2, 2, 3, 99, None))
     assert_same_rows(
         ledger.totals(),
-        [("web", "de", "v1", 1, 12, 48), ("web", "en", "v2", 1, 9, 36), ("code", None, "v1", 1, 6, 24)],
+        [
+            ("web", "de", "v1", 1, 12, 48),
+            ("web", "en", "v2", 1, 9, 36),
+            ("code", None, "v1", 1, 6, 24),
+        ],
     )
     ledger.commit("take-down", deleted=ids(spark, 1, 2))
     assert_same_rows(ledger.rollup(), [("v1", 1, 6, 24)])
@@ -64,7 +69,8 @@ def test_of_two_overlapping_commits_the_later_is_refused(spark, ledger):
 
 
 def test_odd_rows_all_count(spark, ledger, tokenizer, standard):
-    ledger.commit("odd", token_counts(odd_documents(spark, "source", "lang", "n_tokens"), tokenizer))
+    docs = odd_documents(spark, "source", "lang", "n_tokens")
+    ledger.commit("odd", token_counts(docs, tokenizer))
     rows = [(text, "source", "lang") for _, text in ODD_ROWS]
     assert_same_rows(ledger.totals(), recount(standard, tokenizer, rows))
 

@@ -22,7 +22,8 @@ PIECES = st.sampled_from(
 @given(st.lists(st.lists(PIECES, max_size=30).map("".join), max_size=5))
 def test_encoding_equals_the_standard_library(tokenizer, standard, texts):
     ids = tokenizer.encode(pa.array(texts, pa.string()))
-    assert ids.to_pylist() == [standard.encode(text, add_special_tokens=False).ids for text in texts]
+    expected = [standard.encode(text, add_special_tokens=False).ids for text in texts]
+    assert ids.to_pylist() == expected
     assert tokenizer.decode(ids).to_pylist() == texts
 
 
@@ -49,7 +50,8 @@ def test_the_query_matches_the_standard_library(spark, small, standard):
     for doc_id, text, *_ in stored_rows(small, "documents"):
         ids = standard.encode(text, add_special_tokens=False).ids
         contents = struct.pack(f"<{len(ids)}I", *ids), standard.decode(ids, False).encode()
-        expected.append((doc_id, len(ids), *(hashlib.sha256(data).hexdigest() for data in contents)))
+        digests = (hashlib.sha256(data).hexdigest() for data in contents)
+        expected.append((doc_id, len(ids), *digests))
     assert_same_rows(queries.bpe_round_trip(spark, small), expected)
 
 

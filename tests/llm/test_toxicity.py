@@ -66,4 +66,5 @@ def test_odd_rows_are_harmless(spark, model):
 def test_with_nothing_to_learn_all_texts_are_graded_alike(spark, texts, grades, severities):
     docs = documents(spark, texts)
     graded = grade_severity(docs, fit_severity(docs, frame_of(spark, LABELS, *enumerate(grades))))
-    assert [row.expected_severity for row in graded.collect()] == pytest.approx(severities, abs=0.01)
+    found = [row.expected_severity for row in graded.collect()]
+    assert found == pytest.approx(severities, abs=0.01)

@@ -37,7 +37,9 @@ def test_files_are_sorted_rolled_listed_and_the_same_for_any_partitioning(spark,
     assert len({name.split("-")[1] for name in files}) == 4 < len(files)
     assert max(map(len, files.values())) <= SMALL_FILES.max_file_bytes
     listed = {row.file_name: (row.n_bytes, row.sha256) for row in manifest}
-    assert listed == {name: (len(data), hashlib.sha256(data).hexdigest()) for name, data in files.items()}
+    assert listed == {
+        name: (len(data), hashlib.sha256(data).hexdigest()) for name, data in files.items()
+    }
     in_order = re.findall(rb"\r\nPage-ID: (\d+)", gzip.decompress(b"".join(files.values())))
     assert list(map(int, in_order)) == list(range(200))
 
@@ -58,8 +60,8 @@ def test_odd_pages(spark, tmp_path):
         ((5, "http://x/long", LONG), ("response", None)),
         ((5, "http://x/long", LONG), ("revisit", 5)),
     ]
-    pages = frame_of(spark, f"{COLUMNS}, payload int, shard int", *((*page, 0, 0) for page, _ in rows))
-    write_archive(pages, str(tmp_path), SMALL_FILES)
+    pages = frame_of(spark, COLUMNS, *(page for page, _ in rows))
+    write_archive(pages.selectExpr("*", "0 AS payload", "0 AS shard"), str(tmp_path), SMALL_FILES)
     expected = [(page_id, html or "", *kind) for (page_id, _, html), kind in rows]
     assert_same_rows(read_back(spark, tmp_path), expected)
 
