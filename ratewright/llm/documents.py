@@ -55,4 +55,5 @@ def total_bytes(docs: DataFrame) -> int:
 
 
 def _identity() -> tuple[Column, Column]:
-    return F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("variant")
+    variant = F.shiftrightunsigned(F.xxhash64("text"), 32)
+    return F.col("doc_id").cast("long").alias("doc_id"), variant.alias("variant")

@@ -16,16 +16,14 @@ PARCELS = "destination long, records binary"
 
 
 def pack(records: np.ndarray) -> bytes:
-    return records.view(np.uint8).reshape(len(records), records.itemsize).T.tobytes()
+    return records.view(np.uint8).reshape(len(records), records.itemsize).T.copy().tobytes()
 
 
 def unpack(packed: Iterable[bytes], dtype: np.dtype) -> np.ndarray:
     """The records of several results of ``pack``, in order."""
     width = dtype.itemsize
     planes = [np.frombuffer(one, np.uint8).reshape(width, len(one) // width) for one in packed]
-    rows = np.empty((sum(one.shape[1] for one in planes), width), np.uint8)
-    if planes:
-        np.concatenate([one.T for one in planes], out=rows)
+    rows = np.concatenate([np.empty((0, width), np.uint8), *(one.T.copy() for one in planes)])
     return rows.reshape(-1).view(dtype)
 
 

@@ -8,6 +8,8 @@ Neither changes the result:
   repeats nothing and is left out.
 - The other windows are gathered into passages, which are cut at places that their content decides.
   Equal passages are sorted once, on behalf of the first document that has them.
+
+The distinct passages are narrowed once more in the same way, as if they were the documents.
 """
 
 from collections.abc import Iterator
@@ -22,15 +24,15 @@ from ratewright.llm.arrays import lengths, mix, offsets, ranges, run_starts, sli
 from ratewright.llm.documents import IDENTITY, identified, total_bytes, unwrapped, utf8
 from ratewright.llm.sieve import Columns, shared_keys
 from ratewright.llm.spans import cut_spans
-from ratewright.llm.suffix_array import repeated_stretches
+from ratewright.llm.suffix_array import repeated_spans
 from ratewright.llm.workspace import Workspace
-from ratewright.operators.frames import join_summary
 
 _WORD = 8
 _SLICE_BYTES = 1 << 17
-_ANCHORS_PER_PASSAGE = 8
+# How many anchors a passage spans on average, in the first and the second narrowing.
+_ANCHORS_PER_PASSAGE = (8, 4)
 _MAX_WINDOWS_PER_PASSAGE = 4096
-_FIELDS = {"doc_id": np.int64, "variant": np.int32, "start": np.int32, "windows": np.int32}
+_FIELDS = {"doc_id": np.int64, "variant": np.int64, "start": np.int32, "windows": np.int32}
 
 
 def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -48,33 +50,61 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
         raise ValueError(f"length must be at least {_WORD}")
     texts = identified(docs).withColumn("text", utf8(F.col("text")))
     with Workspace() as work:
-        suspects = work.store(_suspect_windows(texts, length), "windows")
-        passages = work.store(_passages(texts, suspects, length), "passages")
-        work.release(suspects)
-        owners = passages.groupBy("text").agg(F.min("doc_id").alias("owner"))
-        owners = work.store(owners, "owners")
-        stretches = work.store(repeated_stretches(work, owners, length), "stretches")
-        rows = cut_spans(docs, _spans(passages, owners, stretches))
+        narrowings = []
+        for anchors in _ANCHORS_PER_PASSAGE:
+            texts, occurrences = _narrowed(work, texts, length, anchors)
+            narrowings.append(occurrences)
+            work.keep_only(texts, *narrowings)
+        spans = work.store(repeated_spans(work, texts, length), "repeats")
+        for occurrences in reversed(narrowings):
+            spans = _in_place(spans, occurrences)
+        rows = cut_spans(docs, spans)
     counts = {name: F.col(name) for name in ("n_removed", "n_spans")}
     return unwrapped(rows, kept_bytes=F.col("kept"), **counts)
 
 
+def _narrowed(
+    work: Workspace, texts: DataFrame, length: int, anchors: int
+) -> tuple[DataFrame, DataFrame]:
+    """The distinct passages that may repeat something, and the places where each one occurs.
+
+    A passage has the ``doc_id`` of its ``owner``, the first to have it, and its own ``variant``.
+    """
+    suspects = work.store(_suspect_windows(texts, length, anchors), "windows")
+    passages = work.store(_passages(texts, suspects, length), "passages")
+    work.release(suspects)
+    distinct = passages.groupBy("text").agg(F.min("doc_id").alias("doc_id"))
+    distinct = work.store(distinct.withColumn("variant", F.monotonically_increasing_id()), "texts")
+    numbered = distinct.withColumnsRenamed({"doc_id": "owner", "variant": "passage"})
+    occurrences = passages.join(numbered, "text").withColumn("size", F.octet_length("text"))
+    return distinct, work.store(occurrences.drop("text"), "occurrences")
+
+
+def _in_place(spans: DataFrame, occurrences: DataFrame) -> DataFrame:
+    """A passage's owner loses the ``spans`` that were found in it; later documents lose it all."""
+    found = spans.select(F.col("variant").alias("passage"), "start", "stop")
+    own = occurrences.where("doc_id = owner").join(found, "passage")
+    later = occurrences.where("doc_id > owner").selectExpr("*", "0 AS start", "size AS stop")
+    ends = ((F.col("offset") + F.col(end)).alias(end) for end in ("start", "stop"))
+    return own.unionByName(later).select(*IDENTITY, *ends)
+
+
 def _anchor_bytes(length: int) -> int:
     """About two thirds of a window: longer anchors are more, and shorter ones recur by chance."""
     return max(2 * length // 3 // _WORD, 1) * _WORD
 
 
-def _suspect_windows(texts: DataFrame, length: int) -> DataFrame:
+def _suspect_windows(texts: DataFrame, length: int, anchors: int) -> DataFrame:
     """Per document, its ``runs`` of windows whose anchor also occurs elsewhere.
 
     A run is one integer: its start in the upper half, then its length and whether to cut before it.
     """
     expected = 2 * total_bytes(texts) // (length - _anchor_bytes(length) + 2)
     shared = shared_keys(texts, IDENTITY, partial(_anchors, length=length), _FIELDS, expected)
-    cut = (F.col("key") % _ANCHORS_PER_PASSAGE == 0).cast("long")
+    cut = (F.col("key") % anchors == 0).cast("long")
     run = F.shiftleft(F.col("start").cast("long"), 32) + F.col("windows").cast("long") * 2 + cut
     runs = shared.select(*IDENTITY, run.alias("run")).repartition(*IDENTITY)
-    return runs.groupBy(*IDENTITY).agg(F.sort_array(F.collect_set("run")).alias("runs"))
+    return runs.groupBy(*IDENTITY).agg(F.sort_array(F.collect_list("run")).alias("runs"))
 
 
 def _anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[Columns]:
@@ -126,7 +156,7 @@ def _passages(texts: DataFrame, suspects: DataFrame, length: int) -> DataFrame:
             yield located.append_column("text", passages)
 
     return texts.join(suspects, list(IDENTITY)).mapInArrow(
-        extract, "doc_id long, variant int, offset long, text binary"
+        extract, "doc_id long, variant long, offset long, text binary"
     )
 
 
@@ -134,6 +164,8 @@ def _passage_bounds(runs: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndar
     """Each passage's document, its first window, and the window after its last."""
     document = np.repeat(np.arange(len(runs)), runs.value_lengths().to_numpy())
     packed = runs.flatten().to_numpy()
+    once = run_starts(document) | run_starts(packed)
+    document, packed = document[once], packed[once]
     starts = packed >> 32
     stops = starts + ((packed & 0xFFFFFFFF) >> 1)
     opens = run_starts(document) | (packed & 1 == 1) | (starts != np.roll(stops, 1))
@@ -143,14 +175,3 @@ def _passage_bounds(runs: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndar
     first = np.repeat(starts, parts) + ranges(0, parts) * _MAX_WINDOWS_PER_PASSAGE
     beyond = np.minimum(first + _MAX_WINDOWS_PER_PASSAGE, np.repeat(stops, parts))
     return np.repeat(document, parts), first, beyond
-
-
-def _spans(passages: DataFrame, owners: DataFrame, stretches: DataFrame) -> DataFrame:
-    """A passage's owner loses the stretches that were found in it; later documents lose it all."""
-    found = stretches.groupBy("text").agg(F.collect_list(F.struct("start", "stop")).alias("found"))
-    whole = F.struct(F.lit(0).alias("start"), F.octet_length("text").alias("stop"))
-    lost = F.when(F.col("doc_id") > F.col("owner"), F.array(whole)).otherwise(F.col("found"))
-    judged = join_summary(passages, owners.join(found, "text", "left"), ["text"])
-    return judged.select(*IDENTITY, "offset", F.inline(lost)).select(
-        *IDENTITY, *((F.col("offset") + F.col(end)).alias(end) for end in ("start", "stop"))
-    )

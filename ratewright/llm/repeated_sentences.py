@@ -24,7 +24,7 @@ _SLICE_BYTES = 1 << 20
 _FIELDS = {
     "digest": np.int64,
     "doc_id": np.int64,
-    "variant": np.int32,
+    "variant": np.int64,
     "start": np.int32,
     "stop": np.int32,
 }

@@ -19,6 +19,8 @@ Columns = dict[str, np.ndarray]
 
 _RECORDS_PER_CHUNK = 1 << 19
 _RECORDS_PER_HOME = 1 << 18
+# Homes are hashed to tasks, which evens out only if each task gets several.
+_HOMES_PER_TASK = 4
 
 
 def shared_keys(
@@ -31,20 +33,21 @@ def shared_keys(
     """The ``key`` and ``fields`` of every record that shares its key with another.
 
     ``extract`` turns batches of ``rows`` into columns: ``key``, a well-mixed unsigned 64-bit hash,
-    and the ``fields``. Keys are shortened to suit ``expected_records``, so that at any size about
+    and the ``fields``. Keys are shortened to suit ``expected_records``, so that at any size at most
     one record in 16,000 passes by chance. Callers confirm what they find.
 
-    A key that repeats within one task's chunk is settled apart from the rest, and sends only one
-    witness to its home. A hot key therefore never gathers in one place. Rows are read in ``order``,
-    so that a task that is run again cuts the same chunks.
+    A key that repeats within one task's chunk needs no other chunk to prove it. Its records go to a
+    home that depends on the chunk, and only one witness goes to its own, so a hot key never gathers
+    in one place. Rows are read in ``order``, so that a task that is run again cuts the same chunks.
     """
-    homes = expected_records // _RECORDS_PER_HOME + 1
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    homes = max(expected_records // _RECORDS_PER_HOME, _HOMES_PER_TASK * tasks)
     layout = np.dtype([("key", np.int64), *fields.items(), ("witness", bool)])
     shown = pa.schema((name, pa.from_numpy_dtype(layout[name])) for name in ("key", *fields))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(extract(batches)):
-            yield from _parcels(_records(chunk, layout, homes))
+            yield _parcels(_records(chunk, layout, homes), homes)
 
     def sift(parcels: pa.Table) -> pa.Table:
         records = receive(parcels, layout)
@@ -71,23 +74,20 @@ def _records(chunk: list[Columns], layout: np.dtype, homes: int) -> np.ndarray:
     """One array of records, whose keys are their home's number above 32 bits of the hash."""
     columns = {name: np.concatenate([part[name] for part in chunk]) for name in chunk[0]}
     hashes = columns["key"]
-    columns["key"] = ((hashes >> 32) % homes << 32) | (hashes & 0xFFFFFFFF)
+    columns["key"] = ((hashes >> 32) * homes >> 32 << 32) | (hashes & 0xFFFFFFFF)
     records = np.zeros(len(hashes), layout)
     for name, values in columns.items():
         records[name] = values
     return records
 
 
-def _parcels(records: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _parcels(records: np.ndarray, homes: int) -> pa.RecordBatch:
     repeated, examples = _repeats(records["key"])
-    witnesses = records[examples]
-    witnesses["witness"] = True
-    travelling = np.concatenate([np.compress(~repeated, records), witnesses])
-    yield send(travelling, travelling["key"] >> 32)
-
-    settled = np.compress(repeated, records)
-    place_of_their_own = -1 - (xxh3_64_intdigest(settled.tobytes()) >> 2)
-    yield send(settled, np.full(len(settled), place_of_their_own))
+    detours = repeated * (xxh3_64_intdigest(records.view(np.uint8)) % homes)
+    travelling = np.take(records, np.concatenate([np.arange(len(records)), examples]))
+    travelling["witness"][len(records) :] = True
+    destinations = (travelling["key"] >> 32) + np.pad(detours, (0, len(examples)))
+    return send(travelling, destinations % homes)
 
 
 def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

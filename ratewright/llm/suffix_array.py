@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.llm.arrays import dense_ranks, lengths, offsets, run_starts, slices
+from ratewright.llm.documents import IDENTITY
 from ratewright.llm.parcels import PARCELS, pack, receive, send, unpack
 from ratewright.llm.workspace import Workspace
 
@@ -40,11 +41,11 @@ _NAMED = np.dtype([("position", np.int32), ("name", _NAME)])
 _POSITION = np.dtype(np.int32)
 
 
-def repeated_stretches(work: Workspace, strings: DataFrame, length: int) -> DataFrame:
+def repeated_spans(work: Workspace, strings: DataFrame, length: int) -> DataFrame:
     """Where strings repeat ``length`` bytes of a string with a lesser owner.
 
-    ``strings`` has the bytes ``text`` and an integer ``owner``. The result has ``text`` and the
-    offsets ``start`` and ``stop`` of each run of such repeats. It reads tables of ``work``.
+    ``strings`` has the bytes ``text``, its owner ``doc_id`` and a ``variant``. The result has those
+    two and the offsets ``start`` and ``stop`` of each run of repeats. It reads tables of ``work``.
     """
     blocks = work.store(_blocks(strings, length), "blocks")
     splitters = strings.sparkSession.sparkContext.broadcast(_splitters(blocks, length))
@@ -67,10 +68,13 @@ class _Block:
 
     def __init__(self, row: dict):
         self.row = row
-        self.text = np.frombuffer(row["text"], np.uint8)
-        self.sizes = np.frombuffer(row["sizes"], np.int64)
+        self.sizes = self.per_string("sizes")
         self.bounds = offsets(self.sizes)
 
+    @cached_property
+    def text(self) -> np.ndarray:
+        return np.frombuffer(self.row["text"], np.uint8)
+
     @classmethod
     def each(cls, batches: Iterator[pa.RecordBatch]) -> Iterator["_Block"]:
         for batch in batches:
@@ -102,8 +106,8 @@ class _Block:
         names[self.positions(unit, width)] = unpack([self.row[_names_column(unit, width)]], _NAME)
         return names
 
-    def owners(self) -> np.ndarray:
-        return np.repeat(np.frombuffer(self.row["owners"], np.int64), self.sizes)
+    def per_string(self, column: str) -> np.ndarray:
+        return np.frombuffer(self.row[column], np.int64)
 
     def records(self, sort: "_Sort", positions: np.ndarray, layout: np.dtype) -> np.ndarray:
         records = np.zeros(len(positions), layout)
@@ -212,14 +216,14 @@ def _blocks(strings: DataFrame, length: int) -> DataFrame:
             block = {
                 "text": b"".join(texts),
                 "sizes": sizes.tobytes(),
-                "owners": batch["owner"].to_numpy().tobytes(),
+                **{name: batch[name].to_numpy().tobytes() for name in IDENTITY},
                 "suffixes": int((sizes - length + 1).sum()),
             }
             yield pa.RecordBatch.from_pylist([block])
 
     long_enough = strings.where(F.octet_length("text") >= length)
-    blocks = long_enough.select("text", F.col("owner").cast("long")).mapInArrow(
-        assemble, "text binary, sizes binary, owners binary, suffixes long"
+    blocks = long_enough.mapInArrow(
+        assemble, "text binary, sizes binary, doc_id binary, variant binary, suffixes long"
     )
     return blocks.withColumn("block", F.monotonically_increasing_id())
 
@@ -231,7 +235,8 @@ def _splitters(blocks: DataFrame, length: int) -> np.ndarray:
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _Block.each(batches):
-            positions, random = block.positions(1, length), np.random.default_rng(block.row["block"])
+            positions = block.positions(1, length)
+            random = np.random.default_rng(block.row["block"])
             drawn = random.choice(positions, random.binomial(len(positions), 1 / stride))
             yield pa.record_batch({"prefixes": [block.prefixes(drawn, length).tobytes()]})
 
@@ -294,7 +299,7 @@ def _repeats(blocks: DataFrame, sort: _Sort, splitters: Broadcast) -> DataFrame:
         for block in _Block.each(batches):
             positions, key_ranges, hot = _locate(block, sort, splitters.value)
             records = block.records(sort, positions, layout)
-            records["owner"] = block.owners()[positions]
+            records["owner"] = np.repeat(block.per_string("doc_id"), block.sizes)[positions]
             # Hot prefixes are compared within their block, and only its least owner's go further.
             yield send(records[hot], np.full(hot.sum(), -1 - block.row["block"]))
             travels = ~hot
@@ -312,14 +317,13 @@ def _repeats(blocks: DataFrame, sort: _Sort, splitters: Broadcast) -> DataFrame:
         opens |= np.isin(positions, block.bounds)
         starts, stops = positions[opens], positions[np.roll(opens, -1)] + sort.width
         string = np.searchsorted(block.bounds, starts, side="right") - 1
-        begins, ends = block.bounds[string], block.bounds[string + 1]
-        texts = pa.array([block.row["text"][a:b] for a, b in zip(begins, ends)], pa.binary())
-        return pa.table({"text": texts, "start": starts - begins, "stop": stops - begins})
+        extents = {"start": starts - block.bounds[string], "stop": stops - block.bounds[string]}
+        return pa.table({name: block.per_string(name)[string] for name in IDENTITY} | extents)
 
     found = blocks.mapInArrow(deal, PARCELS).groupBy("destination").applyInArrow(compare, PARCELS)
-    strings = blocks.select("block", "text", "sizes")
+    strings = blocks.select("block", "sizes", *IDENTITY)
     both = strings.groupBy("block").cogroup(found.groupBy("destination"))
-    return both.applyInArrow(report, "text binary, start long, stop long")
+    return both.applyInArrow(report, "doc_id long, variant long, start long, stop long")
 
 
 def _has_lesser_owner(ranks: np.ndarray, owners: np.ndarray) -> np.ndarray:

@@ -47,8 +47,8 @@ class Workspace:
         for table in tables:
             self._folders.pop(table).remove()
 
-    def keep_only(self, table: DataFrame) -> None:
-        self.release(*(other for other in self._folders if other is not table))
+    def keep_only(self, *tables: DataFrame) -> None:
+        self.release(*(self._folders.keys() - tables))
 
 
 def _store(rows: DataFrame, folder: Location) -> DataFrame:
