@@ -8,7 +8,7 @@ one in a random order of its own. Two sets then agree in a bin as often as their
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -26,10 +26,18 @@ class Shingles(NamedTuple):
     hashes: np.ndarray
     counts: np.ndarray
 
-    def sets(self) -> list[np.ndarray]:
-        """Each text's distinct hashes, sorted."""
-        parts = map(np.sort, np.split(self.hashes, offsets(self.counts)[1:-1]))
-        return [part[run_starts(part)] for part in parts]
+    def parts(self) -> list[np.ndarray]:
+        """Each text's hashes."""
+        return [self.hashes[a:b] for a, b in pairwise(offsets(self.counts).tolist())]
+
+    def distinct(self) -> "Shingles":
+        """Each text's hashes without repeats. This sorts them in place."""
+        for part in self.parts():
+            part.sort()
+        bounds, first = offsets(self.counts), run_starts(self.hashes)
+        first[bounds[:-1][self.counts > 0]] = True
+        kept = np.flatnonzero(first)
+        return Shingles(self.hashes[kept], np.diff(kept.searchsorted(bounds)))
 
 
 Shingler = Callable[[list[bytes]], Shingles]
@@ -42,8 +50,7 @@ def word_shingles(texts: list[bytes], width: int) -> Shingles:
     counts = lengths(split)
     padded = np.zeros(len(words) + len(texts) * width, np.uint64)
     padded[ranges(offsets(counts + width)[:-1], counts)] = words
-    sets = _runs(padded, counts, width).sets()
-    return Shingles(np.concatenate(sets), lengths(sets))
+    return _runs(padded, counts, width).distinct()
 
 
 def character_shingles(texts: list[bytes], width: int) -> Shingles:

@@ -5,9 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewright.llm.documents import IDENTITY, identified, unwrapped, with_findings
+from ratewright.llm.documents import IDENTITY, unwrapped, with_findings
 from ratewright.llm.minhash import Banding, word_shingles
-from ratewright.llm.similar_texts import Likeness, similarity_classes
+from ratewright.llm.similar_texts import PLACE, Likeness, similarity_classes
 from ratewright.llm.workspace import Workspace, checkpointed
 
 # Misses one pair in 17,000 at a similarity of 0.8, and one in four million at 0.85.
@@ -28,8 +28,11 @@ def near_duplicate_groups(
     A text shorter than a shingle is one shingle. A null or blank text has none and is linked with
     nothing. A row without a ``doc_id`` is not read: it is kept, with null in the other columns.
     """
-    classes = _classes(docs, threshold, shingle_words, banding)
-    groups = classes.select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
+    with Workspace() as work:
+        classes = similarity_classes(work, docs, _likeness(threshold, shingle_words, banding))
+        placed = classes.sizes.join(classes.grouped.distinct(), list(PLACE), "left")
+        component = F.coalesce("first.doc_id", "doc_id").alias("component_id")
+        groups = checkpointed(placed.select("doc_id", "n_shingles", component), "near-duplicates")
     doc_id = F.col("doc_id")
     unread = docs.where(doc_id.isNull() | F.col("text").isNull()).select(
         doc_id, F.when(doc_id.isNotNull(), 0).alias("n_shingles"), doc_id.alias("component_id")
@@ -47,15 +50,13 @@ def drop_near_duplicates(
 
     Of rows that agree in ``doc_id`` and text, any one stays. All rows without a ``doc_id`` stay.
     """
-    classes = _classes(docs, threshold, shingle_words, banding)
-    copies = classes.where(F.struct(*IDENTITY) != F.col("first")).distinct()
+    with Workspace() as work:
+        classes = similarity_classes(work, docs, _likeness(threshold, shingle_words, banding))
+        copies = checkpointed(classes.repeats().distinct(), "near-duplicates")
     named = F.col("doc_id").isNotNull()
     kept = with_findings(docs.where(named), copies).where(F.col("first").isNull())
     return unwrapped(kept.dropDuplicates(list(IDENTITY))).union(docs.where(~named))
 
 
-def _classes(docs: DataFrame, threshold: float, shingle_words: int, banding: Banding) -> DataFrame:
-    likeness = Likeness(partial(word_shingles, width=shingle_words), threshold, banding)
-    with Workspace() as work:
-        classes = similarity_classes(work, identified(docs), IDENTITY, likeness)
-        return checkpointed(classes, "near-duplicates")
+def _likeness(threshold: float, shingle_words: int, banding: Banding) -> Likeness:
+    return Likeness(partial(word_shingles, width=shingle_words), threshold, banding)

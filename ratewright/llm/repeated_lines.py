@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewright.llm.documents import IDENTITY, identified, unwrapped, with_findings
+from ratewright.llm.documents import IDENTITY, unwrapped, with_findings
 from ratewright.llm.minhash import Banding, character_shingles
 from ratewright.llm.similar_texts import Likeness, similarity_classes
 from ratewright.llm.workspace import Workspace, checkpointed
@@ -13,8 +13,6 @@ from ratewright.llm.workspace import Workspace, checkpointed
 # Finds 99.8% of the pairs at a similarity of 0.8, and all but one in four million at 0.9.
 LINE_BANDING = Banding(bands=20, rows=6)
 
-_LINE = (*IDENTITY, "line_no")
-
 
 def remove_repeated_lines(
     docs: DataFrame,
@@ -32,12 +30,8 @@ def remove_repeated_lines(
     loses all its lines has an empty text. See ``documents`` for other odd rows.
     """
     likeness = Likeness(partial(character_shingles, width=shingle_chars), threshold, banding)
-    lines = identified(docs).select(
-        *IDENTITY, F.posexplode(F.split("text", "\n")).alias("line_no", "text")
-    )
     with Workspace() as work:
-        classes = similarity_classes(work, lines, _LINE, likeness)
-        repeats = classes.where(F.struct(*_LINE) != F.col("first"))
+        repeats = similarity_classes(work, docs, likeness, by_line=True).repeats()
         per_document = repeats.groupBy(*IDENTITY).agg(F.collect_set("line_no").alias("removed"))
         removals = checkpointed(per_document, "repeated-lines")
 

@@ -15,23 +15,36 @@ links that unite something; its work is that of the strays times the members of
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
+from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from ratewright.llm.arrays import lengths, mix, offsets, slices
+from ratewright.llm.arrays import lengths, mix, ranges, slices
+from ratewright.llm.documents import IDENTITY, identified, utf8
 from ratewright.llm.minhash import Banding, Shingler
 from ratewright.llm.sieve import Columns, shared_keys
 from ratewright.llm.union_find import LINKS, union_components
 from ratewright.llm.workspace import Workspace
 from ratewright.operators.frames import join_summary
 
-_SLICE_BYTES = 1 << 17
-_SHINGLES_PER_BLOCK = 1 << 18
+# Where a text stands. A document that is compared whole is its own line 0.
+PLACE = (*IDENTITY, "line_no")
+
+_DIGEST = ("digest_high", "digest_low")
+_TILE = ("bucket", "low", "high")
+_SLICE_BYTES = 1 << 16
 _BAND_KEY_BYTES = 5
+# A block of a tile holds about this many shingles, and each member counts for some at least.
+_SHINGLES_PER_BLOCK = 1 << 18
+_LEAST_WEIGHT = 128
 
 
 @dataclass(frozen=True)
@@ -47,68 +60,87 @@ class Likeness:
             raise ValueError("threshold must be above 0 and at most 1")
 
     def sets(self, texts: pa.Array) -> list[np.ndarray]:
-        return self.shingler(texts.to_pylist()).sets()
+        return self.shingler(texts.to_pylist()).distinct().parts()
 
     def reached(self, common: np.ndarray, union: np.ndarray) -> np.ndarray:
         """Decided in integers, so that a pair exactly at the threshold is alike."""
-        ratio = Fraction(self.threshold).limit_denominator(10_000)
-        return common * ratio.denominator >= union * ratio.numerator
+        return common * self._ratio.denominator >= union * self._ratio.numerator
+
+    @cached_property
+    def _ratio(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(10_000)
+
+
+class Classes(NamedTuple):
+    """Two tables by ``PLACE``, with a row for each row of the input.
+
+    ``sizes`` has every text's ``n_shingles``. ``grouped`` has the texts that are like another, each
+    with ``first``, the least place that a chain of alike texts reaches.
+    """
+
+    sizes: DataFrame
+    grouped: DataFrame
+
+    def repeats(self) -> DataFrame:
+        """The texts that are not the first of their class."""
+        return self.grouped.where(F.struct(*PLACE) != F.col("first"))
 
 
 def similarity_classes(
-    work: Workspace, items: DataFrame, keys: Sequence[str], likeness: Likeness
-) -> DataFrame:
-    """For each row of ``keys`` and ``text``: its keys, ``n_shingles``, and the struct ``first``.
+    work: Workspace, docs: DataFrame, likeness: Likeness, by_line: bool = False
+) -> Classes:
+    """Group whole documents, or their lines. A text without shingles is like no other.
 
-    ``first`` holds the least keys that a chain of alike texts reaches. A text without shingles is
-    like no other. The result reads tables of ``work``, so store it before that ends.
+    The results read tables of ``work``, so store what is needed of them before that ends.
     """
-    items = items.select(*keys, F.col("text").cast("binary").alias("text"))
-    sketches = work.store(_sketches(items, likeness), "sketches")
-    nodes = work.store(_distinct_texts(sketches, keys), "nodes")
-    members = work.store(_bucket_members(nodes, likeness.banding), "members")
-    texts = work.store(_texts_of(members, nodes, items, keys), "texts")
+    docs = identified(docs)
+    sketches = work.store(_sketches(docs, likeness, by_line), "sketches")
+    copies = work.store(_copies(sketches), "copies")
+    members = work.store(_bucket_members(sketches, copies, likeness.banding), "members")
+    texts = work.store(_texts_of(members, sketches, docs, by_line), "texts")
 
     parts = union_components(_confirmed(_stars(members), texts, likeness))
     further = work.store(_stray_links(members, parts, texts, likeness), "links")
     components = parts if further.isEmpty() else union_components(parts.unionByName(further))
+    return Classes(sketches.select(*PLACE, "n_shingles"), _grouped(work, copies, texts, components))
 
-    classified = join_summary(sketches, _firsts(nodes, components), ["digest"], "left")
-    first = F.coalesce("first", F.struct(*keys)).alias("first")
-    return classified.select(*keys, "n_shingles", first)
 
-
-def _sketches(items: DataFrame, likeness: Likeness) -> DataFrame:
-    """In place of each text, a ``digest`` of it, ``n_shingles`` and the keys of its ``bands``."""
+def _sketches(docs: DataFrame, likeness: Likeness, by_line: bool) -> DataFrame:
+    """Each text as a numbered ``node``: its place, a digest, ``n_shingles`` and its ``bands``."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if parts := [sketch_slice(part) for part in slices([batch], "text", _SLICE_BYTES)]:
-                yield pa.concat_batches(parts)
-
-    def sketch_slice(batch: pa.RecordBatch) -> pa.RecordBatch:
-        texts = batch["text"].to_pylist()
+        for batch in slices(batches, "text", 64 * _SLICE_BYTES):
+            lines = pc.split_pattern(batch["text"], b"\n", max_splits=None if by_line else 0)
+            numbers = ranges(0, lines.value_lengths().to_numpy()).astype(np.int32)
+            places = batch.select(IDENTITY).take(lines.value_parent_indices())
+            parts = slices([pa.record_batch({"text": lines.flatten()})], "text", _SLICE_BYTES)
+            digests, sizes, bands = map(np.concatenate, zip(*map(sketch_slice, parts)))
+            keys = pa.array(bands.view(f"V{bands.shape[1]}").ravel(), pa.binary(bands.shape[1]))
+            columns = [*places.columns, numbers, *digests.T, sizes, keys.cast(pa.binary())]
+            yield pa.record_batch(columns, [*PLACE, *_DIGEST, "n_shingles", "bands"])
+
+    def sketch_slice(part: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        texts = part["text"].to_pylist()
         shingles = likeness.shingler(texts)
         bands = likeness.banding.keys(shingles)[:, :, None].view(np.uint8)[:, :, :_BAND_KEY_BYTES]
-        return (
-            batch.drop_columns("text")
-            .append_column("digest", pa.array(map(xxh3_128_digest, texts), pa.binary()))
-            .append_column("n_shingles", pa.array(shingles.counts))
-            .append_column("bands", pa.array(map(bytes, bands.copy()), pa.binary()))
-        )
+        digests = np.frombuffer(b"".join(map(xxh3_128_digest, texts)), np.int64)
+        return digests.reshape(-1, 2), shingles.counts, bands.reshape(len(texts), -1)
 
-    keys = items.drop("text").schema.toDDL()
-    return items.mapInArrow(sketch, f"{keys}, digest binary, n_shingles long, bands binary")
+    columns = """doc_id long, variant long, line_no int, digest_high long, digest_low long,
+        n_shingles long, bands binary"""
+    sketches = docs.withColumn("text", utf8(F.col("text"))).mapInArrow(sketch, columns)
+    return sketches.withColumn("node", F.monotonically_increasing_id())
 
 
-def _distinct_texts(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
-    groups = sketches.where("n_shingles > 0").groupBy("digest", "n_shingles", "bands")
-    nodes = groups.agg(F.min(F.struct(*keys)).alias("first"), F.count("*").alias("copies"))
-    return nodes.withColumn("node", F.monotonically_increasing_id())
+def _copies(sketches: DataFrame) -> DataFrame:
+    """The nodes whose text occurs more than once, with the ``model`` that stands for them all."""
+    filled = sketches.where("n_shingles > 0")
+    models = filled.groupBy(*_DIGEST).agg(F.min("node").alias("model"), F.count("*").alias("uses"))
+    return join_summary(filled, models.where("uses > 1"), _DIGEST).select(*PLACE, "node", "model")
 
 
-def _bucket_members(nodes: DataFrame, banding: Banding) -> DataFrame:
-    """``bucket`` and ``node`` for the buckets that have more than one member."""
+def _bucket_members(sketches: DataFrame, copies: DataFrame, banding: Banding) -> DataFrame:
+    """``bucket`` and ``node`` for the buckets that hold more than one distinct text."""
 
     def band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
@@ -121,16 +153,22 @@ def _bucket_members(nodes: DataFrame, banding: Banding) -> DataFrame:
                 "node": np.repeat(batch["node"].to_numpy(), banding.bands),
             }
 
-    signatures, records = nodes.select("node", "bands"), nodes.count() * banding.bands
-    members = shared_keys(signatures, ["node"], band_keys, {"node": np.int64}, records)
+    filled = sketches.where("n_shingles > 0").select("node", "bands")
+    distinct = filled.join(copies.where("node != model"), "node", "left_anti")
+    records = sketches.count() * banding.bands
+    members = shared_keys(distinct, ["node"], band_keys, {"node": np.int64}, records)
     return members.withColumnRenamed("key", "bucket")
 
 
-def _texts_of(
-    members: DataFrame, nodes: DataFrame, items: DataFrame, keys: Sequence[str]
-) -> DataFrame:
-    wanted = nodes.join(members, "node", "left_semi").select("node", "n_shingles", "first.*")
-    return items.join(wanted, list(keys)).select("node", "n_shingles", "text").distinct()
+def _texts_of(members: DataFrame, sketches: DataFrame, docs: DataFrame, by_line: bool) -> DataFrame:
+    """The nodes that are in a bucket, each with its place, ``n_shingles`` and ``text``."""
+    wanted = sketches.join(members, "node", "left_semi").groupBy(*IDENTITY)
+    wanted = wanted.agg(F.collect_list(F.struct("line_no", "node", "n_shingles")).alias("wanted"))
+    lines = F.split("text", "\n") if by_line else F.array("text")
+    split = docs.join(wanted, list(IDENTITY)).select(*IDENTITY, lines.alias("lines"), "wanted")
+    picked = split.select(*IDENTITY, "lines", F.inline_outer("wanted"))
+    text = utf8(F.get("lines", F.col("line_no"))).alias("text")
+    return picked.select(*PLACE, "node", "n_shingles", text).distinct()
 
 
 def _stars(members: DataFrame) -> DataFrame:
@@ -141,25 +179,50 @@ def _stars(members: DataFrame) -> DataFrame:
 
 def _confirmed(candidates: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(slices(batches, "text", _SLICE_BYTES), "root_text", _SLICE_BYTES):
-            centres = batch["root_text"].dictionary_encode()
-            ones, distinct = likeness.sets(batch["text"]), likeness.sets(centres.dictionary)
-            others = [distinct[index] for index in centres.indices.to_pylist()]
-            common = lengths([np.intersect1d(*pair, True) for pair in zip(ones, others)])
-            alike = likeness.reached(common, lengths(ones) + lengths(others) - common)
-            yield batch.select(["node", "root"]).filter(alike)
+        for batch in batches:
+            parts = slices(slices([batch], "text", _SLICE_BYTES), "root_text", 2 * _SLICE_BYTES)
+            verdicts = [verdict for part in parts for verdict in alike(part).tolist()]
+            yield batch.select(["node", "root"]).filter(pa.array(verdicts, pa.bool_()))
+
+    def alike(pairs: pa.RecordBatch) -> np.ndarray:
+        centres = pairs["root_text"].dictionary_encode()
+        ones, distinct = likeness.sets(pairs["text"]), likeness.sets(centres.dictionary)
+        others = [distinct[index] for index in centres.indices.to_numpy()]
+        common = lengths([_shared_shingles(pair) for pair in zip(ones, others)])
+        return likeness.reached(common, lengths(ones) + lengths(others) - common)
 
     centres = texts.select(F.col("node").alias("root"), F.col("text").alias("root_text"))
     pairs = candidates.join(texts.select("node", "text"), "node").join(centres, "root")
     return pairs.mapInArrow(confirm, LINKS)
 
 
+def _shared_shingles(sets: Sequence[np.ndarray]) -> np.ndarray:
+    """In order, each shingle once for every set beyond the first that has it."""
+    merged = np.concatenate(sets)
+    merged.sort()
+    return merged[1:][merged[1:] == merged[:-1]]
+
+
 def _stray_links(
     members: DataFrame, parts: DataFrame, texts: DataFrame, likeness: Likeness
 ) -> DataFrame:
     """Links between the ``parts`` that the first stars left apart within a bucket."""
+
+    def members_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in slices(batches, "text", _SLICE_BYTES):
+            *tile, part, stray = (batch[name].tolist() for name in (*_TILE, "part", "stray"))
+            yield from zip(zip(*tile), likeness.sets(batch["text"]), part, stray)
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, tile in groupby(members_of(batches), itemgetter(0)):
+            _, sets, before, strays = zip(*tile)
+            if likeness.reached(len(shared := _shared_shingles(sets)), min(map(len, sets))):
+                after = _stars_around_strays(sets, np.unique(shared), before, strays, likeness)
+                yield pa.record_batch({"node": before, "root": after}).filter(after != before)
+
     part = F.coalesce("root", "node").alias("part")
-    labels = texts.join(parts, "node", "left").select("node", "n_shingles", part)
+    weight = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)).alias("weight")
+    labels = texts.join(parts, "node", "left").select("node", weight, part)
     placed = _in_blocks(members.join(labels, "node")).join(texts.select("node", "text"), "node")
     tiles = placed.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
     tiles = tiles.where("partner != block").select(
@@ -168,9 +231,7 @@ def _stray_links(
         F.greatest("block", "partner").alias("high"),
         *("part", "stray", "text"),
     )
-    return tiles.groupBy("bucket", "low", "high").applyInArrow(
-        lambda tile: _stars_around_strays(tile, likeness), LINKS
-    )
+    return tiles.repartition(*_TILE).sortWithinPartitions(*_TILE).mapInArrow(link, LINKS)
 
 
 def _in_blocks(members: DataFrame) -> DataFrame:
@@ -179,7 +240,7 @@ def _in_blocks(members: DataFrame) -> DataFrame:
     A stray's block must meet all blocks, and any other only those of strays: its ``partners``.
     """
     parts = members.groupBy("bucket", "part").agg(
-        F.count("*").alias("members"), F.sum("n_shingles").alias("weight")
+        F.count("*").alias("members"), F.sum("weight").alias("weight")
     )
     buckets = parts.groupBy("bucket").agg(
         F.sum("members").alias("members"),
@@ -198,36 +259,45 @@ def _in_blocks(members: DataFrame) -> DataFrame:
     )
 
 
-def _stars_around_strays(tile: pa.Table, likeness: Likeness) -> pa.Table:
-    sets = likeness.sets(tile["text"])
-    sizes = lengths(sets)
-    _, shingles, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    bounds = offsets(sizes)
-
-    def count_per_member(marked: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(marked[shingles], bounds[:-1], dtype=np.int64)
+def _stars_around_strays(
+    sets: Sequence[np.ndarray],
+    shared: np.ndarray,
+    parts: Sequence[int],
+    strays: Sequence[bool],
+    likeness: Likeness,
+) -> np.ndarray:
+    """The members' parts after each stray has been compared with all, as rows of bits."""
+    sizes, parts, shingles = lengths(sets), np.array(parts), np.concatenate(sets)
+    bit = np.minimum(shared.searchsorted(shingles), len(shared) - 1)
+    found = shared[bit] == shingles
+    bit, member = bit[found], np.repeat(np.arange(len(sets)), sizes)[found]
+    rows = np.zeros((len(sets), len(shared) // 64 + 1), np.uint64)
+    np.add.at(rows.ravel(), member * rows.shape[1] + (bit >> 6), 1 << (bit & 63).view(np.uint64))
+
+    def count_bits(words: np.ndarray) -> np.ndarray:
+        return np.bitwise_count(words).sum(axis=1, dtype=np.int64)
 
     # A text with too many shingles that no other has cannot be like any.
-    hopeful = likeness.reached(count_per_member(uses > 1), sizes)
-    before = tile["part"].to_numpy()
-    parts = before.copy()
-    for centre in np.flatnonzero(hopeful & tile["stray"].to_numpy()):
-        if (parts[hopeful] == parts[centre]).all():
-            break
-        marked = np.zeros(len(uses), bool)
-        marked[shingles[bounds[centre] : bounds[centre + 1]]] = True
-        common = count_per_member(marked)
-        united = parts[likeness.reached(common, sizes + sizes[centre] - common)]
-        parts[np.isin(parts, united)] = united.min()
-    moved = parts != before
-    return pa.table({"node": before[moved], "root": parts[moved]})
-
-
-def _firsts(nodes: DataFrame, components: DataFrame) -> DataFrame:
-    """The ``first`` keys of its class for each ``digest`` that is not alone in it."""
+    hopeful = likeness.reached(count_bits(rows), sizes)
+    for centre in np.flatnonzero(hopeful & strays):
+        common = count_bits(rows & rows[centre])
+        alike = likeness.reached(common, sizes + sizes[centre] - common)
+        for other in np.unique(parts[alike & (parts != parts[centre])]):
+            parts[parts == other] = parts[centre]
+    return parts
+
+
+def _grouped(
+    work: Workspace, copies: DataFrame, texts: DataFrame, components: DataFrame
+) -> DataFrame:
+    """Bring copies and linked texts together by their root, and find each class's first place."""
     roots = components.select(F.col("root").alias("node"), "root").distinct()
-    linked = nodes.select("node", "digest", "first").join(components.unionByName(roots), "node")
-    least = linked.groupBy("root").agg(F.min("first").alias("first"))
-    by_links = join_summary(linked.drop("first"), least, ["root"]).select("digest", "first")
-    by_copies = nodes.where("copies > 1").select("digest", "first")
-    return by_links.unionByName(by_copies).groupBy("digest").agg(F.min("first").alias("first"))
+    linked = components.unionByName(roots).withColumnRenamed("node", "model")
+    single = texts.select(*PLACE, F.col("node").alias("model")).join(copies, "model", "left_anti")
+    classed = single.join(linked, "model").unionByName(
+        copies.drop("node").join(linked, "model", "left")
+    )
+    root = F.coalesce("root", "model").alias("root")
+    classed = work.store(classed.select(*PLACE, root), "classes")
+    firsts = classed.groupBy("root").agg(F.min(F.struct(*PLACE)).alias("first"))
+    return join_summary(classed, firsts, ["root"]).drop("root")
