@@ -87,7 +87,7 @@ def test_the_checks_scan_landing_once_and_the_fact_twice(spark, warehouse, prope
     for column, report in reports.items():
         report.explain("formatted")
         plan = capsys.readouterr().out
-        assert len(re.findall("Location: .*/slot=", plan)) == 1
+        assert len(re.findall("Location: .*/period_slot=", plan)) == 1
         assert re.search(f"ReadSchema: .*{column}", plan) and "loaded_at" not in plan
 
 
