@@ -103,11 +103,12 @@ def _extended(
     names = [name.lower() for name in rows.columns]
     kept = [place for place, name in enumerate(names) if name not in (*added.names, *dropped)]
     schema = StructType([*(rows.schema[place] for place in kept), *added])
-    shared = rows.sparkSession.sparkContext.broadcast(tokenizer)
+    # Only the fields are broadcast: unlike a task, a broadcast cannot bring its class along.
+    shared = rows.sparkSession.sparkContext.broadcast(vars(tokenizer))
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         named = (batch.rename_columns(names) for batch in batches)
-        for batch, *columns in compute(shared.value, named):
+        for batch, *columns in compute(Tokenizer(**shared.value), named):
             yield pa.record_batch([*batch.select(kept).columns, *columns], schema.names)
 
     # mapInArrow would take a dot in a column's name for a path into a struct.
