@@ -15,7 +15,14 @@ from itertools import combinations, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratewright.llm.documents import IDENTITY, identified, unwrapped, with_findings, words
+from ratewright.llm.documents import (
+    IDENTITY,
+    fetched,
+    identified,
+    unwrapped,
+    with_rare_findings,
+    words,
+)
 from ratewright.llm.workspace import Workspace, checkpointed
 from ratewright.operators.frames import union_all
 
@@ -70,13 +77,13 @@ def find_leaks(
         starts = work.store(_window_starts(texts, known, search), "window-starts")
         windows = work.store(_as_passages(_windows(texts, starts)), "windows")
 
-        item_bags = work.store(_bags(items, weights, search), "item-shingles")
-        window_bags = work.store(_bags(windows, weights, search), "window-shingles")
-        index = work.store(hamming_index(_fingerprints(item_bags), search), "index")
-        close = within_radius(_fingerprints(window_bags), search.sized(index), search)
-        matches = _verified(close, window_bags, search.sized(item_bags), search)
+        sought = work.store(_bags(items, weights, search), "item-shingles")
+        seen = work.store(_bags(windows, weights, search), "window-shingles")
+        index = hamming_index(work.store(_fingerprints(sought), "item-fingerprints"), search)
+        close = within_radius(_fingerprints(seen), search.sized(index), search)
+        matches = _verified(close, seen, sought, search)
 
-        named = matches.join(items.select(F.col("passage").alias("item"), "item_id"), "item")
+        named = matches.join(items.selectExpr("passage AS item", "item_id"), "item").hint("merge")
         best = F.min(F.struct((-F.col("similarity")).alias("loss"), "first_word", "distance"))
         leaks = windows.join(named, "passage").groupBy(*IDENTITY, "item_id").agg(best.alias("best"))
         similarity = (-F.col("best.loss")).alias("similarity")
@@ -95,7 +102,7 @@ def flag_leaks(
     leaks = find_leaks(docs, benchmark, search).groupBy(*IDENTITY)
     found = leaks.agg(F.count("*").alias("n_items"), F.max("similarity").alias("similarity"))
     return unwrapped(
-        with_findings(docs, checkpointed(found, "contaminated")),
+        with_rare_findings(docs, checkpointed(found, "contaminated")),
         contaminated=F.col("n_items").isNotNull(),
         n_items=F.coalesce("n_items", F.lit(0)),
         similarity=F.coalesce("similarity", F.lit(0.0)),
@@ -107,7 +114,7 @@ def drop_leaks(
 ) -> DataFrame:
     """The rows in which ``find_leaks`` finds nothing, unchanged."""
     leaks = find_leaks(docs, benchmark, search).select(*IDENTITY, "similarity")
-    return unwrapped(with_findings(docs, leaks).where(F.col("similarity").isNull()))
+    return unwrapped(with_rare_findings(docs, leaks).where(F.col("similarity").isNull()))
 
 
 def hamming_index(fingerprints: DataFrame, search: LeakSearch) -> DataFrame:
@@ -155,7 +162,7 @@ def _shingles(passages: DataFrame, search: LeakSearch) -> DataFrame:
     width = F.least("length", F.lit(search.shingle_words))
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - width + 1, F.lit(1)))
     hashes = F.transform(starts, lambda start: F.xxhash64(F.slice("words", start, width)))
-    distinct = passages.select("passage", "length", "words").distinct()
+    distinct = passages.select("passage", "length", "words").repartition("passage").distinct()
     return distinct.select("passage", "length", F.explode(hashes).alias("shingle"))
 
 
@@ -210,7 +217,7 @@ def _document_shingles(texts: DataFrame, width: int) -> DataFrame:
 
 def _windows(texts: DataFrame, starts: DataFrame) -> DataFrame:
     """The ``words`` of each window. A document shorter than the item is one window."""
-    split = texts.join(starts, list(IDENTITY)).withColumn("words", words(F.col("text")))
+    split = fetched(texts, starts).withColumn("words", words(F.col("text")))
     ranges = split.select(*IDENTITY, "words", F.inline_outer("ranges"))
     windows = ranges.withColumn("first_word", F.explode(F.sequence("low", "high")))
     cut = F.slice("words", F.col("first_word") + 1, F.col("length")).alias("words")
@@ -218,27 +225,31 @@ def _windows(texts: DataFrame, starts: DataFrame) -> DataFrame:
 
 
 def _bags(passages: DataFrame, weights: DataFrame, search: LeakSearch) -> DataFrame:
-    """Each passage's distinct shingles, with their ``weight`` times their count."""
+    """Each passage's ``bag`` of distinct shingles, weighted by their rarity times their count."""
     weighed = _shingles(passages, search).join(weights, "shingle", "left")
     weight = F.sum(F.coalesce("weight", F.lit(_FULL_WEIGHT))).alias("weight")
-    return weighed.groupBy("passage", "length", "shingle").agg(weight)
+    shingles = weighed.groupBy("passage", "length", "shingle").agg(weight)
+    bag = F.collect_list(F.struct("shingle", "weight")).alias("bag")
+    return shingles.groupBy("passage", "length").agg(bag)
 
 
 def _fingerprints(bags: DataFrame) -> DataFrame:
     """A bit of the ``fingerprint`` is set if over half of the ``total`` weight votes for it."""
     votes = [F.expr(f"sum(weight * getbit(shingle, {bit})) AS for_{bit}") for bit in range(_BITS)]
     bits = " | ".join(f"shiftleft(bigint(2 * for_{bit} > total), {bit})" for bit in range(_BITS))
-    voted = bags.groupBy("passage", "length").agg(F.sum("weight").alias("total"), *votes)
+    shingles = bags.select("passage", "length", F.inline("bag"))
+    voted = shingles.groupBy("passage", "length").agg(F.sum("weight").alias("total"), *votes)
     return voted.select("passage", "length", "total", F.expr(bits).alias("fingerprint"))
 
 
 def _verified(
-    close: DataFrame, window_bags: DataFrame, item_bags: DataFrame, search: LeakSearch
+    close: DataFrame, windows: DataFrame, items: DataFrame, search: LeakSearch
 ) -> DataFrame:
     both = (F.col("total") + F.col("item.total")).alias("both")
     pairs = close.select("passage", F.col("item.passage").alias("item"), "distance", both)
-    theirs = item_bags.selectExpr("passage AS item", "shingle", "weight AS due")
-    shared = pairs.join(window_bags, "passage").join(theirs, ["item", "shingle"])
+    ours = pairs.join(windows.hint("merge"), "passage").select(*pairs.columns, F.inline("bag"))
+    theirs = items.select(F.col("passage").alias("item"), F.inline("bag").alias("shingle", "due"))
+    shared = ours.join(search.sized(theirs), ["item", "shingle"])
     common = F.sum(F.least("weight", "due"))
     scored = shared.groupBy(*pairs.columns).agg(
         (common / (F.col("both") - common)).alias("similarity")

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewright.llm.documents import IDENTITY, unwrapped, with_findings
+from ratewright.llm.documents import IDENTITY, unwrapped, with_rare_findings
 from ratewright.llm.minhash import Banding, word_shingles
 from ratewright.llm.similar_texts import PLACE, Likeness, similarity_classes
 from ratewright.llm.workspace import Workspace, checkpointed
@@ -48,14 +48,16 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each of the ``near_duplicate_groups``, with all its columns.
 
-    Of rows that agree in ``doc_id`` and text, any one stays. All rows without a ``doc_id`` stay.
+    Of rows that agree in ``doc_id`` and text, any one stays. All rows without an id or words stay.
     """
     with Workspace() as work:
         classes = similarity_classes(work, docs, _likeness(threshold, shingle_words, banding))
-        copies = checkpointed(classes.repeats().distinct(), "near-duplicates")
-    named = F.col("doc_id").isNotNull()
-    kept = with_findings(docs.where(named), copies).where(F.col("first").isNull())
-    return unwrapped(kept.dropDuplicates(list(IDENTITY))).union(docs.where(~named))
+        counted = classes.grouped.groupBy(*PLACE, "first").count()
+        verdicts = counted.withColumn("stays", F.struct(*PLACE) == F.col("first"))
+        verdicts = verdicts.where("count > 1 OR NOT stays").select(*IDENTITY, "stays")
+        rows = with_rare_findings(docs, checkpointed(verdicts, "near-duplicates"))
+    repeated_rows = rows.where("stays").dropDuplicates(list(IDENTITY))
+    return unwrapped(rows.where("stays IS NULL").unionByName(repeated_rows))
 
 
 def _likeness(threshold: float, shingle_words: int, banding: Banding) -> Likeness:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from ratewright.llm.arrays import lengths, mix, ranges, slices
-from ratewright.llm.documents import IDENTITY, identified, utf8
+from ratewright.llm.documents import IDENTITY, fetched, identified, utf8
 from ratewright.llm.minhash import Banding, Shingler
 from ratewright.llm.sieve import Columns, shared_keys
 from ratewright.llm.union_find import LINKS, union_components
@@ -165,7 +165,7 @@ def _texts_of(members: DataFrame, sketches: DataFrame, docs: DataFrame, by_line:
     wanted = sketches.join(members, "node", "left_semi").groupBy(*IDENTITY)
     wanted = wanted.agg(F.collect_list(F.struct("line_no", "node", "n_shingles")).alias("wanted"))
     lines = F.split("text", "\n") if by_line else F.array("text")
-    split = docs.join(wanted, list(IDENTITY)).select(*IDENTITY, lines.alias("lines"), "wanted")
+    split = fetched(docs, wanted).select(*IDENTITY, lines.alias("lines"), "wanted")
     picked = split.select(*IDENTITY, "lines", F.inline_outer("wanted"))
     text = utf8(F.get("lines", F.col("line_no"))).alias("text")
     return picked.select(*PLACE, "node", "n_shingles", text).distinct()
