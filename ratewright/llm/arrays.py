@@ -7,6 +7,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# Records as one array per field.
+Columns = dict[str, np.ndarray]
+
+# An odd multiplier for polynomial hashes: 2**64 divided by the golden ratio.
+MULTIPLIER = 0x9E3779B97F4A7C15
+
 # What a row is taken to cost beside its text, so that slices of short rows are bounded too.
 _ROW_BYTES = 64
 
@@ -47,6 +53,10 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - bounds[:-1], counts) + np.arange(bounds[-1])
 
 
+def taken(records: Columns, chosen: np.ndarray) -> Columns:
+    return {name: values[chosen] for name, values in records.items()}
+
+
 def lengths(items: Sequence) -> np.ndarray:
     return np.fromiter(map(len, items), np.int64, len(items))
 
@@ -61,25 +71,46 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def dense_ranks(columns: Iterable[np.ndarray]) -> np.ndarray:
-    """The rank of each row of unsigned columns in lexicographic order. Equal rows share one.
-
-    Columns are packed into one word for as long as they fit, since each sort is costly.
-    """
-    packed, bits = np.uint64(0), 0
-    for column in columns:
-        if not len(column):
-            return np.zeros(0, np.int64)
-        column = (column - column.min()).astype(np.uint64)
-        width = int(column.max()).bit_length()
-        if bits + width > 64:
-            packed, bits = _ranked(packed)
-        if bits + width > 64:
-            column, width = _ranked(column)
-        packed, bits = (packed << np.uint64(width)) | column, bits + width
-    return _ranked(packed)[0].view(np.int64)
-
-
-def _ranked(values: np.ndarray) -> tuple[np.ndarray, int]:
-    distinct, ranks = np.unique(values, return_inverse=True)
-    return ranks.view(np.uint64), len(distinct).bit_length()
+def sort_order(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """The stable order of rows of integers, the first column being the most significant."""
+    return _order_of(_digits(columns))
+
+
+def dense_ranks(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """The rank of each row in ``sort_order``. Equal rows share one."""
+    digits = _digits(columns)
+    order = _order_of(digits)
+    ranks = np.empty(len(order), np.int64)
+    ranks[order] = np.cumsum(np.any([run_starts(digit[order]) for digit in digits], axis=0)) - 1
+    return ranks
+
+
+def _digits(columns: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """The bits in which rows differ, packed into words that leave room for a row's number."""
+    count = len(columns[0])
+    room = 64 - count.bit_length()
+    digits, free = [np.zeros(count, np.uint64)], room
+    for column in columns if count else ():
+        spread = (column - column.min()).view(f"u{column.itemsize}").astype(np.uint64, copy=False)
+        left = int(spread.max()).bit_length()
+        while left:
+            if not free:
+                digits.append(np.zeros(count, np.uint64))
+                free = room
+            bits = min(left, free)
+            left, free = left - bits, free - bits
+            digits[-1] <<= bits
+            digits[-1] |= (spread >> left) & ((1 << bits) - 1)
+    return digits
+
+
+def _order_of(digits: list[np.ndarray]) -> np.ndarray:
+    """A radix sort from the last digit. Sorting values with their row attached beats argsort."""
+    numbers = np.arange(len(digits[0]), dtype=np.uint64)
+    shift, order = len(numbers).bit_length(), slice(None)
+    for digit in reversed(digits):
+        keyed = digit[order] << shift | numbers
+        keyed.sort()
+        keyed &= (1 << shift) - 1
+        order = keyed.view(np.int64) if digit is digits[-1] else order[keyed.view(np.int64)]
+    return order

@@ -14,9 +14,8 @@ from typing import NamedTuple
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
-from ratewright.llm.arrays import lengths, mix, offsets, ranges, run_starts
+from ratewright.llm.arrays import MULTIPLIER, lengths, mix, offsets, ranges, run_starts
 
-_MULTIPLIER = 0x9E3779B97F4A7C15
 _EMPTY_BIN = np.iinfo(np.uint64).max
 
 
@@ -68,7 +67,7 @@ def _runs(padded: np.ndarray, counts: np.ndarray, width: int) -> Shingles:
     """
     hashes = padded[:-width].copy()
     for shift in range(1, width):
-        hashes *= _MULTIPLIER
+        hashes *= MULTIPLIER
         hashes += padded[shift : shift - width]
     runs = np.maximum(counts - width + 1, counts > 0)
     stretches = np.column_stack([runs, counts + width - runs]).ravel()
@@ -92,7 +91,7 @@ class Banding:
         bins = self.signatures(shingles).reshape(-1, self.rows, self.bands)
         keys = np.arange(self.bands, dtype=np.uint64)
         for row in range(self.rows):
-            keys = keys * _MULTIPLIER + bins[:, row]
+            keys = keys * MULTIPLIER + bins[:, row]
         return mix(keys)
 
     def signatures(self, shingles: Shingles) -> np.ndarray:

@@ -6,48 +6,82 @@ compression remove the high bytes that the records have in common.
 """
 
 from collections.abc import Iterable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
-from ratewright.llm.arrays import run_starts
+from ratewright.llm.arrays import Columns, run_starts, sort_order
 
 PARCELS = "destination long, records binary"
 
+# The integer type of each field of a record.
+Layout = dict[str, type]
 
-def pack(records: np.ndarray) -> bytes:
-    return records.view(np.uint8).reshape(len(records), records.itemsize).T.copy().tobytes()
+# Destinations are hashed to tasks, which evens out only if each task gets several.
+_DESTINATIONS_PER_TASK = 4
 
 
-def unpack(packed: Iterable[bytes], dtype: np.dtype) -> np.ndarray:
+def spread(spark: SparkSession, needed: int) -> int:
+    """As many destinations as are ``needed`` to bound their size, and enough for all tasks."""
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(needed, _DESTINATIONS_PER_TASK * tasks)
+
+
+def pack(records: Columns, layout: Layout) -> bytes:
+    return _to_planes(records, layout).tobytes()
+
+
+def unpack(packed: Iterable[bytes], layout: Layout) -> Columns:
     """The records of several results of ``pack``, in order."""
-    width = dtype.itemsize
-    planes = [np.frombuffer(one, np.uint8).reshape(width, len(one) // width) for one in packed]
-    rows = np.concatenate([np.empty((0, width), np.uint8), *(one.T.copy() for one in planes)])
-    return rows.reshape(-1).view(dtype)
+    width = _width(layout)
+    parts = [np.frombuffer(one, np.uint8).reshape(width, len(one) // width) for one in packed]
+    whole = np.concatenate([np.empty((width, 0), np.uint8), *parts], axis=1)
+    records = {name: np.zeros(whole.shape[1], kind) for name, kind in layout.items()}
+    targets = (target for values in records.values() for target in _byte_columns(values))
+    for target, plane in zip(targets, whole):
+        if np.count_nonzero(plane):
+            target[:] = plane
+    return records
 
 
-def send(records: np.ndarray, destinations: np.ndarray) -> pa.RecordBatch:
+def send(records: Columns, layout: Layout, destinations: np.ndarray) -> pa.RecordBatch:
     """``PARCELS`` that hold each record under its destination, in the given order."""
-    order = _stable_order(destinations)
+    order = sort_order([destinations])
+    planes = _to_planes({name: records[name][order] for name in layout}, layout)
     destinations = destinations[order]
     starts = np.flatnonzero(run_starts(destinations))
-    parts = np.split(np.take(records, order), starts)[1:]
+    parts = (planes[:, a:b].copy().tobytes() for a, b in pairwise([*starts.tolist(), len(order)]))
     return pa.record_batch(
         {
             "destination": pa.array(destinations[starts], pa.int64()),
-            "records": pa.array(map(pack, parts), pa.binary()),
+            "records": pa.array(parts, pa.binary()),
         }
     )
 
 
-def receive(parcels: pa.Table, dtype: np.dtype) -> np.ndarray:
+def receive(parcels: pa.Table, layout: Layout) -> Columns:
     """All records in some ``PARCELS``."""
-    return unpack((parcel.as_buffer() for parcel in parcels["records"]), dtype)
+    return unpack((parcel.as_buffer() for parcel in parcels["records"]), layout)
+
+
+def _to_planes(records: Columns, layout: Layout) -> np.ndarray:
+    """A matrix whose n-th row holds the n-th byte of every record."""
+    fields = [np.ascontiguousarray(records[name], kind) for name, kind in layout.items()]
+    planes = np.zeros((_width(layout), len(fields[0])), np.uint8)
+    rows = iter(planes)
+    for values in fields:
+        in_use = np.bitwise_or.reduce(values, keepdims=True).view(np.uint8)
+        for source, is_used, plane in zip(_byte_columns(values), in_use, rows):
+            if is_used:
+                plane[:] = source
+    return planes
+
+
+def _byte_columns(values: np.ndarray) -> np.ndarray:
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T
 
 
-def _stable_order(values: np.ndarray) -> np.ndarray:
-    # NumPy sorts 16-bit integers by radix, several times faster than wider ones.
-    if len(values) and values.min() >= 0 and values.max() < 1 << 16:
-        values = values.astype(np.uint16)
-    return np.argsort(values, kind="stable")
+def _width(layout: Layout) -> int:
+    return sum(np.dtype(kind).itemsize for kind in layout.values())

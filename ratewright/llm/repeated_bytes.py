@@ -19,20 +19,39 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from ratewright.llm.arrays import lengths, mix, offsets, ranges, run_starts, slices
+from xxhash import xxh3_128_digest
+
+from ratewright.llm.arrays import (
+    MULTIPLIER,
+    Columns,
+    dense_ranks,
+    lengths,
+    mix,
+    offsets,
+    ranges,
+    run_starts,
+    slices,
+    sort_order,
+    taken,
+)
 from ratewright.llm.documents import IDENTITY, identified, total_bytes, unwrapped, utf8
-from ratewright.llm.sieve import Columns, shared_keys
+from ratewright.llm.parcels import receive, send, spread
+from ratewright.llm.sieve import Sieve
 from ratewright.llm.spans import cut_spans
 from ratewright.llm.suffix_array import repeated_spans
 from ratewright.llm.workspace import Workspace
 
 _WORD = 8
-_SLICE_BYTES = 1 << 17
+_SLICE_BYTES = 1 << 20
+_WINDOWS_AT_ONCE = 1 << 14
+_BUNDLE_BYTES = 4 << 20
 # How many anchors a passage spans on average, in the first and the second narrowing.
 _ANCHORS_PER_PASSAGE = (8, 4)
 _MAX_WINDOWS_PER_PASSAGE = 4096
-_FIELDS = {"doc_id": np.int64, "variant": np.int64, "start": np.int32, "windows": np.int32}
+# A run of consecutive windows with the same anchor, and one before which a passage may be cut.
+_RUN = {"doc_id": np.int64, "variant": np.int64, "start": np.int32, "windows": np.int32}
+_SUSPECT_RUN = _RUN | {"cut": np.bool}
+_DIGEST = ["digest_high", "digest_low"]
 
 
 def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -70,14 +89,12 @@ def _narrowed(
 
     A passage has the ``doc_id`` of its ``owner``, the first to have it, and its own ``variant``.
     """
-    suspects = work.store(_suspect_windows(texts, length, anchors), "windows")
-    passages = work.store(_passages(texts, suspects, length), "passages")
-    work.release(suspects)
-    distinct = passages.groupBy("text").agg(F.min("doc_id").alias("doc_id"))
+    passages = work.store(_passages(texts, length, anchors), "passages")
+    distinct = passages.groupBy(*_DIGEST, "text").agg(F.min("doc_id").alias("doc_id"))
     distinct = work.store(distinct.withColumn("variant", F.monotonically_increasing_id()), "texts")
-    numbered = distinct.withColumnsRenamed({"doc_id": "owner", "variant": "passage"})
-    occurrences = passages.join(numbered, "text").withColumn("size", F.octet_length("text"))
-    return distinct, work.store(occurrences.drop("text"), "occurrences")
+    numbered = distinct.selectExpr(*_DIGEST, "doc_id AS owner", "variant AS passage")
+    occurrences = passages.join(numbered, _DIGEST).drop(*_DIGEST, "text")
+    return distinct, work.store(occurrences, "occurrences")
 
 
 def _in_place(spans: DataFrame, occurrences: DataFrame) -> DataFrame:
@@ -94,17 +111,28 @@ def _anchor_bytes(length: int) -> int:
     return max(2 * length // 3 // _WORD, 1) * _WORD
 
 
-def _suspect_windows(texts: DataFrame, length: int, anchors: int) -> DataFrame:
-    """Per document, its ``runs`` of windows whose anchor also occurs elsewhere.
+def _passages(texts: DataFrame, length: int, anchors: int) -> DataFrame:
+    """Passages that hold, exactly once, each window whose anchor also occurs elsewhere.
 
-    A run is one integer: its start in the upper half, then its length and whether to cut before it.
+    Texts and their suspect windows meet in bundles of a few megabytes.
     """
-    expected = 2 * total_bytes(texts) // (length - _anchor_bytes(length) + 2)
-    shared = shared_keys(texts, IDENTITY, partial(_anchors, length=length), _FIELDS, expected)
-    cut = (F.col("key") % anchors == 0).cast("long")
-    run = F.shiftleft(F.col("start").cast("long"), 32) + F.col("windows").cast("long") * 2 + cut
-    runs = shared.select(*IDENTITY, run.alias("run")).repartition(*IDENTITY)
-    return runs.groupBy(*IDENTITY).agg(F.sort_array(F.collect_list("run")).alias("runs"))
+    texts = texts.select(*IDENTITY, "text")
+    size = total_bytes(texts)
+    bundles = spread(texts.sparkSession, size // _BUNDLE_BYTES)
+
+    def post(runs: Columns) -> pa.RecordBatch:
+        bundle = (runs["doc_id"] ^ runs["variant"]) % bundles
+        return send(runs | {"cut": runs["key"] % anchors == 0}, _SUSPECT_RUN, bundle)
+
+    expected = 2 * size // (length - _anchor_bytes(length) + 2)
+    sieve = Sieve(partial(_anchors, length=length), _RUN, IDENTITY)
+    suspects = sieve.forward_shared(texts, expected, post).groupBy("destination")
+    bundled = texts.withColumn("bundle", F.expr(f"pmod(doc_id ^ variant, {bundles})"))
+    return bundled.groupBy("bundle").cogroup(suspects).applyInArrow(
+        lambda bundle, parcels: _cut_out(bundle, receive(parcels, _SUSPECT_RUN), length),
+        """doc_id long, variant long, offset long, size long, digest_high long, digest_low long,
+        text binary""",
+    )
 
 
 def _anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[Columns]:
@@ -113,18 +141,22 @@ def _anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[Columns
         texts = batch["text"].to_pylist()
         bounds = offsets(lengths(texts))
         beyond = np.maximum(bounds[1:] - length + 1, bounds[:-1])
-        anchors = _window_anchors(b"".join([*texts, bytes(length)]), length)
+        data, anchors = b"".join([*texts, bytes(length)]), np.empty(bounds[-1] + 1, np.uint64)
+        for start in range(0, len(anchors), _WINDOWS_AT_ONCE):
+            stop = start + _WINDOWS_AT_ONCE
+            anchors[start:stop] = _window_anchors(data[start : stop + length - 1], length)
         opens = run_starts(anchors)
         opens[bounds], opens[beyond] = True, True
         edges = np.flatnonzero(opens)
-        document = np.searchsorted(bounds, edges[:-1], side="right") - 1
-        inside = edges[:-1] < beyond[document]
-        starts, document = edges[:-1][inside], document[inside]
+        first = edges.searchsorted(bounds[:-1])
+        counts = edges.searchsorted(beyond) - first
+        runs = ranges(first, counts)
+        starts = edges[runs]
         yield {
             "key": mix(anchors[starts]),
-            **{name: batch[name].to_numpy()[document] for name in IDENTITY},
-            "start": starts - bounds[document],
-            "windows": np.diff(edges)[inside],
+            **{name: np.repeat(batch[name].to_numpy(), counts) for name in IDENTITY},
+            "start": (starts - np.repeat(bounds[:-1], counts)).astype(np.int32),
+            "windows": (edges[runs + 1] - starts).astype(np.int32),
         }
 
 
@@ -134,7 +166,7 @@ def _window_anchors(data: bytes, length: int) -> np.ndarray:
     count = len(data) - width + 1
     least = words[:count].copy()
     for shift in range(_WORD, width, _WORD):
-        least *= 0x9E3779B97F4A7C15
+        least *= MULTIPLIER
         least += words[shift : shift + count]
     covered, wanted = 1, length - width + 1
     while covered < wanted:
@@ -143,35 +175,32 @@ def _window_anchors(data: bytes, length: int) -> np.ndarray:
     return least
 
 
-def _passages(texts: DataFrame, suspects: DataFrame, length: int) -> DataFrame:
-    """The ``text`` and ``offset`` of passages that hold each suspect window exactly once."""
-
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 16 * _SLICE_BYTES):
-            document, first, beyond = _passage_bounds(batch["runs"])
-            whole = batch["text"].to_pylist()
-            extents = zip(document.tolist(), first.tolist(), (beyond + length - 1).tolist())
-            passages = pa.array([whole[index][a:b] for index, a, b in extents], pa.binary())
-            located = batch.select(IDENTITY).take(document).append_column("offset", pa.array(first))
-            yield located.append_column("text", passages)
-
-    return texts.join(suspects, list(IDENTITY)).mapInArrow(
-        extract, "doc_id long, variant long, offset long, text binary"
+def _cut_out(bundle: pa.Table, runs: Columns, length: int) -> pa.Table:
+    """Join adjoining runs into passages, and copy those out of the bundle's texts."""
+    rank = dense_ranks([np.concatenate([bundle[name].to_numpy(), runs[name]]) for name in IDENTITY])
+    _, row_of_rank = np.unique(rank[: len(bundle)], return_index=True)
+    row, first, beyond = _passage_bounds(runs | {"row": row_of_rank[rank[len(bundle) :]]})
+    sizes, whole = beyond - first + length - 1, bundle["text"].to_pylist()
+    extents = zip(row.tolist(), first.tolist(), (first + sizes).tolist())
+    passages = [whole[index][start:stop] for index, start, stop in extents]
+    digests = np.frombuffer(b"".join(map(xxh3_128_digest, passages)), np.int64).reshape(-1, 2)
+    identities = bundle.select(IDENTITY).take(row).columns
+    return pa.table(
+        [*identities, first, sizes, *digests.T, pa.array(passages, pa.binary())],
+        [*IDENTITY, "offset", "size", *_DIGEST, "text"],
     )
 
 
-def _passage_bounds(runs: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each passage's document, its first window, and the window after its last."""
-    document = np.repeat(np.arange(len(runs)), runs.value_lengths().to_numpy())
-    packed = runs.flatten().to_numpy()
-    once = run_starts(document) | run_starts(packed)
-    document, packed = document[once], packed[once]
-    starts = packed >> 32
-    stops = starts + ((packed & 0xFFFFFFFF) >> 1)
-    opens = run_starts(document) | (packed & 1 == 1) | (starts != np.roll(stops, 1))
-    document, starts, stops = document[opens], starts[opens], stops[np.roll(opens, -1)]
+def _passage_bounds(runs: Columns) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each passage's row, its first window, and the window after its last."""
+    runs = taken(runs, sort_order([runs["row"], runs["start"]]))
+    # A repeated row has sent its runs more than once.
+    runs = taken(runs, run_starts(runs["row"]) | run_starts(runs["start"]))
+    starts, stops = runs["start"], runs["start"] + runs["windows"]
+    opens = run_starts(runs["row"]) | runs["cut"] | (starts != np.roll(stops, 1))
+    row, starts, stops = runs["row"][opens], starts[opens], stops[np.roll(opens, -1)]
 
     parts = -((starts - stops) // _MAX_WINDOWS_PER_PASSAGE)
     first = np.repeat(starts, parts) + ranges(0, parts) * _MAX_WINDOWS_PER_PASSAGE
     beyond = np.minimum(first + _MAX_WINDOWS_PER_PASSAGE, np.repeat(stops, parts))
-    return np.repeat(document, parts), first, beyond
+    return np.repeat(row, parts), first, beyond

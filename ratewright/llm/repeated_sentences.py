@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from ratewright.llm.arrays import lengths, offsets, slices
+from ratewright.llm.arrays import Columns, lengths, offsets, slices
 from ratewright.llm.documents import IDENTITY, identified, total_bytes, unwrapped, utf8
-from ratewright.llm.sieve import Columns, shared_keys
+from ratewright.llm.sieve import Sieve
 from ratewright.llm.spans import cut_spans
 from ratewright.llm.workspace import Workspace
 from ratewright.operators.frames import join_summary
@@ -54,7 +54,7 @@ def remove_repeated_sentences(
     expected = total_bytes(texts) // _TYPICAL_SENTENCE_BYTES
     place, span = F.struct(*IDENTITY, "start"), ["key", "digest"]
     with Workspace() as work:
-        shared = work.store(shared_keys(texts, IDENTITY, hash_spans, _FIELDS, expected), "spans")
+        shared = work.store(Sieve(hash_spans, _FIELDS, IDENTITY).shared(texts, expected), "spans")
         originals = shared.groupBy(*span).agg(F.min(place).alias("original"))
         repeats = join_summary(shared, originals, span).where(place != F.col("original"))
         rows = cut_spans(docs, repeats)

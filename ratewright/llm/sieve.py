@@ -1,100 +1,110 @@
 """Sifting out the few hashed records whose key occurs more than once in a corpus.
 
-Deduplication makes a record for every band, span or anchor, and nearly all of them match nothing.
-They are shuffled as parcels, and only those with a match become rows.
+Deduplication makes a record for every band, span or anchor, and most of them match nothing. They
+are shuffled as parcels to the home of their key, and only those with a match go on from there.
+
+A key that repeats within one task's chunk needs no other chunk to prove it. Its records go to a
+home that depends on the chunk, and only one witness goes to its own, so a hot key never gathers in
+one place.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
-from ratewright.llm.arrays import run_starts
-from ratewright.llm.parcels import PARCELS, receive, send
-
-Columns = dict[str, np.ndarray]
+from ratewright.llm.arrays import Columns, run_starts, sort_order, taken
+from ratewright.llm.parcels import PARCELS, Layout, receive, send, spread
 
 _RECORDS_PER_CHUNK = 1 << 19
 _RECORDS_PER_HOME = 1 << 18
-# Homes are hashed to tasks, which evens out only if each task gets several.
-_HOMES_PER_TASK = 4
-
-
-def shared_keys(
-    rows: DataFrame,
-    order: Sequence[str],
-    extract: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]],
-    fields: dict[str, type],
-    expected_records: int,
-) -> DataFrame:
-    """The ``key`` and ``fields`` of every record that shares its key with another.
-
-    ``extract`` turns batches of ``rows`` into columns: ``key``, a well-mixed unsigned 64-bit hash,
-    and the ``fields``. Keys are shortened to suit ``expected_records``, so that at any size at most
-    one record in 16,000 passes by chance. Callers confirm what they find.
-
-    A key that repeats within one task's chunk needs no other chunk to prove it. Its records go to a
-    home that depends on the chunk, and only one witness goes to its own, so a hot key never gathers
-    in one place. Rows are read in ``order``, so that a task that is run again cuts the same chunks.
-    """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    homes = max(expected_records // _RECORDS_PER_HOME, _HOMES_PER_TASK * tasks)
-    layout = np.dtype([("key", np.int64), *fields.items(), ("witness", bool)])
-    shown = pa.schema((name, pa.from_numpy_dtype(layout[name])) for name in ("key", *fields))
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks(extract(batches)):
-            yield _parcels(_records(chunk, layout, homes), homes)
 
-    def sift(parcels: pa.Table) -> pa.Table:
-        records = receive(parcels, layout)
-        found = records[_repeats(records["key"])[0] & ~records["witness"]]
-        return pa.table([np.ascontiguousarray(found[name]) for name in shown.names], shown)
+@dataclass(frozen=True)
+class Sieve:
+    """``extract`` turns rows into records: ``key``, a well-mixed unsigned hash, and ``fields``.
 
-    dealt = rows.sortWithinPartitions(*order).mapInArrow(deal, PARCELS)
-    return dealt.groupBy("destination").applyInArrow(sift, from_arrow_schema(shown))
+    Keys are shortened to suit the number of records, so that at any size at most one record in
+    16,000 passes by chance. Callers confirm what they find. Rows are read in ``order``, so that a
+    task that is run again cuts the same chunks.
+    """
 
+    extract: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]]
+    fields: Layout
+    order: Sequence[str]
+
+    def shared(self, rows: DataFrame, expected_records: int) -> DataFrame:
+        """A row with the ``key`` and ``fields`` of every record that shares its key."""
+        types = {"key": np.int64} | self.fields
+        schema = pa.schema((name, pa.from_numpy_dtype(kind)) for name, kind in types.items())
+        return self._by_home(rows, expected_records).applyInArrow(
+            lambda parcels: pa.table(self._sift(parcels), schema), from_arrow_schema(schema)
+        )
+
+    def forward_shared(
+        self, rows: DataFrame, expected_records: int, post: Callable[[Columns], pa.RecordBatch]
+    ) -> DataFrame:
+        """The same records as the ``PARCELS`` that ``post`` makes of them."""
+        return self._by_home(rows, expected_records).applyInArrow(
+            lambda parcels: pa.table(post(self._sift(parcels))), PARCELS
+        )
+
+    @property
+    def _layout(self) -> Layout:
+        return {"key": np.int64, **self.fields, "witness": np.bool}
+
+    def _by_home(self, rows: DataFrame, expected_records: int) -> GroupedData:
+        homes = spread(rows.sparkSession, expected_records // _RECORDS_PER_HOME)
+
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (self._parcels(chunk, homes) for chunk in _chunks(self.extract(batches)))
+
+        dealt = rows.sortWithinPartitions(*self.order).mapInArrow(deal, PARCELS)
+        return dealt.groupBy("destination")
+
+    def _parcels(self, chunk: Columns, homes: int) -> pa.RecordBatch:
+        """Address a chunk. A shortened key is its home's number above 32 bits of the hash."""
+        hashes = chunk["key"]
+        keys = (((hashes >> 32) * homes >> 32 << 32) | (hashes & 0xFFFFFFFF)).view(np.int64)
+        repeated, examples = _repeats(keys)
+        records = {
+            name: np.concatenate([values, values[examples]])
+            for name, values in (chunk | {"key": keys}).items()
+        }
+        records["witness"] = np.repeat([False, True], [len(keys), len(examples)])
+        destinations = records["key"] >> 32
+        detour = sum(map(xxh3_64_intdigest, chunk.values())) % homes
+        destinations[repeated] = (destinations[repeated] + detour) % homes
+        return send(records, self._layout, destinations)
+
+    def _sift(self, parcels: pa.Table) -> Columns:
+        records = receive(parcels, self._layout)
+        repeated, _ = _repeats(records["key"])
+        return taken(records, repeated[~records.pop("witness")[repeated]])
+
+
+def _chunks(parts: Iterable[Columns]) -> Iterator[Columns]:
+    def joined() -> Columns:
+        return {name: np.concatenate([part[name] for part in chunk]) for name in chunk[0]}
 
-def _chunks(parts: Iterable[Columns]) -> Iterator[list[Columns]]:
     chunk, count = [], 0
     for part in parts:
         chunk.append(part)
         count += len(part["key"])
         if count >= _RECORDS_PER_CHUNK:
-            yield chunk
+            yield joined()
             chunk, count = [], 0
     if count:
-        yield chunk
-
-
-def _records(chunk: list[Columns], layout: np.dtype, homes: int) -> np.ndarray:
-    """One array of records, whose keys are their home's number above 32 bits of the hash."""
-    columns = {name: np.concatenate([part[name] for part in chunk]) for name in chunk[0]}
-    hashes = columns["key"]
-    columns["key"] = ((hashes >> 32) * homes >> 32 << 32) | (hashes & 0xFFFFFFFF)
-    records = np.zeros(len(hashes), layout)
-    for name, values in columns.items():
-        records[name] = values
-    return records
-
-
-def _parcels(records: np.ndarray, homes: int) -> pa.RecordBatch:
-    repeated, examples = _repeats(records["key"])
-    detours = repeated * (xxh3_64_intdigest(records.view(np.uint8)) % homes)
-    travelling = np.take(records, np.concatenate([np.arange(len(records)), examples]))
-    travelling["witness"][len(records) :] = True
-    destinations = (travelling["key"] >> 32) + np.pad(detours, (0, len(examples)))
-    return send(travelling, destinations % homes)
+        yield joined()
 
 
 def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which keys occur more than once, and one position of each such key."""
-    order = np.argsort(keys)
+    """All positions of the keys that occur more than once, and one position for each such key."""
+    order = sort_order([keys])
     first = run_starts(keys[order])
     last = np.append(first[1:], True)
-    repeated = np.zeros(len(keys), bool)
-    repeated[order[~(first & last)]] = True
-    return repeated, order[first & ~last]
+    return order[~(first & last)], order[first & ~last]

@@ -27,10 +27,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from ratewright.llm.arrays import lengths, mix, ranges, slices
+from ratewright.llm.arrays import Columns, lengths, mix, ranges, slices
 from ratewright.llm.documents import IDENTITY, fetched, identified, utf8
 from ratewright.llm.minhash import Banding, Shingler
-from ratewright.llm.sieve import Columns, shared_keys
+from ratewright.llm.sieve import Sieve
 from ratewright.llm.union_find import LINKS, union_components
 from ratewright.llm.workspace import Workspace
 from ratewright.operators.frames import join_summary
@@ -156,7 +156,7 @@ def _bucket_members(sketches: DataFrame, copies: DataFrame, banding: Banding) ->
     filled = sketches.where("n_shingles > 0").select("node", "bands")
     distinct = filled.join(copies.where("node != model"), "node", "left_anti")
     records = sketches.count() * banding.bands
-    members = shared_keys(distinct, ["node"], band_keys, {"node": np.int64}, records)
+    members = Sieve(band_keys, {"node": np.int64}, order=["node"]).shared(distinct, records)
     return members.withColumnRenamed("key", "bucket")
 
 

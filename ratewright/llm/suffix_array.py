@@ -24,36 +24,45 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewright.llm.arrays import dense_ranks, lengths, offsets, run_starts, slices
+from ratewright.llm.arrays import (
+    Columns,
+    dense_ranks,
+    lengths,
+    offsets,
+    run_starts,
+    slices,
+    sort_order,
+    taken,
+)
 from ratewright.llm.documents import IDENTITY
-from ratewright.llm.parcels import PARCELS, pack, receive, send, unpack
+from ratewright.llm.parcels import PARCELS, Layout, pack, receive, send, spread, unpack
 from ratewright.llm.workspace import Workspace
 
-_BLOCK_BYTES = 1 << 19
+_BLOCK_BYTES = 1 << 21
 _SUFFIXES_PER_RANGE = 1 << 18
 # These two bound the sample that is collected and the splitters that are broadcast.
 _MAX_RANGES = 1 << 18
 _SAMPLES_PER_RANGE = 16
 
-_NAME = np.dtype(np.uint64)
-_PLACE = [("block", np.int64), ("position", np.int32)]
-_NAMED = np.dtype([("position", np.int32), ("name", _NAME)])
-_POSITION = np.dtype(np.int32)
+_NAME = {"name": np.int64}
+_POSITION = {"position": np.int32}
 
 
 def repeated_spans(work: Workspace, strings: DataFrame, length: int) -> DataFrame:
     """Where strings repeat ``length`` bytes of a string with a lesser owner.
 
-    ``strings`` has the bytes ``text``, its owner ``doc_id`` and a ``variant``. The result has those
-    two and the offsets ``start`` and ``stop`` of each run of repeats. It reads tables of ``work``.
+    ``strings`` is a table of ``work``, which this uses up. It has the bytes ``text``, their owner
+    ``doc_id`` and a ``variant``. The result has those two and the offsets ``start`` and ``stop`` of
+    each run of repeats. It reads tables of ``work``.
     """
     blocks = work.store(_blocks(strings, length), "blocks")
+    work.release(strings)
     splitters = strings.sparkSession.sparkContext.broadcast(_splitters(blocks, length))
     sorts = _sorts(unit=1, depth=length)
     for done, sort in enumerate(sorts[:-1], start=1):
         needed = {column for later in sorts[done:] for column in later.needs}
         spent = {earlier.column for earlier in sorts[:done]} - needed
-        named = work.store(_with_names(blocks, sort, splitters).drop(*spent), "blocks")
+        named = work.store(_with_names(blocks, sort, splitters, spent), "blocks")
         work.release(blocks)
         blocks = named
     return _repeats(blocks, sorts[-1], splitters)
@@ -102,19 +111,14 @@ class _Block:
         return self.text if unit == 1 else wide[:-2] << 16 | wide[1:-1] << 8 | wide[2:]
 
     def names(self, unit: int, width: int) -> np.ndarray:
-        names = np.zeros(len(self.text), _NAME)
-        names[self.positions(unit, width)] = unpack([self.row[_names_column(unit, width)]], _NAME)
+        stored = unpack([self.row[_names_column(unit, width)]], _NAME)
+        names = np.zeros(len(self.text), np.int64)
+        names[self.positions(unit, width)] = stored["name"]
         return names
 
     def per_string(self, column: str) -> np.ndarray:
         return np.frombuffer(self.row[column], np.int64)
 
-    def records(self, sort: "_Sort", positions: np.ndarray, layout: np.dtype) -> np.ndarray:
-        records = np.zeros(len(positions), layout)
-        records["block"], records["position"] = self.row["block"], positions
-        sort.fill(records, self, positions)
-        return records
-
 
 @dataclass(frozen=True)
 class _Sort:
@@ -142,18 +146,22 @@ class _Sort:
         return list(range(self.depth))
 
     @property
-    def fields(self) -> list[tuple]:
-        symbol = {1: np.uint8, 3: np.uint32}.get(self.step, _NAME)
-        return [*_PLACE, ("symbols", symbol, (len(self.carried),))]
+    def layout(self) -> Layout:
+        symbol = {1: np.uint8, 3: np.uint32}.get(self.step, np.int64)
+        symbols = {f"symbol_{index}": symbol for index in self.carried}
+        return {"block": np.int64} | _POSITION | symbols
 
-    def fill(self, records: np.ndarray, block: _Block, positions: np.ndarray) -> None:
+    def records(self, block: _Block, positions: np.ndarray) -> Columns:
         symbols = block.symbols(self.step)
-        for column, index in enumerate(self.carried):
-            records["symbols"][:, column] = symbols[positions + index * self.step]
+        return {
+            "block": np.full(len(positions), block.row["block"]),
+            "position": positions,
+            **{f"symbol_{at}": symbols[at * self.step :][positions] for at in self.carried},
+        }
 
-    def ranks(self, records: np.ndarray) -> np.ndarray:
+    def ranks(self, records: Columns) -> np.ndarray:
         """Numbers in the order of the records' prefixes, equal where those are equal."""
-        return dense_ranks(records["symbols"].T)
+        return dense_ranks([records[f"symbol_{index}"] for index in self.carried])
 
 
 class _Merge(_Sort):
@@ -173,30 +181,47 @@ class _Merge(_Sort):
         return [0, 1, *range(self.ranked_depth, self.depth)]
 
     @property
-    def fields(self) -> list[tuple]:
-        return [*super().fields, ("near_rank", _NAME), ("far_rank", _NAME)]
+    def layout(self) -> Layout:
+        return super().layout | {"near_rank": np.int64, "far_rank": np.int64}
 
-    def fill(self, records: np.ndarray, block: _Block, positions: np.ndarray) -> None:
-        super().fill(records, block, positions)
+    def records(self, block: _Block, positions: np.ndarray) -> Columns:
+        """Of the suffixes 0, 1 and 2 symbols further on, two are sampled; both ranks go along."""
         ranks = block.names(3 * self.step, self.ranked_depth * self.step)
-        residue = positions // self.step % 3
-        records["near_rank"] = ranks[positions + self.step * (residue == 0)]
-        records["far_rank"] = ranks[positions + self.step * (2 - (residue == 1))]
+        residue = self._residues(positions)
+        return super().records(block, positions) | {
+            "near_rank": ranks[positions + self.step * (residue == 0)],
+            "far_rank": ranks[positions + self.step * (2 - (residue == 1))],
+        }
 
-    def ranks(self, records: np.ndarray) -> np.ndarray:
+    def ranks(self, records: Columns) -> np.ndarray:
         """For each suffix, how many of each residue sort before it, summed."""
-        residue = records["position"] // self.step % 3
-        before = np.zeros((3, len(records)), np.int64)
-        for shift, residues in enumerate([(1, 2), (0, 1), (0, 2)]):
-            chosen = np.flatnonzero((residue + shift) % 3)
-            pair, own = np.take(records, chosen), residue[chosen]
-            symbols = pair["symbols"].T
-            rank = np.where(shift == (own == 0), pair["near_rank"], pair["far_rank"])
-            order = dense_ranks([*symbols[:shift], rank, *symbols[2 + shift :]])
-            for counted in residues:
-                tally = np.bincount(order[own == counted], minlength=len(order))
-                before[counted, chosen] = offsets(tally)[order]
-        return before.sum(axis=0)
+        residue = self._residues(records["position"])
+        classes = [np.flatnonzero(residue == each) for each in range(3)]
+        keys = {name: records[name] for name in self.layout.keys() - {"block", "position"}}
+        members = [taken(keys, chosen) for chosen in classes]
+        before = [{}, {}, {}]
+        for shift, pair in enumerate([(1, 2), (0, 1), (0, 2)]):
+            sides = [self._key(members[each], each, shift) for each in pair]
+            merged = dense_ranks([np.concatenate(columns) for columns in zip(*sides)])
+            places = dict(zip(pair, np.split(merged, [len(classes[pair[0]])])))
+            for counted in pair:
+                smaller = offsets(np.bincount(places[counted], minlength=len(merged)))
+                for each in pair:
+                    before[each][counted] = smaller[places[each]]
+        ranks = np.empty(len(residue), np.int64)
+        for chosen, counts in zip(classes, before):
+            ranks[chosen] = sum(counts.values())
+        return ranks
+
+    def _key(self, records: Columns, residue: int, shift: int) -> list[np.ndarray]:
+        """The symbols before a shift, the rank of the suffix there, and the symbols beyond that."""
+        symbols = [records[f"symbol_{index}"] for index in self.carried]
+        nearest = 1 if residue == 0 else 0
+        rank = records["near_rank" if shift == nearest else "far_rank"]
+        return [*symbols[:shift], rank, *symbols[2 + shift :]]
+
+    def _residues(self, positions: np.ndarray) -> np.ndarray:
+        return positions // self.step - 3 * (positions // (3 * self.step))
 
 
 def _sorts(unit: int, depth: int) -> list[_Sort]:
@@ -221,7 +246,7 @@ def _blocks(strings: DataFrame, length: int) -> DataFrame:
             }
             yield pa.RecordBatch.from_pylist([block])
 
-    long_enough = strings.where(F.octet_length("text") >= length)
+    long_enough = strings.select(*IDENTITY, "text").where(F.octet_length("text") >= length)
     blocks = long_enough.mapInArrow(
         assemble, "text binary, sizes binary, doc_id binary, variant binary, suffixes long"
     )
@@ -231,7 +256,8 @@ def _blocks(strings: DataFrame, length: int) -> DataFrame:
 def _splitters(blocks: DataFrame, length: int) -> np.ndarray:
     """Sorted prefixes that cut the suffixes into ranges of similar size."""
     suffixes = blocks.agg(F.sum("suffixes")).first()[0] or 0
-    stride = max(_SUFFIXES_PER_RANGE, suffixes // _MAX_RANGES) // _SAMPLES_PER_RANGE
+    key_ranges = min(spread(blocks.sparkSession, suffixes // _SUFFIXES_PER_RANGE), _MAX_RANGES)
+    stride = suffixes // (key_ranges * _SAMPLES_PER_RANGE) + 1
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _Block.each(batches):
@@ -244,75 +270,84 @@ def _splitters(blocks: DataFrame, length: int) -> np.ndarray:
     return np.sort(np.frombuffer(sample, f"S{length}"))[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]
 
 
-def _locate(block: _Block, sort: _Sort, splitters: np.ndarray) -> tuple[np.ndarray, ...]:
-    """A sort's positions, the range of each, and whether it equals that range's first splitter.
+def _locate(
+    block: _Block, positions: np.ndarray, width: int, splitters: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The key range of the prefix at each position, and whether it equals that range's splitter.
 
-    Any prefix frequent enough to overfill a range is among the splitters, so the last of the three
-    singles out the hot keys.
+    Any prefix frequent enough to overfill a range is among the splitters, so the second result
+    singles out the hot keys. Most prefixes are placed by their first bytes, read as one number.
     """
-    positions = block.positions(sort.unit, sort.width)
-    prefixes = block.prefixes(positions, sort.width)
-    lowest = np.concatenate([[b""], splitters]).astype(prefixes.dtype)
-    key_ranges = np.searchsorted(lowest, prefixes, side="right") - 1
-    return positions, key_ranges, lowest[key_ranges] == prefixes
+    lowest = np.concatenate([[b""], splitters]).astype(f"S{width}")
+    heads, own = (
+        prefixes.astype("S8").view(">u8").astype(np.uint64)
+        for prefixes in (lowest, block.prefixes(positions, min(width, 8)))
+    )
+    key_ranges = heads.searchsorted(own, side="right") - 1
+    hot = heads[key_ranges] == own
+    tied = np.flatnonzero(hot)
+    prefixes = block.prefixes(positions[tied], width)
+    key_ranges[tied] = lowest.searchsorted(prefixes, side="right") - 1
+    hot[tied] = lowest[key_ranges[tied]] == prefixes
+    return key_ranges, hot
 
 
-def _with_names(blocks: DataFrame, sort: _Sort, splitters: Broadcast) -> DataFrame:
-    """Add a sort's result to the blocks. A name is the key range above the rank within it."""
-    layout = np.dtype(sort.fields)
+def _with_names(blocks: DataFrame, sort: _Sort, splitters: Broadcast, spent: set[str]) -> DataFrame:
+    """Put a sort's names in place of ``spent`` ones. A name is a key range above a rank in it."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _Block.each(batches):
-            positions, key_ranges, hot = _locate(block, sort, splitters.value)
-            yield send(block.records(sort, positions[~hot], layout), key_ranges[~hot])
+            positions = block.positions(sort.unit, sort.width)
+            key_ranges, hot = _locate(block, positions, sort.width, splitters.value)
+            yield send(sort.records(block, positions[~hot]), sort.layout, key_ranges[~hot])
 
     def name(parcels: pa.Table) -> pa.Table:
-        records = receive(parcels, layout)
-        named = np.empty(len(records), _NAMED)
-        named["position"] = records["position"]
-        named["name"] = (parcels["destination"][0].as_py() << 32) + 1 + sort.ranks(records)
-        return pa.table(send(named, records["block"]))
+        records = receive(parcels, sort.layout)
+        records["name"] = (parcels["destination"][0].as_py() << 32) + 1 + sort.ranks(records)
+        return pa.table(send(records, _POSITION | _NAME, records["block"]))
 
     def attach(row: pa.Table, parcels: pa.Table) -> pa.Table:
-        block, named = _Block(row.to_pylist()[0]), receive(parcels, _NAMED)
-        names = np.zeros(len(block.text), _NAME)
+        block, named = _Block(row.to_pylist()[0]), receive(parcels, _POSITION | _NAME)
+        names = np.zeros(len(block.text), np.int64)
         names[named["position"]] = named["name"]
         positions = block.positions(sort.unit, sort.width)
         # What equals a splitter never travelled: it is the first of its range.
         hot = positions[names[positions] == 0]
-        prefixes = block.prefixes(hot, sort.width)
-        key_ranges = np.searchsorted(splitters.value.astype(prefixes.dtype), prefixes, "right")
-        names[hot] = key_ranges << 32
-        return row.append_column("named", pa.array([pack(names[positions])]))
+        names[hot] = _locate(block, hot, sort.width, splitters.value)[0] << 32
+        return row.append_column(sort.column, pa.array([pack({"name": names[positions]}, _NAME)]))
 
     replies = blocks.mapInArrow(deal, PARCELS).groupBy("destination").applyInArrow(name, PARCELS)
-    both = blocks.groupBy("block").cogroup(replies.groupBy("destination"))
-    attached = both.applyInArrow(attach, f"{blocks.schema.toDDL()}, named binary")
-    return attached.drop(sort.column).withColumnRenamed("named", sort.column)
+    kept = blocks.drop(sort.column, *spent)
+    both = kept.groupBy("block").cogroup(replies.groupBy("destination"))
+    return both.applyInArrow(attach, f"{kept.schema.toDDL()}, {sort.column} binary")
 
 
 def _repeats(blocks: DataFrame, sort: _Sort, splitters: Broadcast) -> DataFrame:
     """Run the last sort, and report the suffixes whose run of equal prefixes has a lesser owner."""
-    layout = np.dtype([*sort.fields, ("owner", np.int64)])
+    layout = sort.layout | {"owner": np.int64}
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _Block.each(batches):
-            positions, key_ranges, hot = _locate(block, sort, splitters.value)
-            records = block.records(sort, positions, layout)
-            records["owner"] = np.repeat(block.per_string("doc_id"), block.sizes)[positions]
+            positions = block.positions(sort.unit, sort.width)
+            key_ranges, hot = _locate(block, positions, sort.width, splitters.value)
+            owners = np.repeat(block.per_string("doc_id"), block.sizes)
             # Hot prefixes are compared within their block, and only its least owner's go further.
-            yield send(records[hot], np.full(hot.sum(), -1 - block.row["block"]))
             travels = ~hot
-            travels[hot] = ~_has_lesser_owner(key_ranges[hot], records["owner"][hot])
-            yield send(np.compress(travels, records), key_ranges[travels])
+            travels[hot] = ~_has_lesser_owner(key_ranges[hot], owners[positions[hot]])
+            apart = np.full(hot.sum(), -1 - block.row["block"])
+            positions = np.concatenate([positions[travels], positions[hot]])
+            records = sort.records(block, positions) | {"owner": owners[positions]}
+            yield send(records, layout, np.concatenate([key_ranges[travels], apart]))
 
     def compare(parcels: pa.Table) -> pa.Table:
         records = receive(parcels, layout)
         repeated = _has_lesser_owner(sort.ranks(records), records["owner"])
-        return pa.table(send(records["position"][repeated], records["block"][repeated]))
+        found = {"position": records["position"][repeated]}
+        return pa.table(send(found, _POSITION, records["block"][repeated]))
 
     def report(row: pa.Table, parcels: pa.Table) -> pa.Table:
-        block, positions = _Block(row.to_pylist()[0]), np.sort(receive(parcels, _POSITION))
+        block = _Block(row.to_pylist()[0])
+        positions = np.sort(receive(parcels, _POSITION)["position"])
         opens = run_starts(positions - np.arange(len(positions)))
         opens |= np.isin(positions, block.bounds)
         starts, stops = positions[opens], positions[np.roll(opens, -1)] + sort.width
@@ -328,7 +363,7 @@ def _repeats(blocks: DataFrame, sort: _Sort, splitters: Broadcast) -> DataFrame:
 
 def _has_lesser_owner(ranks: np.ndarray, owners: np.ndarray) -> np.ndarray:
     """Walk the suffix array: neighbours of equal rank form a run, whose least owner is first."""
-    suffix_array = np.argsort(ranks)
+    suffix_array = sort_order([ranks])
     opens, owners = run_starts(ranks[suffix_array]), owners[suffix_array]
     least = np.minimum.reduceat(owners, np.flatnonzero(opens))
     repeated = np.zeros(len(ranks), bool)
