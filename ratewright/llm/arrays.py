@@ -35,6 +35,28 @@ def slice_bounds(values: pa.Array, max_bytes: int) -> Iterator[tuple[int, int]]:
         yield from pairwise([*starts.tolist(), len(ends)])
 
 
+def gathered(parts: Iterable[Columns], least: int) -> Iterator[Columns]:
+    """The same records in chunks of at least ``least``, but for the last."""
+
+    def joined() -> Columns:
+        return {name: np.concatenate([part[name] for part in chunk]) for name in chunk[0]}
+
+    chunk, count = [], 0
+    for part in parts:
+        chunk.append(part)
+        count += min(map(len, part.values()))
+        if count >= least:
+            yield joined()
+            chunk, count = [], 0
+    if count:
+        yield joined()
+
+
+def as_bytes(values: pa.Array) -> list[bytes]:
+    """``to_pylist`` for byte strings, several times faster."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """True where a value differs from the one before it, and for the first."""
     starts = np.ones(len(values), bool)

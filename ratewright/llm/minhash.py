@@ -65,14 +65,16 @@ def _runs(padded: np.ndarray, counts: np.ndarray, width: int) -> Shingles:
 
     A text with fewer symbols than a run is one run, and an empty text has none.
     """
-    hashes = padded[:-width].copy()
+    hashes = padded[:-width] * MULTIPLIER
     for shift in range(1, width):
-        hashes *= MULTIPLIER
         hashes += padded[shift : shift - width]
+        hashes *= MULTIPLIER
+    hashes ^= hashes >> 32
+    hashes *= MULTIPLIER
     runs = np.maximum(counts - width + 1, counts > 0)
     stretches = np.column_stack([runs, counts + width - runs]).ravel()
     starts_a_run = np.repeat(np.tile([True, False], len(counts)), stretches)
-    return Shingles(mix(hashes[starts_a_run[:-width]]), runs)
+    return Shingles(hashes[starts_a_run[:-width]], runs)
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ home that depends on the chunk, and only one witness goes to its own, so a hot k
 one place.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
-from ratewright.llm.arrays import Columns, run_starts, sort_order, taken
+from ratewright.llm.arrays import Columns, gathered, run_starts, sort_order, taken
 from ratewright.llm.parcels import PARCELS, Layout, receive, send, spread
 
-_RECORDS_PER_CHUNK = 1 << 19
+_RECORDS_PER_CHUNK = 1 << 18
 _RECORDS_PER_HOME = 1 << 18
 
 
@@ -61,7 +61,8 @@ class Sieve:
         homes = spread(rows.sparkSession, expected_records // _RECORDS_PER_HOME)
 
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (self._parcels(chunk, homes) for chunk in _chunks(self.extract(batches)))
+            for chunk in gathered(self.extract(batches), _RECORDS_PER_CHUNK):
+                yield self._parcels(chunk, homes)
 
         dealt = rows.sortWithinPartitions(*self.order).mapInArrow(deal, PARCELS)
         return dealt.groupBy("destination")
@@ -87,21 +88,6 @@ class Sieve:
         return taken(records, repeated[~records.pop("witness")[repeated]])
 
 
-def _chunks(parts: Iterable[Columns]) -> Iterator[Columns]:
-    def joined() -> Columns:
-        return {name: np.concatenate([part[name] for part in chunk]) for name in chunk[0]}
-
-    chunk, count = [], 0
-    for part in parts:
-        chunk.append(part)
-        count += len(part["key"])
-        if count >= _RECORDS_PER_CHUNK:
-            yield joined()
-            chunk, count = [], 0
-    if count:
-        yield joined()
-
-
 def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All positions of the keys that occur more than once, and one position for each such key."""
     order = sort_order([keys])

@@ -7,7 +7,7 @@
 5. Two members can be alike although neither is like the star's centre. So in a bucket that is not
    yet one component, each stray, a member outside the largest part, becomes a centre in turn.
 
-The result is the same as if all pairs of every bucket had been compared. A group of copies or near
+No link is lost that comparing all pairs of every bucket would find. A group of copies or near
 copies is finished by step 4, in linear work. Step 5 runs in tiles of bounded size and emits only
 links that unite something; its work is that of the strays times the members of their bucket.
 """
@@ -16,18 +16,18 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from ratewright.llm.arrays import Columns, lengths, mix, ranges, slices
+from ratewright.llm.arrays import Columns, as_bytes, lengths, mix, ranges, run_starts, slices
 from ratewright.llm.documents import IDENTITY, fetched, identified, utf8
 from ratewright.llm.minhash import Banding, Shingler
 from ratewright.llm.sieve import Sieve
@@ -39,12 +39,16 @@ from ratewright.operators.frames import join_summary
 PLACE = (*IDENTITY, "line_no")
 
 _DIGEST = ("digest_high", "digest_low")
-_TILE = ("bucket", "low", "high")
+_TILE = ("arena", "low", "high")
 _SLICE_BYTES = 1 << 16
-_BAND_KEY_BYTES = 5
+_LINKS_PER_BATCH = 10_000
+# Band keys are stored in 40 bits; a chance match costs only a comparison.
+_BAND_KEY = np.dtype([("low", np.uint32), ("high", np.uint8)])
 # A block of a tile holds about this many shingles, and each member counts for some at least.
 _SHINGLES_PER_BLOCK = 1 << 18
 _LEAST_WEIGHT = 128
+# Buckets with the same main part are pooled while they hold this many shingles between them.
+_SHINGLES_PER_POOL = 1 << 24
 
 
 @dataclass(frozen=True)
@@ -60,7 +64,7 @@ class Likeness:
             raise ValueError("threshold must be above 0 and at most 1")
 
     def sets(self, texts: pa.Array) -> list[np.ndarray]:
-        return self.shingler(texts.to_pylist()).distinct().parts()
+        return self.shingler(as_bytes(texts)).distinct().parts()
 
     def reached(self, common: np.ndarray, union: np.ndarray) -> np.ndarray:
         """Decided in integers, so that a pair exactly at the threshold is alike."""
@@ -95,12 +99,13 @@ def similarity_classes(
     """
     docs = identified(docs)
     sketches = work.store(_sketches(docs, likeness, by_line), "sketches")
-    copies = work.store(_copies(sketches), "copies")
-    members = work.store(_bucket_members(sketches, copies, likeness.banding), "members")
+    filled, count = sketches.where("n_shingles > 0"), sketches.count()
+    copies = work.store(_copies(work, filled, count), "copies")
+    members = work.store(_bucket_members(filled, count, copies, likeness.banding), "members")
     texts = work.store(_texts_of(members, sketches, docs, by_line), "texts")
 
     parts = union_components(_confirmed(_stars(members), texts, likeness))
-    further = work.store(_stray_links(members, parts, texts, likeness), "links")
+    further = work.store(_stray_links(work, members, parts, texts, likeness), "links")
     components = parts if further.isEmpty() else union_components(parts.unionByName(further))
     return Classes(sketches.select(*PLACE, "n_shingles"), _grouped(work, copies, texts, components))
 
@@ -115,16 +120,17 @@ def _sketches(docs: DataFrame, likeness: Likeness, by_line: bool) -> DataFrame:
             places = batch.select(IDENTITY).take(lines.value_parent_indices())
             parts = slices([pa.record_batch({"text": lines.flatten()})], "text", _SLICE_BYTES)
             digests, sizes, bands = map(np.concatenate, zip(*map(sketch_slice, parts)))
-            keys = pa.array(bands.view(f"V{bands.shape[1]}").ravel(), pa.binary(bands.shape[1]))
+            short = np.empty(bands.shape, _BAND_KEY)
+            short["low"], short["high"] = bands, bands >> 32
+            keys = pa.array(short.view(f"V{short[0].nbytes}").ravel(), pa.binary(short[0].nbytes))
             columns = [*places.columns, numbers, *digests.T, sizes, keys.cast(pa.binary())]
             yield pa.record_batch(columns, [*PLACE, *_DIGEST, "n_shingles", "bands"])
 
     def sketch_slice(part: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-        texts = part["text"].to_pylist()
+        texts = as_bytes(part["text"])
         shingles = likeness.shingler(texts)
-        bands = likeness.banding.keys(shingles)[:, :, None].view(np.uint8)[:, :, :_BAND_KEY_BYTES]
         digests = np.frombuffer(b"".join(map(xxh3_128_digest, texts)), np.int64)
-        return digests.reshape(-1, 2), shingles.counts, bands.reshape(len(texts), -1)
+        return digests.reshape(-1, 2), shingles.counts, likeness.banding.keys(shingles)
 
     columns = """doc_id long, variant long, line_no int, digest_high long, digest_low long,
         n_shingles long, bands binary"""
@@ -132,31 +138,38 @@ def _sketches(docs: DataFrame, likeness: Likeness, by_line: bool) -> DataFrame:
     return sketches.withColumn("node", F.monotonically_increasing_id())
 
 
-def _copies(sketches: DataFrame) -> DataFrame:
+def _copies(work: Workspace, sketches: DataFrame, count: int) -> DataFrame:
     """The nodes whose text occurs more than once, with the ``model`` that stands for them all."""
-    filled = sketches.where("n_shingles > 0")
-    models = filled.groupBy(*_DIGEST).agg(F.min("node").alias("model"), F.count("*").alias("uses"))
-    return join_summary(filled, models.where("uses > 1"), _DIGEST).select(*PLACE, "node", "model")
+    fields = dict.fromkeys([*IDENTITY, *_DIGEST, "node"], np.int64) | {"line_no": np.int32}
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            records = {name: batch[name].to_numpy() for name in fields}
+            yield records | {"key": records["digest_low"].view(np.uint64)}
+
+    sieve = Sieve(digests, fields, order=["node"])
+    shared = work.store(sieve.shared(sketches.select(*fields), count), "digests")
+    models = shared.groupBy(*_DIGEST).agg(F.min("node").alias("model"), F.count("*").alias("uses"))
+    return join_summary(shared, models.where("uses > 1"), _DIGEST).select(*PLACE, "node", "model")
 
 
-def _bucket_members(sketches: DataFrame, copies: DataFrame, banding: Banding) -> DataFrame:
+def _bucket_members(
+    sketches: DataFrame, count: int, copies: DataFrame, banding: Banding
+) -> DataFrame:
     """``bucket`` and ``node`` for the buckets that hold more than one distinct text."""
 
     def band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            stored = np.frombuffer(b"".join(batch["bands"].to_pylist()), np.uint8)
-            keys = np.zeros((len(batch), banding.bands, 8), np.uint8)
-            keys[:, :, :_BAND_KEY_BYTES] = stored.reshape(-1, banding.bands, _BAND_KEY_BYTES)
-            band = np.arange(banding.bands, dtype=np.uint64) << 8 * _BAND_KEY_BYTES
+            stored = np.frombuffer(b"".join(as_bytes(batch["bands"])), _BAND_KEY)
+            keys = (stored["high"].astype(np.uint64) << 32 | stored["low"]).reshape(len(batch), -1)
             yield {
-                "key": mix(keys.view(np.uint64)[:, :, 0] | band).ravel(),
+                "key": mix(keys << 16 | np.arange(banding.bands, dtype=np.uint64)).ravel(),
                 "node": np.repeat(batch["node"].to_numpy(), banding.bands),
             }
 
-    filled = sketches.where("n_shingles > 0").select("node", "bands")
-    distinct = filled.join(copies.where("node != model"), "node", "left_anti")
-    records = sketches.count() * banding.bands
-    members = Sieve(band_keys, {"node": np.int64}, order=["node"]).shared(distinct, records)
+    distinct = sketches.join(copies.where("node != model"), "node", "left_anti")
+    sieve = Sieve(band_keys, {"node": np.int64}, order=["node"])
+    members = sieve.shared(distinct.select("node", "bands"), count * banding.bands)
     return members.withColumnRenamed("key", "bucket")
 
 
@@ -204,29 +217,36 @@ def _shared_shingles(sets: Sequence[np.ndarray]) -> np.ndarray:
 
 
 def _stray_links(
-    members: DataFrame, parts: DataFrame, texts: DataFrame, likeness: Likeness
+    work: Workspace, members: DataFrame, parts: DataFrame, texts: DataFrame, likeness: Likeness
 ) -> DataFrame:
     """Links between the ``parts`` that the first stars left apart within a bucket."""
 
     def members_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in slices(batches, "text", _SLICE_BYTES):
-            *tile, part, stray = (batch[name].tolist() for name in (*_TILE, "part", "stray"))
+            columns = batch.select([*_TILE, "part", "stray"]).columns
+            *tile, part, stray = (np.asarray(column).tolist() for column in columns)
             yield from zip(zip(*tile), likeness.sets(batch["text"]), part, stray)
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int]]:
         for _, tile in groupby(members_of(batches), itemgetter(0)):
             _, sets, before, strays = zip(*tile)
             if likeness.reached(len(shared := _shared_shingles(sets)), min(map(len, sets))):
-                after = _stars_around_strays(sets, np.unique(shared), before, strays, likeness)
-                yield pa.record_batch({"node": before, "root": after}).filter(after != before)
+                after = _stars_around_strays(sets, shared, before, strays, likeness)
+                yield from {(old, new) for old, new in zip(before, after.tolist()) if old != new}
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = links(batches)
+        while some := list(islice(found, _LINKS_PER_BATCH)):
+            yield pa.record_batch(list(np.array(some).T), ["node", "root"])
 
     part = F.coalesce("root", "node").alias("part")
     weight = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)).alias("weight")
     labels = texts.join(parts, "node", "left").select("node", weight, part)
-    placed = _in_blocks(members.join(labels, "node")).join(texts.select("node", "text"), "node")
+    entrants = work.store(_in_arenas(work, members, labels), "arenas")
+    placed = _in_blocks(entrants).join(texts.select("node", "text"), "node")
     tiles = placed.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
     tiles = tiles.where("partner != block").select(
-        "bucket",
+        "arena",
         F.least("block", "partner").alias("low"),
         F.greatest("block", "partner").alias("high"),
         *("part", "stray", "text"),
@@ -234,26 +254,45 @@ def _stray_links(
     return tiles.repartition(*_TILE).sortWithinPartitions(*_TILE).mapInArrow(link, LINKS)
 
 
-def _in_blocks(members: DataFrame) -> DataFrame:
-    """Deal the members of unfinished buckets into blocks, those of the strays first.
+def _in_arenas(work: Workspace, members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The members of unfinished buckets, by the ``arena`` in which they are to be compared.
 
-    A stray's block must meet all blocks, and any other only those of strays: its ``partners``.
+    A group of near copies fills a bucket in every band. Pooling those ships each text only once.
     """
-    parts = members.groupBy("bucket", "part").agg(
+    parts = members.join(labels, "node").groupBy("bucket", "part").agg(
         F.count("*").alias("members"), F.sum("weight").alias("weight")
     )
     buckets = parts.groupBy("bucket").agg(
-        F.sum("members").alias("members"),
-        F.max(F.struct("weight", "part"))["part"].alias("main_part"),
-        F.ceil(F.max("weight") / _SHINGLES_PER_BLOCK).alias("main_blocks"),
-        F.ceil((F.sum("weight") - F.max("weight")) / _SHINGLES_PER_BLOCK).alias("stray_blocks"),
+        F.max(F.struct("weight", "part"))["part"].alias("main"),
+        F.sum("weight").alias("total"),
+        ((F.count("*") > 1) & (F.sum("members") > 2)).alias("unfinished"),
+    )
+    buckets = work.store(buckets.where("unfinished"), "unfinished")
+    pools = buckets.groupBy("main").agg((F.sum("total") <= _SHINGLES_PER_POOL).alias("pooled"))
+    # Buckets and nodes are both numbered from 0 up, so pools take the negative numbers.
+    arenas = join_summary(buckets, pools, ["main"]).selectExpr(
+        "bucket", "main", "if(pooled, -1 - main, bucket) AS arena"
+    )
+    entrants = members.join(arenas, "bucket").drop("bucket").distinct().join(labels, "node")
+    return entrants.selectExpr("arena", "node", "part", "weight", "part != main AS stray")
+
+
+def _in_blocks(entrants: DataFrame) -> DataFrame:
+    """Deal each arena's members into blocks, those of the strays first.
+
+    A stray's block must meet all blocks, and any other only those of strays: its ``partners``.
+    """
+
+    def blocks(of: Column) -> Column:
+        return F.ceil(F.sum(F.when(of, F.col("weight"))) / _SHINGLES_PER_BLOCK)
+
+    stray, draw = F.col("stray"), F.xxhash64("node")
+    sizes = entrants.groupBy("arena").agg(
+        blocks(stray).alias("strays"), blocks(~stray).alias("mains")
     )
-    unfinished = buckets.where("members > 2 AND stray_blocks > 0")
-    stray, draw = F.col("part") != F.col("main_part"), F.xxhash64("node")
-    strays, mains = F.col("stray_blocks"), F.col("main_blocks")
-    return join_summary(members, unfinished, ["bucket"]).select(
-        *("bucket", "node", "part"),
-        stray.alias("stray"),
+    strays, mains = F.col("strays"), F.col("mains")
+    return join_summary(entrants, sizes, ["arena"]).select(
+        *("arena", "node", "part", "stray"),
         F.when(stray, F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, mains)).alias("block"),
         F.when(stray, strays + mains).otherwise(strays).alias("partners"),
     )
@@ -268,6 +307,7 @@ def _stars_around_strays(
 ) -> np.ndarray:
     """The members' parts after each stray has been compared with all, as rows of bits."""
     sizes, parts, shingles = lengths(sets), np.array(parts), np.concatenate(sets)
+    shared = shared[run_starts(shared)]
     bit = np.minimum(shared.searchsorted(shingles), len(shared) - 1)
     found = shared[bit] == shingles
     bit, member = bit[found], np.repeat(np.arange(len(sets)), sizes)[found]
@@ -282,7 +322,7 @@ def _stars_around_strays(
     for centre in np.flatnonzero(hopeful & strays):
         common = count_bits(rows & rows[centre])
         alike = likeness.reached(common, sizes + sizes[centre] - common)
-        for other in np.unique(parts[alike & (parts != parts[centre])]):
+        for other in set(parts[alike & (parts != parts[centre])].tolist()):
             parts[parts == other] = parts[centre]
     return parts
 
@@ -293,7 +333,7 @@ def _grouped(
     """Bring copies and linked texts together by their root, and find each class's first place."""
     roots = components.select(F.col("root").alias("node"), "root").distinct()
     linked = components.unionByName(roots).withColumnRenamed("node", "model")
-    single = texts.select(*PLACE, F.col("node").alias("model")).join(copies, "model", "left_anti")
+    single = texts.join(copies, "node", "left_anti").select(*PLACE, F.col("node").alias("model"))
     classed = single.join(linked, "model").unionByName(
         copies.drop("node").join(linked, "model", "left")
     )

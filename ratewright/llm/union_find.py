@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from ratewright.llm.arrays import gathered
 from ratewright.llm.workspace import Workspace
 from ratewright.operators.components import connected_components
 
@@ -31,23 +32,24 @@ class UnionFind:
                 self.roots = onward
 
 
-def union_components(links: DataFrame) -> DataFrame:
+def union_components(links: DataFrame, links_per_task: int = 1 << 20) -> DataFrame:
     """Turn any ``LINKS`` into links from each node to the least node of its component.
 
-    Roots and unlinked nodes are not listed. Links with a common end are brought together, short of
-    overloading a task, so that most components are finished before any forests have to be merged.
+    Roots and unlinked nodes are not listed. Links are shared out by number and not by node, so a
+    hub overloads no task. What spans several tasks is merged by star contraction.
     """
+
+    def forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = ({end: batch[end].to_numpy() for end in ("node", "root")} for batch in batches)
+        for held in gathered(parts, links_per_task):
+            nodes, numbers = np.unique(np.concatenate([*held.values()]), return_inverse=True)
+            sets = UnionFind(len(nodes))
+            sets.unite(*np.split(numbers, 2))
+            roots = nodes[sets.roots]
+            yield pa.record_batch({"node": nodes[nodes != roots], "root": roots[nodes != roots]})
+
     with Workspace() as work:
-        gathered = links.select("node", "root").hint("rebalance", "root")
-        forests = work.store(gathered.mapInArrow(_forests, LINKS), "forests")
-        return connected_components(forests, "node", "root")
-
-
-def _forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ends = np.concatenate([batch["node"].to_numpy(), batch["root"].to_numpy()])
-        nodes, numbers = np.unique(ends, return_inverse=True)
-        sets = UnionFind(len(nodes))
-        sets.unite(*np.split(numbers, 2))
-        roots = nodes[sets.roots]
-        yield pa.record_batch({"node": nodes[nodes != roots], "root": roots[nodes != roots]})
+        links = work.store(links.select("node", "root"), "links")
+        shares = links.coalesce(links.count() // links_per_task + 1)
+        united = work.store(shares.mapInArrow(forests, LINKS), "forests")
+        return connected_components(united, "node", "root")
