@@ -19,8 +19,8 @@ PARCELS = "destination long, records binary"
 # The integer type of each field of a record.
 Layout = dict[str, type]
 
-# Destinations are hashed to tasks, which evens out only if each task gets several.
-_DESTINATIONS_PER_TASK = 4
+# Destinations are hashed to tasks, which evens out only if they outnumber the tasks.
+_DESTINATIONS_PER_TASK = 2
 
 
 def spread(spark: SparkSession, needed: int) -> int:

@@ -24,6 +24,7 @@ from xxhash import xxh3_128_digest
 from ratewright.llm.arrays import (
     MULTIPLIER,
     Columns,
+    as_bytes,
     dense_ranks,
     lengths,
     mix,
@@ -35,7 +36,7 @@ from ratewright.llm.arrays import (
     taken,
 )
 from ratewright.llm.documents import IDENTITY, identified, total_bytes, unwrapped, utf8
-from ratewright.llm.parcels import receive, send, spread
+from ratewright.llm.parcels import receive, send
 from ratewright.llm.sieve import Sieve
 from ratewright.llm.spans import cut_spans
 from ratewright.llm.suffix_array import repeated_spans
@@ -44,7 +45,7 @@ from ratewright.llm.workspace import Workspace
 _WORD = 8
 _SLICE_BYTES = 1 << 20
 _WINDOWS_AT_ONCE = 1 << 14
-_BUNDLE_BYTES = 4 << 20
+_BUNDLE_BYTES = 2 << 20
 # How many anchors a passage spans on average, in the first and the second narrowing.
 _ANCHORS_PER_PASSAGE = (8, 4)
 _MAX_WINDOWS_PER_PASSAGE = 4096
@@ -89,7 +90,7 @@ def _narrowed(
 
     A passage has the ``doc_id`` of its ``owner``, the first to have it, and its own ``variant``.
     """
-    passages = work.store(_passages(texts, length, anchors), "passages")
+    passages = _passages(work, texts, length, anchors)
     distinct = passages.groupBy(*_DIGEST, "text").agg(F.min("doc_id").alias("doc_id"))
     distinct = work.store(distinct.withColumn("variant", F.monotonically_increasing_id()), "texts")
     numbered = distinct.selectExpr(*_DIGEST, "doc_id AS owner", "variant AS passage")
@@ -111,14 +112,14 @@ def _anchor_bytes(length: int) -> int:
     return max(2 * length // 3 // _WORD, 1) * _WORD
 
 
-def _passages(texts: DataFrame, length: int, anchors: int) -> DataFrame:
+def _passages(work: Workspace, texts: DataFrame, length: int, anchors: int) -> DataFrame:
     """Passages that hold, exactly once, each window whose anchor also occurs elsewhere.
 
     Texts and their suspect windows meet in bundles of a few megabytes.
     """
     texts = texts.select(*IDENTITY, "text")
     size = total_bytes(texts)
-    bundles = spread(texts.sparkSession, size // _BUNDLE_BYTES)
+    bundles = size // _BUNDLE_BYTES + 1
 
     def post(runs: Columns) -> pa.RecordBatch:
         bundle = (runs["doc_id"] ^ runs["variant"]) % bundles
@@ -126,19 +127,21 @@ def _passages(texts: DataFrame, length: int, anchors: int) -> DataFrame:
 
     expected = 2 * size // (length - _anchor_bytes(length) + 2)
     sieve = Sieve(partial(_anchors, length=length), _RUN, IDENTITY)
-    suspects = sieve.forward_shared(texts, expected, post).groupBy("destination")
+    suspects = work.store(sieve.forward_shared(texts, expected, post), "suspects")
     bundled = texts.withColumn("bundle", F.expr(f"pmod(doc_id ^ variant, {bundles})"))
-    return bundled.groupBy("bundle").cogroup(suspects).applyInArrow(
+    both = bundled.groupBy("bundle").cogroup(suspects.groupBy("destination"))
+    passages = both.applyInArrow(
         lambda bundle, parcels: _cut_out(bundle, receive(parcels, _SUSPECT_RUN), length),
         """doc_id long, variant long, offset long, size long, digest_high long, digest_low long,
         text binary""",
     )
+    return work.store(passages, "passages")
 
 
 def _anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[Columns]:
     """A record for each run of consecutive windows with the same anchor."""
     for batch in slices(batches, "text", _SLICE_BYTES):
-        texts = batch["text"].to_pylist()
+        texts = as_bytes(batch["text"])
         bounds = offsets(lengths(texts))
         beyond = np.maximum(bounds[1:] - length + 1, bounds[:-1])
         data, anchors = b"".join([*texts, bytes(length)]), np.empty(bounds[-1] + 1, np.uint64)
@@ -180,7 +183,7 @@ def _cut_out(bundle: pa.Table, runs: Columns, length: int) -> pa.Table:
     rank = dense_ranks([np.concatenate([bundle[name].to_numpy(), runs[name]]) for name in IDENTITY])
     _, row_of_rank = np.unique(rank[: len(bundle)], return_index=True)
     row, first, beyond = _passage_bounds(runs | {"row": row_of_rank[rank[len(bundle) :]]})
-    sizes, whole = beyond - first + length - 1, bundle["text"].to_pylist()
+    sizes, whole = beyond - first + length - 1, as_bytes(bundle["text"])
     extents = zip(row.tolist(), first.tolist(), (first + sizes).tolist())
     passages = [whole[index][start:stop] for index, start, stop in extents]
     digests = np.frombuffer(b"".join(map(xxh3_128_digest, passages)), np.int64).reshape(-1, 2)

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from ratewright.llm.arrays import (
     Columns,
+    as_bytes,
     dense_ranks,
     lengths,
     offsets,
@@ -38,7 +39,7 @@ from ratewright.llm.documents import IDENTITY
 from ratewright.llm.parcels import PARCELS, Layout, pack, receive, send, spread, unpack
 from ratewright.llm.workspace import Workspace
 
-_BLOCK_BYTES = 1 << 21
+_BLOCK_BYTES = 1 << 20
 _SUFFIXES_PER_RANGE = 1 << 18
 # These two bound the sample that is collected and the splitters that are broadcast.
 _MAX_RANGES = 1 << 18
@@ -236,7 +237,7 @@ def _sorts(unit: int, depth: int) -> list[_Sort]:
 def _blocks(strings: DataFrame, length: int) -> DataFrame:
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", _BLOCK_BYTES):
-            texts = batch["text"].to_pylist()
+            texts = as_bytes(batch["text"])
             sizes = lengths(texts)
             block = {
                 "text": b"".join(texts),
