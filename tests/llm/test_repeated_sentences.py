@@ -11,9 +11,9 @@ def without_repeats(corpus):
     for sentences in corpus:
         gone = set()
         for first in range(len(sentences)):
-            for beyond in range(first + 3, len(sentences) + 1):
+            for beyond in range(first + 1, len(sentences) + 1):
                 span = b" ".join("".join(sentences[first:beyond]).encode().lower().split())
-                if len(span) >= 50:
+                if len(span) >= (50 if beyond - first >= 3 else 200):
                     gone.update(range(first, beyond) if span in seen else ())
                     seen.add(span)
                     break
@@ -30,7 +30,8 @@ def test_sentences_end_at_stops_and_line_feeds():
 
 def test_removal_matches_brute_force(spark):
     draw = random.Random(0)
-    pool = [prose(seed, words) for seed, words in enumerate([1, 1, 2, 4, 6, 7, 7, 7])]
+    sizes = [1, 1, 2, 4, 6, 7, 7, 25, 40]
+    pool = [prose(seed, words).replace(". ", ", ") for seed, words in enumerate(sizes)]
     pool.append(pool[-1].replace("a", "A"))
     corpus = [
         [sentence + draw.choice([" ", "\n", "  "]) for sentence in draw.choices(pool, k=length)]
