@@ -121,7 +121,7 @@ class KeyedTable:
     def read_matching(self, batch: DataFrame) -> DataFrame:
         """The stored rows whose key is in ``batch``, read from its partitions alone."""
         parts = self.snapshot().parts
-        touched = [each for each in self._survey(batch) if each.part in parts] if parts else []
+        touched = [each for each in self._parts(batch) if each.part in parts] if parts else []
         stored = self._scan(parts[each.part][0] for each in touched)
         return self._join_keys(stored, batch, touched, "left_semi").select(*self.schema.names)
 
@@ -137,7 +137,7 @@ class KeyedTable:
         with self._writing() as before:
             steps = [lambda: self._write(rows, before.on_side("a"))]
             if self.required:
-                steps.append(lambda: self._checked_survey(rows, unique=True))
+                steps.append(lambda: self._checked_parts(rows, unique=True))
             written, *_ = run_together(self.spark, *steps)
             emptied = Snapshot(before.version, shrunk_at=before.version + 1)
             self._commit(emptied, written, note)
@@ -156,16 +156,16 @@ class KeyedTable:
         """
         with self._writing() as before:
             rows = self._conform(batch)
-            surveyed = self._checked_survey(rows, unique=not precedence)
+            offered = self._checked_parts(rows, unique=not precedence)
             displacing = [] if precedence else [rows]
             if delete is not None:
-                surveyed += self._survey(delete)
+                offered += self._parts(delete)
                 displacing.append(delete)
-            touched = [each for each in surveyed if each.part in before.parts]
+            touched = [each for each in offered if each.part in before.parts]
             rewritten = {each.part for each in touched}
             stored = self._scan(before.parts[part][0] for part in rewritten)
             merged = self._merge(stored, rows, displacing, touched, precedence)
-            written = self._write(merged, before.on_side("a")) if surveyed else []
+            written = self._write(merged, before.on_side("a")) if offered else []
             others = {part: held for part, held in before.parts.items() if part not in rewritten}
             shrunk_at = before.shrunk_at if delete is None else before.version + 1
             self._commit(Snapshot(before.version, others, shrunk_at, before.note), written, note)
@@ -176,7 +176,7 @@ class KeyedTable:
         If this dies, some of the rows may have been added; work out anew which are absent.
         """
         with self._writing() as before:
-            self._checked_survey(batch, unique=True)
+            self._checked_parts(batch, unique=True)
             if self.required and not self.read_matching(batch).isEmpty():
                 raise ConstraintError(f"{self.path} refuses an insert of keys that it holds")
             has_partition = self._part().isin(list(before.parts))
@@ -227,7 +227,7 @@ class KeyedTable:
         period = self.partitions.period().cast(TEXT)
         return F.concat_ws("-", period, F.crc32(self.split_by)) if self.split_by else period
 
-    def _survey(self, batch: DataFrame, *more: Column) -> list[Row]:
+    def _parts(self, batch: DataFrame, *more: Column) -> list[Row]:
         """Each ``part`` of a batch with its ``first_day``, its size and ``more`` aggregates."""
         texts = [name for name in self.key if self.schema[name].dataType == TEXT]
         parts = batch.groupBy(self._part().alias("part")).agg(
@@ -238,24 +238,24 @@ class KeyedTable:
         )
         return parts.collect()
 
-    def _checked_survey(self, batch: DataFrame, unique: bool) -> list[Row]:
-        """``_survey``, which on the way holds the batch to the table's constraints."""
+    def _checked_parts(self, batch: DataFrame, unique: bool) -> list[Row]:
+        """``_parts``, which on the way holds the batch to the table's constraints."""
         if not self.required:
-            return self._survey(batch)
+            return self._parts(batch)
         has_null = F.expr(" OR ".join(f"{name} IS NULL" for name in self.required))
         keys = batch.select(*self.key, has_null.alias("has_null"), F.lit(1).alias("count"))
         if unique:
             keys = keys.repartition(*self.key).groupBy(*self.key, "has_null").count()
-        surveyed = self._survey(
+        offered = self._parts(
             keys,
             F.expr("sum(if(has_null, count, 0)) AS null_rows"),
             F.expr("count_if(count > 1 AND NOT has_null) AS repeated_keys"),
         )
         causes = {"null_rows": "rows with a null", "repeated_keys": "repeated keys"}
-        counts = {cause: sum(each[name] for each in surveyed) for name, cause in causes.items()}
+        counts = {cause: sum(each[name] for each in offered) for name, cause in causes.items()}
         if faults := [f"{cause}: {count}" for cause, count in counts.items() if count]:
             raise ConstraintError(f"{self.path} refuses the batch ({'; '.join(faults)})")
-        return surveyed
+        return offered
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         given = (column for column in self.audit if column.name in rows.columns)
