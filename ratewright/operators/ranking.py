@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratewright.operators.frames import join_summary
+
 
 def rank_in_groups(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """For groups known to fit one task. Equal values share a rank."""
@@ -19,18 +21,19 @@ def rank_in_groups(rows: DataFrame, keys: Sequence[str], value: str) -> DataFram
 
 
 def rank_in_slices(rows: DataFrame, keys: Sequence[str], value: str, slice_of: Column) -> DataFrame:
-    """For groups of any size. Keys must not be null, and ``rows`` is read twice.
+    """For groups of any size. Keys and values must not be null, and ``rows`` is read twice.
 
-    ``slice_of`` cuts a group into ascending ranges of ``value``. Rows are ranked within their
-    slice and offset by the size of the slices below it.
+    ``slice_of`` cuts a group into ascending ranges of ``value``. Distinct values are ranked within
+    their slice, offset by the size of the slices below it, and joined back to the rows. No window
+    sees the rows themselves, so any number of them may tie.
     """
-    sliced = rows.withColumn("_slice", slice_of)
     piece = [*keys, "_slice"]
+    ties = rows.groupBy(*keys, slice_of.alias("_slice"), value).agg(F.count("*").alias("_ties"))
     upwards = Window.partitionBy(*keys).orderBy("_slice")
     whole = upwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     totals = (
-        sliced.groupBy(*piece)
-        .agg(F.count("*").alias("_rows"), F.sum(value).alias("_sum"))
+        ties.groupBy(*piece)
+        .agg(F.sum("_ties").alias("_rows"), F.sum(F.col("_ties") * F.col(value)).alias("_sum"))
         .select(
             *piece,
             (F.sum("_rows").over(upwards) - F.col("_rows")).alias("_below"),
@@ -38,7 +41,9 @@ def rank_in_slices(rows: DataFrame, keys: Sequence[str], value: str, slice_of: C
             F.sum("_sum").over(whole).alias("group_sum"),
         )
     )
-    rank = F.col("_below") + F.rank().over(Window.partitionBy(*piece).orderBy(value))
-    return sliced.join(totals, piece).select(
-        *rows.columns, rank.alias("rank"), "group_rows", "group_sum"
+    lower = F.sum("_ties").over(Window.partitionBy(*piece).orderBy(value)) - F.col("_ties")
+    ranks = ties.join(totals, piece).select(
+        *keys, value, (F.col("_below") + lower + 1).alias("rank"), "group_rows", "group_sum"
     )
+    ranked = join_summary(rows, ranks, [*keys, value])
+    return ranked.select(*rows.columns, "rank", "group_rows", "group_sum")

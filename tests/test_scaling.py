@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ratewright import scratch
 from ratewright.analytics import queries as analytics
 from ratewright.operators.frames import join_summary
+from ratewright.operators.ranking import rank_in_slices
 from ratewright.plans import queries as plans
 from ratewright.quality import queries as quality
 from ratewright.session import changed_settings, run_together
@@ -86,6 +87,18 @@ def test_a_hot_key_is_split_when_rows_meet_their_summary(spark, capsys):
         assert not is_split(rows.join(summary, "key"))
 
 
+def test_tied_rows_are_ranked_in_several_tasks(spark, capsys):
+    hot_third = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000 + 1).alias("value")
+    rows = spark.range(30_000, numPartitions=4).select(
+        (F.col("id") >= 0).alias("key"), hot_third, F.xxhash64("id").alias("payload")
+    )
+    with changed_settings(spark, SMALL_SKEW):
+        ranked = rank_in_slices(rows, ["key"], "value", F.floor(F.col("value") / 100))
+        assert {row.rank for row in ranked.collect() if row.value < 2} == {1, 10_001}
+        ranked.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_scratch_copies_live_in_the_checkpoint_folder_for_their_block(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(scratch, "shared_root", lambda _: str(tmp_path))
     (tmp_path / "other.txt").touch()
