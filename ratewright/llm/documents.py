@@ -12,13 +12,11 @@ Operators that compare documents with each other share these rules:
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratewright.llm.bitmaps import with_suspicion
 from ratewright.operators.frames import union_all
 
 IDENTITY = ("doc_id", "variant")
 
-# The bitmap that picks out documents has at most this many words, whatever the corpus.
-_BITMAP_WORDS = 1 << 22
-
 
 def words(text: Column) -> Column:
     """The runs of letters and digits, in lower case. A null text has none."""
@@ -47,14 +45,14 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
 
 def with_rare_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """``with_findings`` where most documents have none. Those are read twice but not shuffled."""
-    rows = _suspected(_wrapped(docs), findings)
+    rows = with_suspicion(_wrapped(docs), findings, "doc_id")
     joined = rows.where("suspected").join(findings.hint("merge"), list(IDENTITY), "left")
     return union_all([joined, rows.where("NOT suspected")]).drop("suspected")
 
 
 def fetched(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """An inner join on ``IDENTITY`` that shuffles hardly any texts but the ``wanted`` ones."""
-    suspects = _suspected(texts, wanted).where("suspected").drop("suspected")
+    suspects = with_suspicion(texts, wanted, "doc_id").where("suspected").drop("suspected")
     return suspects.join(wanted.hint("merge"), list(IDENTITY))
 
 
@@ -75,20 +73,6 @@ def _wrapped(docs: DataFrame) -> DataFrame:
     return docs.select(*_identity(), F.struct("*").alias("row"))
 
 
-def _suspected(rows: DataFrame, findings: DataFrame) -> DataFrame:
-    """Mark each row whose ``doc_id`` is in ``findings``, and by chance a few others.
-
-    The ids are hashed into a bitmap of bounded size, which is broadcast. It stays useful up to
-    about a hundred million of them, and beyond that merely suspects more rows.
-    """
-    word = F.pmod(F.shiftright(F.xxhash64("doc_id"), 6), F.lit(_BITMAP_WORDS))
-    bit = F.expr("shiftleft(1L, int(xxhash64(doc_id) & 63))")
-    bitmap = findings.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    marked = rows.join(F.broadcast(bitmap), word == F.col("word"), "left")
-    suspected = F.coalesce(F.col("bits").bitwiseAND(bit) != 0, F.lit(False))
-    return marked.select(*rows.columns, suspected.alias("suspected"))
-
-
 def _identity() -> tuple[Column, Column]:
     variant = F.shiftrightunsigned(F.xxhash64("text"), 32)
     return F.col("doc_id").cast("long").alias("doc_id"), variant.alias("variant")

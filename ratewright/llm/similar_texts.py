@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from ratewright.llm.arrays import Columns, as_bytes, lengths, mix, ranges, run_starts, slices
+from ratewright.llm.bitmaps import unlisted
 from ratewright.llm.documents import IDENTITY, fetched, identified, utf8
 from ratewright.llm.minhash import Banding, Shingler
 from ratewright.llm.sieve import Sieve
@@ -167,9 +168,9 @@ def _bucket_members(
                 "node": np.repeat(batch["node"].to_numpy(), banding.bands),
             }
 
-    distinct = sketches.join(copies.where("node != model"), "node", "left_anti")
+    distinct = unlisted(sketches.select("node", "bands"), copies.where("node != model"), "node")
     sieve = Sieve(band_keys, {"node": np.int64}, order=["node"])
-    members = sieve.shared(distinct.select("node", "bands"), count * banding.bands)
+    members = sieve.shared(distinct, count * banding.bands)
     return members.withColumnRenamed("key", "bucket")
 
 

@@ -2,10 +2,12 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ratewright.filesystem import Location
+from ratewright.llm import bitmaps
 from ratewright.llm.arrays import dense_ranks, mix, slices
 from ratewright.llm.parcels import receive, send
 from ratewright.llm.sieve import Sieve
@@ -74,6 +76,19 @@ def test_a_hot_key_is_spread_over_homes():
     assert max(loads.values()) < loads.total() / 8
 
 
+@pytest.mark.parametrize("words", [1, 1 << 22])
+def test_an_anti_join_is_exact_however_full_its_bitmap(spark, monkeypatch, words):
+    monkeypatch.setattr(bitmaps, "_BITMAP_WORDS", words)
+    ids = [*range(-200, 200), *range(0, 2**40, 2**33), -(2**63), 2**63 - 1]
+    listed = ids[::3]
+    rows, unwanted = (
+        spark.createDataFrame([(one,) for one in [*some, None]], "id long")
+        for some in (ids * 2, listed * 2)
+    )
+    found = Counter(row.id for row in bitmaps.unlisted(rows, unwanted, "id").collect())
+    assert found == Counter([one for one in ids * 2 if one not in listed] + [None])
+
+
 def test_a_chain_across_many_tasks_is_one_component(spark):
     chain = spark.range(1, 25_000).selectExpr("id AS node", "id - 1 AS root")
     components = union_components(chain, links_per_task=3000)
