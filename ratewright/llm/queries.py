@@ -50,9 +50,9 @@ def minhash_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sentence_span_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents without the passages, of 100 bytes or more, that came earlier in the corpus."""
+    """The documents without the runs of sentences that came earlier in the corpus."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    cut = remove_repeated_sentences(docs, min_span_bytes=100)
+    cut = remove_repeated_sentences(docs)
     return cut.withColumn("has_repeats", F.col("n_spans") > 0)
 
 

@@ -31,13 +31,13 @@ _FIELDS = {
 
 
 def remove_repeated_sentences(
-    docs: DataFrame, span_sentences: int = 3, min_span_bytes: int = 50, long_span_bytes: int = 200
+    docs: DataFrame, span_sentences: int = 3, long_span_bytes: int = 200
 ) -> DataFrame:
     """Every row, with repeated passages gone from its ``text``.
 
-    A span starts at every sentence and takes in ``span_sentences`` of them. It takes more until it
-    has ``min_span_bytes``, since a few tiny sentences recur by chance, and fewer if they already
-    have ``long_span_bytes``. Spans are equal if they differ at most in white space and ASCII case.
+    A span starts at every sentence and takes in ``span_sentences`` of them. They may be as short
+    as they like, and it takes fewer if they already have ``long_span_bytes``.
+    Spans are equal if they differ at most in white space and ASCII case.
     The first of equal spans, by ``doc_id`` and position, is the original; each sentence that
     another one covers is removed.
 
@@ -49,7 +49,7 @@ def remove_repeated_sentences(
 
     def hash_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in slices(batches, "text", _SLICE_BYTES):
-            yield _spans(batch, span_sentences, min_span_bytes, long_span_bytes)
+            yield _spans(batch, span_sentences, long_span_bytes)
 
     texts = identified(docs).withColumn("text", utf8(F.col("text")))
     expected = total_bytes(texts) // _TYPICAL_SENTENCE_BYTES
@@ -70,7 +70,7 @@ def sentence_bounds(text: bytes) -> list[int]:
     return bounds if bounds[-1] == len(text) else [*bounds, len(text)]
 
 
-def _spans(batch: pa.RecordBatch, span_sentences: int, min_bytes: int, long_bytes: int) -> Columns:
+def _spans(batch: pa.RecordBatch, span_sentences: int, long_bytes: int) -> Columns:
     """Every span of some documents, with 128 bits of hash in ``key`` and ``digest``."""
     sentences, starts, stops, counts = [], [], [], []
     for text in batch["text"].to_pylist():
@@ -82,8 +82,7 @@ def _spans(batch: pa.RecordBatch, span_sentences: int, min_bytes: int, long_byte
 
     joined, at = b" ".join(sentences), offsets(lengths(sentences) + 1)
     document, first = np.repeat(np.arange(len(batch)), counts), np.arange(len(sentences))
-    at_least, at_most = (at.searchsorted(at[:-1] + size + 1) for size in (min_bytes, long_bytes))
-    beyond = np.maximum(np.minimum(first + span_sentences, at_most), at_least)
+    beyond = np.minimum(first + span_sentences, at.searchsorted(at[:-1] + long_bytes + 1))
     whole = beyond <= np.cumsum(counts)[document]
     document, first, beyond = document[whole], first[whole], beyond[whole]
 

@@ -1,5 +1,6 @@
 import random
 
+from ratewright.llm import queries
 from ratewright.llm.repeated_sentences import remove_repeated_sentences, sentence_bounds
 from tests.llm.corpus import ODD_ROWS, assert_carries_other_columns, documents, odd_documents, prose
 from tests.support import assert_same_rows
@@ -13,7 +14,7 @@ def without_repeats(corpus):
         for first in range(len(sentences)):
             for beyond in range(first + 1, len(sentences) + 1):
                 span = b" ".join("".join(sentences[first:beyond]).encode().lower().split())
-                if len(span) >= (50 if beyond - first >= 3 else 200):
+                if beyond - first == 3 or len(span) >= 200:
                     gone.update(range(first, beyond) if span in seen else ())
                     seen.add(span)
                     break
@@ -44,6 +45,15 @@ def test_removal_matches_brute_force(spark):
         assert row.n_removed == len("".join(corpus[row.doc_id]).encode()) - len(row.text.encode())
 
 
+def test_the_query_removes_three_sentences_however_short(spark, tmp_path):
+    footer = "Like. Share. Follow. "
+    a, b, c, d = (f"{prose(seed, 24)} " for seed in range(4))
+    docs = documents(spark, [a + footer, b + footer + c, d + footer])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.sentence_span_dedup(spark, str(tmp_path)).select("text", "has_repeats")
+    assert_same_rows(found, [(a + footer, False), (b + c, True), (d, True)])
+
+
 def test_odd_rows(spark):
     found = remove_repeated_sentences(odd_documents(spark, "kept", "n_spans")).collect()
     expected = [(2, "", 1) if row == ODD_ROWS[2] else (*row, 0) for row in ODD_ROWS]
