@@ -35,11 +35,10 @@ def remove_repeated_sentences(
 ) -> DataFrame:
     """Every row, with repeated passages gone from its ``text``.
 
-    A span starts at every sentence and takes in ``span_sentences`` of them. They may be as short
-    as they like, and it takes fewer if they already have ``long_span_bytes``.
-    Spans are equal if they differ at most in white space and ASCII case.
-    The first of equal spans, by ``doc_id`` and position, is the original; each sentence that
-    another one covers is removed.
+    Every run of ``span_sentences`` sentences is a span, however short or long, and so is every run
+    of fewer that has ``long_span_bytes``. Spans are equal if they differ at most in white space and
+    ASCII case. The first of equal spans, by ``doc_id`` and position, is the original; each sentence
+    that another one covers is removed. White space that opens a text goes with its first sentence.
 
     ``n_removed`` counts the bytes that went and ``n_spans`` their maximal runs. A text too short
     for a span stays as it is. See ``documents`` for other odd rows.
@@ -76,15 +75,17 @@ def _spans(batch: pa.RecordBatch, span_sentences: int, long_bytes: int) -> Colum
     for text in batch["text"].to_pylist():
         bounds, lowered = sentence_bounds(text), text.lower()
         sentences += [b" ".join(lowered[a:b].split()) for a, b in zip(bounds, bounds[1:])]
-        starts += bounds[:-1]
+        starts += [0, *bounds[1:]][:-1]
         stops += bounds[1:]
         counts.append(len(bounds) - 1)
 
     joined, at = b" ".join(sentences), offsets(lengths(sentences) + 1)
-    document, first = np.repeat(np.arange(len(batch)), counts), np.arange(len(sentences))
-    beyond = np.minimum(first + span_sentences, at.searchsorted(at[:-1] + long_bytes + 1))
-    whole = beyond <= np.cumsum(counts)[document]
-    document, first, beyond = document[whole], first[whole], beyond[whole]
+    document, sizes = np.repeat(np.arange(len(batch)), counts), np.arange(1, span_sentences + 1)
+    ends = np.arange(len(sentences))[:, None] + sizes
+    long = ends >= at.searchsorted(at[:-1] + long_bytes + 1)[:, None]
+    whole = ends <= np.cumsum(counts)[document][:, None]
+    first, size = np.nonzero(whole & (long | (sizes == span_sentences)))
+    document, beyond = document[first], ends[first, size]
 
     extents = zip(at[first].tolist(), (at[beyond] - 1).tolist())
     hashes = np.frombuffer(b"".join(xxh3_128_digest(joined[a:b]) for a, b in extents), np.uint64)

@@ -12,12 +12,11 @@ def without_repeats(corpus):
     for sentences in corpus:
         gone = set()
         for first in range(len(sentences)):
-            for beyond in range(first + 1, len(sentences) + 1):
+            for beyond in range(first + 1, min(first + 3, len(sentences)) + 1):
                 span = b" ".join("".join(sentences[first:beyond]).encode().lower().split())
                 if beyond - first == 3 or len(span) >= 200:
                     gone.update(range(first, beyond) if span in seen else ())
                     seen.add(span)
-                    break
         yield "".join(sentence for at, sentence in enumerate(sentences) if at not in gone)
 
 
@@ -54,6 +53,16 @@ def test_the_query_removes_three_sentences_however_short(spark, tmp_path):
     assert_same_rows(found, [(a + footer, False), (b + c, True), (d, True)])
 
 
+def test_copies_and_passages_with_a_long_sentence_go_whole(spark):
+    opening, long, closing = (f"{prose(n, n).replace('. ', ', ')} " for n in (7, 60, 2))
+    passage = opening + long + closing
+    a, b, c, d = (f"{prose(seed, 24)} " for seed in "abcd")
+    texts = [passage, passage, f" \n{passage}", a + passage + b, c + long + closing + d]
+    found = sorted(remove_repeated_sentences(documents(spark, texts)).collect())
+    assert [row.text for row in found] == [passage, "", "", a + b, c + d]
+    assert found[1].n_removed == len(passage.encode())
+
+
 def test_odd_rows(spark):
     found = remove_repeated_sentences(odd_documents(spark, "kept", "n_spans")).collect()
     expected = [(2, "", 1) if row == ODD_ROWS[2] else (*row, 0) for row in ODD_ROWS]
