@@ -7,6 +7,8 @@
    ``radius // blocks`` bits of some block, so an index of the items' blocks and their close
    variants finds every such pair with an equi-join (Norouzi, Punjani and Fleet, 2012).
 4. The exact weighted Jaccard similarity of the shingles decides.
+5. One changed word or lost line takes a short item below the threshold, so its excerpts are
+   passages of their own. They must match word for word, which an equi-join of hashes settles.
 """
 
 from dataclasses import dataclass
@@ -38,6 +40,10 @@ class LeakSearch:
     At a similarity of 0.8 fingerprints differ in 10 bits on average, and in over 17 about once in
     200 times. A table made from the benchmark is broadcast if it has at most ``max_broadcast_rows``
     narrow rows, and shuffled otherwise.
+
+    An excerpt is a run of half an item's words, but at least ``min_excerpt_words`` and at most
+    ``max_excerpt_words``. It may skip one line. A line, or all but one line, that is shorter than
+    such a run is an excerpt too if it has ``min_excerpt_words``.
     """
 
     threshold: float = 0.8
@@ -45,12 +51,16 @@ class LeakSearch:
     radius: int = 17
     blocks: int = 6
     max_broadcast_rows: int = 4_000_000
+    min_excerpt_words: int = 8
+    max_excerpt_words: int = 13
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1:
             raise ValueError("threshold must be above 0 and at most 1")
         if not 2 <= self.blocks <= _BITS or self.radius < 0:
             raise ValueError(f"blocks must be from 2 to {_BITS}, and radius not negative")
+        if not 1 <= self.min_excerpt_words <= self.max_excerpt_words:
+            raise ValueError("min_excerpt_words must be from 1 to max_excerpt_words")
 
     def sized(self, table: DataFrame) -> DataFrame:
         return table.hint("broadcast" if table.count() <= self.max_broadcast_rows else "merge")
@@ -65,6 +75,9 @@ def find_leaks(
     Case, punctuation and spacing are ignored. Shingles that many items share, such as those of a
     common instruction, weigh less. An item shorter than a shingle matches only its exact words, and
     a null or empty one nothing. Items that share an id, even a null one, are all searched for.
+
+    Where only an excerpt matches, the row is ``partial``, with that excerpt's distance of 0 and
+    similarity of 1. An excerpt most of whose shingles several items share is no sign of any.
     """
     with Workspace() as work:
         items = benchmark.select("item_id", words(F.col("text")).alias("words"))
@@ -73,22 +86,31 @@ def find_leaks(
         known = work.store(_known_shingles(items, search), "known-shingles")
         weights = search.sized(work.store(known.select("shingle", "weight").distinct(), "weights"))
 
+        excerpts = work.store(_excerpts(benchmark, search), "excerpts")
+        excerpts = work.store(_distinctive(excerpts, weights, search), "distinctive-excerpts")
+        wanted = (each.select("shingle", "length") for each in (known, _shingles(excerpts, search)))
+        wanted = work.store(union_all(wanted).distinct(), "wanted-shingles")
+
         texts = identified(docs)
-        starts = work.store(_window_starts(texts, known, search), "window-starts")
+        starts = work.store(_window_starts(texts, wanted, search), "window-starts")
         windows = work.store(_as_passages(_windows(texts, starts)), "windows")
 
         sought = work.store(_bags(items, weights, search), "item-shingles")
-        seen = work.store(_bags(windows, weights, search), "window-shingles")
+        item_sized = windows.join(F.broadcast(items.select("length").distinct()), "length")
+        seen = work.store(_bags(item_sized, weights, search), "window-shingles")
         index = hamming_index(work.store(_fingerprints(sought), "item-fingerprints"), search)
         close = within_radius(_fingerprints(seen), search.sized(index), search)
         matches = _verified(close, seen, sought, search)
 
-        named = matches.join(items.selectExpr("passage AS item", "item_id"), "item").hint("merge")
-        best = F.min(F.struct((-F.col("similarity")).alias("loss"), "first_word", "distance"))
+        named = matches.join(items.selectExpr("passage AS item", "item_id"), "item")
+        whole = named.selectExpr("passage", "item_id", "false AS partial", "distance", "similarity")
+        parts = excerpts.select("passage", "item_id", F.lit(True), F.lit(0), F.lit(1.0))
+        named, loss = whole.union(parts).hint("merge"), (-F.col("similarity")).alias("loss")
+        best = F.min(F.struct("partial", loss, "first_word", "distance"))
         leaks = windows.join(named, "passage").groupBy(*IDENTITY, "item_id").agg(best.alias("best"))
         similarity = (-F.col("best.loss")).alias("similarity")
-        leaks = leaks.select(*IDENTITY, "item_id", "best.first_word", "best.distance", similarity)
-        return checkpointed(leaks, "leaks")
+        match = "best.first_word", "best.distance", similarity, "best.partial"
+        return checkpointed(leaks.select(*IDENTITY, "item_id", *match), "leaks")
 
 
 def flag_leaks(
@@ -174,6 +196,36 @@ def _known_shingles(items: DataFrame, search: LeakSearch) -> DataFrame:
     return known.select("shingle", "weight", F.explode("lengths").alias("length"))
 
 
+def _excerpts(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
+    """The excerpts that ``LeakSearch`` describes, as passages with their ``item_id``."""
+    lines, width = F.col("lines"), F.col("width")
+
+    def around(_line: Column, index: Column) -> Column:
+        before = F.reverse(F.flatten(F.slice(lines, 1, index)))
+        after = F.flatten(F.slice(lines, index + 2, F.size(lines)))
+        return F.concat(F.reverse(F.slice(before, 1, width)), F.slice(after, 1, width))
+
+    half = F.greatest((F.size(F.flatten(lines)) / 2).cast("int"), F.lit(search.min_excerpt_words))
+    items = benchmark.select("item_id", F.transform(F.split("text", "\n"), words).alias("lines"))
+    items = items.withColumn("width", F.least(half, F.lit(search.max_excerpt_words)))
+    stretch = F.explode(F.concat(F.array(F.flatten(lines)), lines, F.transform(lines, around)))
+    stretches = items.select("item_id", "width", stretch.alias("words"))
+    stretches = stretches.withColumn("length", F.least(width, F.size("words")))
+    runs = stretches.where(F.col("length") >= search.min_excerpt_words).withColumn(
+        "start", F.explode(F.sequence(F.lit(1), F.size("words") - F.col("length") + 1))
+    )
+    cut = F.slice("words", F.col("start"), F.col("length")).alias("words")
+    return _as_passages(runs.select("item_id", "length", cut)).distinct()
+
+
+def _distinctive(excerpts: DataFrame, weights: DataFrame, search: LeakSearch) -> DataFrame:
+    """The excerpts in which at most half of the shingles belong to several items."""
+    weighed = _shingles(excerpts, search).join(weights, "shingle", "left")
+    own = 2 * F.count_if(F.col("weight") < _FULL_WEIGHT) <= F.count("*")
+    passages = weighed.groupBy("passage").agg(own.alias("own")).where("own")
+    return excerpts.join(passages, "passage", "left_semi")
+
+
 def _window_starts(texts: DataFrame, known: DataFrame, search: LeakSearch) -> DataFrame:
     """Per document, the ``ranges`` of first words whose windows have enough known shingles.
 

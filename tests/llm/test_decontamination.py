@@ -15,6 +15,7 @@ from ratewright.llm.decontamination import (
     hamming_index,
     within_radius,
 )
+from tests.llm.brute_force import runs
 from tests.llm.corpus import (
     LONG,
     ODD_ROWS,
@@ -51,6 +52,19 @@ def best_similarities(texts, items):
             yield doc_id, item_id, best
 
 
+def quoted(texts, items):
+    """Brute force: the pairs of a text and an item of one line that it holds an excerpt of."""
+    items, texts = (
+        [tuple(re.findall(r"\w+", text.lower())) for text in side] for side in (items, texts)
+    )
+    uses = Counter(shingle for item in items for shingle in runs(item, 5))
+    for item_id, item in enumerate(items):
+        width = min(max(len(item) // 2, 8), 13)
+        for run in runs(item, width) if len(item) >= width else ():
+            if 2 * sum(uses[run[at : at + 5]] > 1 for at in range(width - 4)) <= width - 4:
+                yield from ((n, item_id) for n, doc in enumerate(texts) if run in runs(doc, width))
+
+
 def test_leaks_match_brute_force_without_python_on_executors(spark):
     instruction = prose("instruction", 12)
     items = [prose(f"item {words}", words) for words in (2, 5, 14, 60, 120)]
@@ -68,12 +82,32 @@ def test_leaks_match_brute_force_without_python_on_executors(spark):
         leaks = find_leaks(documents(spark, texts), benchmark)
     expected = [match for match in best_similarities(texts, items) if match[2] >= 0.8]
     assert any(similarity < 0.9 for *_, similarity in expected)
-    assert_same_rows(leaks.select("doc_id", "item_id", "similarity"), expected)
+    partial = set(quoted(texts, items)) - {match[:2] for match in expected}
+    assert partial
+    assert_same_rows(
+        leaks.select("doc_id", "item_id", "similarity", "partial"),
+        [*((*match, False) for match in expected), *((*pair, 1.0, True) for pair in partial)],
+    )
     for step in store.call_args_list:
         plan = step.args[0]._jdf.queryExecution().analyzed().toString()
         assert not re.search("Python|Pandas|MapInArrow|GroupsInArrow|Cross", plan)
 
 
+def test_a_short_item_is_found_with_a_word_changed_or_lines_lost(spark):
+    short, instruction = prose("short", 16), prose("instruction", 20)
+    a, b, c, line = prose("a", 6), prose("b", 3), prose("c", 6), prose("line", 9)
+    items = [short, f"{a}\n{b}\n{c}", f"{prose('d', 20)}\n{line}\n{prose('e', 20)}"]
+    items += [f"{instruction}\n{prose(f'question {n}', 20)}" for n in range(2)]
+    words = short.split()
+    leaked = [(" ".join([*words[:at], "changed", *words[at + 1 :]]), 0) for at in range(16)]
+    leaked += [(f"{a}\n{c}", 1), (line, 2)]
+    planted = [*(text for text, _ in leaked), a, instruction]
+    docs = documents(spark, [f"{prose('f', 9)} {text} {prose('g', 9)}" for text in planted])
+    leaks = find_leaks(docs, frame_of(spark, ITEMS, *enumerate(items)))
+    expected = [(doc_id, item_id) for doc_id, (_, item_id) in enumerate(leaked)]
+    assert_same_rows(leaks.select("doc_id", "item_id"), expected)
+
+
 @pytest.mark.parametrize(("radius", "blocks"), [(17, 6), (3, 4)])
 def test_the_index_finds_every_fingerprint_within_the_radius(spark, radius, blocks):
     draw, search = random.Random(radius), LeakSearch(radius=radius, blocks=blocks)

@@ -53,6 +53,19 @@ def test_each_stage_takes_effect_among_odd_rows(spark, tmp_path, standard):
     assert_carries_other_columns(found)
 
 
+@pytest.mark.usefixtures("vocabularies")
+def test_an_item_that_loses_a_repeated_line_is_still_dropped(spark, tmp_path):
+    repeated = prose("repeated line", 4)
+    item = f"{prose('question', 14)}\n{repeated}\n{prose('answer', 14)}"
+    texts = [f"{prose(0, 40)}\n{repeated}", f"{prose(1, 40)} {item} {prose(2, 40)}"]
+    folder = write_tables(
+        tmp_path,
+        documents=[(n, text, len(text)) for n, text in enumerate(texts)],
+        benchmark=[(0, item)],
+    )
+    assert [row.doc_id for row in corpus_pipeline.run(spark, folder).collect()] == [0]
+
+
 @pytest.mark.usefixtures("vocabularies")
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path)).collect() == []
