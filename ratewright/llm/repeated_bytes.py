@@ -10,6 +10,9 @@ Neither changes the result:
   Equal passages are sorted once, on behalf of the first document that has them.
 
 The distinct passages are narrowed once more in the same way, as if they were the documents.
+
+The larger a corpus, the more of it repeats by chance. So that the disk in use does not outgrow the
+corpus, each large shuffle runs in as many passes as keep it to a fixed share of the corpus' size.
 """
 
 from collections.abc import Iterator
@@ -40,12 +43,16 @@ from ratewright.llm.parcels import receive, send
 from ratewright.llm.sieve import Sieve
 from ratewright.llm.spans import cut_spans
 from ratewright.llm.suffix_array import repeated_spans
-from ratewright.llm.workspace import Workspace
+from ratewright.llm.workspace import Workspace, in_shares
 
 _WORD = 8
 _SLICE_BYTES = 1 << 20
 _WINDOWS_AT_ONCE = 1 << 14
 _BUNDLE_BYTES = 2 << 20
+# A pass handles half of the corpus' bytes, or a suffix for every ten of those.
+_PASSES_PER_CORPUS = 2
+_BYTES_PER_SUFFIX = 10
+_LEAST_PASS_BYTES = 64 << 20
 # How many anchors a passage spans on average, in the first and the second narrowing.
 _ANCHORS_PER_PASSAGE = (8, 4)
 _MAX_WINDOWS_PER_PASSAGE = 4096
@@ -69,13 +76,20 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
     if length < _WORD:
         raise ValueError(f"length must be at least {_WORD}")
     texts = identified(docs).withColumn("text", utf8(F.col("text")))
+    corpus_bytes = total_bytes(texts)
+    pass_bytes = max(corpus_bytes // _PASSES_PER_CORPUS + 1, _LEAST_PASS_BYTES)
     with Workspace() as work:
         narrowings = []
         for anchors in _ANCHORS_PER_PASSAGE:
-            texts, occurrences = _narrowed(work, texts, length, anchors)
+            size = total_bytes(texts) if narrowings else corpus_bytes
+            passes = size // pass_bytes + 1
+            passages = _passages(work, texts, size, length, anchors, passes)
+            texts, occurrences = _narrowed(work, passages, passes)
             narrowings.append(occurrences)
             work.keep_only(texts, *narrowings)
-        spans = work.store(repeated_spans(work, texts, length), "repeats")
+        spans = repeated_spans(work, texts, length, pass_bytes // _BYTES_PER_SUFFIX)
+        spans = work.store(spans, "repeats")
+        work.keep_only(spans, *narrowings)
         for occurrences in reversed(narrowings):
             spans = _in_place(spans, occurrences)
         rows = cut_spans(docs, spans)
@@ -83,16 +97,18 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
     return unwrapped(rows, kept_bytes=F.col("kept"), **counts)
 
 
-def _narrowed(
-    work: Workspace, texts: DataFrame, length: int, anchors: int
-) -> tuple[DataFrame, DataFrame]:
+def _narrowed(work: Workspace, passages: DataFrame, passes: int) -> tuple[DataFrame, DataFrame]:
     """The distinct passages that may repeat something, and the places where each one occurs.
 
     A passage has the ``doc_id`` of its ``owner``, the first to have it, and its own ``variant``.
     """
-    passages = _passages(work, texts, length, anchors)
-    distinct = passages.groupBy(*_DIGEST, "text").agg(F.min("doc_id").alias("doc_id"))
-    distinct = work.store(distinct.withColumn("variant", F.monotonically_increasing_id()), "texts")
+    shares = [
+        some.groupBy(*_DIGEST, "text")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .withColumn("variant", F.monotonically_increasing_id() * passes + share)
+        for share, some in enumerate(in_shares(passages, "digest_low", passes))
+    ]
+    distinct = work.store_passes(shares, "texts")
     numbered = distinct.selectExpr(*_DIGEST, "doc_id AS owner", "variant AS passage")
     occurrences = passages.join(numbered, _DIGEST).drop(*_DIGEST, "text")
     return distinct, work.store(occurrences, "occurrences")
@@ -112,13 +128,14 @@ def _anchor_bytes(length: int) -> int:
     return max(2 * length // 3 // _WORD, 1) * _WORD
 
 
-def _passages(work: Workspace, texts: DataFrame, length: int, anchors: int) -> DataFrame:
+def _passages(
+    work: Workspace, texts: DataFrame, size: int, length: int, anchors: int, passes: int
+) -> DataFrame:
     """Passages that hold, exactly once, each window whose anchor also occurs elsewhere.
 
-    Texts and their suspect windows meet in bundles of a few megabytes.
+    The texts, of ``size`` bytes, and their suspect windows meet in bundles of a few megabytes.
     """
     texts = texts.select(*IDENTITY, "text")
-    size = total_bytes(texts)
     bundles = size // _BUNDLE_BYTES + 1
 
     def post(runs: Columns) -> pa.RecordBatch:
@@ -127,15 +144,21 @@ def _passages(work: Workspace, texts: DataFrame, length: int, anchors: int) -> D
 
     expected = 2 * size // (length - _anchor_bytes(length) + 2)
     sieve = Sieve(partial(_anchors, length=length), _RUN, IDENTITY)
-    suspects = work.store(sieve.forward_shared(texts, expected, post), "suspects")
+    sifted = [each.forward_shared(texts, expected, post) for each in sieve.in_passes(passes)]
     bundled = texts.withColumn("bundle", F.expr(f"pmod(doc_id ^ variant, {bundles})"))
-    both = bundled.groupBy("bundle").cogroup(suspects.groupBy("destination"))
-    passages = both.applyInArrow(
-        lambda bundle, parcels: _cut_out(bundle, receive(parcels, _SUSPECT_RUN), length),
-        """doc_id long, variant long, offset long, size long, digest_high long, digest_low long,
-        text binary""",
-    )
-    return work.store(passages, "passages")
+
+    def cut_out(some: DataFrame, suspects: DataFrame) -> DataFrame:
+        both = some.groupBy("bundle").cogroup(suspects.groupBy("destination"))
+        return both.applyInArrow(
+            lambda bundle, parcels: _cut_out(bundle, receive(parcels, _SUSPECT_RUN), length),
+            """doc_id long, variant long, offset long, size long, digest_high long, digest_low long,
+            text binary""",
+        )
+
+    with Workspace() as step:
+        suspects = in_shares(step.store_passes(sifted, "suspects"), "destination", passes)
+        passages = map(cut_out, in_shares(bundled, "bundle", passes), suspects)
+        return work.store_passes(list(passages), "passages")
 
 
 def _anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[Columns]:

@@ -9,7 +9,7 @@ one place.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +36,12 @@ class Sieve:
     extract: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]]
     fields: Layout
     order: Sequence[str]
+    share: int = 0
+    shares: int = 1
+
+    def in_passes(self, passes: int) -> list["Sieve"]:
+        """Sieves that each shuffle a share of the keys, and between them find the same records."""
+        return [replace(self, share=share, shares=passes) for share in range(passes)]
 
     def shared(self, rows: DataFrame, expected_records: int) -> DataFrame:
         """A row with the ``key`` and ``fields`` of every record that shares its key."""
@@ -61,16 +67,23 @@ class Sieve:
         homes = spread(rows.sparkSession, expected_records // _RECORDS_PER_HOME)
 
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in gathered(self.extract(batches), _RECORDS_PER_CHUNK):
+            for chunk in gathered(self._own_share(batches, homes), _RECORDS_PER_CHUNK):
                 yield self._parcels(chunk, homes)
 
         dealt = rows.sortWithinPartitions(*self.order).mapInArrow(deal, PARCELS)
         return dealt.groupBy("destination")
 
+    def _own_share(self, batches: Iterator[pa.RecordBatch], homes: int) -> Iterator[Columns]:
+        for records in self.extract(batches):
+            if self.shares > 1:
+                own = _home_of(records["key"], homes) % self.shares == self.share
+                records = taken(records, np.flatnonzero(own))
+            yield records
+
     def _parcels(self, chunk: Columns, homes: int) -> pa.RecordBatch:
         """Address a chunk. A shortened key is its home's number above 32 bits of the hash."""
         hashes = chunk["key"]
-        keys = (((hashes >> 32) * homes >> 32 << 32) | (hashes & 0xFFFFFFFF)).view(np.int64)
+        keys = ((_home_of(hashes, homes) << 32) | (hashes & 0xFFFFFFFF)).view(np.int64)
         repeated, examples = _repeats(keys)
         records = {
             name: np.concatenate([values, values[examples]])
@@ -88,6 +101,10 @@ class Sieve:
         return taken(records, repeated[~records.pop("witness")[repeated]])
 
 
+def _home_of(hashes: np.ndarray, homes: int) -> np.ndarray:
+    return (hashes >> 32) * homes >> 32
+
+
 def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All positions of the keys that occur more than once, and one position for each such key."""
     order = sort_order([keys])

@@ -14,9 +14,9 @@ task orders each range, and the names travel back. A level whose symbols span ``
 9 and so on) addresses them by their byte position in the block, so no reduced string is built.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +37,7 @@ from ratewright.llm.arrays import (
 )
 from ratewright.llm.documents import IDENTITY
 from ratewright.llm.parcels import PARCELS, Layout, pack, receive, send, spread, unpack
-from ratewright.llm.workspace import Workspace
+from ratewright.llm.workspace import Workspace, in_shares
 
 _BLOCK_BYTES = 1 << 20
 _SUFFIXES_PER_RANGE = 1 << 18
@@ -49,24 +49,30 @@ _NAME = {"name": np.int64}
 _POSITION = {"position": np.int32}
 
 
-def repeated_spans(work: Workspace, strings: DataFrame, length: int) -> DataFrame:
+def repeated_spans(
+    work: Workspace, strings: DataFrame, length: int, suffixes_per_pass: int | None = None
+) -> DataFrame:
     """Where strings repeat ``length`` bytes of a string with a lesser owner.
 
     ``strings`` is a table of ``work``, which this uses up. It has the bytes ``text``, their owner
     ``doc_id`` and a ``variant``. The result has those two and the offsets ``start`` and ``stop`` of
     each run of repeats. It reads tables of ``work``.
+
+    With ``suffixes_per_pass``, a sort shuffles only the key ranges of about that many at a time.
     """
     blocks = work.store(_blocks(strings, length), "blocks")
     work.release(strings)
-    splitters = strings.sparkSession.sparkContext.broadcast(_splitters(blocks, length))
+    suffixes = blocks.agg(F.sum("suffixes")).first()[0] or 0
+    passes = suffixes // suffixes_per_pass + 1 if suffixes_per_pass else 1
+    splitters = strings.sparkSession.sparkContext.broadcast(_splitters(blocks, suffixes, length))
     sorts = _sorts(unit=1, depth=length)
     for done, sort in enumerate(sorts[:-1], start=1):
         needed = {column for later in sorts[done:] for column in later.needs}
         spent = {earlier.column for earlier in sorts[:done]} - needed
-        named = work.store(_with_names(blocks, sort, splitters, spent), "blocks")
+        named = _with_names(work, blocks, sort, splitters, spent, passes)
         work.release(blocks)
         blocks = named
-    return _repeats(blocks, sorts[-1], splitters)
+    return _repeats(work, blocks, sorts[-1], splitters, passes)
 
 
 def _names_column(unit: int, width: int) -> str:
@@ -254,9 +260,8 @@ def _blocks(strings: DataFrame, length: int) -> DataFrame:
     return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
-def _splitters(blocks: DataFrame, length: int) -> np.ndarray:
+def _splitters(blocks: DataFrame, suffixes: int, length: int) -> np.ndarray:
     """Sorted prefixes that cut the suffixes into ranges of similar size."""
-    suffixes = blocks.agg(F.sum("suffixes")).first()[0] or 0
     key_ranges = min(spread(blocks.sparkSession, suffixes // _SUFFIXES_PER_RANGE), _MAX_RANGES)
     stride = suffixes // (key_ranges * _SAMPLES_PER_RANGE) + 1
 
@@ -293,14 +298,41 @@ def _locate(
     return key_ranges, hot
 
 
-def _with_names(blocks: DataFrame, sort: _Sort, splitters: Broadcast, spent: set[str]) -> DataFrame:
-    """Put a sort's names in place of ``spent`` ones. A name is a key range above a rank in it."""
+def _by_key_range(
+    blocks: DataFrame,
+    sort: _Sort,
+    splitters: Broadcast,
+    passes: int,
+    deal: Callable[[_Block, np.ndarray, np.ndarray, np.ndarray], pa.RecordBatch],
+    answer: Callable[[pa.Table], pa.Table],
+) -> list[DataFrame]:
+    """For each pass, what its key ranges ``answer`` to the parcels that the blocks ``deal``."""
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal_share(share: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _Block.each(batches):
             positions = block.positions(sort.unit, sort.width)
             key_ranges, hot = _locate(block, positions, sort.width, splitters.value)
-            yield send(sort.records(block, positions[~hot]), sort.layout, key_ranges[~hot])
+            own = np.flatnonzero(key_ranges % passes == share)
+            yield deal(block, positions[own], key_ranges[own], hot[own])
+
+    dealt = (blocks.mapInArrow(partial(deal_share, share), PARCELS) for share in range(passes))
+    return [parcels.groupBy("destination").applyInArrow(answer, PARCELS) for parcels in dealt]
+
+
+def _with_names(
+    work: Workspace,
+    blocks: DataFrame,
+    sort: _Sort,
+    splitters: Broadcast,
+    spent: set[str],
+    passes: int,
+) -> DataFrame:
+    """Store a sort's names in place of ``spent`` ones. A name is a key range above a rank in it."""
+
+    def deal(
+        block: _Block, positions: np.ndarray, key_ranges: np.ndarray, hot: np.ndarray
+    ) -> pa.RecordBatch:
+        return send(sort.records(block, positions[~hot]), sort.layout, key_ranges[~hot])
 
     def name(parcels: pa.Table) -> pa.Table:
         records = receive(parcels, sort.layout)
@@ -317,28 +349,34 @@ def _with_names(blocks: DataFrame, sort: _Sort, splitters: Broadcast, spent: set
         names[hot] = _locate(block, hot, sort.width, splitters.value)[0] << 32
         return row.append_column(sort.column, pa.array([pack({"name": names[positions]}, _NAME)]))
 
-    replies = blocks.mapInArrow(deal, PARCELS).groupBy("destination").applyInArrow(name, PARCELS)
-    kept = blocks.drop(sort.column, *spent)
-    both = kept.groupBy("block").cogroup(replies.groupBy("destination"))
-    return both.applyInArrow(attach, f"{kept.schema.toDDL()}, {sort.column} binary")
+    def attached(kept: DataFrame, replies: DataFrame) -> DataFrame:
+        both = kept.groupBy("block").cogroup(replies.groupBy("destination"))
+        return both.applyInArrow(attach, f"{kept.schema.toDDL()}, {sort.column} binary")
+
+    with Workspace() as step:
+        replies = step.combined(_by_key_range(blocks, sort, splitters, passes, deal, name), "names")
+        kept = in_shares(blocks.drop(sort.column, *spent), "block", passes)
+        named = map(attached, kept, in_shares(replies, "destination", passes))
+        return work.store_passes(list(named), "blocks")
 
 
-def _repeats(blocks: DataFrame, sort: _Sort, splitters: Broadcast) -> DataFrame:
+def _repeats(
+    work: Workspace, blocks: DataFrame, sort: _Sort, splitters: Broadcast, passes: int
+) -> DataFrame:
     """Run the last sort, and report the suffixes whose run of equal prefixes has a lesser owner."""
     layout = sort.layout | {"owner": np.int64}
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _Block.each(batches):
-            positions = block.positions(sort.unit, sort.width)
-            key_ranges, hot = _locate(block, positions, sort.width, splitters.value)
-            owners = np.repeat(block.per_string("doc_id"), block.sizes)
-            # Hot prefixes are compared within their block, and only its least owner's go further.
-            travels = ~hot
-            travels[hot] = ~_has_lesser_owner(key_ranges[hot], owners[positions[hot]])
-            apart = np.full(hot.sum(), -1 - block.row["block"])
-            positions = np.concatenate([positions[travels], positions[hot]])
-            records = sort.records(block, positions) | {"owner": owners[positions]}
-            yield send(records, layout, np.concatenate([key_ranges[travels], apart]))
+    def deal(
+        block: _Block, positions: np.ndarray, key_ranges: np.ndarray, hot: np.ndarray
+    ) -> pa.RecordBatch:
+        owners = np.repeat(block.per_string("doc_id"), block.sizes)
+        # Hot prefixes are compared within their block, and only its least owner's go further.
+        travels = ~hot
+        travels[hot] = ~_has_lesser_owner(key_ranges[hot], owners[positions[hot]])
+        apart = np.full(hot.sum(), -1 - block.row["block"])
+        positions = np.concatenate([positions[travels], positions[hot]])
+        records = sort.records(block, positions) | {"owner": owners[positions]}
+        return send(records, layout, np.concatenate([key_ranges[travels], apart]))
 
     def compare(parcels: pa.Table) -> pa.Table:
         records = receive(parcels, layout)
@@ -356,7 +394,7 @@ def _repeats(blocks: DataFrame, sort: _Sort, splitters: Broadcast) -> DataFrame:
         extents = {"start": starts - block.bounds[string], "stop": stops - block.bounds[string]}
         return pa.table({name: block.per_string(name)[string] for name in IDENTITY} | extents)
 
-    found = blocks.mapInArrow(deal, PARCELS).groupBy("destination").applyInArrow(compare, PARCELS)
+    found = work.combined(_by_key_range(blocks, sort, splitters, passes, deal, compare), "found")
     strings = blocks.select("block", "sizes", *IDENTITY)
     both = strings.groupBy("block").cogroup(found.groupBy("destination"))
     return both.applyInArrow(report, "doc_id long, variant long, start long, stop long")

@@ -2,9 +2,13 @@
 
 A stored step survives the loss of any executor, so the shuffle files that led to it are of no
 further use. They are dropped at once: a job needs the disk of its largest step, not of all steps.
+A step that is too large even so runs in passes, each of which shuffles a share of the keys.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ratewright.filesystem import Location, OwnFolder
 from ratewright.scratch import scratch_folder
@@ -17,6 +21,8 @@ _PARQUET_OPTIONS = {
     "parquet.page.size.row.check.min": 2,
     # Hashes and texts do not repeat enough to repay a dictionary.
     "parquet.enable.dictionary": False,
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
 }
 
 
@@ -25,6 +31,13 @@ def checkpointed(rows: DataFrame, label: str) -> DataFrame:
     return _store(rows, scratch_folder(rows.sparkSession, label))
 
 
+def in_shares(rows: DataFrame, key: str, passes: int) -> list[DataFrame]:
+    """The rows of each pass. Equal values of the long ``key`` fall into the same one."""
+    if passes == 1:
+        return [rows]
+    return [rows.where(F.pmod(F.xxhash64(key), F.lit(passes)) == share) for share in range(passes)]
+
+
 class Workspace:
     """Tables that last until they are released or the ``with`` block ends."""
 
@@ -38,11 +51,20 @@ class Workspace:
         self.release(*self._folders)
 
     def store(self, rows: DataFrame, label: str) -> DataFrame:
-        folder = scratch_folder(rows.sparkSession, label)
-        table = _store(rows, folder)
+        return self.store_passes([rows], label)
+
+    def store_passes(self, passes: Sequence[DataFrame], label: str) -> DataFrame:
+        """One table of several results. Each one's shuffle files go before the next one starts."""
+        folder = scratch_folder(passes[0].sparkSession, label)
+        for rows in passes:
+            table = _store(rows, folder)
         self._folders[table] = folder
         return table
 
+    def combined(self, passes: Sequence[DataFrame], label: str) -> DataFrame:
+        """``store_passes`` for rows that are read once a pass: a lone pass is not stored."""
+        return self.store_passes(passes, label) if len(passes) > 1 else passes[0]
+
     def release(self, *tables: DataFrame) -> None:
         for table in tables:
             self._folders.pop(table).remove()

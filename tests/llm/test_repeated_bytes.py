@@ -1,9 +1,11 @@
 import hashlib
 import random
+from collections import Counter
+from unittest.mock import patch
 
 import pytest
 
-from ratewright.llm import queries, suffix_array
+from ratewright.llm import queries, repeated_bytes, suffix_array, workspace
 from ratewright.llm.repeated_bytes import remove_repeated_bytes
 from ratewright.llm.workspace import Workspace
 from tests.llm import brute_force
@@ -62,6 +64,20 @@ def test_removal_matches_brute_force(spark, many_ranges):
     assert results == brute_force.without_repeated_bytes(dict(enumerate(texts)), 50)
 
 
+def test_a_large_corpus_is_shuffled_in_passes_with_the_same_result(spark, monkeypatch):
+    monkeypatch.setattr(repeated_bytes, "_LEAST_PASS_BYTES", 1)
+    monkeypatch.setattr(repeated_bytes, "_BYTES_PER_SUFFIX", 2)
+    base = prose("base", 400)
+    texts = [*(edited(base, seed, 8) for seed in range(4)), "z" * 300, "y" + "z" * 99, "short"]
+    with patch.object(workspace, "_store", wraps=workspace._store) as store:
+        found = remove_repeated_bytes(documents(spark, texts)).collect()
+    results = {row.doc_id: (bytes(row.kept_bytes), row.n_removed, row.n_spans) for row in found}
+    assert results == brute_force.without_repeated_bytes(dict(enumerate(texts)), 50)
+    writes = Counter(call.args[1].name for call in store.call_args_list)
+    in_passes = {name.partition("-")[0] for name, count in writes.items() if count > 1}
+    assert in_passes == {"suspects", "passages", "texts", "names", "blocks", "found"}
+
+
 def test_the_query_matches_brute_force(spark, small):
     texts = {row[0]: row[1] for row in stored_rows(small, "documents")}
     expected = [
