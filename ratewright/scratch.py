@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.filesystem import Location, OwnFolder
+from ratewright.sizing import sized_tasks
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -40,7 +41,7 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
 
 def store_in(folder: Location, rows: DataFrame) -> DataFrame:
     """Write rows into an empty folder and read them back, without their lineage."""
-    rows.write.mode("append").parquet(folder.path)
+    rows.write.mode("append").parquet(folder.path, compression="zstd")
     return folder.spark.read.schema(rows.schema).parquet(folder.path)
 
 
@@ -50,13 +51,18 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def stored(spark: SparkSession, rows: DataFrame, label: str) -> Iterator[DataFrame]:
+def stored(
+    spark: SparkSession, rows: DataFrame, label: str, row_count: int = 0
+) -> Iterator[DataFrame]:
     """``materialize`` for the length of a block, after which the copy is removed.
 
     The copy is read through ``spark``, which frees a micro-batch from its stream's own session.
+    ``row_count`` is about how many rows are shuffled on the way, and sizes the tasks for them.
     """
     folder = scratch_folder(spark, label)
     try:
-        yield store_in(folder, rows)
+        with sized_tasks(rows.sparkSession, row_count):
+            copy = store_in(folder, rows)
+        yield copy
     finally:
         folder.remove()

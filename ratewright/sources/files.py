@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from ratewright.filesystem import Location
 from ratewright.functions.json_text import explode_members, with_record
 from ratewright.functions.parsing import is_blank
-from ratewright.scratch import materialize
 from ratewright.sources.positions import scanned_file_name, with_line_no
 from ratewright.sources.quoting import (
     MalformedFileError,
@@ -54,7 +53,7 @@ def read_csv(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame
     records = _without_blank(lines)
     findings = _inspect(records, fields)
     if spans_lines := any(part.open_quotes for part in findings):
-        records = join_records(materialize(_lines_with_ends(spark, path, parts), "lines"), path)
+        records = join_records(_lines_with_ends(spark, path, parts), path)
         findings = _inspect(records := _without_blank(records), fields)
 
     header = _agreed_header(findings, records, path, fields)
@@ -91,7 +90,8 @@ def _without_blank(records: DataFrame) -> DataFrame:
 
 
 def _lines_with_ends(spark: SparkSession, path: str, parts: dict[str, int]) -> DataFrame:
-    ended = F.split(F.concat("value", F.lit("\n")), r"(?<=\r)(?!\n)")
+    text = F.concat("value", F.lit("\n"))
+    ended = F.when(text.contains("\r"), F.split(text, r"(?<=\r)(?!\n)")).otherwise(F.array(text))
     lines = spark.read.text(path, lineSep="\n").select("_metadata", F.explode(ended).alias("line"))
     return with_line_no(lines, parts).select(scanned_file_name().alias("part"), "line_no", "line")
 

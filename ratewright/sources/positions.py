@@ -38,7 +38,9 @@ def with_line_no(scan: DataFrame, parts: dict[str, int]) -> DataFrame:
     if len(parts) > 1:
         starts = accumulate((size // slot_bytes + 1 for size in parts.values()), initial=0)
         layout = schema(_part=TEXT, _first_slot=LONG)
-        located = located.join(local_table(scan.sparkSession, zip(parts, starts), layout), "_part")
+        first_slots = local_table(scan.sparkSession, zip(parts, starts), layout)
+        # A broadcast keeps the rows of each split together and in order.
+        located = located.join(F.broadcast(first_slots), "_part")
         slot += F.col("_first_slot")
     line_no = F.shiftleft(slot, _ROW_BITS) + F.col("_row")
     return located.withColumn("line_no", line_no).drop("_part", "_slot", "_row", "_first_slot")

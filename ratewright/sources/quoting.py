@@ -6,9 +6,12 @@ on its own, as what it does to that one bit, and the summaries are then chained
 """
 
 from collections.abc import Iterator
-from itertools import accumulate, groupby
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Row, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ratewright.operators.frames import local_table
@@ -19,6 +22,8 @@ from ratewright.sources.positions import split_of
 _FIELD_START = r"(?<![^,])"
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _CLOSES_IN_MID_FIELD = rf'\A{_QUOTED_TEXT}"[^,\r\n]'
+# Stands for the start of a record that began before its split.
+_EARLIER_SPLIT = -1
 
 
 class MalformedFileError(ValueError):
@@ -40,29 +45,24 @@ def filled_width(record: Column) -> Column:
 def join_records(lines: DataFrame, path: str) -> DataFrame:
     """Each ``record`` with its ``part`` and the ``line_no`` at which it starts.
 
-    ``lines`` is a stored table of ``part``, ``line_no`` and ``line``, with line ends. Only the
-    splits that hold an open quote are shuffled. A quote that is never closed, or is closed in the
+    ``lines`` is a scan of ``part``, ``line_no`` and ``line``, with line ends, in which each split
+    is still in order. It is read once. Lines are joined where they are read, and only records that
+    depend on what came before are shuffled. A quote that is never closed, or is closed in the
     middle of a later field, means that a line was cut off, and raises ``MalformedFileError``.
     """
-    line = F.col("line")
-    marked = lines.withColumns(
-        {
-            "split": split_of(F.col("line_no")),
-            "opens": ends_inside_quotes(line),
-            "stays_open": ~line.contains('"') | ends_inside_quotes(F.concat(F.lit('"'), line)),
-        }
+    pieces = materialize(_pieces(lines), "lines")
+    layout = schema(split=LONG, entry=LONG, earlier_start=LONG)
+    entries = local_table(lines.sparkSession, _entry_states(_summaries(pieces), path), layout)
+    placed = pieces.join(F.broadcast(entries), "split").withColumns(
+        {name: F.expr(f"if(entry = 1, {name}_1, {name}_0)") for name in ("continues", "open")}
     )
-    entries = _entry_states(_summaries(marked), path)
-    entries = local_table(lines.sparkSession, entries, schema(split=LONG, entry=LONG))
-    traced = materialize(_with_record_starts(marked.join(entries, "split")), "quoted-lines")
-
-    start = F.coalesce("start", "earlier_start").alias("line_no")
-    pieces = traced.join(_earlier_starts(traced, path), "split").groupBy("part", start)
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
-    joined = pieces.agg(F.array_join(in_order, "").alias("line"))
-    whole = marked.join(entries, "split", "left_anti").select(*joined.columns)
-    record = F.rtrim(line, F.lit("\r\n")).alias("record")
-    return whole.unionByName(joined).select("part", "line_no", record)
+    is_whole = F.col("continues").isNull() & ~F.col("open")
+    start = F.when(F.col("continues") == _EARLIER_SPLIT, F.col("earlier_start"))
+    start = F.coalesce(start, "continues", "line_no").alias("line_no")
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"]
+    joined = placed.where(~is_whole).groupBy("part", start).agg(F.array_join(in_order, ""))
+    records = placed.where(is_whole).select("part", "line_no", "text").union(joined)
+    return records.select("part", "line_no", F.rtrim("text", F.lit("\r\n")).alias("record"))
 
 
 def _without_quoted_fields(line: Column) -> Column:
@@ -70,58 +70,81 @@ def _without_quoted_fields(line: Column) -> Column:
     return F.regexp_replace(without_empty, f'{_FIELD_START}"{_QUOTED_TEXT}"', "x")
 
 
-def _with_effect_so_far(marked: DataFrame) -> DataFrame:
-    """A line ends inside quotes if ``flips`` plus ``base``, or the split's entry state, is odd.
+def _pieces(lines: DataFrame) -> DataFrame:
+    """The ``text`` of each run of lines that belong together whatever preceded their split.
 
-    A line keeps the state, flips it, or forces it to one value whatever it was before.
+    A split is read both as if it began outside quotes (0) and inside (1). For each reading, a piece
+    has the start of the record that it ``continues``, if any, whether it leaves a field ``open``,
+    and whether it is ``torn``: it closes a quote in the middle of a field.
     """
-    so_far = Window.partitionBy("split").orderBy("line_no")
-    flipped = marked.withColumn("flips", F.expr("count_if(opens AND NOT stays_open)").over(so_far))
-    forced = F.expr("CASE WHEN opens = stays_open THEN int(opens) + flips END")
-    return flipped.withColumn("base", F.last(forced, ignorenulls=True).over(so_far))
-
-
-def _summaries(marked: DataFrame) -> list[Row]:
-    """The effect of each split, in order. There is one row per split, not per line."""
-    effects = _with_effect_so_far(marked.where("opens OR NOT stays_open")).groupBy("split")
-    effects = effects.agg(
-        F.bool_or("opens").alias("opens"),
-        F.max("flips").alias("flips"),
-        F.max_by("base", "line_no").alias("base"),
+
+    def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_split, carried = -1, [(False, 0), (True, 0)]
+        for batch in filter(len, batches):
+            marks = batch.select(["split", "line_no", "opens", "stays_open", "tears"]).columns
+            split, line_no, opens, stays_open, tears = map(np.asarray, marks)
+            index, flips = np.arange(len(batch)), np.cumsum(opens & ~stays_open)
+            new_split, last_split = split != np.append(last_split, split[:-1]), split[-1]
+            first, readings = new_split | (index == 0), []
+            for entry, (was_inside, start) in enumerate(carried):
+                given = np.where(new_split, bool(entry), was_inside)
+                # A line keeps the state, flips it, or forces it to one value whatever it was.
+                forced = np.maximum.accumulate(index * (first | (opens == stays_open)))
+                after = np.where(first & given, stays_open, opens)[forced]
+                after ^= (flips - flips[forced]) % 2 == 1
+                inside = np.where(first, given, np.roll(after, 1))
+                starts = np.where(inside, np.where(new_split, _EARLIER_SPLIT, start), line_no)
+                starts = starts[np.maximum.accumulate(index * (first | ~inside))]
+                readings.append((inside, after, starts))
+            carried = [(after[-1], starts[-1]) for _, after, starts in readings]
+
+            heads = np.flatnonzero(first | ~(readings[0][0] & readings[1][0]))
+            bounds = np.append(heads, len(batch)).astype(np.int32)
+            runs = pa.ListArray.from_arrays(bounds, batch["line"])
+            columns = {name: batch[name].take(heads) for name in ("part", "split", "line_no")}
+            columns["text"] = pc.binary_join(runs, pa.scalar("", batch["line"].type))
+            for entry, (inside, after, starts) in enumerate(readings):
+                columns[f"continues_{entry}"] = pa.array(starts[heads], mask=~inside[heads])
+                columns[f"open_{entry}"] = after[bounds[1:] - 1]
+                columns[f"torn_{entry}"] = np.logical_or.reduceat(inside & tears, heads)
+            yield pa.record_batch(columns)
+
+    line = F.col("line")
+    marked = lines.withColumns(
+        {
+            "split": split_of(F.col("line_no")),
+            "opens": ends_inside_quotes(line),
+            "stays_open": ~line.contains('"') | ends_inside_quotes(F.concat(F.lit('"'), line)),
+            "tears": line.contains('"') & line.rlike(_CLOSES_IN_MID_FIELD),
+        }
+    )
+    readings = (f"continues_{n} long, open_{n} boolean, torn_{n} boolean" for n in (0, 1))
+    columns = ", ".join(["part string, split long, line_no long, text string", *readings])
+    return marked.mapInArrow(trace, columns)
+
+
+def _summaries(pieces: DataFrame) -> list[Row]:
+    """The effect of each split in both ``readings``, in order. There is one row per split."""
+    readings = (
+        F.struct(
+            F.max_by(f"open_{entry}", "line_no").alias("ends_open"),
+            F.max(F.when(F.isnull(f"continues_{entry}"), F.col("line_no"))).alias("last_start"),
+            F.bool_or(f"torn_{entry}").alias("torn"),
+        )
+        for entry in (0, 1)
     )
-    splits = marked.select("split", "part").distinct()
-    return sorted(splits.join(effects, "split", "left").collect())
+    splits = pieces.groupBy("split", "part").agg(F.array(*readings).alias("readings"))
+    return sorted(splits.collect())
 
 
-def _entry_states(summaries: list[Row], path: str) -> Iterator[tuple[int, int]]:
-    """The splits that hold part of a record of several lines, and whether they begin inside one."""
+def _entry_states(summaries: list[Row], path: str) -> Iterator[tuple[int, int, int]]:
+    """Each split, whether it begins inside quotes, and where the last record before it starts."""
     for part, splits in groupby(summaries, lambda summary: summary.part):
-        inside = 0
+        inside, start, torn = 0, 0, False
         for summary in splits:
-            if inside or summary.opens:
-                yield summary.split, inside
-            inside = ((inside if summary.base is None else summary.base) + (summary.flips or 0)) % 2
-        if inside:
+            yield summary.split, inside, start
+            reading = summary.readings[inside]
+            inside, start = int(reading.ends_open), max(start, reading.last_start or 0)
+            torn |= reading.torn
+        if inside or torn:
             raise MalformedFileError(f"{path}: {part} has a quote that is never closed")
-
-
-def _with_record_starts(marked: DataFrame) -> DataFrame:
-    """Each line with the ``start`` of its record, null if that lies in an earlier split."""
-    in_order = Window.partitionBy("split").orderBy("line_no")
-    after = (F.coalesce("base", "entry") + F.col("flips")) % 2
-    inside = F.coalesce(F.lag(after).over(in_order), "entry") == 1
-    start = F.max(F.when(~F.col("inside"), F.col("line_no"))).over(in_order).alias("start")
-    traced = _with_effect_so_far(marked).withColumn("inside", inside)
-    return traced.select("part", "split", "line_no", "line", "inside", start)
-
-
-def _earlier_starts(traced: DataFrame, path: str) -> DataFrame:
-    """For each split, where the last record that began before it starts."""
-    torn = F.bool_or(F.col("inside") & F.col("line").rlike(_CLOSES_IN_MID_FIELD)).alias("torn")
-    last = F.max("start").alias("last")
-    splits = sorted(traced.groupBy("split", "part").agg(last, torn).collect())
-    if part := next((split.part for split in splits if split.torn), None):
-        raise MalformedFileError(f"{path}: {part} has a quote that is never closed")
-    starts = accumulate((split.last or 0 for split in splits), max, initial=0)
-    rows = zip((split.split for split in splits), starts)
-    return local_table(traced.sparkSession, rows, schema(split=LONG, earlier_start=LONG))

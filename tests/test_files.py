@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 
 from ratewright.quality.profiling import json_member_history
+from ratewright.scratch import materialize
 from ratewright.session import changed_settings
 from ratewright.sources.drops import scan_csv_folder, scan_jsonl_folder
 from ratewright.sources.feeds import CENTS_FEED
@@ -53,6 +54,21 @@ def test_records_that_span_lines_and_splits_come_back_unchanged(spark, tmp_path)
     assert found == [*rows, (" last ", '55" TV')]
 
 
+def test_quoted_lines_are_joined_where_they_are_read_and_stored_once(spark, tmp_path, monkeypatch):
+    copies = []
+
+    def recorded(rows, label):
+        copies.append(materialize(rows, label))
+        return copies[-1]
+
+    monkeypatch.setattr("ratewright.sources.quoting.materialize", recorded)
+    lines = ["a,b", *(f'{n},"one\ntwo\nthree"' for n in range(200))]
+    with changed_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "5000"}):
+        found = read(spark, tmp_path, read_csv, *lines)
+    assert found == [(str(n), "one\ntwo\nthree") for n in range(200)]
+    assert len(copies) == 1 and copies[0].count() < 250
+
+
 @pytest.mark.parametrize("later", ["2,fine", '2,"1,204.50"', '2,55" TV', '2,""'])
 def test_a_cut_off_quote_is_an_error_whatever_follows(spark, tmp_path, later):
     lines = ["a,b", '1,"2024-02-28T10', *["1,x"] * 900, later, "3,x"]
