@@ -25,6 +25,7 @@ from ratewright.schemas import (
     PROPERTIES,
     SERIES,
 )
+from ratewright.sizing import partitioned
 
 # The least number of rooms of a large and of a mid-sized property.
 LARGE_ROOMS = 300
@@ -42,28 +43,36 @@ def staged_columns() -> list[Column]:
     return [F.col(field.name).cast(field.dataType) for field in LANDING]
 
 
-def blend_cents(landing: DataFrame, partition_by: Sequence[str] = SERIES) -> DataFrame:
+def blend_cents(
+    landing: DataFrame, partition_by: Sequence[str] = SERIES, row_count: int | None = None
+) -> DataFrame:
     """Per observed cell, the vendors' median in whole ``cents`` and the ``vendor_count``.
 
     This is the one shuffle of the daily fact. The result is partitioned by ``partition_by`` and
     sorted by cell, so later windows, groupings and joins on those columns need no other. Landing is
     unique per vendor and cell, which bounds a series by vendors times days.
+
+    The number of tasks follows the rows, which are counted unless a rough ``row_count`` is given.
     """
     rates = landing.select(*CELL, to_cents(F.col("rate_usd")).alias("cents"))
-    return middle_by_sorting(rates.repartition(*partition_by), CELL, "cents").select(
+    rates = partitioned(rates, partition_by, landing.count() if row_count is None else row_count)
+    return middle_by_sorting(rates, CELL, "cents").select(
         *CELL,
         floor_midpoint(F.col("low"), F.col("high")).alias("cents"),
         F.col("row_count").alias("vendor_count"),
     )
 
 
-def blend(landing: DataFrame, partition_by: Sequence[str] = SERIES) -> DataFrame:
+def blend(
+    landing: DataFrame, partition_by: Sequence[str] = SERIES, row_count: int | None = None
+) -> DataFrame:
     """Per observed cell, the vendors' median rounded down to the cent, and their number.
 
     A median, unlike a mean, stays put when one vendor strays.
     """
     observed_rate = from_cents(F.col("cents")).alias("observed_rate")
-    return blend_cents(landing, partition_by).select(*CELL, observed_rate, "vendor_count")
+    blends = blend_cents(landing, partition_by, row_count)
+    return blends.select(*CELL, observed_rate, "vendor_count")
 
 
 def one_night_cents(landing: DataFrame) -> DataFrame:
@@ -114,6 +123,11 @@ def rows_in_effect(landing: DataFrame, since: Column) -> DataFrame:
     return rates.where(recent).unionByName(latest_offers(rates.where(~recent)))
 
 
+def count_in_effect(landing: DataFrame, since: Column) -> int:
+    """About the number of ``rows_in_effect``, if as many are carried in as are recent."""
+    return 2 * landing.where(F.col("rate_date") >= since).count()
+
+
 def daily_rates_filled(landing: DataFrame, since: dt.date | None = None) -> DataFrame:
     """Each series on each day from its first observation to the latest date of the whole table.
 
@@ -123,7 +137,8 @@ def daily_rates_filled(landing: DataFrame, since: dt.date | None = None) -> Data
     if since is None:
         return fill_blends(blend(landing), end)
     start = date_literal(since)
-    return fill_blends(blend(rows_in_effect(landing, start)), end, start)
+    blends = blend(rows_in_effect(landing, start), row_count=count_in_effect(landing, start))
+    return fill_blends(blends, end, start)
 
 
 def as_fact(filled: DataFrame) -> DataFrame:
