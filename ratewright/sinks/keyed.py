@@ -10,26 +10,30 @@ The price is that a rewritten partition is stored twice, and that the folder mus
 """
 
 import datetime as dt
+from collections import Counter
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ratewright import sizing
 from ratewright.filesystem import Location
 from ratewright.operators.frames import join_null_safe, local_table, sized_for_join, union_all
 from ratewright.operators.latest import sorts_last
-from ratewright.schemas import TEXT
-from ratewright.session import run_together
+from ratewright.schemas import DATE, LONG, TEXT, schema
 from ratewright.sinks.claims import Claim
 from ratewright.sinks.periods import ByDate
 from ratewright.sinks.versions import Versions
 from ratewright.sinks.views import renew_views
 
 _SLOT = "period_slot"
+# Fewer rows than this are not worth a task, and hence a file, of their own.
+_LEAST_TASK_ROWS = 50_000
 
 
 class ConstraintError(ValueError):
@@ -135,10 +139,12 @@ class KeyedTable:
     def replace(self, rows: DataFrame, note: dict[str, Any] | None = None) -> None:
         """Make ``rows``, which have one per key, the whole table. All or nothing."""
         with self._writing() as before:
-            steps = [lambda: self._write(rows, before.on_side("a"))]
             if self.required:
-                steps.append(lambda: self._checked_parts(rows, unique=True))
-            written, *_ = run_together(self.spark, *steps)
+                rows = self._conform(rows)
+                offered = self._checked_parts(rows, unique=True, presumed_unique=True)
+                written = self._rewrite(before, rows, offered, touched=[])
+            else:
+                written = self._write(rows, before.on_side("a"))
             emptied = Snapshot(before.version, shrunk_at=before.version + 1)
             self._commit(emptied, written, note)
 
@@ -148,24 +154,24 @@ class KeyedTable:
         *precedence: Column,
         delete: DataFrame | None = None,
         note: dict[str, Any] | None = None,
+        presumed_unique: bool = False,
     ) -> None:
         """Insert or overwrite rows, rewriting only the partitions that they touch. All or nothing.
 
         ``batch`` has one row per key. With ``precedence`` it may have a few, and whichever row
         sorts last wins, stored or new. Stored rows with a key in ``delete`` go first.
+
+        A batch that is ``presumed_unique`` is searched for repeated keys while it is merged, which
+        saves a shuffle. It is still refused for them, but only after spare slots were written.
         """
         with self._writing() as before:
             rows = self._conform(batch)
-            offered = self._checked_parts(rows, unique=not precedence)
-            displacing = [] if precedence else [rows]
+            offered = self._checked_parts(rows, not precedence, presumed_unique)
             if delete is not None:
                 offered += self._parts(delete)
-                displacing.append(delete)
             touched = [each for each in offered if each.part in before.parts]
             rewritten = {each.part for each in touched}
-            stored = self._scan(before.parts[part][0] for part in rewritten)
-            merged = self._merge(stored, rows, displacing, touched, precedence)
-            written = self._write(merged, before.on_side("a")) if offered else []
+            written = self._rewrite(before, rows, offered, touched, precedence, delete)
             others = {part: held for part, held in before.parts.items() if part not in rewritten}
             shrunk_at = before.shrunk_at if delete is None else before.version + 1
             self._commit(Snapshot(before.version, others, shrunk_at, before.note), written, note)
@@ -189,25 +195,85 @@ class KeyedTable:
         with self.claim.held():
             yield self.snapshot()
 
+    def _rewrite(
+        self,
+        before: Snapshot,
+        batch: DataFrame,
+        offered: list[Row],
+        touched: list[Row],
+        precedence: Sequence[Column] = (),
+        delete: DataFrame | None = None,
+    ) -> list[str]:
+        """Write a batch and what stays of the ``touched`` partitions, and return their slots."""
+        stored = self._scan({before.parts[each.part][0] for each in touched})
+        repeats = Observation()
+        merged = self._merge(stored, batch, delete, offered, touched, precedence, repeats)
+        if not offered:
+            return []
+        row_count = sum(each.row_count for each in offered) + (stored.count() if touched else 0)
+        with sizing.sized_tasks(self.spark, row_count, scans=True):
+            written = self._write(merged, before.on_side("a"), dealt=bool(self.required))
+        if self.required and not precedence and repeats.get["rows"]:
+            self._checked_parts(batch, unique=True)
+        return written
+
     def _merge(
         self,
         stored: DataFrame,
         batch: DataFrame,
-        displacing: list[DataFrame],
+        delete: DataFrame | None,
+        offered: list[Row],
         touched: list[Row],
         precedence: Sequence[Column],
+        repeats: Observation,
     ) -> DataFrame:
         """The new content of partitions. Rows older than the batch are copied without a join."""
-        if not touched:
-            return self._settle(batch, precedence)
         days = [each.first_day for each in touched]
-        is_older = F.lit(False) if None in days else self.partitions.is_before(min(days))
+        is_older = self.partitions.is_before(min(days)) if days and all(days) else F.lit(False)
         contested = stored.where(~is_older)
-        if displacing:
+        displacing = [] if precedence or self.required else [batch]
+        displacing += [] if delete is None else [delete]
+        sizes = offered + (self._parts(contested) if touched and self.required else [])
+        if touched and displacing:
             keys = union_all(rows.select(*self.key) for rows in displacing)
             contested = self._join_keys(contested, keys, touched, "left_anti")
-        merged = self._settle(union_all([contested, batch]), precedence)
-        return stored.where(is_older).unionByName(merged)
+        if self.required:
+            rivals = union_all([contested, batch.withColumn("_new", F.lit(True))])
+            merged = self._settle_by_partition(rivals, sizes, precedence, repeats)
+        else:
+            merged = self._settle(union_all([contested, batch]), precedence)
+        return stored.where(is_older).unionByName(merged) if touched else merged
+
+    def _settle_by_partition(
+        self, rows: DataFrame, sizes: list[Row], precedence: Sequence[Column], repeats: Observation
+    ) -> DataFrame:
+        """One shuffle that picks each key's winner, counts ``repeats`` and lays out the files.
+
+        The partitions lie end to end, each as long as its ``sizes`` say, and are cut into equal
+        tasks. A key's hash gives its place. A month's days stay together, since they compress well.
+        """
+        lengths = Counter()
+        for each in sorted(sizes, key=lambda each: each.part):
+            lengths[each.part] += each.row_count
+        extents = zip(lengths, accumulate(lengths.values(), initial=0), lengths.values())
+        extents = local_table(self.spark, extents, schema(_part=TEXT, _start=LONG, _length=LONG))
+        total = max(lengths.total(), 1)
+        tasks = min(sizing.task_count(self.spark, total), total // _LEAST_TASK_ROWS + 1)
+
+        day = self.partitions.column
+        few_days = self.partitions.grain == "month" and self.schema[day].dataType == DATE
+        draw = F.xxhash64("_start", *(name for name in self.key if name != day or not few_days))
+        place = F.col("_start") + F.pmod(draw, "_length")
+        placed = rows.join(F.broadcast(extents), self._part() == F.col("_part"), "left")
+        placed = placed.withColumn("_task", (place * tasks / total).cast("int"))
+        dealt = placed.drop("_part", "_length").repartitionById(tasks, "_task")
+        # Sorting compares one number first, and whole keys only where that is equal.
+        lead = F.shiftleft(draw, 32) + F.shiftrightunsigned(F.xxhash64(day), 32)
+        wins = sorts_last(["_lead", "_task", *self.key], *(precedence or [F.col("_new")]))
+        marked = dealt.withColumn("_lead", lead).withColumn("_wins", wins)
+        if not precedence:
+            marked = marked.observe(repeats, F.expr("count_if(_new AND NOT _wins) AS rows"))
+        return marked.where("_wins").select(*rows.drop("_new").columns)
 
     def _join_keys(
         self, stored: DataFrame, batch: DataFrame, touched: list[Row], how: str
@@ -238,19 +304,23 @@ class KeyedTable:
         )
         return parts.collect()
 
-    def _checked_parts(self, batch: DataFrame, unique: bool) -> list[Row]:
+    def _checked_parts(
+        self, batch: DataFrame, unique: bool, presumed_unique: bool = False
+    ) -> list[Row]:
         """``_parts``, which on the way holds the batch to the table's constraints."""
         if not self.required:
             return self._parts(batch)
         has_null = F.expr(" OR ".join(f"{name} IS NULL" for name in self.required))
         keys = batch.select(*self.key, has_null.alias("has_null"), F.lit(1).alias("count"))
-        if unique:
-            keys = keys.repartition(*self.key).groupBy(*self.key, "has_null").count()
-        offered = self._parts(
-            keys,
+        tallies = (
             F.expr("sum(if(has_null, count, 0)) AS null_rows"),
             F.expr("count_if(count > 1 AND NOT has_null) AS repeated_keys"),
         )
+        presumed = presumed_unique or not unique
+        offered = self._parts(keys, *tallies) if presumed else []
+        if unique and (not presumed or any(each.null_rows for each in offered)):
+            keys = sizing.partitioned(keys, self.key, batch.count())
+            offered = self._parts(keys.groupBy(*self.key, "has_null").count(), *tallies)
         causes = {"null_rows": "rows with a null", "repeated_keys": "repeated keys"}
         counts = {cause: sum(each[name] for each in offered) for name, cause in causes.items()}
         if faults := [f"{cause}: {count}" for cause, count in counts.items() if count]:
@@ -262,17 +332,20 @@ class KeyedTable:
         columns = StructType([*self.schema, *given])
         return rows.select(*columns.names).to(columns)
 
-    def _write(self, rows: DataFrame, to_side_b: list[str], mode: str = "overwrite") -> list[str]:
+    def _write(
+        self, rows: DataFrame, to_side_b: list[str], mode: str = "overwrite", dealt: bool = False
+    ) -> list[str]:
         """Write each row to a slot of its partition, and return the slots that got any."""
         side = F.when(F.col(_SLOT).isin(to_side_b), "b").otherwise("a")
         placed = self._conform(rows).withColumn(_SLOT, self._part())
         placed = placed.withColumn(_SLOT, F.concat(_SLOT, side))
-        if self.partitions.grain == "day" or self.split_by:
+        if not dealt and (self.partitions.grain == "day" or self.split_by):
             # Otherwise every task would write a sliver of every partition.
             placed = placed.hint("rebalance", _SLOT)
         written = Observation()
         writer = placed.observe(written, F.collect_set(_SLOT).alias("slots")).write.mode(mode)
-        writer.option("partitionOverwriteMode", "dynamic").partitionBy(_SLOT).parquet(self.path)
+        writer.options(partitionOverwriteMode="dynamic", compression="zstd")
+        writer.partitionBy(_SLOT).parquet(self.path)
         return list(written.get["slots"])
 
     def _scan(self, slots: Iterable[str]) -> DataFrame:

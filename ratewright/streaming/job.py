@@ -13,6 +13,7 @@ from ratewright.session import changed_settings
 from ratewright.sinks.keyed import KeyedTable
 from ratewright.sinks.periods import ByDate, Grain
 from ratewright.sinks.tables import AppendLog
+from ratewright.sizing import TASK_SIZE_SETTINGS
 
 # No state ever expires, so it is kept on disk, and a batch checkpoints only what it has changed.
 STATE_SETTINGS = {
@@ -50,7 +51,7 @@ class StreamJob(ABC):
         writer = self.writer(*inputs)
         settings = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
         # A stream works with a copy of the settings as they are when it starts.
-        with changed_settings(self.spark, STATE_SETTINGS | settings):
+        with changed_settings(self.spark, STATE_SETTINGS | TASK_SIZE_SETTINGS | settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def _keyed_table(

@@ -61,3 +61,21 @@ def assert_sized(build, tasks, capsys, *keys):
 @pytest.mark.parametrize("model", [backtest_gap_fill, backtest_forecast, outlook])
 def test_models_get_more_tasks_for_more_rates(landing, tasks, capsys, model):
     assert_sized(lambda: model(landing), tasks, capsys, "property_code")
+
+
+def test_a_large_partition_of_landing_is_merged_in_several_tasks(warehouse, landing, tasks):
+    later = landing.where("day(rate_date) > 9").withColumn("rate_usd", F.lit(1))
+    with small_tasks(tasks), patch("ratewright.sinks.keyed._LEAST_TASK_ROWS", ROWS // 3):
+        warehouse.landing.replace(landing)
+        assert len(warehouse.landing.read().inputFiles()) == min(tasks, 4)
+        warehouse.landing.upsert(later, presumed_unique=True)
+    assert_same_rows(warehouse.landing.read(), landing.where("day(rate_date) <= 9").union(later))
+
+
+def test_a_batch_presumed_unique_is_still_refused_for_repeats(spark, warehouse):
+    sound = landing_of(spark, ("A", "P1", 1, 50))
+    warehouse.landing.replace(sound)
+    with pytest.raises(ConstraintError, match="repeated keys: 1"):
+        warehouse.landing.upsert(sound.union(sound), presumed_unique=True)
+    assert warehouse.landing.version() == 1
+    assert_same_rows(warehouse.landing.read(), sound)
