@@ -33,6 +33,8 @@ LOAD_STATS = schema(
     quarantined=LONG,
     superseded=LONG,
 )
+# Between a compressed line and a plain one. Adaptive execution merges tasks that come out small.
+_BYTES_PER_ROW = 20
 
 
 @exclusive
@@ -57,7 +59,9 @@ def ingest(
         return local_table(spark, [], LOAD_STATS)
 
     rows = digest_feeds(spark, delivered, lambda feed: feed.read_file(spark, feed_folder))
-    with stored(spark, rows, "digest") as digest:
+    files = ((Location(spark, feed_folder) / feed.file_name).file_sizes() for feed in delivered)
+    row_count = sum(sum(sizes.values()) for sizes in files) // _BYTES_PER_ROW
+    with stored(spark, rows, "digest", row_count) as digest:
         write = partial(land, warehouse, digest, run_id or uuid.uuid4().hex, loaded_at)
         _, counted = run_together(spark, write, count_outcomes(digest).collect)
 
@@ -147,7 +151,7 @@ def land(
     run_together(
         warehouse.spark,
         partial(warehouse.quarantine.append, rejects, run_id),
-        partial(warehouse.landing.upsert, rates, *precedence),
+        partial(warehouse.landing.upsert, rates, *precedence, presumed_unique=True),
     )
 
 

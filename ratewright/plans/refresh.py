@@ -139,9 +139,11 @@ def _window_from_changes(warehouse: Warehouse, cutoff: dt.date, changed: set[int
     carried = _carried_blends(warehouse, cutoff).withColumnRenamed("observed_rate", "rate_usd")
     carried = carried.where(~landing.partitions.period().isin(list(changed)))
     late = models.latest_offers(landing.read_periods(changed).where(F.col("rate_date") < start))
-    rates = union_all([landing.read(since=cutoff), late, carried.where(F.col("rate_date") < start)])
+    recent = landing.read(since=cutoff)
+    rates = union_all([recent, late, carried.where(F.col("rate_date") < start)])
     end = date_literal(landing.latest_day())
-    return models.as_fact(models.fill_blends(models.blend(rates), end, start))
+    blends = models.blend(rates, row_count=models.count_in_effect(recent, start))
+    return models.as_fact(models.fill_blends(blends, end, start))
 
 
 def _carried_blends(warehouse: Warehouse, day: dt.date) -> DataFrame:

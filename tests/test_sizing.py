@@ -63,6 +63,16 @@ def test_models_get_more_tasks_for_more_rates(landing, tasks, capsys, model):
     assert_sized(lambda: model(landing), tasks, capsys, "property_code")
 
 
+def test_a_stored_step_sizes_its_shuffles_and_restores_the_session(spark, tasks):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    groups = session.range(ROWS).groupBy(F.hash("id").alias("key")).count()
+    with small_tasks(tasks), stored(session, groups, "groups", ROWS) as copy:
+        assert len(copy.inputFiles()) == tasks
+        assert session.conf.get("spark.sql.shuffle.partitions") == "1"
+
+
 def test_a_large_partition_of_landing_is_merged_in_several_tasks(warehouse, landing, tasks):
     later = landing.where("day(rate_date) > 9").withColumn("rate_usd", F.lit(1))
     with small_tasks(tasks), patch("ratewright.sinks.keyed._LEAST_TASK_ROWS", ROWS // 3):
@@ -79,3 +89,17 @@ def test_a_batch_presumed_unique_is_still_refused_for_repeats(spark, warehouse):
         warehouse.landing.upsert(sound.union(sound), presumed_unique=True)
     assert warehouse.landing.version() == 1
     assert_same_rows(warehouse.landing.read(), sound)
+
+
+def test_a_load_sizes_its_tasks_by_the_delivery(warehouse, tmp_path, tasks):
+    lines = [f"{code},2024-03-{day:02},1N,100.00" for code in CODES for day in DAYS]
+    header = "property_code,rate_date,duration_band,rate_usd"
+    delivery = write_files(tmp_path / "in", {"feed_base.csv": [header, *lines]})
+    watched = patch.object(sizing, "changed_settings", wraps=sizing.changed_settings)
+    with small_tasks(tasks), watched as changed, patch.object(sizing, "partitioned") as by_key:
+        ingest(warehouse, delivery)
+    digest, merge = (call.args[1] for call in changed.call_args_list)
+    assert int(digest["spark.sql.shuffle.partitions"]) >= tasks
+    assert int(merge["spark.sql.files.minPartitionNum"]) == tasks
+    assert not by_key.called
+    assert warehouse.landing.read().count() == ROWS
