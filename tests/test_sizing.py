@@ -103,3 +103,9 @@ def test_a_load_sizes_its_tasks_by_the_delivery(warehouse, tmp_path, tasks):
     assert int(merge["spark.sql.files.minPartitionNum"]) == tasks
     assert not by_key.called
     assert warehouse.landing.read().count() == ROWS
+
+
+def test_a_large_fact_is_built_and_refreshed_in_sized_tasks(landing, tasks, capsys):
+    series = "property_code, duration_band"
+    assert_sized(lambda: models.fct_daily_rates(landing), tasks, capsys, series)
+    assert_sized(lambda: models.fct_daily_rates(landing, march(16)), tasks, capsys, series)
