@@ -13,6 +13,7 @@ from ratewright.schemas import FACT, FACT_CELL, FACT_KEY, FACT_MEASURES, SERIES
 from ratewright.scratch import materialize, stored
 from ratewright.session import run_together
 from ratewright.sinks.warehouse import Warehouse, exclusive
+from ratewright.sizing import is_large, partitioned_if_large
 
 log = logging.getLogger(__name__)
 
@@ -169,6 +170,8 @@ def _differences(fact: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """The ``rebuilt`` rows that are not stored as they are, beside the ``stored`` measures."""
     before = fact.select(*FACT_KEY, F.struct(*FACT_MEASURES).alias("stored"))
     unchanged = F.col("stored").eqNullSafe(F.struct(*FACT_MEASURES))
+    count = fact.count()
+    rebuilt, before = (partitioned_if_large(side, FACT_CELL, count) for side in (rebuilt, before))
     return rebuilt.join(before, list(FACT_CELL), "left").where(~unchanged)
 
 

@@ -63,6 +63,13 @@ def test_models_get_more_tasks_for_more_rates(landing, tasks, capsys, model):
     assert_sized(lambda: model(landing), tasks, capsys, "property_code")
 
 
+def test_drift_is_joined_in_sized_tasks(spark, landing, tasks, capsys):
+    earlier = models.fct_daily_rates(landing.where("day(rate_date) < 29"))
+    with stored(spark, earlier, "fact") as fact:
+        series, cell = "property_code, duration_band", "property_code, duration_band, date_key"
+        assert_sized(lambda: find_drift(fact, landing), tasks, capsys, series, cell)
+
+
 def test_a_stored_step_sizes_its_shuffles_and_restores_the_session(spark, tasks):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "1")
