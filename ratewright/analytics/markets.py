@@ -37,7 +37,7 @@ def market_daily_rates(landing: DataFrame, property_list: DataFrame) -> DataFram
     rooms = F.when(F.col("rooms") > 0, F.col("rooms").cast("double"))
     sums = {"observed": (F.col("age") == 0).cast(LONG), "weight": rooms, "weighted": rooms * cents}
     days = _market_days(landing, property_list)
-    return middle_by_counting(days, _MARKET_DAY, cents, sums).select(
+    return middle_by_counting(days, _MARKET_DAY, cents, sums, landing.count()).select(
         *_MARKET_DAY,
         F.col("row_count").alias("properties"),
         F.col("observed").alias("observed_properties"),
@@ -51,7 +51,8 @@ def market_peak_periods(
 ) -> DataFrame:
     """Runs of days on which a market's median is above ``factor`` times its usual level."""
     market_band = _MARKET_DAY[:2]
-    days = middle_by_counting(_market_days(landing, property_list), _MARKET_DAY, F.col("cents"))
+    rates = _market_days(landing, property_list)
+    days = middle_by_counting(rates, _MARKET_DAY, F.col("cents"), value_count=landing.count())
     peaks = (
         days.withColumn("cents", floor_midpoint(F.col("low"), F.col("high")))
         .withColumn("usual", F.floor(F.median("cents").over(Window.partitionBy(*market_band))))

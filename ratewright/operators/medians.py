@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ratewright.operators.frames import join_null_safe
 from ratewright.scratch import materialize
+from ratewright.sizing import partitioned_if_large
 
 
 def middle_by_sorting(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -35,16 +36,24 @@ def middle_by_sorting(rows: DataFrame, keys: Sequence[str], value: str) -> DataF
 
 
 def middle_by_counting(
-    rows: DataFrame, keys: Sequence[str], value: Column, sums: Mapping[str, Column] | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: Column,
+    sums: Mapping[str, Column] | None = None,
+    value_count: int = 0,
 ) -> DataFrame:
     """For groups of any size over a bounded domain, such as cents.
 
     Rows are counted per distinct value before the shuffle, so the work for a group is bounded by
     the domain and stops growing with its rows. Returns the keys, ``row_count``, ``low``, ``high``
     and the group total of each of ``sums``.
+
+    Where groups are so many that counting saves little, give ``value_count``, about how many
+    distinct values they hold between them. Both shuffles are then sized for that.
     """
     sums = sums or {}
-    histogram = rows.groupBy(*keys, value.alias("_value")).agg(
+    valued = partitioned_if_large(rows.withColumn("_value", value), [*keys, "_value"], value_count)
+    histogram = valued.groupBy(*keys, "_value").agg(
         F.count("*").alias("_rows"), *(F.sum(term).alias(name) for name, term in sums.items())
     )
     by_value = Window.partitionBy(*keys).orderBy("_value")
@@ -52,7 +61,8 @@ def middle_by_counting(
     whole = by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     past_half = 2 * F.sum("_rows").over(so_far) - F.sum("_rows").over(whole)
     return (
-        histogram.withColumn("_past_half", past_half)
+        partitioned_if_large(histogram, keys, value_count)
+        .withColumn("_past_half", past_half)
         .groupBy(*keys)
         .agg(
             F.sum("_rows").alias("row_count"),

@@ -70,6 +70,12 @@ def test_drift_is_joined_in_sized_tasks(spark, landing, tasks, capsys):
         assert_sized(lambda: find_drift(fact, landing), tasks, capsys, series, cell)
 
 
+def test_market_medians_are_taken_in_sized_tasks(spark, landing, tasks, capsys):
+    listed = property_list_of(spark, *((code, "Inn", code[-1], 10) for code in CODES))
+    day = "market_code, duration_band, rate_date"
+    assert_sized(lambda: market_daily_rates(landing, listed), tasks, capsys, day, f"{day}, _value")
+
+
 def test_a_stored_step_sizes_its_shuffles_and_restores_the_session(spark, tasks):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "1")
