@@ -72,7 +72,8 @@ def repair_fact(warehouse: Warehouse, landed: DataFrame) -> None:
     if not warehouse.fact.exists():
         refresh_fact(warehouse)
         return
-    with stored(warehouse.spark, _repaired_rows(warehouse, landed), "repairs") as repairs:
+    rows, row_count = _repaired_rows(warehouse, landed)
+    with stored(warehouse.spark, rows, "repairs", row_count) as repairs:
         warehouse.fact.upsert(numbered(warehouse, repairs))
 
 
@@ -96,7 +97,8 @@ def backfill(warehouse: Warehouse, corrections: DataFrame) -> DataFrame:
     with stored(warehouse.spark, corrections, "corrections") as landed:
         warehouse.landing.upsert(landed)
         in_reach = fact.read(since=_earliest_day(landed))
-        differences = _differences(in_reach, _repaired_rows(warehouse, landed))
+        repaired, _ = _repaired_rows(warehouse, landed)
+        differences = _differences(in_reach, repaired)
         old_filled_rate = F.col("stored.filled_rate").alias("old_filled_rate")
         changes = materialize(differences.select(*FACT.names, old_filled_rate), "fact-changes")
     fact.upsert(numbered(warehouse, changes))
@@ -175,26 +177,33 @@ def _differences(fact: DataFrame, rebuilt: DataFrame) -> DataFrame:
     return rebuilt.join(before, list(FACT_CELL), "left").where(~unchanged)
 
 
-def _repaired_rows(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
-    """Touched series from their earliest touched day on, and the new days of all other series."""
-    latest, stored_end, earliest = run_together(
+def _repaired_rows(warehouse: Warehouse, landed: DataFrame) -> tuple[DataFrame, int]:
+    """Touched series from their earliest touched day on, and the new days of all other series.
+
+    They come with about the number of rates that they are made of.
+    """
+    latest, stored_end, earliest, landed_count = run_together(
         warehouse.spark,
         warehouse.landing.latest_day,
         warehouse.fact.latest_day,
         lambda: _earliest_day(landed),
+        landed.count,
     )
     end, first_new_day = date_literal(latest), F.date_add(date_literal(stored_end), 1)
 
     touched = landed.groupBy(*SERIES).agg(F.least(F.min("rate_date"), first_new_day).alias("since"))
-    recent = models.rows_in_effect(
-        warehouse.landing.read(), F.least(date_literal(earliest), first_new_day)
-    )
-    history = recent.join(touched, list(SERIES), "left_semi")
-    blends = models.blend(history).join(touched, list(SERIES))
+    landing, since = warehouse.landing.read(), F.least(date_literal(earliest), first_new_day)
+    row_count = models.count_in_effect(landing, since)
+    if is_large(warehouse.spark, landed_count):
+        # Too many to broadcast. Looking them up per task spares the history a sort.
+        touched = touched.hint("shuffle_hash")
+    history = models.rows_in_effect(landing, since).join(touched, list(SERIES), "left_semi")
+    blends = models.blend(history, row_count=row_count).join(touched, list(SERIES))
     rebuilt = models.as_fact(models.fill_blends(blends, end, F.col("since")))
     if stored_end is None:
-        return rebuilt
+        return rebuilt, row_count
 
     # The fact's last day already holds what an untouched series carries on with.
     last_blends = _carried_blends(warehouse, stored_end).join(touched, list(SERIES), "left_anti")
-    return rebuilt.unionByName(models.as_fact(models.fill_blends(last_blends, end, first_new_day)))
+    extended = models.as_fact(models.fill_blends(last_blends, end, first_new_day))
+    return rebuilt.unionByName(extended), row_count

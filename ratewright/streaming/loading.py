@@ -92,7 +92,9 @@ class FactRefresh(WarehouseJob):
 
     def _apply(self, batch: DataFrame, _: str) -> None:
         load_order = F.col("loaded_at"), F.col("rate_usd")
-        latest = keep_last(batch, OFFER, *load_order)
+        # Sorting compares one number first, and whole keys only where that is equal.
+        hashed = batch.withColumn("_lead", F.hash(*OFFER))
+        latest = keep_last(hashed, ["_lead", *OFFER], *load_order).drop("_lead")
         with stored(self.spark, latest, "landed") as landed, self.warehouse.claimed() as warehouse:
             warehouse.landing.upsert(landed, *load_order)
             repair_fact(warehouse, landed)

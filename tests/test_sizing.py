@@ -122,3 +122,14 @@ def test_a_large_fact_is_built_and_refreshed_in_sized_tasks(landing, tasks, caps
     series = "property_code, duration_band"
     assert_sized(lambda: models.fct_daily_rates(landing), tasks, capsys, series)
     assert_sized(lambda: models.fct_daily_rates(landing, march(16)), tasks, capsys, series)
+
+
+def test_a_large_repair_is_sized_and_equals_a_rebuild(warehouse, landing, tasks):
+    late = landing.where("day(rate_date) % 4 != 1")
+    warehouse.landing.replace(landing)
+    refresh_fact(warehouse, landing.where("day(rate_date) % 4 = 1"))
+    watched = patch("ratewright.scratch.sized_tasks", wraps=sizing.sized_tasks)
+    with small_tasks(tasks), watched as sized:
+        repair_fact(warehouse, late)
+    assert sized.call_args.args[1] >= ROWS
+    assert_same_rows(warehouse.fact.read(), models.fct_daily_rates(landing))
