@@ -45,6 +45,8 @@ _SLICE_BYTES = 1 << 16
 _LINKS_PER_BATCH = 10_000
 # Band keys are stored in 40 bits; a chance match costs only a comparison.
 _BAND_KEY = np.dtype([("low", np.uint32), ("high", np.uint8)])
+# More band keys are shuffled half at a time, since their stored copy is on disk meanwhile.
+_BAND_KEYS_IN_ONE_PASS = 1 << 22
 # A block of a tile holds about this many shingles, and each member counts for some at least.
 _SHINGLES_PER_BLOCK = 1 << 18
 _LEAST_WEIGHT = 128
@@ -101,14 +103,20 @@ def similarity_classes(
     docs = identified(docs)
     sketches = work.store(_sketches(docs, likeness, by_line), "sketches")
     filled, count = sketches.where("n_shingles > 0"), sketches.count()
-    copies = work.store(_copies(work, filled, count), "copies")
-    members = work.store(_bucket_members(filled, count, copies, likeness.banding), "members")
-    texts = work.store(_texts_of(members, sketches, docs, by_line), "texts")
+    with Workspace() as step:
+        copies = work.store(_copies(step, filled, count), "copies")
+    members = work.store_passes(_bucket_members(filled, count, copies, likeness.banding), "members")
+    # Band keys and digests are most of the sketches, and have served their purpose.
+    nodes = work.store(sketches.select(*PLACE, "node", "n_shingles"), "nodes")
+    work.release(sketches)
+    texts = work.store(_texts_of(members, nodes, docs, by_line), "texts")
 
     parts = union_components(_confirmed(_stars(members), texts, likeness))
-    further = work.store(_stray_links(work, members, parts, texts, likeness), "links")
+    with Workspace() as step:
+        further = work.store(_stray_links(step, members, parts, texts, likeness), "links")
+    work.release(members)
     components = parts if further.isEmpty() else union_components(parts.unionByName(further))
-    return Classes(sketches.select(*PLACE, "n_shingles"), _grouped(work, copies, texts, components))
+    return Classes(nodes.select(*PLACE, "n_shingles"), _grouped(work, copies, texts, components))
 
 
 def _sketches(docs: DataFrame, likeness: Likeness, by_line: bool) -> DataFrame:
@@ -156,8 +164,8 @@ def _copies(work: Workspace, sketches: DataFrame, count: int) -> DataFrame:
 
 def _bucket_members(
     sketches: DataFrame, count: int, copies: DataFrame, banding: Banding
-) -> DataFrame:
-    """``bucket`` and ``node`` for the buckets that hold more than one distinct text."""
+) -> list[DataFrame]:
+    """In passes, ``bucket`` and ``node`` for the buckets that hold more than one distinct text."""
 
     def band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
@@ -170,8 +178,9 @@ def _bucket_members(
 
     distinct = unlisted(sketches.select("node", "bands"), copies.where("node != model"), "node")
     sieve = Sieve(band_keys, {"node": np.int64}, order=["node"])
-    members = sieve.shared(distinct, count * banding.bands)
-    return members.withColumnRenamed("key", "bucket")
+    records = count * banding.bands
+    passes = sieve.in_passes(1 if records <= _BAND_KEYS_IN_ONE_PASS else 2)
+    return [each.shared(distinct, records).withColumnRenamed("key", "bucket") for each in passes]
 
 
 def _texts_of(members: DataFrame, sketches: DataFrame, docs: DataFrame, by_line: bool) -> DataFrame:

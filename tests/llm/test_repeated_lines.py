@@ -1,5 +1,6 @@
 import random
 
+from ratewright.llm import similar_texts
 from ratewright.llm.repeated_lines import remove_repeated_lines
 from tests.llm import brute_force
 from tests.llm.corpus import (
@@ -26,6 +27,22 @@ def test_lines_match_brute_force(spark):
     assert all(row.n_removed_lines == 5 - row.text.count("\n") for row in found)
 
 
+def test_sketches_are_gone_before_lines_are_compared(spark, tmp_path, monkeypatch):
+    on_disk, stars = set(), similar_texts._stars
+
+    def watched(members):
+        on_disk.update(folder.name.partition("-")[0] for folder in tmp_path.glob("*/*"))
+        return stars(members)
+
+    monkeypatch.setattr(similar_texts, "_stars", watched)
+    monkeypatch.setattr(similar_texts, "_BAND_KEYS_IN_ONE_PASS", 0)
+    monkeypatch.setattr("ratewright.scratch.shared_root", lambda _: str(tmp_path))
+    texts = {n: f"{edited(prose('notice', 50), n, n % 3)}\n{prose(n, 20)}" for n in range(12)}
+    found = remove_repeated_lines(documents(spark, texts)).collect()
+    assert {row.doc_id: row.text for row in found} == brute_force.without_repeated_lines(texts)
+    assert on_disk == {"copies", "members", "nodes", "texts"}
+
+
 def test_odd_rows(spark):
     found = remove_repeated_lines(odd_documents(spark, "n_removed_lines")).collect()
     expected = [(2, "", 1) if row == ODD_ROWS[2] else (*row, 0) for row in ODD_ROWS]
