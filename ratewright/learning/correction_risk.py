@@ -77,7 +77,8 @@ def backtest_correction_risk(
     base: DataFrame, corrections: DataFrame, test_days: int = TEST_DAYS
 ) -> DataFrame:
     """Score the cases of the last ``test_days`` with a model trained on the earlier ones."""
-    cases = materialize(correction_cases(base, corrections), "correction-cases")
+    row_count = base.count() + corrections.count()
+    cases = materialize(correction_cases(base, corrections), "correction-cases", row_count)
     latest = cases.agg(F.max("rate_date")).first()[0]
     is_test = F.col("rate_date") > F.date_sub(date_literal(latest), test_days)
     scored = score_cases(cases.where(~is_test), cases.where(is_test))

@@ -45,9 +45,14 @@ def store_in(folder: Location, rows: DataFrame) -> DataFrame:
     return folder.spark.read.schema(rows.schema).parquet(folder.path)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute rows once. Later plans see a table of known size that outlives any executor."""
-    return store_in(scratch_folder(rows.sparkSession, label), rows)
+def materialize(rows: DataFrame, label: str, row_count: int = 0) -> DataFrame:
+    """Compute rows once. Later plans see a table of known size that outlives any executor.
+
+    ``row_count`` is about how many rows are read and shuffled on the way, and sizes their tasks.
+    """
+    folder = scratch_folder(rows.sparkSession, label)
+    with sized_tasks(rows.sparkSession, row_count, scans=True):
+        return store_in(folder, rows)
 
 
 @contextmanager

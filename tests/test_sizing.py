@@ -2,13 +2,15 @@
 
 import random
 import re
+from contextlib import contextmanager
 from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from ratewright import sizing
+from ratewright import scratch, sizing
 from ratewright.analytics.markets import market_daily_rates
+from ratewright.learning.correction_risk import backtest_correction_risk
 from ratewright.learning.forecast import backtest_forecast, outlook
 from ratewright.learning.gap_fill import backtest_gap_fill
 from ratewright.plans import models
@@ -46,6 +48,24 @@ def small_tasks(tasks):
     return patch.object(sizing, "ROWS_PER_TASK", ROWS // tasks + 1)
 
 
+def scan_tasks(spark):
+    return int(spark.conf.get("spark.sql.files.minPartitionNum", None) or 0)
+
+
+@contextmanager
+def stored_steps():
+    """How many scan tasks each step that is stored in the block asks for, by its label."""
+    steps, store_in = {}, scratch.store_in
+
+    def noted(folder, rows):
+        label = folder.path.rpartition("/")[2].rpartition("-")[0]
+        steps[label] = scan_tasks(rows.sparkSession)
+        return store_in(folder, rows)
+
+    with patch.object(scratch, "store_in", noted):
+        yield steps
+
+
 def assert_sized(build, tasks, capsys, *keys):
     expected = rows_of(build())
     with small_tasks(tasks):
@@ -133,3 +153,14 @@ def test_a_large_repair_is_sized_and_equals_a_rebuild(warehouse, landing, tasks)
         repair_fact(warehouse, late)
     assert sized.call_args.args[1] >= ROWS
     assert_same_rows(warehouse.fact.read(), models.fct_daily_rates(landing))
+
+
+def test_correction_cases_are_made_in_sized_tasks(landing, tasks):
+    base = landing.withColumn("line_no", F.lit(1))
+    corrections = base.where("day(rate_date) = 20")
+    expected = rows_of(backtest_correction_risk(base, corrections))
+    with small_tasks(tasks), stored_steps() as steps:
+        result = backtest_correction_risk(base, corrections)
+    assert steps["correction-cases"] >= tasks
+    assert len(expected) == 21 * len(CODES)
+    assert_same_rows(result, expected)
