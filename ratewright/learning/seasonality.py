@@ -14,11 +14,15 @@ def with_weekday_effect(days: DataFrame) -> DataFrame:
     ``cents`` get the effect but no level. Rows partitioned by property need no shuffle.
     """
     log_cents = F.col("_log_cents")
-    week_around = Window.partitionBy(*SERIES).orderBy(F.unix_date("rate_date")).rangeBetween(-3, 3)
+    # Only SQL can range over the date itself, which spares rows that are in order another sort.
+    week_around = F.expr(
+        f"avg(_log_cents) OVER (PARTITION BY {', '.join(SERIES)} ORDER BY rate_date"
+        " RANGE BETWEEN 3 PRECEDING AND 3 FOLLOWING)"
+    )
     same_weekday = Window.partitionBy("property_code", F.weekday("rate_date"))
     return (
         days.withColumn("_log_cents", F.log("cents"))
-        .withColumn("_swing", log_cents - F.avg(log_cents).over(week_around))
+        .withColumn("_swing", log_cents - week_around)
         .withColumn("weekday_effect", F.coalesce(F.median("_swing").over(same_weekday), F.lit(0.0)))
         .withColumn("level", log_cents - F.col("weekday_effect"))
         .drop("_log_cents", "_swing")

@@ -13,6 +13,7 @@ from ratewright.analytics.markets import market_daily_rates
 from ratewright.learning.correction_risk import backtest_correction_risk
 from ratewright.learning.forecast import backtest_forecast, outlook
 from ratewright.learning.gap_fill import backtest_gap_fill
+from ratewright.learning.seasonality import with_weekday_effect
 from ratewright.plans import models
 from ratewright.plans.ingest import ingest
 from ratewright.plans.refresh import find_drift, refresh_fact, repair_fact
@@ -164,3 +165,8 @@ def test_correction_cases_are_made_in_sized_tasks(landing, tasks):
     assert steps["correction-cases"] >= tasks
     assert len(expected) == 21 * len(CODES)
     assert_same_rows(result, expected)
+
+
+def test_the_week_around_a_day_reuses_the_order_of_the_blend(landing, capsys):
+    with_weekday_effect(models.blend_cents(landing, models.BY_PROPERTY)).explain()
+    assert capsys.readouterr().out.count("Sort [") == 2
