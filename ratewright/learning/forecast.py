@@ -22,16 +22,21 @@ def forecast(landing: DataFrame, origin: Column, horizon_days: int = HORIZON_DAY
     """
     history = blend_cents(landing.where(F.col("rate_date") <= origin), BY_PROPERTY)
     newest_first = Window.partitionBy(*SERIES).orderBy(F.desc("rate_date"))
-    days = with_weekday_effect(history).withColumn("recency", F.row_number().over(newest_first))
+    whole = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     levels = [F.median(F.when(F.col("recency") <= memory, F.col("level"))) for memory in _MEMORIES]
     effects = (
-        F.max(F.when(F.weekday("rate_date") == weekday, F.col("weekday_effect")))
+        F.max(F.when(F.weekday("rate_date") == weekday, F.col("weekday_effect"))).over(whole)
         for weekday in range(7)
     )
-    fitted = days.groupBy(*SERIES).agg(
+    days = with_weekday_effect(history).withColumns(
+        {"recency": F.row_number().over(newest_first), "effects": F.array(*effects)}
+    )
+    # Grouping for a median sorts all its rows again, so it gets only those that it needs.
+    latest = days.where(F.col("recency") <= max(_MEMORIES))
+    fitted = latest.groupBy(*SERIES).agg(
         from_cents(F.max_by("cents", "rate_date")).alias("carried_rate"),
         (sum(levels) / len(levels)).alias("level"),
-        F.array(*effects).alias("effects"),
+        F.first("effects").alias("effects"),
     )
     step = F.explode(F.sequence(F.lit(1), F.lit(horizon_days)))
     ahead = fitted.withColumn("step", step).withColumn("rate_date", F.date_add(origin, "step"))

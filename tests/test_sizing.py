@@ -170,3 +170,13 @@ def test_correction_cases_are_made_in_sized_tasks(landing, tasks):
 def test_the_week_around_a_day_reuses_the_order_of_the_blend(landing, capsys):
     with_weekday_effect(models.blend_cents(landing, models.BY_PROPERTY)).explain()
     assert capsys.readouterr().out.count("Sort [") == 2
+
+
+def test_an_outlook_groups_the_latest_days_but_keeps_older_weekdays(spark, capsys):
+    fridays = [("A", "P1", day, 200) for day in (1, 8, 15)]
+    others = [("A", "P1", day, 100) for day in range(1, 50) if day % 7 != 1]
+    ahead = outlook(landing_of(spark, *fridays, *others))
+    ahead.explain()
+    assert re.search(r"Filter \(recency#\d+ <= 14\)", capsys.readouterr().out)
+    rates = {row.rate_date: row.forecast_rate for row in ahead.collect()}
+    assert rates[march(50)] == pytest.approx(100 * 2 ** (6 / 7))
