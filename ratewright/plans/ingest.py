@@ -6,16 +6,15 @@ import uuid
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratewright.filesystem import Location
 from ratewright.functions.dates import time_literal, utc_now
 from ratewright.operators.frames import local_table, union_all
-from ratewright.operators.latest import sorts_last
 from ratewright.plans.changes import count_changes
 from ratewright.plans.validation import is_valid, raw_record, validate
-from ratewright.schemas import INT, LONG, OFFER, PROPERTIES, TEXT, schema
+from ratewright.schemas import BANDS, INT, LONG, OFFER, PROPERTIES, TEXT, schema
 from ratewright.scratch import materialize, stored
 from ratewright.session import run_together
 from ratewright.sinks.warehouse import Warehouse, exclusive
@@ -95,38 +94,66 @@ def digest_feeds(
 
     def digest(own: list[Feed]) -> DataFrame:
         rows = union_all(feed.normalise(read(feed)) for feed in own)
-        return digest_rows(rows, feed_rank(own) if len(own) > 1 else None).drop("line_no")
+        return digest_rows(rows, feed_rank(own) if len(own) > 1 else None, with_lines=False)
 
     return union_all(run_together(spark, *(partial(digest, own) for own in by_vendor.values())))
 
 
-def digest_rows(normalised: DataFrame, file_order: Column | None = None) -> DataFrame:
+def digest_rows(
+    normalised: DataFrame, file_order: Column | None = None, with_lines: bool = True
+) -> DataFrame:
     """Validate rows and keep, per file, every reject and the last valid row of each key.
 
     Stored, the digest serves both tables and the statistics, so the input is parsed only once.
     Repeats of a key collapse before the shuffle, however many there are; ``copies`` counts them.
     A valid row ``lands`` unless a file that is later by ``file_order`` has its key too.
+    Rows keep their ``line_no`` only ``with_lines``, which makes the shuffle larger.
+
+    The bands of a property's day are shuffled side by side in one row, which names their key once.
+    A reject has a row to itself, in which it takes the place of the first band.
     """
-    rejected = ~is_valid()
-    digest = (
-        validate(normalised)
-        .groupBy(
-            *OFFER,
-            "source_file",
-            "reason_code",
-            F.when(rejected, raw_record()).alias("raw_record"),
-            F.when(rejected, F.col("line_no")).alias("rejected_line"),
-        )
-        .agg(
-            F.max("line_no").alias("line_no"),
-            F.max_by("rate_usd", "line_no").alias("rate_usd"),
-            F.count("*").alias("copies"),
+    rejected, band = ~is_valid(), F.col("duration_band")
+    day = ["property_code", "rate_date", "vendor_code", "reason_code", "rejected_line"]
+    places = range(len(BANDS))
+    by_band = (F.when(band == BANDS[place], place) for place in places)
+    rows = validate(normalised).withColumns(
+        {
+            "place": F.coalesce(F.when(rejected, 0), *by_band),
+            "raw_record": F.when(rejected, raw_record()),
+            "rejected_line": F.when(rejected, F.col("line_no")),
+            "rejected_band": F.when(rejected, band),
+        }
+    )
+
+    def line_at(place: int) -> Column:
+        return F.when(F.col("place") == place, F.col("line_no"))
+
+    figures = {
+        "rate_usd": lambda place: F.max_by("rate_usd", line_at(place)),
+        "copies": lambda place: F.count_if(F.col("place") == place),
+    }
+    if with_lines:
+        figures["line_no"] = lambda place: F.max(line_at(place))
+
+    def unfolded(place: int) -> Column:
+        lands, copies = is_valid(), F.col(f"copies_{place}")
+        if file_order is not None:
+            last_first = Window.partitionBy(*day).orderBy(file_order.desc())
+            from_here_on = last_first.rowsBetween(Window.unboundedPreceding, 0)
+            lands &= F.sum(copies).over(from_here_on) == copies
+        offer = F.struct(
+            F.when(rejected, F.col("rejected_band")).otherwise(BANDS[place]).alias("duration_band"),
+            *(F.col(f"{name}_{place}").alias(name) for name in figures),
+            lands.alias("lands"),
         )
+        return F.when(copies > 0, offer)
+
+    days = rows.groupBy(*day, "source_file", "raw_record", "rejected_band").agg(
+        *(of(place).alias(f"{name}_{place}") for name, of in figures.items() for place in places)
     )
-    lands = is_valid()
-    if file_order is not None:
-        lands &= sorts_last([*OFFER, "rejected_line"], file_order)
-    return digest.withColumn("lands", lands).drop("rejected_line")
+    days = days.withColumn("offers", F.array(*map(unfolded, places)))
+    offers = days.select("*", F.inline("offers")).where(F.col("copies").isNotNull())
+    return offers.select(*OFFER, "source_file", "reason_code", "raw_record", *figures, "lands")
 
 
 @exclusive

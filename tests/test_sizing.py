@@ -15,12 +15,13 @@ from ratewright.learning.forecast import backtest_forecast, outlook
 from ratewright.learning.gap_fill import backtest_gap_fill
 from ratewright.learning.seasonality import with_weekday_effect
 from ratewright.plans import models
-from ratewright.plans.ingest import ingest
+from ratewright.plans.ingest import digest_rows, ingest
 from ratewright.plans.refresh import find_drift, refresh_fact, repair_fact
 from ratewright.scratch import stored
 from ratewright.sinks.keyed import ConstraintError
 from tests.support import (
     assert_same_rows,
+    frame_of,
     landing_of,
     march,
     property_list_of,
@@ -180,3 +181,28 @@ def test_an_outlook_groups_the_latest_days_but_keeps_older_weekdays(spark, capsy
     assert re.search(r"Filter \(recency#\d+ <= 14\)", capsys.readouterr().out)
     rates = {row.rate_date: row.forecast_rate for row in ahead.collect()}
     assert rates[march(50)] == pytest.approx(100 * 2 ** (6 / 7))
+
+
+def test_the_bands_of_a_day_are_shuffled_as_one_row_and_settled_apart(spark, capsys):
+    sent = frame_of(
+        spark,
+        "source_file string, line_no long, duration_band string, rate_usd long",
+        *(("a", 1, "1N", 10), ("a", 2, "7+N", 20), ("a", 3, "7+N", 30), ("a", 4, "7+N", 0)),
+        *(("b", 1, "1N", 40), ("b", 2, "7+N", -1), ("b", 3, None, 50), ("b", 4, "2-3N", 60)),
+    ).selectExpr("*", "'A' vendor_code", "'P1' property_code", "'2024-03-01' rate_date")
+    digest = digest_rows(sent, F.col("source_file"))
+    digest.explain()
+    shuffles = re.findall("Exchange hashpartitioning.*", capsys.readouterr().out)
+    assert shuffles and not any("duration_band" in shuffle for shuffle in shuffles)
+    assert_same_rows(
+        digest.select("source_file", "line_no", "duration_band", "rate_usd", "copies", "lands"),
+        [
+            ("a", 1, "1N", 10, 1, False),
+            ("a", 3, "7+N", 30, 2, True),
+            ("a", 4, "7+N", 0, 1, False),
+            ("b", 1, "1N", 40, 1, True),
+            ("b", 2, "7+N", -1, 1, False),
+            ("b", 3, None, 50, 1, False),
+            ("b", 4, "2-3N", 60, 1, True),
+        ],
+    )
