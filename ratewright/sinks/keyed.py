@@ -73,7 +73,8 @@ class KeyedTable:
     the table's schema; they are null where a write omits them.
 
     A table with ``required`` columns checks every batch, and refuses nulls in them and repeated
-    keys; any other trusts its writers. A write that starts during another is refused.
+    keys; any other trusts its writers. It also keeps rows together that differ only in the key's
+    ``few_valued`` columns, as they compress well. A write that starts during another is refused.
 
     Methods read a ``batch`` more than once, so store a costly one first.
     """
@@ -86,6 +87,7 @@ class KeyedTable:
     audit: StructType = field(default_factory=StructType)
     split_by: str | None = None
     required: Sequence[str] = ()
+    few_valued: Sequence[str] = ()
 
     @property
     def claim(self) -> Claim:
@@ -262,8 +264,10 @@ class KeyedTable:
 
         day = self.partitions.column
         few_days = self.partitions.grain == "month" and self.schema[day].dataType == DATE
-        draw = F.xxhash64("_start", *(name for name in self.key if name != day or not few_days))
-        place = F.col("_start") + F.pmod(draw, "_length")
+        drawn = [name for name in self.key if name != day or not few_days]
+        draw = F.xxhash64("_start", *drawn)
+        home = F.xxhash64("_start", *(name for name in drawn if name not in self.few_valued))
+        place = F.col("_start") + F.pmod(home, "_length")
         placed = rows.join(F.broadcast(extents), self._part() == F.col("_part"), "left")
         placed = placed.withColumn("_task", (place * tasks / total).cast("int"))
         dealt = placed.drop("_part", "_length").repartitionById(tasks, "_task")

@@ -60,6 +60,7 @@ class Warehouse:
                 _LANDING_AUDIT,
                 split_by="vendor_code",
                 required=(*schemas.OFFER, "rate_usd"),
+                few_valued=("duration_band",),
             ),
             quarantine=AppendLog(spark, f"{raw}/quarantine", schemas.QUARANTINE),
             properties=Table(spark, f"{raw}/properties", schemas.PROPERTY_LIST),

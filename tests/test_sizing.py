@@ -17,6 +17,7 @@ from ratewright.learning.seasonality import with_weekday_effect
 from ratewright.plans import models
 from ratewright.plans.ingest import digest_rows, ingest
 from ratewright.plans.refresh import find_drift, refresh_fact, repair_fact
+from ratewright.schemas import BANDS
 from ratewright.scratch import stored
 from ratewright.sinks.keyed import ConstraintError
 from tests.support import (
@@ -206,3 +207,13 @@ def test_the_bands_of_a_day_are_shuffled_as_one_row_and_settled_apart(spark, cap
             ("b", 4, "2-3N", 60, 1, True),
         ],
     )
+
+
+def test_the_bands_of_a_property_reach_landing_in_the_same_task(warehouse, landing):
+    rates = landing.withColumn("duration_band", F.explode(F.lit(list(BANDS))))
+    with small_tasks(1), patch("ratewright.sinks.keyed._LEAST_TASK_ROWS", ROWS):
+        warehouse.landing.replace(rates)
+    landed = warehouse.landing.read()
+    assert len(landed.inputFiles()) > 1
+    assert landed.select("property_code", F.input_file_name()).distinct().count() == len(CODES)
+    assert_same_rows(landed, rates)
