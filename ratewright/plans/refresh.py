@@ -20,6 +20,9 @@ log = logging.getLogger(__name__)
 LOOKBACK_DAYS = 7
 # What counts as the latest date of a fact that has no rows.
 EMPTY_FACT_DATE = dt.date(1900, 1, 1)
+# History is read in tasks this many times the usual size. They keep only each series' latest
+# offers and sort nothing, and the more days each sees, the fewer rows are shuffled.
+_HISTORY_TASK_FACTOR = 8
 
 
 def lookback_cutoff(latest: dt.date | None, lookback_days: int = LOOKBACK_DAYS) -> dt.date:
@@ -58,8 +61,9 @@ def refresh_fact(
     if changed is None:
         rows = models.fct_daily_rates(source, cutoff)
     else:
+        source = warehouse.landing.read_periods(changed)
         rows = _window_from_changes(warehouse, cutoff, changed)
-    with stored(warehouse.spark, rows, "window") as window:
+    with stored(warehouse.spark, rows, "window", source.count() // _HISTORY_TASK_FACTOR) as window:
         fact.upsert(numbered(warehouse, window), note=note | {"current_from": str(cutoff)})
 
 

@@ -217,3 +217,11 @@ def test_the_bands_of_a_property_reach_landing_in_the_same_task(warehouse, landi
     assert len(landed.inputFiles()) > 1
     assert landed.select("property_code", F.input_file_name()).distinct().count() == len(CODES)
     assert_same_rows(landed, rates)
+
+
+def test_a_refresh_reads_a_long_history_in_sized_tasks(warehouse, landing, tasks):
+    refresh_fact(warehouse, landing.where("day(rate_date) < 29"))
+    with small_tasks(8 * tasks), stored_steps() as steps:
+        refresh_fact(warehouse, landing)
+    assert steps["window"] == tasks
+    assert_same_rows(warehouse.fact.read(), models.fct_daily_rates(landing))
