@@ -32,8 +32,10 @@ LOAD_STATS = schema(
     quarantined=LONG,
     superseded=LONG,
 )
-# Between a compressed line and a plain one. Adaptive execution merges tasks that come out small.
+# A short line, plain and compressed. Adaptive execution merges tasks that come out small.
 _BYTES_PER_ROW = 20
+_BYTES_PER_COMPRESSED_ROW = 10
+_COMPRESSED = (".gz", ".bz2", ".deflate", ".lz4", ".snappy", ".zst")
 
 
 @exclusive
@@ -58,8 +60,8 @@ def ingest(
         return local_table(spark, [], LOAD_STATS)
 
     rows = digest_feeds(spark, delivered, lambda feed: feed.read_file(spark, feed_folder))
-    files = ((Location(spark, feed_folder) / feed.file_name).file_sizes() for feed in delivered)
-    row_count = sum(sum(sizes.values()) for sizes in files) // _BYTES_PER_ROW
+    folder = Location(spark, feed_folder)
+    row_count = sum(_likely_rows(folder / feed.file_name) for feed in delivered)
     with stored(spark, rows, "digest", row_count) as digest:
         write = partial(land, warehouse, digest, run_id or uuid.uuid4().hex, loaded_at)
         _, counted = run_together(spark, write, count_outcomes(digest).collect)
@@ -210,3 +212,10 @@ def load_properties(warehouse: Warehouse, path: str) -> None:
 
 def _find_files(spark: SparkSession, folder: str, feeds: Sequence[Feed]) -> list[Feed]:
     return [feed for feed in feeds if (Location(spark, folder) / feed.file_name).exists()]
+
+
+def _likely_rows(file: Location) -> int:
+    return sum(
+        size // (_BYTES_PER_COMPRESSED_ROW if name.endswith(_COMPRESSED) else _BYTES_PER_ROW)
+        for name, size in file.file_sizes().items()
+    )

@@ -1,5 +1,6 @@
 """Tasks follow the number of rows, and results do not depend on them."""
 
+import gzip
 import random
 import re
 from contextlib import contextmanager
@@ -15,6 +16,7 @@ from ratewright.learning.forecast import backtest_forecast, outlook
 from ratewright.learning.gap_fill import backtest_gap_fill
 from ratewright.learning.seasonality import with_weekday_effect
 from ratewright.plans import models
+from ratewright.plans.full_run import run_all
 from ratewright.plans.ingest import digest_rows, ingest
 from ratewright.plans.refresh import find_drift, refresh_fact, repair_fact
 from ratewright.schemas import BANDS
@@ -225,3 +227,39 @@ def test_a_refresh_reads_a_long_history_in_sized_tasks(warehouse, landing, tasks
         refresh_fact(warehouse, landing)
     assert steps["window"] == tasks
     assert_same_rows(warehouse.fact.read(), models.fct_daily_rates(landing))
+
+
+@pytest.fixture
+def delivery(tmp_path):
+    """A feed that sends each key at 90, at 100 and at 0, and its property list."""
+    days = [f"{code},2024-03-{day:02},1N" for code in CODES for day in DAYS[:10]]
+    files = {
+        "feed_base.csv": [
+            "property_code,rate_date,duration_band,rate_usd",
+            *(f"{day},{rate}" for rate in (90, 100, 0) for day in days),
+        ],
+        "property_list.csv": [
+            "property_code,property_name,market_code,market_name,rooms",
+            *(f"{code},Inn,M,Market,10" for code in CODES),
+        ],
+    }
+    return write_files(tmp_path / "delivery", files)
+
+
+def test_a_whole_run_parses_its_delivery_in_sized_tasks(warehouse, delivery, tmp_path, tasks):
+    with small_tasks(tasks), stored_steps() as steps:
+        run_all(warehouse, delivery, str(tmp_path / "exports"))
+    assert steps["digest"] >= tasks
+    assert rows_of(warehouse.fact.read().groupBy("filled_rate").count()) == [(100, ROWS // 3)]
+
+
+def test_a_compressed_delivery_gets_tasks_for_its_rows(warehouse, tmp_path, tasks):
+    draw = random.Random(0)
+    lines = [f"P{draw.getrandbits(32):x},2024-03-01,1N,{draw.randint(1, 999)}" for _ in range(ROWS)]
+    text = "\n".join(["property_code,rate_date,duration_band,rate_usd", *lines])
+    (folder := tmp_path / "in/feed_base.csv").mkdir(parents=True)
+    (folder / "part-0.csv.gz").write_bytes(gzip.compress(text.encode()))
+    with small_tasks(tasks), stored_steps() as steps:
+        ingest(warehouse, str(folder.parent))
+    assert steps["digest"] == tasks
+    assert warehouse.landing.read().count() == ROWS
