@@ -263,3 +263,11 @@ def test_a_compressed_delivery_gets_tasks_for_its_rows(warehouse, tmp_path, task
         ingest(warehouse, str(folder.parent))
     assert steps["digest"] == tasks
     assert warehouse.landing.read().count() == ROWS
+
+
+def test_sized_parsing_quarantines_every_reject(warehouse, delivery, tasks):
+    with small_tasks(tasks), stored_steps() as steps:
+        ingest(warehouse, delivery)
+    assert steps["digest"] >= tasks
+    records = [(f"DOGWOOD|{code}|{march(day)}|1N|0.00",) for code in CODES for day in DAYS[:10]]
+    assert_same_rows(warehouse.quarantine.read().select("raw_record"), records)
