@@ -21,9 +21,10 @@ from ratewright.plans.ingest import digest_rows, ingest
 from ratewright.plans.refresh import find_drift, refresh_fact, repair_fact
 from ratewright.schemas import BANDS
 from ratewright.scratch import stored
-from ratewright.sinks.keyed import ConstraintError
+from ratewright.sinks.keyed import ConstraintError, KeyedTable
 from tests.support import (
     assert_same_rows,
+    dying_in,
     frame_of,
     landing_of,
     march,
@@ -271,3 +272,14 @@ def test_sized_parsing_quarantines_every_reject(warehouse, delivery, tasks):
     assert steps["digest"] >= tasks
     records = [(f"DOGWOOD|{code}|{march(day)}|1N|0.00",) for code in CODES for day in DAYS[:10]]
     assert_same_rows(warehouse.quarantine.read().select("raw_record"), records)
+
+
+def test_a_restarted_load_is_sized_too_and_doubles_nothing(spark, warehouse, delivery, tasks):
+    with small_tasks(tasks):
+        with dying_in(KeyedTable, "_write"):
+            ingest(warehouse, delivery, run_id="night-1")
+        assert not scan_tasks(spark)
+        with stored_steps() as steps:
+            ingest(warehouse, delivery, run_id="night-1")
+    assert steps["digest"] >= tasks
+    assert warehouse.landing.read().count() == warehouse.quarantine.read().count() == ROWS // 3
