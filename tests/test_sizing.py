@@ -22,6 +22,7 @@ from ratewright.plans.refresh import find_drift, refresh_fact, repair_fact
 from ratewright.schemas import BANDS
 from ratewright.scratch import stored
 from ratewright.sinks.keyed import ConstraintError, KeyedTable
+from ratewright.sinks.warehouse import Warehouse
 from tests.support import (
     assert_same_rows,
     dying_in,
@@ -283,3 +284,14 @@ def test_a_restarted_load_is_sized_too_and_doubles_nothing(spark, warehouse, del
             ingest(warehouse, delivery, run_id="night-1")
     assert steps["digest"] >= tasks
     assert warehouse.landing.read().count() == warehouse.quarantine.read().count() == ROWS // 3
+
+
+def test_repeats_in_different_scan_tasks_count_as_superseded(spark, delivery, tmp_path, tasks):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", "1")
+    warehouse = Warehouse.at(session, str(tmp_path / "warehouse"))
+    with small_tasks(tasks), stored_steps() as steps:
+        stats = ingest(warehouse, delivery)
+    assert steps["digest"] >= tasks
+    assert rows_of(stats) == [("feed_base", "DOGWOOD", ROWS, ROWS // 3, ROWS // 3, ROWS // 3)]
+    assert rows_of(warehouse.landing.read().select("rate_usd").distinct()) == [(100,)]
