@@ -15,6 +15,7 @@ from ratewright.schemas import CELL, CELL_COLUMNS, DATE, DOUBLE, LONG, MONEY, TE
 from ratewright.scratch import stored
 from ratewright.sinks.periods import Grain
 from ratewright.sinks.tables import Table
+from ratewright.sizing import partitioned_if_large
 from ratewright.sources.feeds import ISO_FEED, Feed
 from ratewright.streaming.job import StreamJob
 
@@ -116,7 +117,10 @@ class SilenceAlerts(StreamJob):
     def _apply(self, batch: DataFrame, _: str) -> None:
         state, day = self._state(), F.col("last_load_date")
         known = state.withColumnRenamed("last_load_date", "known")
-        days = batch.distinct().join(known, list(_SUPPLY), "left")
+        # The source sizes the batch's own tasks, which may be too large to hold their days.
+        row_count = batch.count()
+        loads = partitioned_if_large(batch, _SUPPLY, row_count)
+        days = loads.distinct().join(known, list(_SUPPLY), "left")
         fresh = days.where(F.col("known").isNull() | (day > F.col("known"))).drop("known")
         resumed = F.lead(day).over(Window.partitionBy(*_SUPPLY).orderBy(day))
         pauses = fresh.unionByName(state).withColumn("resumed_date", resumed)
@@ -124,7 +128,7 @@ class SilenceAlerts(StreamJob):
         def too_long_on(date: Column) -> Column:
             return (F.datediff(date, day) > self.max_silent_days).eqNullSafe(True)
 
-        with stored(self.spark, pauses, "pauses") as pauses:
+        with stored(self.spark, pauses, "pauses", row_count) as pauses:
             before, now = (date_literal(_latest_load(rows)) for rows in (state, pauses))
             ongoing = F.col("resumed_date").isNull()
             opened = ongoing & too_long_on(now) & ~too_long_on(before)

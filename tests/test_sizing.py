@@ -23,6 +23,7 @@ from ratewright.schemas import BANDS
 from ratewright.scratch import stored
 from ratewright.sinks.keyed import ConstraintError, KeyedTable
 from ratewright.sinks.warehouse import Warehouse
+from ratewright.streaming.alerts import SilenceAlerts
 from tests.support import (
     assert_same_rows,
     dying_in,
@@ -295,3 +296,14 @@ def test_repeats_in_different_scan_tasks_count_as_superseded(spark, delivery, tm
     assert steps["digest"] >= tasks
     assert rows_of(stats) == [("feed_base", "DOGWOOD", ROWS, ROWS // 3, ROWS // 3, ROWS // 3)]
     assert rows_of(warehouse.landing.read().select("rate_usd").distinct()) == [(100,)]
+
+
+def test_a_large_batch_is_searched_for_silences_in_sized_tasks(spark, landing, tmp_path, tasks):
+    loaded_at = F.expr("make_timestamp_ntz(2024, 3, if(day(rate_date) < 9, 1, 20), 5, 0, 0)")
+    landing.withColumn("loaded_at", loaded_at).write.parquet(folder := str(tmp_path / "landed"))
+    job = SilenceAlerts(spark, str(tmp_path / "job"))
+    stream = spark.readStream.schema(landing.schema).parquet(folder)
+    with small_tasks(tasks), stored_steps() as steps:
+        job.start(stream, availableNow=True).awaitTermination()
+    assert steps["pauses"] == tasks
+    assert_same_rows(job.alerts(), [("A", code, march(1), march(20), 19) for code in CODES])
