@@ -101,10 +101,11 @@ def backfill(warehouse: Warehouse, corrections: DataFrame) -> DataFrame:
     with stored(warehouse.spark, corrections, "corrections") as landed:
         warehouse.landing.upsert(landed)
         in_reach = fact.read(since=_earliest_day(landed))
-        repaired, _ = _repaired_rows(warehouse, landed)
+        repaired, row_count = _repaired_rows(warehouse, landed)
         differences = _differences(in_reach, repaired)
         old_filled_rate = F.col("stored.filled_rate").alias("old_filled_rate")
-        changes = materialize(differences.select(*FACT.names, old_filled_rate), "fact-changes")
+        changed = differences.select(*FACT.names, old_filled_rate)
+        changes = materialize(changed, "fact-changes", row_count)
     fact.upsert(numbered(warehouse, changes))
     return changes
 

@@ -18,7 +18,7 @@ from ratewright.learning.seasonality import with_weekday_effect
 from ratewright.plans import models
 from ratewright.plans.full_run import run_all
 from ratewright.plans.ingest import digest_rows, ingest
-from ratewright.plans.refresh import find_drift, refresh_fact, repair_fact
+from ratewright.plans.refresh import backfill, find_drift, refresh_fact, repair_fact
 from ratewright.schemas import BANDS
 from ratewright.scratch import stored
 from ratewright.sinks.keyed import ConstraintError, KeyedTable
@@ -307,3 +307,13 @@ def test_a_large_batch_is_searched_for_silences_in_sized_tasks(spark, landing, t
         job.start(stream, availableNow=True).awaitTermination()
     assert steps["pauses"] == tasks
     assert_same_rows(job.alerts(), [("A", code, march(1), march(20), 19) for code in CODES])
+
+
+def test_a_large_backfill_is_sized_and_equals_a_rebuild(spark, warehouse, landing, tasks):
+    warehouse.landing.replace(landing)
+    refresh_fact(warehouse)
+    with small_tasks(tasks), stored_steps() as steps:
+        changes = backfill(warehouse, landing_of(spark, ("A", "P1", 16, 500)))
+    assert steps["fact-changes"] == tasks
+    assert rows_of(changes.select("date_key", "filled_rate")) == [(20240316, 500)]
+    assert_same_rows(warehouse.fact.read(), models.fct_daily_rates(warehouse.landing.read()))
