@@ -18,6 +18,7 @@ from ratewright.schemas import CHECK_REPORT, LONG, TEXT, schema
 from ratewright.session import run_together
 from ratewright.sinks.views import offer_view
 from ratewright.sinks.warehouse import Warehouse, exclusive
+from ratewright.sizing import sized_tasks
 
 log = logging.getLogger(__name__)
 
@@ -60,7 +61,8 @@ class Build:
         """Check the named models side by side. Only the counts are kept, one line per check."""
 
         def check(name: str) -> list[Row]:
-            return self.suite.report(name).collect()
+            with sized_tasks(self.spark, self.models[name].count(), scans=True):
+                return self.suite.report(name).collect()
 
         for lines in run_together(self.spark, *(partial(check, name) for name in names)):
             self.results += lines

@@ -16,9 +16,11 @@ from ratewright.learning.forecast import backtest_forecast, outlook
 from ratewright.learning.gap_fill import backtest_gap_fill
 from ratewright.learning.seasonality import with_weekday_effect
 from ratewright.plans import models
+from ratewright.plans.build import build_marts
 from ratewright.plans.full_run import run_all
 from ratewright.plans.ingest import digest_rows, ingest
 from ratewright.plans.refresh import backfill, find_drift, refresh_fact, repair_fact
+from ratewright.quality.suite import CheckSuite
 from ratewright.schemas import BANDS
 from ratewright.scratch import stored
 from ratewright.sinks.keyed import ConstraintError, KeyedTable
@@ -317,3 +319,17 @@ def test_a_large_backfill_is_sized_and_equals_a_rebuild(spark, warehouse, landin
     assert steps["fact-changes"] == tasks
     assert rows_of(changes.select("date_key", "filled_rate")) == [(20240316, 500)]
     assert_same_rows(warehouse.fact.read(), models.fct_daily_rates(warehouse.landing.read()))
+
+
+def test_a_large_fact_is_checked_in_sized_tasks(spark, warehouse, landing, tasks):
+    seen, report = {}, CheckSuite.report
+
+    def noted(suite, model):
+        seen[model] = scan_tasks(spark)
+        return report(suite, model)
+
+    listed = property_list_of(spark, *((code, "Inn", "M", 10) for code in CODES[1:]))
+    with small_tasks(tasks), patch.object(CheckSuite, "report", noted):
+        build = build_marts(warehouse, landing, listed)
+    assert seen["fct_daily_rates"] == tasks
+    assert build.describe_failures() == f"fct_daily_rates.property_code relationships: {len(DAYS)}"
