@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ratewright import sizing
 from ratewright.filesystem import Location
 from ratewright.functions.dates import time_literal, utc_now
 from ratewright.operators.frames import local_table, union_all
@@ -175,11 +176,9 @@ def land(
     rates = stamped.where("lands")
     if not precedence:
         rates = rates.drop(*warehouse.landing.audit.names)
-    # A few rejects per task would otherwise make as many tiny files.
-    rejects = stamped.where(~is_valid()).hint("rebalance")
     run_together(
         warehouse.spark,
-        partial(warehouse.quarantine.append, rejects, run_id),
+        partial(_quarantine, warehouse, stamped.where(~is_valid()), run_id),
         partial(warehouse.landing.upsert, rates, *precedence, presumed_unique=True),
     )
 
@@ -210,6 +209,16 @@ def load_properties(warehouse: Warehouse, path: str) -> None:
     warehouse.properties.replace(entries.withColumn("rooms", rooms))
 
 
+def _quarantine(warehouse: Warehouse, rejects: DataFrame, run_id: str) -> None:
+    """Gather few rejects, which would make a tiny file per task, and write many as they are read.
+
+    To gather them, each task first sorts all that it reads, and a broken feed gives it millions.
+    """
+    if rejects.count() <= sizing.ROWS_PER_TASK:
+        rejects = rejects.hint("rebalance")
+    warehouse.quarantine.append(rejects, run_id)
+
+
 def _find_files(spark: SparkSession, folder: str, feeds: Sequence[Feed]) -> list[Feed]:
     return [feed for feed in feeds if (Location(spark, folder) / feed.file_name).exists()]
 

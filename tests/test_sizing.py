@@ -24,6 +24,7 @@ from ratewright.quality.suite import CheckSuite
 from ratewright.schemas import BANDS
 from ratewright.scratch import stored
 from ratewright.sinks.keyed import ConstraintError, KeyedTable
+from ratewright.sinks.tables import AppendLog
 from ratewright.sinks.warehouse import Warehouse
 from ratewright.streaming.alerts import SilenceAlerts
 from tests.support import (
@@ -76,6 +77,20 @@ def stored_steps():
         yield steps
 
 
+@contextmanager
+def appends(capsys):
+    """Whether the rows of each append in the block are shuffled."""
+    shuffled, append = [], AppendLog.append
+
+    def noted(table, rows, entry_id):
+        rows.explain()
+        shuffled.append("Exchange" in capsys.readouterr().out)
+        append(table, rows, entry_id)
+
+    with patch.object(AppendLog, "append", noted):
+        yield shuffled
+
+
 def assert_sized(build, tasks, capsys, *keys):
     expected = rows_of(build())
     with small_tasks(tasks):
@@ -278,6 +293,16 @@ def test_sized_parsing_quarantines_every_reject(warehouse, delivery, tasks):
     assert_same_rows(warehouse.quarantine.read().select("raw_record"), records)
 
 
+def test_rejects_are_gathered_only_while_they_fit_one_task(warehouse, delivery, capsys):
+    with appends(capsys) as shuffled:
+        for rows_per_task in (ROWS // 3, ROWS // 3 - 1):
+            with patch.object(sizing, "ROWS_PER_TASK", rows_per_task):
+                ingest(warehouse, delivery)
+    assert shuffled == [True, False]
+    records = [(f"DOGWOOD|{code}|{march(day)}|1N|0.00",) for code in CODES for day in DAYS[:10]]
+    assert_same_rows(warehouse.quarantine.read().select("raw_record"), 2 * records)
+
+
 def test_a_restarted_load_is_sized_too_and_doubles_nothing(spark, warehouse, delivery, tasks):
     with small_tasks(tasks):
         with dying_in(KeyedTable, "_write"):
